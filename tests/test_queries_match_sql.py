@@ -1,0 +1,22 @@
+"""Every query that SQL can state returns what DuckDB makes of that SQL."""
+
+import importlib
+import importlib.util
+
+import pytest
+
+from normalform.cli import available_queries
+from tests.support import assert_matches_sql
+
+
+def queries_with_sql():
+    for name, query in available_queries().items():
+        beside = query.__module__.rpartition(".")[0] + ".duckdb_sql"
+        if importlib.util.find_spec(beside):
+            if sql := getattr(importlib.import_module(beside), name.upper(), None):
+                yield pytest.param(query, sql, id=name)
+
+
+@pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
+def test_query_matches_its_sql(spark, any_dir, query, sql):
+    assert_matches_sql(query(spark, any_dir), any_dir, sql)
