@@ -42,6 +42,7 @@ MISSING_TOKENS = (
 _IN_QUOTES = r'(?:[^"]++|"")*+'
 _UNQUOTED = r"(?:[^,\r\n]++|\r(?!\n))*+"
 _FIELD = rf'(?:"{_IN_QUOTES})?+{_UNQUOTED}'
+_QUOTED_FIELD = rf'(?s)"({_IN_QUOTES})"?(.*)'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
 
@@ -78,8 +79,8 @@ def split_fields(record: Column) -> Column:
     """The fields of one record, without their quoting."""
 
     def unquote(field: Column) -> Column:
-        inner = F.regexp_replace(field, rf'\A"({_IN_QUOTES})"?', "$1")
-        unescaped = F.replace(inner, F.lit('""'), F.lit('"'))
+        inside, after = (F.regexp_extract(field, _QUOTED_FIELD, group) for group in (1, 2))
+        unescaped = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
         return F.when(field.startswith('"'), unescaped).otherwise(field)
 
     quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)

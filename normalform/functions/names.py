@@ -42,6 +42,10 @@ def sql_identifier(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
 
+def backticked(name: str) -> str:
+    """`name` as Spark has to be told it if it may hold dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
-    """The top-level column called `name`, even if that holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(backticked(name))

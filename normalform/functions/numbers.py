@@ -61,8 +61,7 @@ def double_mean_in_cents(amount: Column) -> Column:
 
     Amounts too large for a decimal, infinite ones included, give an approximate mean instead.
     """
-    exact = amount.try_cast("decimal(28,6)")
-    beyond_decimals = F.sum(F.when(exact.isNull(), amount))
-    return F.when(beyond_decimals != 0, beyond_decimals / F.count(amount)).otherwise(
-        decimal_mean_in_cents(exact).cast("double")
-    )
+    is_huge = F.abs(amount) >= 1e21
+    huge_mean = F.avg(F.when(is_huge, amount).otherwise(amount * 0))
+    exact = F.when(is_huge, 0).otherwise(amount).cast("decimal(28,6)")
+    return F.when(huge_mean != 0, huge_mean).otherwise(decimal_mean_in_cents(exact).cast("double"))

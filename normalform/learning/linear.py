@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -97,28 +98,25 @@ def with_features(
 
 def fit_linear(df: DataFrame, label: Column) -> LinearModel:
     """Least squares on the rows that have a `label`."""
-    return _fit(df, label, F.lit(1.0), family="gaussian", penalty=1e-4)
+    estimator = LinearRegression(solver="normal", regParam=1e-4)
+    return _fit(estimator, df.select("features", label.cast("double").alias("label")))
 
 
-def fit_logistic(
-    df: DataFrame, label: Column, weight: Column | None = None, penalty: float = 1e-2
-) -> LinearModel:
-    """Logistic regression on the rows that have a `label`: 0, 1 or a share of `weight` trials."""
-    weight = F.lit(1.0) if weight is None else weight
-    return _fit(df, label, weight, family="binomial", penalty=penalty)
+def fit_logistic(df: DataFrame, successes: Column, trials: Column) -> LinearModel:
+    """Logistic regression on rows that each stand for some `trials` with so many `successes`."""
+    outcomes = [
+        F.struct(F.lit(label).alias("label"), weight.cast("double").alias("weight"))
+        for label, weight in ((1.0, successes), (0.0, trials - successes))
+    ]
+    examples = df.select("features", F.inline(F.array(*outcomes))).where(F.col("weight") > 0)
+    return _fit(LogisticRegression(weightCol="weight", regParam=0.02, maxIter=30), examples)
 
 
-def _fit(df: DataFrame, label: Column, weight: Column, family: str, penalty: float) -> LinearModel:
-    examples = df.select(
-        array_to_vector(F.col("features")).alias("features"),
-        label.cast("double").alias("label"),
-        weight.cast("double").alias("weight"),
-    ).where(F.col("label").isNotNull())
-    if examples.isEmpty():
+def _fit(estimator: LinearRegression | LogisticRegression, examples: DataFrame) -> LinearModel:
+    labelled = examples.where(F.col("label").isNotNull())
+    if labelled.isEmpty():
         return LinearModel()
-    fitted = GeneralizedLinearRegression(
-        family=family, regParam=penalty, weightCol="weight", maxIter=10, tol=1e-3
-    ).fit(examples)
+    fitted = estimator.fit(labelled.withColumn("features", array_to_vector(F.col("features"))))
     weights = fitted.coefficients.toArray().round(_WEIGHT_DECIMALS).tolist()
     return LinearModel(round(fitted.intercept, _WEIGHT_DECIMALS), weights)
 

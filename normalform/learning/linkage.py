@@ -133,7 +133,7 @@ def _match_probability(pairs: DataFrame, stored_contexts: int) -> Column:
     smoothed_rate = (sum_or_zero(shared) + 1) / (sum_or_zero(trials) + 2)
     rate = F.lit(pairs.where(is_exact).agg(smoothed_rate).first()[0])
 
-    model = fit_logistic(pairs.where(~is_exact), F.try_divide(shared, trials), trials)
+    model = fit_logistic(pairs.where(~is_exact), shared, trials)
     lowest, highest = map(F.lit, _PRIOR_RANGE)
     prior = F.least(F.greatest(model.probability() / rate, lowest), highest)
 

@@ -1,31 +1,25 @@
 """Filling missing values. NaN counts as missing, like null."""
 
 from collections.abc import Iterable, Mapping
+from math import nan
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType, StructField
+from pyspark.sql import DataFrame
 
-from normalform.functions.numbers import nan_to_null
+from normalform.functions.names import backticked, column
 from normalform.functions.text import NOT_AVAILABLE
-from normalform.operators.columns import map_columns
+from normalform.operators.columns import columns_of_type
 
 
 def null_nans(df: DataFrame) -> DataFrame:
     """Turn NaN into null in every floating-point column."""
-    return map_columns(df, _without_nan)
+    names = columns_of_type(df, "double", "float")
+    return df.replace(nan, None, subset=list(map(backticked, names))) if names else df
 
 
-def fill_defaults(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
+def fill_defaults(df: DataFrame, defaults: Mapping[str, int | float | str]) -> DataFrame:
     """Fill each column named in `defaults` with its value; absent columns are skipped."""
-
-    def fill(value: Column, field: StructField) -> Column:
-        if field.name not in defaults:
-            return value
-        default = F.lit(defaults[field.name]).cast(field.dataType)
-        return F.coalesce(_without_nan(value, field), default)
-
-    return map_columns(df, fill)
+    present = {backticked(name): value for name, value in defaults.items() if name in df.columns}
+    return df.fillna(present) if present else df
 
 
 def fill_text(df: DataFrame, names: Iterable[str]) -> DataFrame:
@@ -35,19 +29,12 @@ def fill_text(df: DataFrame, names: Iterable[str]) -> DataFrame:
 
 def fill_whole_number(df: DataFrame, name: str) -> DataFrame:
     """Make a column of numbers or number text bigint, with missing as 0 and fractions cut off."""
-    field = df.schema[name]
-    number = _without_nan(F.col(name), field)
-    if isinstance(field.dataType, StringType):
+    number = column(name)
+    if name in columns_of_type(df, "string"):
         number = number.cast("decimal(38,19)")
-    return df.withColumn(name, F.coalesce(number.cast("long"), F.lit(0)))
+    return fill_defaults(df, {name: 0}).withColumn(name, number.cast("long"))
 
 
 def impute_by_type(df: DataFrame) -> DataFrame:
     """Fill every number column with 0 and every text column with the placeholder, keys too."""
-    numbers = {field.name: 0 for field in df.schema if isinstance(field.dataType, NumericType)}
-    texts = {name: NOT_AVAILABLE for name, data_type in df.dtypes if data_type == "string"}
-    return fill_defaults(df, numbers | texts)
-
-
-def _without_nan(value: Column, field: StructField) -> Column:
-    return nan_to_null(value) if isinstance(field.dataType, (DoubleType, FloatType)) else value
+    return df.fillna(0).fillna(NOT_AVAILABLE)

@@ -30,7 +30,8 @@ def require_columns(df: DataFrame, names: Iterable[str]) -> None:
 def select_required(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """The columns `names` in that order; all must exist."""
     require_columns(df, names)
-    return by_position(df).select(*(f"_{df.columns.index(name)}" for name in names)).toDF(*names)
+    positions = [f"_{df.columns.index(name)}" for name in names]
+    return by_position(df).selectExpr(*positions).toDF(*names)
 
 
 def select_existing(df: DataFrame, names: Iterable[str]) -> DataFrame:
@@ -49,6 +50,10 @@ def drop_unnamed(df: DataFrame) -> DataFrame:
     return drop_existing(df, [name for name in df.columns if UNNAMED in name])
 
 
+def columns_of_type(df: DataFrame, *data_types: str) -> list[str]:
+    return [name for name, data_type in df.dtypes if data_type in data_types]
+
+
 def columns_matching(df: DataFrame, pattern: str) -> list[str]:
     """The names in which the regular expression `pattern` is found, in column order."""
     return [name for name in df.columns if re.search(pattern, name)]

@@ -12,10 +12,7 @@ from normalform.functions.names import column
 from normalform.functions.numbers import sum_or_zero
 from normalform.functions.text import is_present, split_list, strip
 from normalform.operators.cleaning import null_nans
-
-
-def columns_of_type(df: DataFrame, *data_types: str) -> list[str]:
-    return [name for name, data_type in df.dtypes if data_type in data_types]
+from normalform.operators.columns import columns_of_type
 
 
 def explode_cells(df: DataFrame) -> DataFrame:

@@ -138,12 +138,13 @@ SELECT *, coalesce(min_reading > max_reading, false) AS is_inverted FROM (
 
 IMPUTATION_EFFECT = f"""
 WITH metrics AS (
-    FROM (SELECT count({METRICS}) FROM icu_rows) UNPIVOT (observed_count FOR metric_name IN (*))
+    FROM (SELECT count({METRICS}) FROM icu_rows) UNPIVOT (cells FOR metric_name IN (*))
 ),
 readings AS (SELECT *, coalesce(metric_value, 0) AS filled FROM {READINGS})
-SELECT metric_name, observed_count, count(filled) - observed_count AS missing_count,
+SELECT metric_name, count(metric_value) AS observed_count,
+    count(filled) - observed_count AS missing_count,
     count(*) FILTER (metric_value = 0) AS true_zeros,
     avg(metric_value) AS observed_mean, stddev_pop(metric_value) AS observed_stddev,
     avg(filled) AS filled_mean, stddev_pop(filled) AS filled_stddev
-FROM metrics LEFT JOIN readings USING (metric_name) GROUP BY metric_name, observed_count
+FROM metrics LEFT JOIN readings USING (metric_name) GROUP BY metric_name
 """

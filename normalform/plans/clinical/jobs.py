@@ -21,7 +21,13 @@ SCRIPT_STYLE = ScriptStyle(named_columns=True, ddl_first=False)
 
 def write_script(files: CsvFiles, output: str, skip_invalid: bool = False) -> ScriptedTables:
     """Infer the schema of clinical files, normalize their good records and write the script."""
-    delivery = read_open_delivery(files, model.LAYOUT.dataset, model.REQUIRED, ["long", "double"])
+    delivery = read_open_delivery(
+        files,
+        model.LAYOUT.dataset,
+        model.REQUIRED,
+        types=["long", "double"],
+        typed_together=model.METRIC_PATTERN,
+    )
     tables = model.normalize(delivery.good, RECORD_ORDER, one_row_per_key=True)
     return export_script(
         delivery,

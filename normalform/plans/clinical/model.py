@@ -20,7 +20,6 @@ from normalform.operators.columns import (
     split_by_pattern,
 )
 from normalform.operators.dedup import keep_first, keep_last_distinct
-from normalform.operators.profiling import columns_of_type
 from normalform.operators.reshape import unpivot
 from normalform.schema import ForeignKey, TableSpec
 from normalform.sources.csv_layouts import Field, Layout

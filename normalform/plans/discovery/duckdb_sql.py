@@ -2,9 +2,11 @@
 
 from itertools import combinations, permutations
 
-from normalform.plans.duckdb_sql import union_all
+from normalform.plans.duckdb_sql import not_nan, union_all
 
-_LINES = "(SELECT * EXCLUDE (row_no) REPLACE (nullif(unit_price, 'NaN') AS unit_price) FROM retail_rows)"
+_LINES = f"""(
+    SELECT * EXCLUDE (row_no) REPLACE ({not_nan("unit_price")} AS unit_price) FROM retail_rows
+)"""
 
 _LINE_COLUMNS = (
     "country customer_id description invoice_date invoice_no quantity stock_code unit_price".split()
@@ -63,7 +65,7 @@ _HOLDING_DEPENDENCIES = union_all(
 
 MINIMAL_DEPENDENCIES = f"""
 WITH encounters AS (
-    SELECT * REPLACE (nullif(apache_3j_diagnosis, 'NaN') AS apache_3j_diagnosis) FROM icu_rows
+    SELECT * REPLACE ({not_nan("apache_3j_diagnosis")} AS apache_3j_diagnosis) FROM icu_rows
 ),
 holding AS MATERIALIZED ({_HOLDING_DEPENDENCIES})
 FROM holding WHERE NOT EXISTS (

@@ -18,6 +18,10 @@ def list_items(cell: str) -> str:
     return f"list_transform(string_split(nullif({cell}, 'N/A'), ', '), lambda x: {stripped('x')})"
 
 
+def not_nan(number: str) -> str:
+    return f"if(isnan({number}), NULL, {number})"
+
+
 def literal(text: str) -> str:
     return f"coalesce('''' || replace({text}::VARCHAR, '''', '''''') || '''', 'NULL')"
 
@@ -68,7 +72,7 @@ END"""
 
 LINES = f"""(
     SELECT row_no, invoice_no, stock_code, coalesce(description, 'N/A') AS description, quantity,
-        nullif(unit_price, 'NaN') AS unit_price, coalesce(customer_id, 0) AS customer_id,
+        {not_nan("unit_price")} AS unit_price, coalesce(customer_id, 0) AS customer_id,
         coalesce(country, 'Unknown') AS country, ({MOMENT})::DATE AS invoice_day,
         strftime({MOMENT}, '%H:%M:%S') AS invoice_time
     FROM retail_rows
@@ -91,11 +95,12 @@ DETAILS = f"""(
 )"""
 
 _TEXTS = "ethnicity|gender|icu_admit_source|icu_type|stay_type|apache_3j_bodysystem"
+_DOUBLES = "COLUMNS('^(bmi|.*_cm|.*_kg|.*_diagnosis|[dh]1_.*)$')"
 
 IMPUTED = f"""(
     SELECT coalesce(COLUMNS('^(row_no|.*_id|age|elective|d10_score|died)$'), 0) AS "\\0",
         coalesce(COLUMNS('^({_TEXTS})$'), 'N/A') AS "\\0",
-        coalesce(nullif(COLUMNS('^(bmi|.*_cm|.*_kg|.*_diagnosis|[dh]1_.*)$'), 'NaN'), 0) AS "\\0"
+        coalesce({not_nan(_DOUBLES)}, 0) AS "\\0"
     FROM icu_rows
 )"""
 
@@ -109,7 +114,7 @@ PATIENTS = f"""(
 
 # Every row and metric, with null for a missing reading.
 READINGS = f"""(
-    SELECT * REPLACE (nullif(metric_value, 'NaN') AS metric_value)
+    SELECT * REPLACE ({not_nan("metric_value")} AS metric_value)
     FROM icu_rows UNPIVOT INCLUDE NULLS (metric_value FOR metric_name IN ({METRICS}))
 )"""
 

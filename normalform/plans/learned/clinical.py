@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from normalform.execution import materialize, side_by_side
 from normalform.functions.numbers import nan_to_null
 from normalform.learning.linear import fit_linear, fit_logistic, fit_scales, with_features
-from normalform.operators.columns import columns_matching
+from normalform.operators.columns import columns_matching, columns_of_type
 from normalform.operators.dedup import keep_first
-from normalform.operators.profiling import columns_of_type
 from normalform.plans.learned.holdout import is_held_out
 from normalform.sources.tables import ROW_NO, read_table
 
@@ -54,5 +53,5 @@ def learned_outcome_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     scales = fit_scales(encounters.where(is_training), columns_of_type(inputs, "bigint", "double"))
     rows = with_features(encounters, scales, columns_of_type(inputs, "string"), curved=True)
     rows = materialize(rows.select("encounter_id", "is_test", "died", "features"))
-    model = fit_logistic(rows.where(is_training), died)
+    model = fit_logistic(rows.where(is_training), successes=died, trials=F.lit(1))
     return rows.withColumn("risk", model.probability()).drop("features")

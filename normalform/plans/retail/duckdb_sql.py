@@ -9,6 +9,7 @@ from normalform.plans.duckdb_sql import (
     MOMENT,
     PRODUCTS,
     first_rows,
+    not_nan,
     stripped,
     union_all,
 )
@@ -227,7 +228,7 @@ SELECT customer_id, count(*) AS line_count, count(DISTINCT invoice_no) AS invoic
     min(invoice_day) AS first_day, max(invoice_day) AS last_day,
     coalesce(sum(amount) FILTER (amount > 0), 0) AS sales_total,
     coalesce(sum(amount) FILTER (amount < 0), 0) AS refund_total
-FROM (SELECT *, nullif(quantity * unit_price, 'NaN') AS amount FROM {DISTINCT_LINES})
+FROM (SELECT *, {not_nan("quantity * unit_price")} AS amount FROM {DISTINCT_LINES})
 GROUP BY customer_id
 """
 

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from normalform.execution import output_or_scratch, side_by_side
 from normalform.functions.numbers import decimal_mean_in_cents
 from normalform.operators.catalogs import build_catalog
-from normalform.operators.columns import stack
+from normalform.operators.columns import columns_of_type, stack
 from normalform.operators.dedup import distinct_rows
-from normalform.operators.profiling import columns_of_type, table_figures
+from normalform.operators.profiling import table_figures
 from normalform.plans.exports import ScriptedTables, export_files, export_script
 from normalform.plans.retail import model
 from normalform.sources.csv_files import CsvFiles

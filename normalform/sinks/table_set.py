@@ -22,6 +22,7 @@ MAX_FOLDERS = 16
 _CSV = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -74,9 +75,9 @@ class TableSet:
         tables = self.begin().tables
         return {name: [(self.root / f).path for f in tables[name].folders] for name in tables}
 
-    def begin(self, source: str | None = None, batch: int = 0) -> "Load":
-        """Start a load. One that names its `source` and `batch` can be restarted and runs once."""
-        return Load(self._log, source, batch)
+    def begin(self, load_id: str | None = None, batch: int | None = None) -> "Load":
+        """Start a load. One with a `load_id`, or for a `batch` of a stream, happens only once."""
+        return Load(self._log, load_id, batch)
 
     def replace(self, tables: Mapping[str, DataFrame], file_format: str = "parquet") -> None:
         """Make `tables` the whole content of the set."""
@@ -94,22 +95,23 @@ class TableSet:
 class Load:
     """Changes to a table set, one per table, that readers see only after `commit`.
 
-    A named load notes each table that it has finished. Started again after a stop, it takes those
-    over instead of writing them anew; started again after its commit, it changes nothing.
+    A load with an id notes each table that it has finished. Started again after a stop, it takes
+    those over instead of writing them anew; started again after its commit, it changes nothing.
     """
 
-    def __init__(self, log: CommitLog, source: str | None, batch: int):
-        self.batch = batch
+    def __init__(self, log: CommitLog, load_id: str | None, batch: int | None):
         self._log = log
         self._after, record = log.latest()
-        self._batches = record.get("batches", {})
-        self._notes = None
         self.tables = {name: _Table(**table) for name, table in record.get("tables", {}).items()}
-        self.is_committed = self._batches.get(source, -1) >= batch
-        if source is not None:
-            self._batches[source] = batch
-            load_id = hashlib.sha256(f"{source}/{batch}".encode()).hexdigest()[:16]
-            self._notes = log.root / f"_staged/{self._after + 1:012d}-{load_id}"
+
+        done, last_batch = record.get("loads", []), record.get("batch", -1)
+        self.is_committed = load_id in done or (batch is not None and batch <= last_batch)
+        self.batch = last_batch if batch is None else batch
+        self._loads, self._notes = done, None
+        if load_id is not None:
+            digest = hashlib.sha256(load_id.encode()).hexdigest()[:16]
+            self._loads = [*done, load_id]
+            self._notes = log.root / f"_staged/{self._after + 1:012d}-{digest}"
 
     def read(self, name: str) -> DataFrame:
         """A table with this load's change to it, if that has been made."""
@@ -137,7 +139,8 @@ class Load:
     def commit(self) -> None:
         if not self.is_committed:
             tables = {name: asdict(table) for name, table in sorted(self.tables.items())}
-            self._log.publish({"tables": tables, "batches": self._batches}, self._after)
+            record = {"tables": tables, "loads": self._loads, "batch": self.batch}
+            self._log.publish(record, self._after)
             self.is_committed = True
 
     def _stage(self, name: str, rows: DataFrame, table: _Table) -> None:

@@ -1,5 +1,6 @@
 """Reading CSV files against a declared layout: usable files, good records and bad ones."""
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -167,12 +168,17 @@ def read_delivery(files: CsvFiles, layout: Layout) -> Delivery:
 
 
 def read_open_delivery(
-    files: CsvFiles, dataset: str, required: Sequence[str] = (), types: Sequence[str] = INFERRED_TYPES
+    files: CsvFiles,
+    dataset: str,
+    required: Sequence[str] = (),
+    types: Sequence[str] = INFERRED_TYPES,
+    typed_together: str | None = None,
 ) -> Delivery:
     """`read_delivery` for files of unknown schema that need only have the headers `required`.
 
     The records get every column of any usable file, under its header and in order of appearance.
     Each column takes the narrowest of `types` that fits all its values, or else stays text.
+    The columns whose headers match the pattern `typed_together` get one type for all their values.
     """
     known = Layout(dataset, [Field(header, header) for header in required])
     headers = _discover_headers(files.where(is_usable([known]))) or list(required)
@@ -180,14 +186,22 @@ def read_open_delivery(
     fields = [Field(h, f"_{i}", required=h in required) for i, h in enumerate(headers)]
     delivery = read_delivery(files, Layout(dataset, fields))
 
-    kinds = [type_of_kinds(F.zeroifnull(F.bit_or(text_kind(F.col(f.name))))) for f in fields]
-    inferred = delivery.good.agg(*kinds).first() if fields else ()
-    typed = [
-        F.col(field.name).cast(data_type if data_type in types else "string")
+    groups = [-1 if typed_together and re.search(typed_together, h) else i for i, h in enumerate(headers)]
+    inferred = _infer_types(delivery.good.drop(RECORD_ORDER), groups) if fields else []
+    casts = [
+        f"CAST({field.name} AS {data_type if data_type in types else 'string'})"
         for field, data_type in zip(fields, inferred)
     ]
-    good = delivery.good.select(RECORD_ORDER, *typed).toDF(RECORD_ORDER, *headers)
-    return Delivery(delivery.files, good, delivery.bad)
+    good = delivery.good.selectExpr(RECORD_ORDER, *casts).toDF(RECORD_ORDER, *headers)
+    return replace(delivery, good=good)
+
+
+def _infer_types(texts: DataFrame, groups: Sequence[int]) -> list[str]:
+    """Per column, the narrowest type that fits all values of the columns in its group."""
+    cells = texts.select(F.posexplode(F.array("*")).alias("position", "cell"))
+    per_group = cells.groupBy(constant(groups, "array<int>")[F.col("position")])
+    types = dict(per_group.agg(type_of_kinds(F.bit_or(text_kind(F.col("cell"))))).collect())
+    return [types.get(group, "double") for group in groups]
 
 
 def _discover_headers(files: CsvFiles) -> list[str]:

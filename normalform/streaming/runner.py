@@ -33,7 +33,7 @@ def start(
     """
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
-        load = target.begin("stream", batch_id)
+        load = target.begin(batch=batch_id)
         if load.is_committed:
             # Stateful operators save their state only when the batch is consumed.
             batch.write.format("noop").mode("append").save()

@@ -1,6 +1,7 @@
 """Comparing results, and querying a data folder with DuckDB."""
 
 import math
+import re
 from pathlib import Path
 
 import duckdb
@@ -33,7 +34,7 @@ def assert_same_rows(actual, expected):
 
 def assert_matches_sql(result, data_dir, sql):
     with connect(data_dir) as database:
-        expected = database.execute(sql).to_arrow_table()
+        expected = database.sql(sql).to_arrow_table()
     assert sorted(result.columns) == sorted(expected.column_names)
     assert_same_rows(result, zip(*(expected[name].to_pylist() for name in result.columns)))
 
@@ -44,10 +45,19 @@ def script_text(spark, output):
 
 
 def run_script(text, times=1):
-    """A database that has run a load script. Its FLOAT is widened to PostgreSQL's eight bytes."""
+    """An in-memory database that has run a load script.
+
+    DuckDB differs from PostgreSQL in two ways that matter here: its FLOAT has only four bytes, and
+    it refuses ON CONFLICT for a table without a key.
+    """
+    tables = re.findall(r"CREATE TABLE IF NOT EXISTS (\w+) (.*?);", text, re.DOTALL)
+    keyless = [f"INSERT INTO {name} " for name, ddl in tables if "PRIMARY KEY" not in ddl]
     database = duckdb.connect()
-    for _ in range(times):
-        database.execute(text.replace(" FLOAT", " DOUBLE"))
+    for statement in database.extract_statements(text.replace(" FLOAT", " DOUBLE")) * times:
+        sql = statement.query
+        if any(start in sql for start in keyless):
+            sql = sql.replace(" ON CONFLICT DO NOTHING", "")
+        database.execute(sql)
     return database
 
 
