@@ -39,11 +39,13 @@ MISSING_TOKENS = (
     "null",
 )
 
+_TYPICAL_RECORD_BYTES = 100
+
 _IN_QUOTES = r'(?:[^"]++|"")*+'
-_UNQUOTED = r"(?:[^,\r\n]++|\r(?!\n))*+"
-_FIELD = rf'(?:"{_IN_QUOTES})?+{_UNQUOTED}'
 _QUOTED_FIELD = rf'(?s)"({_IN_QUOTES})"?(.*)'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_FIELD = rf'(?:"{_IN_QUOTES})?+[^,]*+'
+# Plain text, a quoted part at the start of a field, a quote elsewhere, or a lone carriage return.
+_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n])"{_IN_QUOTES}"?+|"|\r(?!\n))++'
 
 
 def is_utf8(content: Column) -> Column:
@@ -66,8 +68,10 @@ def split_records(text: Column) -> Column:
 
 
 def split_blocks(text: Column, records: int) -> Column:
-    """`text` cut into pieces that hold exactly `records` records each, but for the last."""
-    return F.regexp_extract_all(text, F.lit(rf"(?:{_RECORD}(?:\r?\n)*+){{1,{records}}}+"), 0)
+    """`text` in pieces of exactly `records` records, but for the last. Short text stays whole."""
+    block = rf"(?:{_RECORD}(?:\r?\n)*+){{1,{records}}}+"
+    is_short = F.octet_length(text) <= records * _TYPICAL_RECORD_BYTES
+    return F.when(is_short, F.array(text)).otherwise(F.regexp_extract_all(text, F.lit(block), 0))
 
 
 def first_record(text: Column) -> Column:

@@ -11,7 +11,7 @@ _YEAR = r"(?!0000)\d{4}"
 # replacement that puts its parts in ISO order.
 MOMENT_SPELLINGS = {
     rf"(\d\d?)/(\d\d?)/({_YEAR}) (\d\d?:\d\d)": "$3-$1-$2 $4",
-    rf"{_YEAR}-\d\d-\d\d \d\d:\d\d:\d\d": "$0",
+    rf"({_YEAR}-\d\d-\d\d \d\d:\d\d:\d\d)": "$1",
 }
 
 _MONTHS = (
@@ -21,11 +21,12 @@ _MONTHS = (
 
 def parse_moment(text: Column, spellings: Mapping[str, str] = MOMENT_SPELLINGS) -> Column:
     """A timestamp without zone; null unless `text` is a real moment in one of `spellings`."""
+    # Text in another spelling matches the second branch and is replaced by empty groups.
     in_iso_order = [
-        F.when(text.rlike(rf"\A{pattern}\z"), F.regexp_replace(text, pattern, replacement))
+        F.regexp_replace(text, rf"(?s)\A(?:{pattern}\z|.+)", replacement)
         for pattern, replacement in spellings.items()
     ]
-    return F.coalesce(*in_iso_order).try_cast("timestamp_ntz")
+    return F.coalesce(*(attempt.try_cast("timestamp_ntz") for attempt in in_iso_order))
 
 
 def day_of(moment: Column) -> Column:

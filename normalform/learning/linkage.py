@@ -105,7 +105,8 @@ def _candidates(names: DataFrame, entries: DataFrame, linked: DataFrame) -> Data
     reachable = (
         near.union(forms.select("form", F.struct("*")))
         .where(F.col("stored.first_id").isNotNull())
-        .select("form", F.col("stored.form").alias("stored_form"), *(f"stored.{c}" for c in forms.columns[1:]))
+        .select("form", "stored.*")
+        .toDF("form", "stored_form", *forms.columns[1:])
     )
     is_open = F.col("exact_id").isNull() | (F.col("form") == F.col("stored_form"))
     return lookup(names, reachable, ["form"]).where(is_open)

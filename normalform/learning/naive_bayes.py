@@ -1,53 +1,55 @@
-"""Multinomial naive Bayes whose model is a table, so neither tokens nor labels are limited."""
+"""Multinomial naive Bayes whose model is a table, so neither tokens nor labels are limited.
+
+A label's token frequencies are blended with those of all examples (Jelinek-Mercer smoothing). A
+token then favours only the labels that it was seen with, so only those pairs are stored and joined.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from normalform.execution import materialize, materialize_all
+from normalform.execution import materialize
+from normalform.operators.joins import lookup
+
+# The weight of a label's own token frequencies, where those of all examples weigh 1.
+_OWN_WEIGHT = 0.3
 
 
-def classify(
-    examples: DataFrame, tokens: DataFrame, key: Sequence[str], smoothing: float = 0.5
-) -> DataFrame:
+def classify(examples: DataFrame, tokens: DataFrame, key: Sequence[str]) -> DataFrame:
     """Learn from the `examples` that have a `label`, and give each example a `predicted` one.
 
-    `tokens` has the `key`, the `label` and a `token` once for every token of an example. Both
-    should be cheap to read again. An example that shares no token with the labelled ones gets the
-    most common label, or null if there is none.
+    `tokens` has the `key`, the `label` and a `token` for every token of an example. Both should be
+    cheap to read again. An example whose tokens favour nothing gets the most common label, or null
+    if there is none.
     """
-    key, has_label = list(key), F.col("label").isNotNull()
+    has_label, count = F.col("label").isNotNull(), F.col("count")
     counts = materialize(tokens.where(has_label).groupBy("token", "label").count())
-    model = materialize_all(
-        {
-            "vocabulary": counts.select("token").distinct(),
-            "labels": examples.where(has_label)
-            .groupBy("label")
-            .agg(_fixed_log(F.count("*")).alias("prior"))
-            .join(counts.groupBy("label").agg(F.sum("count").alias("total")), "label", "left"),
-        }
+    labels = materialize(
+        examples.where(has_label)
+        .groupBy("label")
+        .agg(_fixed_log(F.count("*")).alias("prior"))
+        .join(counts.groupBy("label").agg(F.sum(count).alias("of_label")), "label", "left")
+    )
+    total, most_common = labels.agg(F.sum("of_label"), _best_label(F.col("prior"))).first()
+
+    # One sighting proves nothing, so each count is lowered by one.
+    lift = (count - 1) / F.col("of_label") / (F.col("of_token") / F.lit(total))
+    evidence = (
+        counts.where(count > 1)
+        .join(counts.groupBy("token").agg(F.sum(count).alias("of_token")), "token")
+        .join(labels, "label")
+        .select("token", "label", "prior", _fixed_log(1 + _OWN_WEIGHT * lift).alias("evidence"))
     )
-
-    # Every known token costs a label the same, less a bonus if it was seen with that label. So only
-    # the pairs of token and label that occur need to be stored and joined.
-    token_cost = _fixed_log(F.col("total") / smoothing + model["vocabulary"].count())
-    bonuses = counts.withColumn("bonus", _fixed_log(1 + F.col("count") / smoothing))
-    known = tokens.join(model["vocabulary"], "token").groupBy(key).agg(F.count("*").alias("known"))
-    score = F.col("prior") + F.col("bonus") - F.col("known") * token_cost
     best = (
-        tokens.drop("label")
-        .join(bonuses, "token")
-        .groupBy(*key, "label")
-        .agg(F.sum("bonus").alias("bonus"))
-        .join(model["labels"], "label")
-        .join(known, key)
-        .groupBy(key)
-        .agg(_best_label(score).alias("predicted"))
+        lookup(tokens.drop("label"), evidence, ["token"])
+        .groupBy(*key, "label", "prior")
+        .agg(F.sum("evidence").alias("evidence"))
+        .groupBy(*key)
+        .agg(_best_label(F.col("prior") + F.col("evidence")).alias("predicted"))
     )
-    most_common = model["labels"].agg(_best_label(F.col("prior"))).scalar()
-    predicted = F.coalesce("predicted", most_common)
-    return examples.join(best, key, "left").withColumn("predicted", predicted)
+    predicted = F.coalesce("predicted", F.lit(most_common))
+    return examples.join(best, list(key), "left").withColumn("predicted", predicted)
 
 
 def _best_label(score: Column) -> Column:

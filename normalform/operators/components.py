@@ -1,19 +1,26 @@
 """Connected components by randomized contraction.
 
-Every step merges each node into the member of its neighbourhood with the lowest hash, which
-removes a constant share of the nodes in expectation. So the number of steps is logarithmic however
-long the chains are, and the graph shrinks as it goes (Bögeholz, Brand and Todor, "In-database
-connected component analysis", ICDE 2020).
+In every step each task finds the components of the edges that it holds, and each node is merged
+into the node of lowest hash that any task connects it to. That removes at least a constant share
+of the nodes in expectation, so the number of steps is logarithmic however long the chains are, and
+the graph shrinks as it goes (Bögeholz, Brand and Todor, "In-database connected component
+analysis", ICDE 2020).
 """
 
-from itertools import count
+from collections.abc import Iterator
+from itertools import count, islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from normalform.execution import materialize
 from normalform.operators.joins import lookup
 
+# A task works on this many Arrow batches of edges at a time, which bounds its memory.
+_BATCHES_AT_ONCE = 100
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for an undirected graph of two columns; a component is one of its nodes.
@@ -78,9 +85,27 @@ def _simple_graph(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(graph: DataFrame, step: int) -> DataFrame:
-    def ranked(node: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(step), node).alias("rank"), F.col(node).alias("node"))
-
-    best_end = F.least(ranked("a"), ranked("b"))
-    offers = graph.select(F.explode(F.array("a", "b")).alias("node"), best_end.alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
+    """(node, component): the node that each one is merged into in this step."""
+
+    def lowest_in_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while held := list(islice(batches, _BATCHES_AT_ONCE)):
+            ends = pa.concat_arrays([batch[end] for end in "ab" for batch in held])
+            codes = ends.field("node").dictionary_encode().indices.to_numpy()
+            _, first_uses = np.unique(codes, return_index=True)
+            by_rank = np.argsort(ends.field("rank").to_numpy()[first_uses])
+            a, b = np.split(np.argsort(by_rank)[codes], 2)
+            lowest = np.arange(len(by_rank))
+            while (lowest[a] != lowest[b]).any():
+                roots = lowest[a], lowest[b]
+                np.minimum.at(lowest, np.maximum(*roots), np.minimum(*roots))
+                while (lowest != lowest[lowest]).any():
+                    lowest = lowest[lowest]
+            nodes = ends.take(first_uses[by_rank])
+            yield pa.record_batch({"a": nodes, "b": nodes.take(lowest)})
+
+    def with_rank(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(step), end).alias("rank"), F.col(end).alias("node"))
+
+    ranked = graph.withColumns({end: with_rank(end) for end in "ab"})
+    stars = ranked.mapInArrow(lowest_in_reach, ranked.schema)
+    return stars.groupBy("a.node").agg(F.min_by("b.node", "b.rank").alias("component"))

@@ -1,10 +1,12 @@
 """The rules that a database would enforce on load, as jobs that find the offending rows."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from normalform.functions.constants import constant
+from normalform.functions.names import backticked
 from normalform.schema import TableSpec
 
 NULL_KEY = "null_key"
@@ -16,8 +18,9 @@ REPEATED = "repeated"
 
 def first_problem(spec: TableSpec) -> Column:
     """The first column rule that a row breaks, as a struct (column_name, rule); else null."""
-    no_problem = F.lit(None).cast("struct<column_name:string,rule:string>")
-    return F.coalesce(*_problems(spec), no_problem)
+    problems, conditions = _rules(spec)
+    branches = "".join(f" WHEN {broken} THEN {index}" for index, broken in enumerate(conditions))
+    return F.get(problems, F.expr(f"CASE{branches} END") if branches else 0)
 
 
 def declared_columns(spec: TableSpec) -> list[Column]:
@@ -37,9 +40,11 @@ def row_as_json(spec: TableSpec) -> Column:
 
 def column_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
     """(column_name, rule, row) for every column rule that a row breaks."""
-    broken = df.where(first_problem(spec).isNotNull())
-    problems = F.array_compact(F.array(first_problem(spec), *_problems(spec)))
-    return broken.select(F.inline(F.array_distinct(problems)), row_as_json(spec).alias("row"))
+    problems, conditions = _rules(spec)
+    is_broken = F.expr(f"CAST(array({', '.join(conditions)}) AS array<boolean>)")
+    broken = F.filter(problems, lambda _, index: is_broken[index])
+    offenders = df.where(F.array_contains(is_broken, True))
+    return offenders.select(F.inline(broken), row_as_json(spec).alias("row"))
 
 
 def length_report(df: DataFrame, spec: TableSpec) -> DataFrame:
@@ -101,16 +106,17 @@ def loadable_rows(
     return kept
 
 
-def _problems(spec: TableSpec) -> Iterator[Column]:
-    """One expression per column rule: its (column_name, rule) where it is broken, else null."""
+def _rules(spec: TableSpec) -> tuple[Column, list[str]]:
+    """A table's column rules as an array of (column_name, rule), and the SQL for breaking each."""
+    rules = {}
     for column in spec.columns:
-        value, rules = F.col(column.name), {}
+        name, value = column.name, backticked(column.name)
         if spec.requires(column):
-            rules[NULL_KEY if column.name in spec.primary_key else NULL_VALUE] = value.isNull()
+            rules[name, NULL_KEY if name in spec.primary_key else NULL_VALUE] = f"{value} IS NULL"
         if column.max_length is not None:
-            rules[TOO_LONG] = F.length(value) > column.max_length
+            rules[name, TOO_LONG] = f"length({value}) > {column.max_length}"
         if column.spark_type != "string":
-            rules[OUT_OF_RANGE] = value.isNotNull() & value.try_cast(column.spark_type).isNull()
-        for rule, broken in rules.items():
-            problem = F.struct(F.lit(column.name).alias("column_name"), F.lit(rule).alias("rule"))
-            yield F.when(broken, problem)
+            coerced = f"try_cast({value} AS {column.spark_type})"
+            rules[name, OUT_OF_RANGE] = f"{value} IS NOT NULL AND {coerced} IS NULL"
+    problems = [{"column_name": name, "rule": rule} for name, rule in rules]
+    return constant(problems, "array<struct<column_name:string,rule:string>>"), list(rules.values())

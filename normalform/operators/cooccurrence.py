@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from normalform.execution import materialize, materialize_all
 from normalform.operators.joins import lookup
 
+MEMBERS_PER_TILE = 64
+
 
 def repeated_pairs(
     links: DataFrame, group: str, member: str, groups: DataFrame, **figures: Column
@@ -39,17 +41,15 @@ def repeated_pairs(
 
 def _paths_on_cycles(links: DataFrame) -> DataFrame:
     """The descending paths start - middle - end whose ends have a second such path."""
-    degrees = materialize_all(
-        {side: links.groupBy(side).agg(F.count("*").alias(f"{side}_degree")) for side in links.columns}
-    )
+    group, member = links.columns
+    degrees = materialize_all({side: links.groupBy(side).count() for side in (group, member)})
+    for side, counts in degrees.items():
+        links = links.join(counts.where(F.col("count") >= 2).toDF(side, f"{side}_degree"), side)
 
     def ranked(side: str, is_group: bool) -> Column:
         degree = F.col(f"{side}_degree").alias("degree")
         return F.struct(degree, F.lit(is_group).alias("is_group"), F.col(side).alias("node"))
 
-    group, member = links.columns
-    for side in (group, member):
-        links = links.join(degrees[side].where(F.col(f"{side}_degree") >= 2), side)
     ends = [ranked(group, True), ranked(member, False)]
     both_ways = [F.struct(x.alias("middle"), y.alias("other")) for x, y in (ends, ends[::-1])]
     edges = materialize(links.select(F.inline(F.array(*both_ways))))
@@ -93,8 +93,16 @@ def _pairs_in_overlaps(paths: DataFrame) -> DataFrame:
     )
     overlap = F.when(F.col("unite"), F.col("group")).otherwise(F.col("overlap"))
     sets = lookup(overlaps, cheaper_united, ["group"])
-    sets = materialize(sets.select("group", overlap.alias("overlap"), "member").distinct())
-    pairs = sets.toDF("group", "overlap", "a").join(
-        sets.toDF("group", "overlap", "b"), ["group", "overlap"]
-    )
-    return pairs.where(F.col("a") < F.col("b")).select("a", "b", "group")
+    sets = sets.select(F.struct("group", overlap.alias("overlap")).alias("set"), "member")
+    return _tiled_pairs(materialize(sets.distinct())).select("a", "b", "set.group")
+
+
+def _tiled_pairs(sets: DataFrame) -> DataFrame:
+    """(set, a, b) from (set, member). A large set is cut into tiles, which tasks share out."""
+    tiles = sets.groupBy("set").agg(F.ceil(F.count("*") / MEMBERS_PER_TILE).alias("tiles"))
+    members = lookup(sets, tiles, ["set"])
+    own_tile = F.pmod(F.xxhash64("member"), F.col("tiles"))
+    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    left = members.select("set", own_tile.alias("tile"), F.col("member").alias("a"))
+    right = members.select("set", every_tile.alias("tile"), F.col("member").alias("b"))
+    return left.hint("merge").join(right, ["set", "tile"]).where(F.col("a") < F.col("b"))

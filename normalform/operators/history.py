@@ -3,20 +3,24 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from normalform.execution import materialize
+from normalform.operators.joins import lookup
 from normalform.operators.ordering import SortedGroups
 
 
 def attribute_history(
     df: DataFrame, key: str, attribute: str, time: str, tie_break: str
 ) -> DataFrame:
-    """One row per key and run of equal, non-null `attribute` values in time order.
+    """One row per key and run of equal `attribute` values in time order; nulls are left out.
 
     Runs are counted from 1 in `version_no` and have `valid_from`, `valid_to` (the next run's start,
     null for the last) and `row_count`. A, B, A gives three versions.
     """
+    filled = df.dropna(subset=[key, attribute])
+    events = _merge_simultaneous(filled, key, attribute, time, tie_break)
     starts_version = ~F.col(attribute).eqNullSafe(F.col("_previous"))
     rows = (
-        SortedGroups.of(df.select(key, attribute, time, tie_break), [key], [time, tie_break])
+        SortedGroups.of(events, [key], [time, tie_break])
         .with_previous("_previous", F.col(attribute))
         .with_sum_before("_earlier_versions", starts_version.cast("long"))
         .rows
@@ -24,17 +28,38 @@ def attribute_history(
 
     # A row that starts a version also closes the one before, which saves joining the two.
     earlier = F.col("_earlier_versions")
-    own = F.struct((earlier + starts_version.cast("long")).alias("no"), F.lit(False).alias("closes"))
+    version_no = earlier + starts_version.cast("long")
+    own = F.struct(version_no.alias("no"), F.lit(False).alias("closes"))
     closed = F.struct(earlier.alias("no"), F.lit(True).alias("closes"))
     roles = F.when(starts_version & (earlier > 0), F.array(own, closed)).otherwise(F.array(own))
     closes = F.col("closes")
     return (
-        rows.select(key, attribute, time, F.inline(roles))
+        rows.select(key, attribute, time, "_rows", F.inline(roles))
         .groupBy(key, F.col("no").alias("version_no"))
         .agg(
             F.max(F.when(~closes, F.col(attribute))).alias(attribute),
             F.min(time).alias("valid_from"),
             F.max(F.when(closes, F.col(time))).alias("valid_to"),
-            F.count_if(~closes).alias("row_count"),
+            F.sum(F.when(~closes, F.col("_rows"))).alias("row_count"),
         )
     )
+
+
+def _merge_simultaneous(
+    df: DataFrame, key: str, attribute: str, time: str, tie_break: str
+) -> DataFrame:
+    """Merge a key's rows of one time if they agree, so that far fewer have to be sorted."""
+    agree = F.min(attribute) == F.max(attribute)
+    instants = materialize(
+        df.groupBy(key, time).agg(
+            F.when(agree, F.min(attribute)).alias(attribute),
+            F.min(tie_break).alias(tie_break),
+            F.count("*").alias("_rows"),
+        )
+    ).where(F.col(time).isNotNull())
+    instant = F.struct(key, time).alias("_instant")
+    mixed = instants.where(F.col(attribute).isNull()).select(instant)
+    singles = df.select(instant, attribute, tie_break, F.lit(1).alias("_rows"))
+    singles = materialize(lookup(singles, mixed, ["_instant"], "left_semi"))
+    merged = instants.where(F.col(attribute).isNotNull())
+    return merged.union(singles.select("_instant.*", attribute, tie_break, "_rows"))

@@ -36,12 +36,8 @@ def as_of_join(
     """
     wanted = lookup(right, left.select(*on).dropna().distinct(), on, "left_semi")
     offered = F.struct(*(name for name in right.columns if name not in on))
-    offers = (
-        wanted.where(F.col(time).isNotNull())
-        .groupBy(*on, time)
-        .agg(F.max_by(offered, tie_break).alias("_offer"))
-        .withColumn("_asks", F.lit(False))
-    )
+    offer = F.when(F.col(time).isNotNull(), F.max_by(offered, tie_break))
+    offers = wanted.groupBy(*on, time).agg(offer.alias("_offer"), F.lit(False).alias("_asks"))
     timeline = left.withColumn("_asks", F.lit(True)).unionByName(offers, allowMissingColumns=True)
     # Null times sort first, ahead of every offer, and offers come before asks of the same time.
     ordered = SortedGroups.of(timeline, on, [time, "_asks", tie_break])

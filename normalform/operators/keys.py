@@ -1,34 +1,34 @@
-"""Discovery of undeclared primary and foreign keys."""
+"""Discovery of undeclared primary keys."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from math import comb
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from normalform.functions.constants import constant, constant_table
-from normalform.functions.names import column
 from normalform.operators.dependencies import ColumnSets, column_subsets
-from normalform.operators.profiling import explode_cells
 
 MAX_COLUMN_SETS = 5000
 
-# How many hashes per column set an estimate rests on, for a standard error of about 1.5%.
-_HASHES_PER_ESTIMATE = 4096
-_HASH_BITS = 48
+# How many hashes per column set an estimate rests on, for a standard error of about 1%.
+_HASHES_PER_ESTIMATE = 8192
 
 
 def discover_keys(df: DataFrame, required_percent: int, max_size: int | None = None) -> DataFrame:
     """The minimal column sets that tell apart at least `required_percent` of the distinct rows.
 
-    Supersets of a key are keys and subsets of a non-key are not, so exact counts of the minimal keys
-    and the maximal non-keys settle every set. Estimates only suggest where that border runs. It is
-    then counted exactly, and again wherever a count moves it, so the result is exact.
+    Supersets of a key are keys and subsets of a non-key are not, so exact counts of the minimal
+    keys and the maximal non-keys settle every set. Estimates only suggest where that border runs.
+    It is then counted exactly, and again wherever a count moves it, so the result is exact.
     """
-    sets = [frozenset(s) for s in column_subsets(df.columns, max_size or len(df.columns))]
-    if len(sets) > MAX_COLUMN_SETS:
-        raise ValueError(f"{len(sets)} column sets are too many to search; lower max_size")
-    table = ColumnSets.of(df)
-    row_count = table.rows.count()
+    width = len(df.columns)
+    max_size = max_size or width
+    if width > 63 or sum(comb(width, size + 1) for size in range(max_size)) > MAX_COLUMN_SETS:
+        raise ValueError("too many column sets to search; choose fewer columns or lower max_size")
+    sets = [frozenset(columns) for columns in column_subsets(df.columns, max_size)]
+    table = ColumnSets.of_distinct_rows(df)
+    row_count = table.row_count
     needed = -(-row_count * required_percent // 100)
     estimates = _estimate_distinct(table, sets, row_count) if row_count else {}
     counted: dict[frozenset[str], int] = {}
@@ -57,81 +57,23 @@ def discover_keys(df: DataFrame, required_percent: int, max_size: int | None = N
     )
 
 
-def discover_inclusions(
-    tables: Mapping[str, DataFrame], parent_keys: Mapping[str, str]
-) -> DataFrame:
-    """How many distinct values each column shares with the key of each other table.
-
-    Gives child_column and parent_column as 'table.column', child_values and shared_values, for the
-    pairs of one type that share any. One shuffle notes, per value, a bit for each column that holds
-    it; all pairs are then read off the few distinct bit patterns.
-    """
-    columns = [(table, name) for table, df in tables.items() for name in df.columns]
-    cells = None
-    for table, df in tables.items():
-        offset = columns.index((table, df.columns[0]))
-        own = explode_cells(df).withColumn("position", F.col("position") + offset)
-        cells = own if cells is None else cells.unionByName(own, allowMissingColumns=True)
-    types = [name for name in cells.columns if name != "position"]
-
-    words = [f"word_{i}" for i in range(len(columns) // 64 + 1)]
-    bit = "shiftleft(1L, position % 64)"
-    patterns = (
-        cells.dropna(how="all", subset=types)
-        .groupBy(*map(column, types))
-        .agg(*(F.expr(f"bit_or(if(position div 64 = {i}, {bit}, 0L))").alias(w) for i, w in enumerate(words)))
-        .groupBy(*words)
-        .count()
-    )
-    described = constant(
-        [
-            {"table": table, "name": f"{table}.{name}", "is_key": parent_keys.get(table) == name}
-            for table, name in columns
-        ],
-        "array<struct<table:string,name:string,is_key:boolean>>",
-    )
-    holders = F.filter(
-        described, lambda _, i: F.getbit(F.array(*words)[(i / 64).cast("int")], i % 64) == 1
-    )
-    parents = [f"{table}.{key}" for table, key in parent_keys.items()]
-    shared = [
-        F.struct(
-            F.lit(table).alias("parent_table"),
-            F.lit(parent).alias("parent_column"),
-            F.sum(F.when(F.array_contains("holders.name", parent), F.col("count"))).alias("shared_values"),
-        )
-        for table, parent in zip(parent_keys, parents)
-    ]
-    return (
-        patterns.withColumn("holders", holders)
-        .select("*", F.inline_outer("holders"))
-        .groupBy("table", F.col("name").alias("child_column"))
-        .agg(F.sum("count").alias("child_values"), F.array(*shared).alias("shared"))
-        .select("*", F.inline_outer("shared"))
-        .where((F.col("parent_table") != F.col("table")) & F.col("shared_values").isNotNull())
-        .select("child_column", "parent_column", "child_values", "shared_values")
-    )
-
-
 def _estimate_distinct(
     table: ColumnSets, sets: Sequence[frozenset[str]], row_count: int
 ) -> dict[frozenset[str], float]:
     """Estimate each set's distinct combinations from how many of their hashes are very small.
 
-    Cells are hashed once per row, and a combination's hash is the sum of its cells' hashes.
+    Cells are hashed once per row, and a combination's hash is the XOR of its cells' hashes.
     """
     share = min(1.0, _HASHES_PER_ESTIMATE / row_count)
     positions = range(len(table.columns))
-    members = [[int(name in columns) for name in table.columns] for columns in sets]
-    hashes = F.transform(
-        "cells", lambda cell, i: F.shiftrightunsigned(F.xxhash64(i, cell), 64 - _HASH_BITS)
-    )
-    combined = sum(F.col("hashes")[i] * F.col("members")[i] for i in positions)
+    masks = [sum(1 << table.columns.index(name) for name in columns) for columns in sets]
+    # Moving a bit to the top and back fills the word with it.
+    combined = " ^ ".join(f"(hash_{i} & (mask << {63 - i} >> 63))" for i in positions)
     small = (
-        table.rows.select(hashes.alias("hashes"))
-        .select("hashes", F.posexplode(constant(members, "array<array<int>>")).alias("set", "members"))
-        .select("set", combined.bitwiseAND((1 << _HASH_BITS) - 1).alias("hash"))
-        .where(F.col("hash") < int(share * (1 << _HASH_BITS)))
+        table.rows.selectExpr(*(f"xxhash64({i}, cells[{i}]) AS hash_{i}" for i in positions))
+        .withColumn("mask", F.explode(constant(masks, "array<bigint>")))
+        .selectExpr("mask", f"({combined}) >>> 2 AS hash")
+        .where(F.col("hash") < int(share * 2**62))
     )
-    counts = dict(small.distinct().groupBy("set").count().collect())
-    return {columns: counts.get(index, 0) / share for index, columns in enumerate(sets)}
+    counts = dict(small.distinct().groupBy("mask").count().collect())
+    return {columns: counts.get(mask, 0) / share for mask, columns in zip(masks, sets)}

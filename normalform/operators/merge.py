@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from normalform.execution import materialize
+
 
 def rows_to_insert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """What ON CONFLICT DO NOTHING would add: incoming rows whose key is complete and not stored.
@@ -17,6 +19,16 @@ def rows_to_insert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -
     return complete.join(stored.select(*key), list(key), "left_anti").select(*incoming.columns)
 
 
+def few_rows_to_insert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+    """`rows_to_insert` for a batch that is usually tiny beside the table.
+
+    The stored keys are first narrowed to the incoming ones. While those are few enough to be
+    broadcast, the table is scanned but not shuffled.
+    """
+    batch = materialize(incoming)
+    return rows_to_insert(stored.join(batch, list(key), "left_semi"), batch, key)
+
+
 def insert_ignore(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """The table after a load in which stored keys win."""
     return stored.unionByName(rows_to_insert(stored, incoming, key))

@@ -13,23 +13,7 @@ from normalform.functions.numbers import sum_or_zero
 from normalform.functions.text import is_present, split_list, strip
 from normalform.operators.cleaning import null_nans
 from normalform.operators.columns import columns_of_type
-
-
-def explode_cells(df: DataFrame) -> DataFrame:
-    """One row per cell: the `position` of its column, and one column per type, named after it.
-
-    The value stands under its own type and the others are null, so nothing is turned into text.
-    """
-    types = list(dict.fromkeys(data_type for _, data_type in df.dtypes))
-    values = {
-        wanted: F.array(*(column(n) if t == wanted else F.lit(None) for n, t in df.dtypes))
-        for wanted in types
-    }
-    rows = df.select(*(cells.alias(data_type) for data_type, cells in values.items()))
-    position = F.explode(F.sequence(F.lit(0), F.lit(len(df.columns) - 1)))
-    return rows.withColumn("position", position).select(
-        "position", *(column(t)[F.col("position")].alias(t) for t in types)
-    )
+from normalform.operators.reshape import explode_cells
 
 
 def table_figures(df: DataFrame, text_columns: Sequence[str] | None = None) -> DataFrame:
@@ -119,5 +103,6 @@ def _total(values: Iterable[Column]) -> Column:
 
 def _for_every_column(figures: DataFrame, names: Sequence[str]) -> DataFrame:
     """Name the columns that `figures` describes by position, and add those that it lacks."""
-    columns = constant_table(figures.sparkSession, enumerate(names), "position int, column_name string")
+    schema = "position int, column_name string"
+    columns = constant_table(figures.sparkSession, enumerate(names), schema)
     return columns.join(figures, "position", "left").drop("position")

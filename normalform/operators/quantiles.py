@@ -19,7 +19,8 @@ def summarize(
     Keys must not be null.
     """
     value, copies, below = F.col(column), F.col("_copies"), F.col("_below")
-    histogram = df.where(value.isNotNull()).groupBy(*keys, column).agg(F.count("*").alias("_copies"))
+    filled = df.where(value.isNotNull())
+    histogram = filled.groupBy(*keys, column).agg(F.count("*").alias("_copies"))
     ordered = SortedGroups.of(histogram, keys, [column])
     totals = ordered.rows.groupBy(*keys).agg(F.sum(copies).alias("count"))
     ranked = lookup(ordered.with_sum_before("_below", copies).rows, totals, keys)

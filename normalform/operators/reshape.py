@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from normalform.functions.constants import constant
+from normalform.functions.names import column
 from normalform.operators.columns import by_position
 
 
@@ -20,7 +21,7 @@ def unpivot(df: DataFrame, ids: Sequence[str], name: str, value: str) -> DataFra
     types = {field.dataType for field in fields.values()}
     values = [F.col(position) for position in fields]
     if len(types) > 1 and not all(isinstance(data_type, NumericType) for data_type in types):
-        values = [column.cast("string") for column in values]
+        values = [cell.cast("string") for cell in values]
 
     names = constant([field.name for field in fields.values()], "array<string>")
     cells = F.array(*values) if values else constant([], "array<double>")
@@ -38,8 +39,25 @@ def unpivot_head(
     they are picked as a top-k before anything is multiplied or sorted.
     """
     kept = [*ids, order_by]
-    columns = constant([column for column in df.columns if column not in kept], "array<string>")
-    order = Window.orderBy(F.array_position(columns, F.col(name)), order_by)
+    names = constant([other for other in df.columns if other not in kept], "array<string>")
+    order = Window.orderBy(F.array_position(names, F.col(name)), order_by)
     long = unpivot(df.orderBy(order_by).limit(limit), kept, name, value)
     ranked = long.select(F.row_number().over(order).alias("position"), *ids, name, value)
     return ranked.where(F.col("position") <= limit)
+
+
+def explode_cells(df: DataFrame) -> DataFrame:
+    """One row per cell: the `position` of its column, and one column per type, named after it.
+
+    The value stands under its own type and the others are null, so nothing is turned into text.
+    """
+    types = list(dict.fromkeys(data_type for _, data_type in df.dtypes))
+    values = {
+        wanted: F.array(*(column(n) if t == wanted else F.lit(None) for n, t in df.dtypes))
+        for wanted in types
+    }
+    rows = df.select(*(cells.alias(data_type) for data_type, cells in values.items()))
+    position = F.explode(F.sequence(F.lit(0), F.lit(len(df.columns) - 1)))
+    return rows.withColumn("position", position).select(
+        "position", *(column(t)[F.col("position")].alias(t) for t in types)
+    )

@@ -8,11 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from normalform.functions.constants import constant
-from normalform.functions.numbers import nan_to_null
+from normalform.operators.reshape import unpivot
 
 # Sketches of 2^14 entries have a standard error of about 0.8%.
 SKETCH_BITS = 14
 
+# Every task sends a sketch to be merged, so a huge table is read by no more tasks than this.
+MAX_TASKS = 8192
+
 
 def key_hash(*parts: Column | str) -> Column:
     """A key of any columns as one bigint to count; null if a part is null."""
@@ -62,13 +65,13 @@ def estimate_quantiles(
 ) -> DataFrame:
     """(name, percent_point, value_count, estimate) for each of `columns` that has values."""
     fractions = constant([point / 100 for point in percent_points], "array<double>")
-    figures = {}
-    for name in columns:
-        value = nan_to_null(F.col(name))
-        estimates = F.percentile_approx(value, fractions, round(1 / rank_error))
-        figures[name] = [F.count(value).alias("value_count"), estimates.alias("estimates")]
-    points = _one_row_per_name(df, figures).select(
-        "name", "value_count", F.posexplode("estimates").alias("index", "estimate")
+    estimates = F.percentile_approx("value", fractions, round(1 / rank_error))
+    points = (
+        unpivot(df.select(*columns).coalesce(MAX_TASKS), [], "name", "value")
+        .dropna()
+        .groupBy("name")
+        .agg(F.count("*").alias("value_count"), estimates.alias("estimates"))
+        .select("name", "value_count", F.posexplode("estimates").alias("index", "estimate"))
     )
     percent_point = constant(list(percent_points), "array<int>")[F.col("index")]
     return points.select("name", percent_point.alias("percent_point"), "value_count", "estimate")
@@ -99,4 +102,4 @@ def hot_values(df: DataFrame, columns: Sequence[str], share: float) -> DataFrame
 def _one_row_per_name(df: DataFrame, figures: Mapping[str, Sequence[Column]]) -> DataFrame:
     """Compute all aggregates in one pass, and lay them out as one row per name."""
     rows = [F.struct(F.lit(name).alias("name"), *values) for name, values in figures.items()]
-    return df.agg(F.array(*rows).alias("rows")).select(F.inline_outer("rows"))
+    return df.coalesce(MAX_TASKS).agg(F.array(*rows).alias("rows")).select(F.inline_outer("rows"))

@@ -51,7 +51,8 @@ def one_edit_pairs(values: DataFrame, column: str) -> DataFrame:
         "id", _hash_outside(place, place + 1).alias("pattern")
     )
     # Exploding hides the real size from the planner, so a broadcast is ruled out.
-    matches = patterns.toDF("id_1", "pattern").hint("merge").join(patterns.toDF("id_2", "pattern"), "pattern")
+    left, right = patterns.toDF("id_1", "pattern"), patterns.toDF("id_2", "pattern")
+    matches = left.hint("merge").join(right, "pattern")
     candidates = matches.where(F.col("id_1") < F.col("id_2")).select("id_1", "id_2").distinct()
 
     pairs = candidates.join(rows.toDF("id_1", "x"), "id_1").join(rows.toDF("id_2", "y"), "id_2")
@@ -72,7 +73,8 @@ def _promising_spans(texts: DataFrame) -> DataFrame:
     spans = (
         texts.withColumn("start", F.explode(F.sequence(F.lit(0), width - 1, step)))
         .withColumn("stop", F.least(start + step, width))
-        .select("id", "width", "start", "stop", _hash_outside(start, F.col("stop")).alias("outside"))
+        .withColumn("outside", _hash_outside(start, F.col("stop")))
+        .drop("text")
     )
     shared = spans.groupBy("outside").count().where(F.col("count") > 1).select("outside")
     promising = lookup(spans, shared, ["outside"], "left_semi").drop("outside")

@@ -68,7 +68,8 @@ SELECT encounter_id,
     'INSERT INTO encuentros ({_ENCOUNTER_COLUMNS}) VALUES ('
         || concat_ws(', ', {_ENCOUNTER_COLUMNS}) || ') ON CONFLICT DO NOTHING;' AS statement
 FROM (
-    SELECT * REPLACE ({literal("stay_type")} AS stay_type) FROM {first_rows(IMPUTED, "encounter_id")}
+    SELECT * REPLACE ({literal("stay_type")} AS stay_type)
+    FROM {first_rows(IMPUTED, "encounter_id")}
 )
 """
 
@@ -103,7 +104,8 @@ ICU_METRIC_SUMMARY = f"""
 SELECT unit.icu_type, metric_name, count(*) AS reading_count, min(metric_value) AS min_reading,
     max(metric_value) AS max_reading, avg(metric_value) AS mean_reading,
     median(metric_value) AS median_reading
-FROM {READINGS} reading JOIN ({CLINICAL_ICU_UNITS}) unit ON unit.icu_id = coalesce(reading.icu_id, 0)
+FROM {READINGS} reading
+JOIN ({CLINICAL_ICU_UNITS}) unit ON unit.icu_id = coalesce(reading.icu_id, 0)
 WHERE metric_value IS NOT NULL
     AND row_no IN (SELECT min(row_no) FROM {IMPUTED} GROUP BY encounter_id)
 GROUP BY ALL
@@ -119,7 +121,9 @@ SELECT body_system, gender, count(*) AS encounter_count,
     count(DISTINCT patient_id) AS patient_count,
     count(*) FILTER (outcome IN (0, 1)) AS known_outcomes, count(*) FILTER (outcome = 1) AS deaths,
     deaths / nullif(known_outcomes, 0) AS death_rate
-FROM encounters JOIN ({CLINICAL_DIAGNOSES}) USING (diagnosis_code) JOIN {PATIENTS} USING (patient_id)
+FROM encounters
+JOIN ({CLINICAL_DIAGNOSES}) USING (diagnosis_code)
+JOIN {PATIENTS} USING (patient_id)
 GROUP BY body_system, gender
 """
 

@@ -2,25 +2,29 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from normalform.execution import output_or_scratch
+from normalform.execution import materialize_all, output_or_scratch
 from normalform.functions.constants import constant_table
-from normalform.operators.columns import split_by_pattern, stack
+from normalform.operators.columns import stack
 from normalform.operators.profiling import table_figures
-from normalform.operators.reshape import unpivot_head
 from normalform.plans.clinical import model
 from normalform.plans.exports import ScriptedTables, export_files, export_script, row_counts
 from normalform.sinks.sql_script import ScriptStyle, insert_statement
 from normalform.sources.csv_files import CsvFiles
 from normalform.sources.csv_input import open_dataset
 from normalform.sources.csv_layouts import RECORD_ORDER, read_open_delivery
-from normalform.sources.tables import ROW_NO, read_table
+from normalform.sources.tables import read_table
 
 # The columns vary with the files, so inserts name them and follow their table's DDL.
 SCRIPT_STYLE = ScriptStyle(named_columns=True, ddl_first=False)
 
 
-def write_script(files: CsvFiles, output: str, skip_invalid: bool = False) -> ScriptedTables:
-    """Infer the schema of clinical files, normalize their good records and write the script."""
+def write_script(
+    files: CsvFiles, output: str, skip_invalid: bool = False, max_measurements: int | None = None
+) -> ScriptedTables:
+    """Infer the schema of clinical files, normalize their good records and write the script.
+
+    All measurements are written, unless `max_measurements` asks for a preview of them.
+    """
     delivery = read_open_delivery(
         files,
         model.LAYOUT.dataset,
@@ -29,6 +33,11 @@ def write_script(files: CsvFiles, output: str, skip_invalid: bool = False) -> Sc
         typed_together=model.METRIC_PATTERN,
     )
     tables = model.normalize(delivery.good, RECORD_ORDER, one_row_per_key=True)
+    # Measurements are a plain projection of the stored records, and by far the largest table.
+    tables |= materialize_all({n: rows for n, rows in tables.items() if n != model.MEASUREMENTS})
+    if max_measurements is not None:
+        first = model.first_measurements(model.clean(delivery.good), max_measurements, RECORD_ORDER)
+        tables[model.MEASUREMENTS] = first.drop("position")
     return export_script(
         delivery,
         model.infer_specs(tables),
@@ -91,9 +100,7 @@ def clinical_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measurements_export_limit(spark: SparkSession, data_dir: str, limit: int = 1000) -> DataFrame:
     """A preview of the measurements: the first `limit`, metric by metric in source order."""
-    ids = ["encounter_id"]
-    _, wide = split_by_pattern(_cleaned_rows(spark, data_dir), model.METRIC_PATTERN, [*ids, ROW_NO])
-    preview = unpivot_head(wide, ids, "metric_name", "metric_value", ROW_NO, limit)
+    preview = model.first_measurements(_cleaned_rows(spark, data_dir), limit)
     return preview.withColumnRenamed("position", "export_no")
 
 

@@ -1,12 +1,11 @@
 """Loading encounters into stored clinical tables."""
 
-from collections.abc import Iterator
-from itertools import islice
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from normalform.execution import materialize, output_or_scratch
+from normalform.execution import materialize, output_or_scratch, side_by_side
 from normalform.operators.columns import stack
 from normalform.operators.constraints import orphan_keys
 from normalform.operators.merge import rows_to_insert, upsert
@@ -16,34 +15,44 @@ from normalform.plans.exports import row_counts
 from normalform.sinks.table_set import Load, TableSet
 from normalform.sources.tables import read_table
 
+# The tables that can be written together, parents first.
+LOAD_ORDER = (
+    (model.PATIENTS, model.CARE_UNITS, model.DIAGNOSES),
+    (model.ENCOUNTERS,),
+    (model.MEASUREMENTS,),
+)
 
-def stage_delivery(flat: DataFrame, load: Load) -> Iterator[str]:
-    """Add a delivery to `load` table by table, parents first, yielding each finished table's name.
 
-    Stored keys win. Measurements have no key, so all of them are added.
-    """
-    tables = model.normalize(flat, one_row_per_key=True)
-    for spec in model.infer_specs(tables):
-        rows = tables[spec.name]
-        stored = load.read_or_empty(spec.name, like=rows)
-        load.append(spec.name, rows_to_insert(stored, rows, spec.primary_key))
-        yield spec.name
+def stage_tables(tables: Mapping[str, DataFrame], load: Load) -> None:
+    """Add normalized `tables` to `load`. Stored keys win; keyless measurements are all added."""
+    keys = {spec.name: spec.primary_key for spec in model.infer_specs(tables)}
+
+    def stage(name: str) -> None:
+        stored = load.read_or_empty(name, like=tables[name])
+        load.append(name, rows_to_insert(stored, tables[name], keys[name]))
+
+    for names in LOAD_ORDER:
+        side_by_side(stage, [name for name in names if name in tables])
 
 
-def load_delivery(flat: DataFrame, target: TableSet, load_id: str) -> None:
-    """Load a delivery as one transaction, exactly once per `load_id`, however often it is started."""
+def load_tables(tables: Mapping[str, DataFrame], target: TableSet, load_id: str) -> None:
+    """Load `tables` as one transaction, exactly once per `load_id`, however often it is started.
+
+    Nothing is committed unless all encounters and measurements then have their parents.
+    """
     load = target.begin(load_id)
     if load.is_committed:
         return
-    staged = list(stage_delivery(flat, load))
+    stage_tables(tables, load)
+    loaded = {name: load.read(name) for name in tables}
     orphans = {
-        f"{name}.{key.column}": orphan_keys(load.read(name), load.read(key.parent), key.column)
-        for name in staged
-        for key in model.FOREIGN_KEYS.get(name, ())
+        f"{name}.{key.column}": orphan_keys(loaded[name], loaded[key.parent], key.column)
+        for name, keys in model.FOREIGN_KEYS.items()
+        for key in keys
     }
-    broken = stack({name: keys.select("child_rows") for name, keys in orphans.items()}).first()
-    if broken:
-        raise ValueError(f"{broken.table_name} has values without a parent; nothing was loaded")
+    found = row_counts(orphans).where(F.col("row_count") > 0).collect()
+    if found:
+        raise ValueError(f"values without a parent, so nothing was loaded: {dict(found)}")
     load.commit()
 
 
@@ -54,21 +63,21 @@ def clinical_load_restart(
 
     Returns the rows that a reader finds in each table after each of the three steps.
     """
-    flat = read_table(spark, data_dir, "icu_rows")
+    tables = model.normalize(read_table(spark, data_dir, "icu_rows"), one_row_per_key=True)
     target = TableSet(spark, output_or_scratch(spark, output, "clinical-load"))
     seen = {}
 
-    all_but_last = len(model.normalize(flat)) - 1
-    list(islice(stage_delivery(flat, target.begin("delivery")), all_but_last))
+    all_but_last = {name: rows for name, rows in tables.items() if name != model.MEASUREMENTS}
+    stage_tables(all_but_last, target.begin("delivery"))
     seen["rows_after_stop"] = target.read_all()
 
-    load_delivery(flat, target, "delivery")
+    load_tables(tables, target, "delivery")
     seen["rows_after_restart"] = target.read_all()
 
-    load_delivery(flat, target, "second delivery")
+    load_tables(tables, target, "second delivery")
     seen["rows_after_reload"] = target.read_all()
 
-    counts = stack({step: row_counts(tables) for step, tables in seen.items() if tables}, "step")
+    counts = stack({step: row_counts(found) for step, found in seen.items() if found}, "step")
     per_step = [F.sum(F.when(F.col("step") == s, F.col("row_count"))).alias(s) for s in seen]
     return counts.groupBy("table_name").agg(*per_step).fillna(0)
 

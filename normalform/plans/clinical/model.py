@@ -20,7 +20,7 @@ from normalform.operators.columns import (
     split_by_pattern,
 )
 from normalform.operators.dedup import keep_first, keep_last_distinct
-from normalform.operators.reshape import unpivot
+from normalform.operators.reshape import unpivot, unpivot_head
 from normalform.schema import ForeignKey, TableSpec
 from normalform.sources.csv_layouts import Field, Layout
 from normalform.sources.tables import ROW_NO
@@ -105,6 +105,12 @@ def measurements(rows: DataFrame, ids: tuple[str, ...] = ("encounter_id",)) -> D
     return unpivot(wide, ids, "metric_name", "metric_value")
 
 
+def first_measurements(rows: DataFrame, limit: int, order_by: str = ROW_NO) -> DataFrame:
+    """The first `limit` `measurements`, metric by metric in source order, with their `position`."""
+    _, wide = split_by_pattern(rows, METRIC_PATTERN, ["encounter_id", order_by])
+    return unpivot_head(wide, ["encounter_id"], "metric_name", "metric_value", order_by, limit)
+
+
 def readings(flat: DataFrame, ids: tuple[str, ...]) -> DataFrame:
     """The `measurements` that were really taken: nothing is filled and gaps give no row."""
     return measurements(flat, ids).dropna(subset=["metric_value"])

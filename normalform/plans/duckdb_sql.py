@@ -52,7 +52,7 @@ ITEMS = "({})".format(
 CAST = f"(FROM {ITEMS} WHERE catalog_name = 'actors')"
 
 CATALOGS = f"""(
-    SELECT catalog_name, row_number() OVER (PARTITION BY catalog_name ORDER BY item) AS item_id, item
+    SELECT *, row_number() OVER (PARTITION BY catalog_name ORDER BY item) AS item_id
     FROM (SELECT DISTINCT catalog_name, item FROM {ITEMS})
 )"""
 
@@ -107,7 +107,8 @@ IMPUTED = f"""(
 PATIENTS = f"""(
     SELECT *, count(*) OVER (PARTITION BY patient_id) AS version_count
     FROM (
-        SELECT patient_id, gender, ethnicity, min(row_no) AS since_row_no FROM {IMPUTED} GROUP BY ALL
+        SELECT patient_id, gender, ethnicity, min(row_no) AS since_row_no
+        FROM {IMPUTED} GROUP BY ALL
     )
     QUALIFY since_row_no = max(since_row_no) OVER (PARTITION BY patient_id)
 )"""

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from normalform.execution import materialize_all
 from normalform.operators.columns import stack
 from normalform.operators.constraints import column_violations, loadable_rows
 from normalform.schema import TableSpec
@@ -28,8 +27,11 @@ class ScriptedTables:
 
     def statements(self) -> DataFrame:
         """(table_name, statement) for every row, as positional inserts."""
-        tables = [(spec, self.tables[spec.name]) for spec in self.specs]
-        return stack({spec.name: rows.select(insert_statement(rows, spec)) for spec, rows in tables})
+        inserts = {}
+        for spec in self.specs:
+            rows = self.tables[spec.name]
+            inserts[spec.name] = rows.select(insert_statement(rows, spec))
+        return stack(inserts)
 
 
 def export_script(
@@ -42,12 +44,11 @@ def export_script(
     style: ScriptStyle = ScriptStyle(),
     skip_invalid: bool = False,
 ) -> ScriptedTables:
-    """Write the load script with its `REPORTS`.
+    """Write the load script with its `REPORTS`, from `tables` that are cheap to read again.
 
     Rows that break a declared rule are always reported. They stay in the script, where the database
     will refuse the load, unless `skip_invalid` leaves them and their children out.
     """
-    tables = materialize_all(tables)
     violations = stack({spec.name: column_violations(tables[spec.name], spec) for spec in specs})
     if skip_invalid:
         tables = loadable_rows(tables, specs)

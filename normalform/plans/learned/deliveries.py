@@ -37,7 +37,7 @@ def learned_column_matching(spark: SparkSession, data_dir: str) -> DataFrame:
         .distinct()
         .withColumn("label", F.when(~is_held_out("file_id"), F.col("column_name")))
     )
-    classified = classify(tokens.drop("token").distinct(), tokens, column, smoothing=0.01)
+    classified = classify(tokens.drop("token").distinct(), tokens, column)
 
     names = {layout.dataset: [field.header for field in layout.fields] for layout in LAYOUTS}
     own_names = constant(names, "map<string,array<string>>")[F.col("dataset")]
@@ -51,12 +51,12 @@ def learned_column_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _traits(value: Column) -> Column:
-    """What a value looks like, from exact to rough: itself, its shape, its size and its items."""
+    """What a value looks like, as text: its shape, its two ends, its size and its items."""
     shape = value
     for characters, symbol in ((r"\p{Lu}+", "A"), (r"[\p{Ll}\p{Lo}\p{M}]+", "a"), (r"\d", "9")):
         shape = F.regexp_replace(shape, characters, symbol)
     size = F.floor(2 * F.log2(F.length(value)))
     separators = F.regexp_count(value, F.lit(LIST_SEPARATOR))
     magnitude = F.floor(F.log2(F.abs(F.when(value.rlike(NUMBER_TEXT), value).cast("double"))))
-    ending = F.right(value, F.lit(3))
-    return F.array(value, shape, ending, *(x.cast("string") for x in (size, separators, magnitude)))
+    ends = F.left(value, F.lit(1)), F.right(value, F.lit(2))
+    return F.array(shape, *ends, *(x.cast("string") for x in (size, separators, magnitude)))

@@ -27,7 +27,7 @@ def learned_genre_fill(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .withColumn("label", F.when(~F.col("is_test"), F.col("known_genre")))
     )
-    token = F.explode(F.array_distinct(words(F.col("text")))).alias("token")
+    token = F.explode(words(F.col("text"))).alias("token")
     tokens = spread(shows).select("show_id", "label", token)
     return classify(shows, tokens, ["show_id"]).select(
         "show_id", "is_test", "known_genre", F.col("predicted").alias("predicted_genre")

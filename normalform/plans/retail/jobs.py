@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from normalform.execution import output_or_scratch, side_by_side
-from normalform.functions.numbers import decimal_mean_in_cents
+from normalform.execution import materialize_all, output_or_scratch, side_by_side
 from normalform.operators.catalogs import build_catalog
 from normalform.operators.columns import columns_of_type, stack
 from normalform.operators.dedup import distinct_rows
@@ -15,14 +14,17 @@ from normalform.sources.csv_input import open_dataset
 from normalform.sources.csv_layouts import RECORD_ORDER, read_delivery
 from normalform.sources.tables import ROW_NO, read_table
 
-_SURROGATE_KEYS = {"country": "country_key", "stock_code": "product_key", "invoice_no": "invoice_key"}
+_SURROGATE_KEYS = {
+    "country": "country_key",
+    "stock_code": "product_key",
+    "invoice_no": "invoice_key",
+}
 
 
 def write_script(files: CsvFiles, output: str, skip_invalid: bool = False) -> ScriptedTables:
     """Normalize the good records of retail files and write their SQL load script."""
     delivery = read_delivery(files, model.LAYOUT)
-    tables = model.normalize(delivery.good, RECORD_ORDER)
-    tables[model.ORDER_DETAILS.name] = model.exact_order_details(delivery.good, decimal_mean_in_cents)
+    tables = materialize_all(model.normalize(delivery.good, RECORD_ORDER, for_database=True))
     return export_script(
         delivery, model.SPECS, tables, output, title="Normalized retail", skip_invalid=skip_invalid
     )

@@ -1,12 +1,9 @@
 """Loading invoice lines into the stored retail tables, and working on copies of those."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from normalform.execution import materialize, materialize_all, output_or_scratch
-from normalform.functions.numbers import double_mean_in_cents
 from normalform.operators import constraints
 from normalform.operators.columns import key_as_text, stack
 from normalform.operators.dedup import keep_first
@@ -38,8 +35,7 @@ def load_lines(flat: DataFrame, target: TableSet) -> DataFrame:
     Rows that break a declared rule go to the table rejected_rows with the reason. Returns, per
     table, its rows before and after and how many were rejected, skipped and inserted.
     """
-    incoming = model.normalize(flat)
-    incoming[model.ORDER_DETAILS.name] = model.exact_order_details(flat, double_mean_in_cents)
+    incoming = model.normalize(flat, for_database=True)
     load = target.begin()
     before = {name: load.read(name) for name in STORED}
     judged = materialize_all(
@@ -73,8 +69,7 @@ def retail_load_stored(spark: SparkSession, data_dir: str, output: str | None =
 
 def retail_conform_to_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order details in their declared types, with a `problem` for those that do not fit."""
-    flat = read_table(spark, data_dir, "retail_rows")
-    details = model.exact_order_details(flat, double_mean_in_cents)
+    details = model.exact_order_details(read_table(spark, data_dir, "retail_rows"))
     problem = (
         F.when(F.col("problem.rule") == constraints.TOO_LONG, "key_too_long")
         .when(F.col("problem.column_name") == "quantity", "quantity_overflow")

@@ -1,12 +1,11 @@
 """The four retail tables, and how they are derived from flat invoice lines."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from normalform.functions.dates import day_of, parse_moment, time_of
-from normalform.functions.numbers import sum_or_zero
+from normalform.functions.numbers import decimal_mean_in_cents, double_mean_in_cents, sum_or_zero
 from normalform.functions.text import NOT_AVAILABLE
 from normalform.operators.cleaning import fill_defaults, null_nans
 from normalform.operators.columns import require_columns
@@ -140,8 +139,10 @@ def order_details(flat: DataFrame) -> DataFrame:
     return keyed_lines(flat).distinct().groupBy(*ORDER_DETAILS.primary_key).agg(*detail_figures())
 
 
-def exact_order_details(flat: DataFrame, mean_in_cents: Callable[[Column], Column]) -> DataFrame:
+def exact_order_details(flat: DataFrame) -> DataFrame:
     """`order_details` for a database: a sum that cannot overflow and a price in whole cents."""
+    has_decimals = isinstance(flat.schema["unit_price"].dataType, DecimalType)
+    mean_in_cents = decimal_mean_in_cents if has_decimals else double_mean_in_cents
     return (
         keyed_lines(flat)
         .distinct()
@@ -153,12 +154,14 @@ def exact_order_details(flat: DataFrame, mean_in_cents: Callable[[Column], Colum
     )
 
 
-def normalize(flat: DataFrame, order_by: str = ROW_NO) -> dict[str, DataFrame]:
-    """The four tables in load order."""
+def normalize(
+    flat: DataFrame, order_by: str = ROW_NO, *, for_database: bool = False
+) -> dict[str, DataFrame]:
+    """The four tables in load order; `for_database`, with `exact_order_details`."""
     require_columns(flat, [order_by, *(field.name for field in LAYOUT.fields)])
     return {
         CUSTOMERS.name: customers(flat, order_by),
         PRODUCTS.name: products(flat, order_by),
         INVOICES.name: invoices(flat, order_by),
-        ORDER_DETAILS.name: order_details(flat),
+        ORDER_DETAILS.name: exact_order_details(flat) if for_database else order_details(flat),
     }

@@ -16,9 +16,9 @@ def revenue_by_country_month(spark: SparkSession, data_dir: str) -> DataFrame:
     Orphans count under 'Unknown'. The figures are summed ahead of each join, so that neither a long
     invoice nor a large customer weighs on it.
     """
-    details, invoices, customers = (
-        read_table(spark, data_dir, f"stored_{name}") for name in ("details", "invoices", "customers")
-    )
+    details = read_table(spark, data_dir, "stored_details")
+    invoices = read_table(spark, data_dir, "stored_invoices")
+    customers = read_table(spark, data_dir, "stored_customers")
     per_invoice = details.groupBy("invoice_no").agg(
         F.count("*").alias("detail_count"),
         F.lit(1).alias("invoice_count"),

@@ -53,7 +53,9 @@ SELECT * EXCLUDE (invoice_day, invoice_time)
 FROM {LINES} JOIN (SELECT row_no, invoice_date FROM retail_rows) USING (row_no)
 """
 
-FILL_CAST_INT = f"SELECT row_no, trunc(apache_3j_diagnosis)::BIGINT AS diagnosis_group FROM {IMPUTED}"
+FILL_CAST_INT = f"""
+SELECT row_no, trunc(apache_3j_diagnosis)::BIGINT AS diagnosis_group FROM {IMPUTED}
+"""
 
 IMPUTE_BY_TYPE = f"FROM {IMPUTED}"
 
@@ -74,7 +76,9 @@ FROM (SELECT patient_id, gender, ethnicity, min(row_no) AS row_no FROM icu_rows
 QUALIFY row_no = max(row_no) OVER (PARTITION BY patient_id)
 """
 
-EXTRACT_ENTITY = f"SELECT stock_code, description, unit_price FROM {first_rows(LINES, 'stock_code')}"
+EXTRACT_ENTITY = f"""
+SELECT stock_code, description, unit_price FROM {first_rows(LINES, "stock_code")}
+"""
 
 GROUP_SUM_MEAN = f"""
 SELECT invoice_no, stock_code, coalesce(sum(quantity), 0)::BIGINT AS quantity,
@@ -112,7 +116,8 @@ FROM retail_rows WHERE description IS NOT NULL GROUP BY description
 """
 
 BUILD_BRIDGE = f"""
-SELECT DISTINCT stock_code, description_id FROM retail_rows JOIN ({BUILD_CATALOG}) USING (description)
+SELECT DISTINCT stock_code, description_id
+FROM retail_rows JOIN ({BUILD_CATALOG}) USING (description)
 """
 
 CATALOG_LOOKUP_JOIN = f"""

@@ -13,7 +13,7 @@ from normalform.plans.retail import model as retail
 from normalform.plans.retail.loads import STORED
 from normalform.plans.titles import model as titles
 from normalform.sinks.sql_script import SqlScript, insert_statement
-from normalform.sources.tables import ROW_NO, read_table
+from normalform.sources.tables import read_table
 
 
 def conform_to_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def sql_dump_inferred(spark: SparkSession, data_dir: str, output: str | None = N
     flat = read_table(spark, data_dir, "icu_rows")
     tables = materialize_all(clinical.normalize(flat, one_row_per_key=True))
     script = SqlScript(spark, output_or_scratch(spark, output, "clinical-dump"))
-    script.write("Normalized clinical encounters", clinical.infer_specs(tables), tables, SCRIPT_STYLE)
+    script.write("Normalized encounters", clinical.infer_specs(tables), tables, SCRIPT_STYLE)
     return row_counts(tables)
 
 

@@ -43,7 +43,8 @@ def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patient columns of every encounter; it is an error if one is absent."""
-    return columns.select_required(read_table(spark, data_dir, "icu_rows"), clinical.PATIENT_COLUMNS)
+    flat = read_table(spark, data_dir, "icu_rows")
+    return columns.select_required(flat, clinical.PATIENT_COLUMNS)
 
 
 def project_existing(spark: SparkSession, data_dir: str) -> DataFrame:

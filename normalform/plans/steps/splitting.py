@@ -8,7 +8,6 @@ from normalform.operators import catalogs
 from normalform.operators.cleaning import null_nans
 from normalform.operators.columns import map_columns
 from normalform.operators.ordering import number_rows
-from normalform.operators.reshape import unpivot_head
 from normalform.plans.clinical import model as clinical
 from normalform.plans.titles import model as titles
 from normalform.sources.tables import ROW_NO, read_table
@@ -39,7 +38,8 @@ def strip_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explode_multivalued(spark: SparkSession, data_dir: str) -> DataFrame:
     """The casts in first normal form: one row per show and occurrence of a name."""
-    return catalogs.explode_items(read_table(spark, data_dir, "title_rows"), "cast_list", ["show_id"])
+    flat = read_table(spark, data_dir, "title_rows")
+    return catalogs.explode_items(flat, "cast_list", ["show_id"])
 
 
 def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +85,4 @@ def unpivot_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def limit_measurements(spark: SparkSession, data_dir: str, limit: int = 1000) -> DataFrame:
     """The preview of the first `limit` measurements without imputation."""
-    flat = null_nans(read_table(spark, data_dir, "icu_rows"))
-    wide = flat.select("encounter_id", ROW_NO, *clinical.metric_columns(flat))
-    return unpivot_head(wide, ["encounter_id"], "metric_name", "metric_value", ROW_NO, limit)
+    return clinical.first_measurements(null_nans(read_table(spark, data_dir, "icu_rows")), limit)

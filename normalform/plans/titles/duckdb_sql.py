@@ -20,7 +20,9 @@ _NAMED_LINKS = f"""(
 
 
 def _catalog(name: str, id_column: str) -> str:
-    return f"SELECT item_id AS {id_column}, item AS name FROM {CATALOGS} WHERE catalog_name = '{name}'"
+    return f"""
+    SELECT item_id AS {id_column}, item AS name FROM {CATALOGS} WHERE catalog_name = '{name}'
+    """
 
 
 def _bridge(name: str, id_column: str) -> str:

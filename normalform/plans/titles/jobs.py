@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from normalform.execution import output_or_scratch
+from normalform.execution import materialize_all, output_or_scratch
 from normalform.operators.columns import stack
 from normalform.operators.profiling import table_figures
 from normalform.plans.exports import ScriptedTables, export_files, export_script
@@ -17,7 +17,8 @@ def write_script(files: CsvFiles, output: str, skip_invalid: bool = False) -> Sc
     """Normalize the good records of titles files and write their SQL load script."""
     delivery = read_delivery(files, model.LAYOUT)
     tables = model.normalize(delivery.good, RECORD_ORDER)
-    tables |= {listed.bridge: tables[listed.bridge].distinct() for listed in model.LISTS}
+    bridges = {listed.bridge: tables[listed.bridge].distinct() for listed in model.LISTS}
+    tables |= materialize_all({model.SHOWS.name: tables[model.SHOWS.name], **bridges})
     return export_script(
         delivery, model.SPECS, tables, output, title="Normalized titles", skip_invalid=skip_invalid
     )

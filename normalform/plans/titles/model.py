@@ -99,7 +99,7 @@ SPECS = (
 
 
 def shows(flat: DataFrame, order_by: str = ROW_NO) -> DataFrame:
-    """Each show's first row without its lists. Only dates, years, ratings and durations are filled."""
+    """Each show's first row without its lists, and with date, year, rating and duration filled."""
     first = extract_entity(flat, "show_id", SHOWS.column_names[1:], order_by)
     return fill_whole_number(fill_text(first, ["date_added", "rating", "duration"]), "release_year")
 
@@ -135,6 +135,6 @@ def first_rows(flat: DataFrame, *columns: str) -> DataFrame:
 
 
 def named_links(flat: DataFrame, listed: ListColumn, item: str) -> DataFrame:
-    """(show_id, `item`) for each occurrence of an item that names something, in identified shows."""
+    """(show_id, `item`) for each item of an identified show that names something."""
     items = explode_items(identified(flat), listed.column, ["show_id"], item)
     return items.where(is_meaningful(F.col(item)))

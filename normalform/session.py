@@ -16,14 +16,18 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Recording a Python call site per expression dominates planning time for wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def get_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("normalform").config(map={**SETTINGS, **(settings or {})})
+    options = {**SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("normalform").config(map=options)
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()

@@ -4,8 +4,10 @@ The script is the concatenation of the files in `<run>/script/*/` in name order.
 last, so whatever a stopped run leaves behind commits nothing.
 """
 
+import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,21 +75,19 @@ class SqlScript:
         after, _ = self._log.latest()
         name = new_folder_name(after)
         run = self._log.root / name
-        sections = {f"script/{i:03d}-{spec.name}": spec for i, spec in enumerate(specs, start=1)}
 
-        writers = {f"reports/{report}": rows.write for report, rows in (reports or {}).items()}
-        writers = {folder: writer.format("parquet") for folder, writer in writers.items()}
-        for folder, spec in sections.items():
-            rows = tables[spec.name]
-            statements = rows.select(insert_statement(rows, spec, style.named_columns))
-            writers[folder] = statements.write.format("text")
-        side_by_side(lambda folder: writers[folder].save(f"{run.path}/{folder}"), writers)
+        def write_section(number: int, spec: TableSpec) -> None:
+            rows, section = tables[spec.name], run / f"script/{number:03d}-{spec.name}"
+            rows.select(insert_statement(rows, spec, style.named_columns)).write.text(section.path)
+            ddl = "" if style.ddl_first else create_table(spec)
+            (section / "head.sql").create(f"\n-- Table {spec.name}\n{ddl}")
 
         all_ddl = "".join(map(create_table, specs)) if style.ddl_first else ""
         (run / "script/000-begin/head.sql").create(f"-- {title}\nBEGIN;\n{all_ddl}")
-        for folder, spec in sections.items():
-            ddl = "" if style.ddl_first else create_table(spec)
-            (run / f"{folder}/head.sql").create(f"\n-- Table {spec.name}\n{ddl}")
+        writes = [partial(write_section, *numbered) for numbered in enumerate(specs, start=1)]
+        for report, rows in (reports or {}).items():
+            writes.append(partial(rows.write.parquet, f"{run.path}/reports/{report}"))
+        side_by_side(operator.call, writes)
         (run / f"script/{len(specs) + 1:03d}-commit/head.sql").create("\nCOMMIT;\n")
         self._log.publish({"run": name}, after)
 

@@ -115,6 +115,8 @@ class Load:
 
     def read(self, name: str) -> DataFrame:
         """A table with this load's change to it, if that has been made."""
+        if name not in self.tables:
+            raise KeyError(f"{self._log.root.path} has no table {name}")
         return self.tables[name].read(self._log.root)
 
     def read_or_empty(self, name: str, like: DataFrame) -> DataFrame:

@@ -16,8 +16,9 @@ class CsvFiles:
     """A set of CSV files.
 
     `headers` has one row per file: file_id, dataset, whatever else its source tells, and header,
-    the array of its column names. `blocks` has the same columns and at least one row per file, each with an array
-    of raw `records` of which the first has the number `first_record_no`. The header is record 0.
+    the array of its column names. `blocks` has the same columns and at least one row per file,
+    each with an array of raw `records` of which the first has the number `first_record_no`. The
+    header is record 0.
     """
 
     headers: DataFrame
@@ -29,8 +30,10 @@ class CsvFiles:
 
     def only(self, chosen: DataFrame) -> "CsvFiles":
         """The files whose file_id is in `chosen`."""
-        headers, blocks = (df.join(chosen, "file_id", "left_semi") for df in (self.headers, self.blocks))
-        return CsvFiles(headers, blocks)
+        return CsvFiles(
+            self.headers.join(chosen, "file_id", "left_semi"),
+            self.blocks.join(chosen, "file_id", "left_semi"),
+        )
 
     def records(self, with_header: bool = False, **per_file: Column) -> DataFrame:
         """One row per record: the file's columns, `per_file` ones, record_no and fields.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from normalform.execution import materialize
 from normalform.functions.constants import constant
 from normalform.functions.csv_syntax import null_if_missing
+from normalform.functions.names import backticked, column
 from normalform.functions.numbers import (
     INTEGER_TEXT,
     NUMBER_TEXT,
@@ -42,6 +43,14 @@ class Field:
     integer_text: bool = False
     required: bool = True
 
+    @property
+    def is_number(self) -> bool:
+        return self.data_type != "string"
+
+    def as_number(self) -> Column:
+        text = column(self.name)
+        return whole_part(text) if self.data_type == "bigint" else text.try_cast(self.data_type)
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -91,7 +100,7 @@ def checked_records(files: CsvFiles, layouts: Sequence[Layout]) -> DataFrame:
     A record is bad if it is overlong or if a number is neither missing nor of its form. Files of
     all `layouts` are checked in one pass, and headers are searched once per block of records.
     """
-    numbers = _of_dataset(layouts, lambda field: field.data_type != "string")
+    numbers = _of_dataset(layouts, lambda field: field.is_number)
     integers = _of_dataset(layouts, lambda field: field.integer_text)
 
     def positions(headers: Column) -> Column:
@@ -128,14 +137,13 @@ def checked_records(files: CsvFiles, layouts: Sequence[Layout]) -> DataFrame:
     )
 
 
-def typed_fields(layout: Layout) -> list[Column]:
-    """Over `checked_records` of the layout's data set: its fields in their declared types."""
-    columns = []
-    for index, field in enumerate(layout.fields):
-        text = null_if_missing(F.get("fields", F.col("positions")[index]))
-        value = whole_part(text) if field.data_type == "bigint" else text.try_cast(field.data_type)
-        columns.append(value.alias(field.name))
-    return columns
+def typed_records(checked: DataFrame, layout: Layout, *keep: str) -> DataFrame:
+    """The place of each of `checked_records`, the fields of `layout` in their types, and `keep`."""
+    texts = F.transform("positions", lambda position: null_if_missing(F.get("fields", position)))
+    fields = [f"texts[{i}] AS {backticked(field.name)}" for i, field in enumerate(layout.fields)]
+    numbers = {field.name: field.as_number() for field in layout.fields if field.is_number}
+    records = checked.withColumn("texts", texts).selectExpr("file_id", "record_no", *fields, *keep)
+    return records.withColumns(numbers)
 
 
 def bad_records(checked: DataFrame) -> DataFrame:
@@ -148,13 +156,10 @@ def bad_records(checked: DataFrame) -> DataFrame:
 def read_delivery(files: CsvFiles, layout: Layout) -> Delivery:
     """Parse the files of the layout's data set once, into a table that later steps can share."""
     own = files.where(F.col("dataset") == layout.dataset)
-    parsed = materialize(
-        checked_records(own, [layout]).select(
-            "file_id", "record_no", "dataset", "problem", *typed_fields(layout)
-        )
-    )
-    order = F.struct("file_id", "record_no").alias(RECORD_ORDER)
-    names = [field.name for field in layout.fields]
+    checked = checked_records(own, [layout])
+    parsed = materialize(typed_records(checked, layout, "dataset", "problem"))
+    order = f"struct(file_id, record_no) AS {RECORD_ORDER}"
+    names = [backticked(field.name) for field in layout.fields]
     return Delivery(
         files=own.headers.select(
             "file_id",
@@ -162,7 +167,7 @@ def read_delivery(files: CsvFiles, layout: Layout) -> Delivery:
             missing_columns([layout]).alias("missing_columns"),
             is_usable([layout]).alias("usable"),
         ),
-        good=parsed.where(F.col("problem").isNull()).select(order, *names),
+        good=parsed.where(F.col("problem").isNull()).selectExpr(order, *names),
         bad=bad_records(parsed),
     )
 
@@ -186,7 +191,10 @@ def read_open_delivery(
     fields = [Field(h, f"_{i}", required=h in required) for i, h in enumerate(headers)]
     delivery = read_delivery(files, Layout(dataset, fields))
 
-    groups = [-1 if typed_together and re.search(typed_together, h) else i for i, h in enumerate(headers)]
+    groups = [
+        -1 if typed_together and re.search(typed_together, header) else position
+        for position, header in enumerate(headers)
+    ]
     inferred = _infer_types(delivery.good.drop(RECORD_ORDER), groups) if fields else []
     casts = [
         f"CAST({field.name} AS {data_type if data_type in types else 'string'})"

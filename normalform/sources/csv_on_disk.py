@@ -13,16 +13,30 @@ from normalform.execution import materialize
 from normalform.functions import csv_syntax
 from normalform.operators.joins import lookup
 from normalform.operators.ordering import SortedGroups, number_rows
-from normalform.sources.csv_files import RECORDS_PER_BLOCK, CsvFiles, with_header
+from normalform.sources.csv_files import RECORDS_PER_BLOCK, CsvFiles, from_contents, with_header
 
+# As long as no file is larger, each is read in one go, which takes far fewer steps.
+WHOLE_FILE_BYTES = 64 * 2**20
 
-def from_path(
-    spark: SparkSession, path: str, dataset: str, lines_per_piece: int = RECORDS_PER_BLOCK
-) -> CsvFiles:
+
+def from_path(spark: SparkSession, path: str, dataset: str) -> CsvFiles:
     """Open a file, folder or pattern as files of `dataset`, numbered from 1 in path order.
 
     Spark does not list files of zero bytes, so those are left out.
     """
+    found = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    found = found.withColumnRenamed("path", "file_name")
+    if not found.where(F.col("length") > WHOLE_FILE_BYTES).isEmpty():
+        return in_pieces(spark, path, dataset)
+    ids = number_rows(found.select("file_name"), ["file_name"], "file_id")
+    contents = found.select("file_name", F.lit(dataset).alias("dataset"), "content")
+    return from_contents(contents.join(ids, "file_name"))
+
+
+def in_pieces(
+    spark: SparkSession, path: str, dataset: str, lines_per_piece: int = RECORDS_PER_BLOCK
+) -> CsvFiles:
+    """`from_path` for files of any size: no task ever holds more than a piece of one."""
     raw = materialize(_read_pieces(spark, path, lines_per_piece))
     encodings = raw.groupBy("file_name").agg(
         F.bool_and(csv_syntax.is_utf8(F.col("content"))).alias("is_utf8")
@@ -85,11 +99,12 @@ def _piece_starts(raw: DataFrame) -> DataFrame:
     # parity of the results, assuming a start outside quotes, since the last reset.
     result = F.col("outside.ends_in_quotes")
     resets = result == F.col("inside.ends_in_quotes")
+    flips_since_reset = F.col("flips") - F.zeroifnull("flips_at_reset")
     states = (
         in_order(summaries)
         .with_sum_before("flips", result)
         .with_previous("flips_at_reset", F.when(resets, F.col("flips")))
-        .rows.withColumn("starts_in_quotes", (F.col("flips") - F.zeroifnull("flips_at_reset")) % 2 == 1)
+        .rows.withColumn("starts_in_quotes", flips_since_reset % 2 == 1)
     )
     begins = F.when(F.col("starts_in_quotes"), F.col("inside.begins")).otherwise(
         F.col("outside.begins")

@@ -32,13 +32,11 @@ def maintain_patients(
         changed = materialize(changed.select("*", batch_id))
         load.upsert("patient_versions", changed, model.PATIENT_COLUMNS, BATCH_ID)
         affected = changed.select("patient_id").distinct()
+        last = F.max_by(F.struct("gender", "ethnicity", "since_row_no"), "since_row_no")
         patients = (
             lookup(load.read("patient_versions"), affected, ["patient_id"], "left_semi")
             .groupBy("patient_id")
-            .agg(
-                F.max_by(F.struct("gender", "ethnicity", "since_row_no"), "since_row_no").alias("last"),
-                F.count("*").alias("version_count"),
-            )
+            .agg(last.alias("last"), F.count("*").alias("version_count"))
             .select("patient_id", "last.*", "version_count", batch_id)
         )
         load.upsert("patients", patients, ["patient_id"], BATCH_ID)

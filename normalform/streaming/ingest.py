@@ -51,9 +51,8 @@ def ingest_files(
         }
         for layout in layouts:
             good = records.where(is_good & (F.col("dataset") == layout.dataset))
-            additions[layout.dataset] = good.select(
-                "file_id", "record_no", *csv_layouts.typed_fields(layout), _other_cells()
-            )
+            good = good.withColumn("other_cells", _other_cells())
+            additions[layout.dataset] = csv_layouts.typed_records(good, layout, "other_cells")
         side_by_side(lambda name: load.append(name, additions[name]), additions)
 
     return start(files, target, ingest, trigger=trigger)
@@ -72,7 +71,8 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = N
 def _file_statuses(arrivals: DataFrame, load: Load) -> DataFrame:
     """Decide what becomes of each arriving file, given those that the ledger knows."""
     sendings = arrivals.select("file_id", "dataset", "digest")
-    known = load.read_or_empty(LEDGER, like=sendings).select(*sendings.columns)
+    ledger = load.read_or_empty(LEDGER, like=sendings)
+    known = ledger.join(sendings, "digest", "left_semi").select(*sendings.columns)
     firsts = sendings.union(known).groupBy("dataset", "digest").agg(F.min("file_id").alias("first"))
     is_resent = F.col("usable") & (F.col("first") < F.col("file_id"))
     status = F.when(is_resent, "resent").when(F.col("usable"), "loaded").otherwise("unusable")
@@ -93,4 +93,4 @@ def _other_cells() -> Column:
         is_other = value.isNotNull() & ~F.array_contains("positions", position)
         return F.when(is_other, F.struct(name.alias("column_name"), value.alias("value")))
 
-    return F.array_compact(F.transform("header", cell)).alias("other_cells")
+    return F.array_compact(F.transform("header", cell))

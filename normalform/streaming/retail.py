@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from normalform.execution import output_or_scratch
 from normalform.functions.dates import day_of
 from normalform.operators.joins import with_membership
-from normalform.operators.merge import rows_to_insert
+from normalform.operators.merge import few_rows_to_insert
 from normalform.plans.retail import model
 from normalform.sinks.table_set import Load, TableSet
 from normalform.sources.tables import read_table, stream_table
@@ -28,7 +28,7 @@ def maintain_invoices(
     def add_invoices(batch: DataFrame, load: Load) -> None:
         incoming = model.invoices(batch)
         stored = load.read_or_empty("stored_invoices", like=incoming)
-        load.append("stored_invoices", rows_to_insert(stored, incoming, model.INVOICES.primary_key))
+        load.append("stored_invoices", few_rows_to_insert(stored, incoming, ["invoice_no"]))
 
     return start(lines, target, add_invoices, trigger=trigger)
 

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from normalform.execution import materialize, output_or_scratch
 from normalform.operators.catalogs import build_bridge, explode_items, new_catalog_entries
-from normalform.operators.merge import rows_to_insert
+from normalform.operators.merge import few_rows_to_insert
 from normalform.sinks.table_set import Load, TableSet
 from normalform.sources.tables import stream_table
 from normalform.streaming.runner import BYTES_PER_BATCH, CATCH_UP, Trigger, start
@@ -27,7 +27,7 @@ def maintain_actor_catalog(
 
         links = build_bridge(cast, load.read("actors"))
         stored = load.read_or_empty("shows_actors", like=links)
-        load.append("shows_actors", rows_to_insert(stored, links, links.columns))
+        load.append("shows_actors", few_rows_to_insert(stored, links, links.columns))
 
     return start(titles, target, add_casts, trigger=trigger)
 

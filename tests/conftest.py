@@ -12,6 +12,11 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
+        # The tests run many tiny jobs, for which heavy compilation and collection never pay off.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
@@ -77,7 +82,7 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture(params=["medium_dir", "awkward_dir", "empty_dir"])
 def any_dir(request, configure):
-    """Each kind of data folder. The awkward one runs as on a cluster, in a zone with summer time."""
+    """Each data folder. The awkward one runs as on a cluster, in a zone with summer time."""
     if request.param == "awkward_dir":
         request.getfixturevalue("like_a_cluster")
         configure({"spark.sql.session.timeZone": "America/New_York"})

@@ -29,8 +29,12 @@ SCHEMAS = STREAM_SCHEMAS | {
     "stored_show_actors": "show_id string, actor_id bigint",
     "stored_customers": "customer_id bigint, country string",
     "stored_products": "stock_code string, description string",
-    "stored_invoices": "invoice_no string, customer_id bigint, invoice_day date, invoice_time string",
-    "stored_details": "invoice_no string, stock_code string, quantity int, unit_price decimal(10,2)",
+    "stored_invoices": (
+        "invoice_no string, customer_id bigint, invoice_day date, invoice_time string"
+    ),
+    "stored_details": (
+        "invoice_no string, stock_code string, quantity int, unit_price decimal(10,2)"
+    ),
     "stored_patients": "patient_id bigint, gender string, ethnicity string",
 }
 
@@ -44,8 +48,8 @@ CLINICAL_HEADER = "encounter_id,patient_id,gender,ethnicity,icu_id"
 TEXTS = [None, "", " ", "N/A", "NULL", "a", "A", " a\t", "O'Hara", 'say "hi"', '"', "a,b", "a, b"]
 TEXTS += ["line\nbreak", "cr\r\nlf", "back\\slash\\", "\\N", "#1", "é", "\uff5e", "𠇛", "x" * 501]
 NAMES = ["", "N/A", "Zoe", "zoe", "Zoë", "Zoe\u0308", "Zo", "Zoey", "Joe", "Zeo", " Zoe\u3000", "Z"]
-NAMES += ["Ann Lee", "Ann  Lee", "ANN\xa0LEE", "Strauß", "STRAUSS", "Peru,", "𠇛e", "\uff5ee", "\x1f"]
-NAMES += ["q" * 600, "q" * 599, "q" * 300 + "r" + "q" * 299, "q" * 598 + "rr"]
+NAMES += ["Ann Lee", "Ann  Lee", "ANN\xa0LEE", "Strauß", "STRAUSS", "Peru,", "𠇛e", "\uff5ee"]
+NAMES += ["\x1f", "q" * 600, "q" * 599, "q" * 300 + "r" + "q" * 299, "q" * 598 + "rr"]
 SHOW_IDS = [None, "", "S1", "s1 ", "x" * 21, *(f"s{i}" for i in range(40))]
 CODES = [None, "", "10", "9", "a", "A", "a ", "k" * 50, "k" * 51, "𠇛" * 50]
 INVOICES = [None, "", "C1", "C2", "c3", "A1", "i" * 51, *map(str, range(12))]
@@ -78,8 +82,9 @@ def numbered(rows):
 
 def delivered(*files):
     """Rows of raw_files from pairs of data set and content."""
+    arrival = datetime(2025, 4, 1)
     return [
-        (i, dataset, f"{i}.csv", datetime(2025, 4, 1), body.encode() if isinstance(body, str) else body)
+        (i, dataset, f"{i}.csv", arrival, body.encode() if isinstance(body, str) else body)
         for i, (dataset, body) in enumerate(files, start=1)
     ]
 
@@ -89,7 +94,7 @@ def awkward_tables(seed=1):
     rng = random.Random(seed)
 
     def rows(count, **choices):
-        made = [{name: rng.choice(values) for name, values in choices.items()} for _ in range(count)]
+        made = [{name: rng.choice(choices[name]) for name in choices} for _ in range(count)]
         made += rng.sample(made, count // 5)
         row_nos = rng.sample(range(-5, 3 * len(made)), len(made))
         return [{"row_no": row_no, **row} for row_no, row in zip(row_nos, made)]
@@ -104,6 +109,7 @@ def awkward_tables(seed=1):
         name: {"bigint": ids, "string": labels, "double": readings}[data_type]
         for name, data_type in map(str.split, SCHEMAS["icu_rows"].split(", ")[1:])
     }
+    days = [None, date(2023, 12, 31), date(2024, 3, 1)]
     codes, invoices, shows = CODES[1:], INVOICES[1:], [*SHOW_IDS[1:20], "gone"]
     return {
         "raw_files": _awkward_files(rng, lists),
@@ -137,9 +143,7 @@ def awkward_tables(seed=1):
         "stored_show_actors": keyed((s, a) for s in shows for a in rng.sample(range(-2, 45), 5)),
         "stored_customers": keyed(zip(range(6)), [None, "Unknown", "Peru"]),
         "stored_products": keyed(zip(codes), TEXTS),
-        "stored_invoices": keyed(
-            zip(invoices), ids, [None, date(2023, 12, 31), date(2024, 3, 1)], [None, "08:00:00", "9"]
-        ),
+        "stored_invoices": keyed(zip(invoices), ids, days, [None, "08:00:00", "9"]),
         "stored_details": keyed(
             ((invoice, code) for invoice in invoices for code in codes),
             [None, 3, -2, 2**31 - 1],

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from normalform.sources import csv_layouts
 from normalform.sources.csv_files import from_contents
 from normalform.sources.csv_input import open_dataset
-from normalform.sources.csv_on_disk import from_path
+from normalform.sources.csv_on_disk import in_pieces
 from normalform.sources.tables import read_table
 from tests import plain_python as plain
 from tests.support import assert_same_rows
@@ -24,7 +24,7 @@ def in_table(spark, *contents, **options):
 def on_disk(spark, folder, *contents, **options):
     for number, content in enumerate(contents):
         (folder / f"{number:04d}.csv").write_bytes(content)
-    return from_path(spark, str(folder), "any", **options)
+    return in_pieces(spark, str(folder), "any", **options)
 
 
 def records(files):
@@ -51,7 +51,8 @@ def test_one_large_file_is_parsed_by_many_tasks(spark, like_a_cluster):
 def test_files_on_disk_read_like_files_in_a_table(
     spark, awkward_dir, like_a_cluster, configure, tmp_path, lines, split_bytes
 ):
-    configure({"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.maxPartitionNum": "8"})
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+    configure({"spark.sql.files.maxPartitionNum": "8"})
     contents = [file.content for file in plain.files(awkward_dir) if file.header]
     files = on_disk(spark, tmp_path, *contents, lines_per_piece=lines)
     # Spark's line reader drops a byte order mark even from a file that turns out not to be UTF-8.
@@ -82,6 +83,14 @@ def test_a_lone_carriage_return_is_an_ordinary_character(spark):
     assert record.fields == ["x\ry", "z\r"]
 
 
+def test_large_files_are_opened_in_pieces(spark, tmp_path, monkeypatch, configure):
+    (tmp_path / "large.csv").write_text('a,b\n1,"x\ny"\n')
+    monkeypatch.setattr("normalform.sources.csv_on_disk.WHOLE_FILE_BYTES", 5)
+    configure({"spark.sql.sources.binaryFile.maxLength": "5"})
+    delivery = csv_layouts.read_open_delivery(open_dataset(spark, str(tmp_path), "any"), "any")
+    assert_same_rows(delivery.good.select("a", "b"), [(1, "x\ny")])
+
+
 def test_absent_input_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         open_dataset(spark, str(tmp_path / "nowhere"), "titles")

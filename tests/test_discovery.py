@@ -25,7 +25,8 @@ def enrolments(spark):
         student, course, term = rng.randrange(200), rng.randrange(12), rng.randrange(6)
         town = student % 20 if rng.random() < 0.98 else rng.randrange(20)
         tags = ", ".join(rng.sample("abcdefghijklmnopqrstuvwxyz", rng.randint(1, 4)))
-        rows.append((row_no, student, town, town % 4 or None, course, term, rooms[course, term], tags, "x"))
+        region, room = town % 4 or None, rooms[course, term]
+        rows.append((row_no, student, town, region, course, term, room, tags, "x"))
     names = "row_no student town region course term room tags constant".split()
     return spark.createDataFrame(rows, names)
 
@@ -45,7 +46,8 @@ def rebuild(spark, described, output):
         for row in owners.values():
             row[column] = []
         for link in sorted(rows[bridge.table_name], key=lambda link: link["item_position"]):
-            owners[tuple(link[c] for c in key_of[owner])][column].append(items[link["item_id"],]["item"])
+            row = owners[tuple(link[name] for name in key_of[owner])]
+            row[column].append(items[(link["item_id"],)]["item"])
 
     entities = [table.table_name for table in described if table.table_role == "entity"]
     for name in entities * len(entities):
@@ -60,7 +62,8 @@ def assert_rebuilds(rebuilt, flat_rows):
     for row in flat_rows:
         again = rebuilt[row["row_no"]]
         lists = {name: plain.items(row[name]) for name in row if isinstance(again[name], list)}
-        assert again == {name: value if value == value else None for name, value in row.items()} | lists
+        nans = {name: None for name, value in row.items() if value != value}
+        assert again == row | nans | lists
 
 
 def test_planted_structure_is_found(enrolments):
@@ -88,7 +91,8 @@ def test_the_flat_tables_can_be_rebuilt_from_their_designs(spark, any_dir, tmp_p
 def test_columns_that_determine_each_other_share_one_table():
     pairs = [*permutations(["text", "code"]), ("text", "price"), ("code", "price")]
     holding = {Dependency((left,), right): 10 for left, right in pairs}
-    assert choose_entities(holding, ["code", "text", "price"]) == [Entity(("code",), ("text", "price"))]
+    entities = choose_entities(holding, ["code", "text", "price"])
+    assert entities == [Entity(("code",), ("text", "price"))]
 
 
 def test_screening_never_overstates_the_rows_to_remove(enrolments):
@@ -100,7 +104,9 @@ def test_screening_never_overstates_the_rows_to_remove(enrolments):
 
 @pytest.mark.parametrize("estimate", [0, 10**9])
 def test_keys_are_exact_however_bad_the_estimates(enrolments, monkeypatch, estimate):
-    monkeypatch.setattr(keys, "_estimate_distinct", lambda _, sets, __: dict.fromkeys(sets, estimate))
+    monkeypatch.setattr(
+        keys, "_estimate_distinct", lambda table, sets, rows: dict.fromkeys(sets, estimate)
+    )
     table = enrolments.select("course", "room", "student", "tags", "term")
     rows, expected = set(table.collect()), []
     for names in (names for size in range(1, 6) for names in combinations(table.columns, size)):

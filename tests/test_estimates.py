@@ -13,7 +13,8 @@ def data_dir(request):
 
 
 def keys(data_dir, columns, table):
-    return {key for key in fetch(data_dir, f"SELECT DISTINCT {columns} FROM {table}") if None not in key}
+    found = fetch(data_dir, f"SELECT DISTINCT {columns} FROM {table}")
+    return {key for key in found if None not in key}
 
 
 def test_table_sizes(spark, data_dir):
@@ -51,7 +52,8 @@ def test_key_overlap(spark, data_dir):
         incoming, stored = keys(data_dir, *sources[name]), keys(data_dir, sources[name][0], name)
         assert stored_keys == len(stored)
         assert incoming_estimate == pytest.approx(len(incoming), rel=0.05, abs=2)
-        assert abs(shared_estimate - len(incoming & stored)) <= max(0.03 * len(incoming | stored), 2)
+        allowed_error = max(0.03 * len(incoming | stored), 2)
+        assert abs(shared_estimate - len(incoming & stored)) <= allowed_error
         assert 0 <= shared_estimate <= min(stored_keys, incoming_estimate)
 
 
@@ -59,7 +61,8 @@ def test_hot_keys(spark, data_dir):
     reported = estimates.approx_hot_keys(spark, data_dir).collect()
     for table, columns in estimates.KEY_COLUMNS.items():
         for column in columns:
-            counts = dict(fetch(data_dir, f"SELECT {column}::VARCHAR, count(*) FROM {table} GROUP BY 1"))
+            per_value = f"SELECT {column}::VARCHAR, count(*) FROM {table} GROUP BY 1"
+            counts = dict(fetch(data_dir, per_value))
             total = sum(counts.values())
             counts.pop(None, None)
             rows = {row.key_value: row for row in reported if row.column_name == column}

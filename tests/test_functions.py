@@ -27,7 +27,7 @@ def apply(spark):
 
 def test_strip_removes_exactly_unicode_white_space(apply):
     assert set(text.WHITE_SPACE) == set(filter(str.isspace, map(chr, range(sys.maxunicode))))
-    padded = [f"{space}a b{space}" for space in text.WHITE_SPACE + "​﻿à"]
+    padded = [f"{space}a b{space}" for space in text.WHITE_SPACE + "\u200b\ufeffà"]
     assert apply(text.strip, padded) == [value.strip() for value in padded]
 
 
@@ -51,13 +51,15 @@ def test_moments_are_strict_and_ignore_summer_time(apply, configure):
     configure({"spark.sql.session.timeZone": "America/New_York"})
     assert apply(dates.parse_moment, ["3/10/2024 2:30"]) == [datetime(2024, 3, 10, 2, 30)]
     assert apply(lambda t: dates.time_of(dates.parse_moment(t)), ["3/10/2024 2:30"]) == ["02:30:00"]
-    unreadable = ["2/29/2023 1:00", "1/1/0000 1:00", " 1/1/2024 1:00", "1/1/2024 1:5", "٣/1/2024 1:00"]
+    unreadable = ["2/29/2023 1:00", "1/1/0000 1:00", " 1/1/2024 1:00", "1/1/2024 1:5"]
+    unreadable += ["٣/1/2024 1:00", "1/1/2024 1:00\n", "2024-01-01", ""]
     assert apply(dates.parse_moment, unreadable) == [None] * len(unreadable)
 
 
 def test_other_spellings_of_moments_can_be_declared(apply):
     day_first = {r"(\d\d)\.(\d\d)\.(\d{4})": "$3-$2-$1"}
-    assert apply(lambda t: dates.parse_moment(t, day_first), ["02.01.2024"]) == [datetime(2024, 1, 2)]
+    parsed = apply(lambda text: dates.parse_moment(text, day_first), ["02.01.2024"])
+    assert parsed == [datetime(2024, 1, 2)]
 
 
 @pytest.mark.parametrize(
@@ -107,4 +109,5 @@ def test_doubles_are_spelled_in_their_shortest_form(spark, apply):
     rng = random.Random(1)
     values = [round(10 ** rng.uniform(-2.9, 6.9), rng.randint(3, 17)) for _ in range(20_000)]
     [field] = spark.createDataFrame([], "value double").schema
-    assert apply(lambda v: sql_literal(v, field.dataType), values, "double") == list(map(repr, values))
+    spelled = apply(lambda value: sql_literal(value, field.dataType), values, "double")
+    assert spelled == list(map(repr, values))

@@ -43,30 +43,35 @@ def test_most_columns_are_recognized(spark, medium_dir):
 
 
 @pytest.mark.parametrize(
-    ("job", "table", "split_by", "label", "wrong", "result"),
+    ("job", "table", "split_by", "label", "wrong"),
     [
-        (learned_genre_fill, "title_rows", "row_no", "listed_in", "Other", ["show_id", "predicted_genre"]),
-        (learned_outcome_risk, "icu_rows", "patient_id", "died", 1, ["encounter_id", "risk"]),
-        (learned_metric_imputation, "icu_rows", "patient_id", "h1_temp_max", 1.0, ["row_no", "predicted"]),
+        (learned_genre_fill, "title_rows", "row_no", "listed_in", "Other"),
+        (learned_outcome_risk, "icu_rows", "patient_id", "died", 1),
+        (learned_metric_imputation, "icu_rows", "patient_id", "h1_temp_max", 1.0),
     ],
 )
 def test_predictions_depend_on_neither_test_labels_nor_row_order(
-    spark, small_dir, tmp_path, request, job, table, split_by, label, wrong, result
+    spark, small_dir, tmp_path, request, job, table, split_by, label, wrong
 ):
-    expected = sorted(job(spark, small_dir).select(result).collect())
+    def predictions(data_dir):
+        labels = ["known_genre", "died", "observed", "filled_value"]
+        return sorted(job(spark, data_dir).drop(*labels).collect())
+
+    expected = predictions(small_dir)
     rows = [
         row | {label: wrong} if row[split_by] is not None and row[split_by] % 5 == 0 else row
         for row in reversed(plain.table(small_dir, table))
     ]
     request.getfixturevalue("like_a_cluster")
     altered_dir = made_up.write_tables(tmp_path, **{table: rows})
-    assert sorted(job(spark, altered_dir).select(result).collect()) == expected
+    assert predictions(altered_dir) == expected
 
 
 @pytest.mark.parametrize("folder", ODD_FOLDERS)
 def test_every_odd_encounter_is_filled_and_scored(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    [(rows, encounters)] = fetch(data_dir, "SELECT count(*), count(DISTINCT encounter_id) FROM icu_rows")
+    sql = "SELECT count(*), count(DISTINCT encounter_id) FROM icu_rows"
+    [(rows, encounters)] = fetch(data_dir, sql)
 
     filled = learned_metric_imputation(spark, data_dir).collect()
     assert len(filled) == 4 * rows and all(math.isfinite(row.predicted) for row in filled)
@@ -80,7 +85,7 @@ def test_every_odd_encounter_is_filled_and_scored(spark, request, folder):
 
 @pytest.mark.parametrize("outcomes", [[0], [1, 1, 1], [0, 0, 0], [0, 1]])
 def test_a_few_bare_encounters_are_enough(spark, tmp_path, outcomes):
-    rows = [{"encounter_id": i, "died": died, "h1_temp_max": 37.0} for i, died in enumerate(outcomes)]
+    rows = [{"encounter_id": i, "died": d, "h1_temp_max": 37.0} for i, d in enumerate(outcomes)]
     data_dir = made_up.write_tables(tmp_path, icu_rows=made_up.numbered(rows))
     for row in learned_outcome_risk(spark, data_dir).collect():
         assert row.risk == pytest.approx(mean(outcomes), abs=0.01)

@@ -5,7 +5,6 @@ from collections import Counter, defaultdict
 from itertools import combinations, product
 
 import pytest
-from pyspark.sql import functions as F
 
 from normalform.operators.components import connected_components
 from normalform.operators.cooccurrence import repeated_pairs
@@ -47,7 +46,8 @@ def pairs_of(links):
     return repeated_pairs(links, "team", "player", links.select("team").distinct())
 
 
-def test_repeated_pairs_in_teams_of_every_size(spark, like_a_cluster):
+def test_repeated_pairs_in_teams_of_every_size(spark, like_a_cluster, monkeypatch):
+    monkeypatch.setattr("normalform.operators.cooccurrence.MEMBERS_PER_TILE", 8)
     rng = random.Random(8)
     teams = [rng.sample(range(150), size) for size in [90, 60, 40, *[12] * 10, *[3] * 60]]
     teams += [rng.sample(range(200, 230), 27) for _ in range(8)]
@@ -79,7 +79,8 @@ def is_one_edit(a, b):
 @pytest.mark.parametrize("padding", [0, 30, 200])
 def test_one_edit_pairs_at_any_length(spark, like_a_cluster, padding):
     parts = product(["", "a", "𠇛"], repeat=4)
-    values = sorted({a + "x" * padding + b + c + "y" * (padding + 1) + d for a, b, c, d in parts} | {"", "y"})
+    padded = {a + "x" * padding + b + c + "y" * (padding + 1) + d for a, b, c, d in parts}
+    values = sorted(padded | {"", "y"})
     pairs = one_edit_pairs(spark.createDataFrame(list(zip(values)), "value string"), "value")
     expected = [pair for pair in combinations(values, 2) if is_one_edit(*pair)]
     assert_same_rows(pairs.select("a.value", "b.value"), expected)

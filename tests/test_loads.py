@@ -70,11 +70,12 @@ def test_rejected_rows_are_set_aside_and_stored_rows_stay(spark, awkward_dir, ta
         assert set(fetch(awkward_dir, f"FROM {line.table_name}")) <= set(tables[line.table_name])
 
 
-def test_a_clinical_load_with_orphans_is_not_committed(spark, small_dir, target, monkeypatch):
-    patients = clinical_model.patients
-    monkeypatch.setattr(clinical_model, "patients", lambda *args: patients(*args).limit(1))
+def test_a_clinical_load_with_orphans_is_not_committed(spark, small_dir, target):
+    flat = read_table(spark, small_dir, "icu_rows")
+    tables = clinical_model.normalize(flat, one_row_per_key=True)
+    tables["pacientes"] = tables["pacientes"].limit(1)
     with pytest.raises(ValueError, match="encuentros.patient_id"):
-        clinical.load_delivery(read_table(spark, small_dir, "icu_rows"), target, "monday")
+        clinical.load_tables(tables, target, "monday")
     assert target.names() == []
 
 

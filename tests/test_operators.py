@@ -19,7 +19,8 @@ from tests.support import assert_same_rows
 
 
 def test_columns_are_matched_exactly(spark):
-    df = spark.createDataFrame([(1, 2, 3, 4, 5, 6)]).toDF("id", "d1_x", "D1_x", "d10_x", "a.1", "Unnamed: 5")
+    names = ["id", "d1_x", "D1_x", "d10_x", "a.1", "Unnamed: 5"]
+    df = spark.createDataFrame([(1, 2, 3, 4, 5, 6)]).toDF(*names)
     base, metrics = columns.split_by_pattern(columns.drop_unnamed(df), "^d1_", ["id"])
     assert base.first().asDict() == {"id": 1, "D1_x": 3, "d10_x": 4, "a.1": 5}
     assert metrics.first().asDict() == {"id": 1, "d1_x": 2}
@@ -29,9 +30,11 @@ def test_columns_are_matched_exactly(spark):
 
 
 def test_filling(spark):
-    df = spark.createDataFrame([(None, math.nan, None, None)], "a int, b double, c string, d boolean")
+    schema = "a int, b double, c string, d boolean"
+    df = spark.createDataFrame([(None, math.nan, None, None)], schema)
     assert_same_rows(cleaning.impute_by_type(df), [(0, 0.0, "N/A", None)])
-    assert_same_rows(cleaning.fill_text(cleaning.null_nans(df), ["c", "x"]), [(None, None, "N/A", None)])
+    filled = cleaning.fill_text(cleaning.null_nans(df), ["c", "absent"])
+    assert_same_rows(filled, [(None, None, "N/A", None)])
     texts = spark.createDataFrame([("17850.9",), ("-1.5",), (None,)], "id string")
     assert_same_rows(cleaning.fill_whole_number(texts, "id"), zip([17850, -1, 0]))
 
@@ -54,16 +57,18 @@ def test_stored_keys_win_unless_there_is_no_key(spark):
 
 def test_unpivot_keeps_nulls_and_reconciles_types(spark):
     df = spark.createDataFrame([(7, 1, None, "x")], "id int, z int, a double, t string")
-    assert_same_rows(reshape.unpivot(df.drop("t"), ["id"], "n", "v"), [(7, "z", 1.0), (7, "a", None)])
-    assert_same_rows(reshape.unpivot(df.drop("a"), ["id"], "n", "v"), [(7, "z", "1"), (7, "t", "x")])
+    numbers, mixed = (reshape.unpivot(df.drop(name), ["id"], "n", "v") for name in "ta")
+    assert_same_rows(numbers, [(7, "z", 1.0), (7, "a", None)])
+    assert_same_rows(mixed, [(7, "z", "1"), (7, "t", "x")])
 
 
 def test_every_broken_rule_is_found_and_children_follow_their_parent_out(spark):
     key = ColumnSpec("key", "VARCHAR(2)")
     parent = TableSpec("parent", [key, ColumnSpec("n", "INT", required=True)], ["key"])
     child = TableSpec("child", [key], foreign_keys=[ForeignKey("key", "parent")])
+    parents = [("ok", 1), ("no", None), ("long", 2**31)]
     tables = {
-        "parent": spark.createDataFrame([("ok", 1), ("no", None), ("long", 2**31)], "key string, n long"),
+        "parent": spark.createDataFrame(parents, "key string, n long"),
         "child": spark.createDataFrame([("ok",), ("no",), (None,)], "key string"),
     }
     assert_same_rows(
@@ -97,10 +102,11 @@ def test_running_values_equal_those_of_a_window(spark, like_a_cluster):
     rows = [(rng.choice(keys), n, rng.choice(values)) for n in range(900)]
     df = spark.createDataFrame(rows, "key string, n int, value int")
     value = F.col("value")
-    groups = SortedGroups.of(df, ["key"], ["n"]).with_previous("p", value).with_sum_before("s", value)
+    groups = SortedGroups.of(df, ["key"], ["n"])
+    result = groups.with_previous("previous", value).with_sum_before("sum", value).rows
     before = Window.partitionBy("key").orderBy("n").rowsBetween(Window.unboundedPreceding, -1)
-    expected = df.select("*", F.last(value, True).over(before), F.zeroifnull(F.sum(value).over(before)))
-    assert_same_rows(groups.rows, expected)
+    previous, total = F.last(value, True).over(before), F.zeroifnull(F.sum(value).over(before))
+    assert_same_rows(result, df.select("*", previous, total))
 
 
 def test_quantiles_are_exact(spark, like_a_cluster):

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from normalform.plans.clinical.jobs import clinical_csv_to_sql
+from normalform.plans.clinical.jobs import write_script as write_clinical_script
 from normalform.plans.deliveries import run_all
 from normalform.plans.retail.jobs import retail_csv_to_sql
 from normalform.plans.titles.jobs import titles_csv_to_sql
@@ -21,7 +22,8 @@ from tests import plain_python as plain
 from tests.support import assert_same_rows, run_script, script_text
 
 TITLES = f"""{made_up.TITLES_HEADER}
-s1,Movie,Ana's Trip,Lee,"Zoe, Ángel, Zoe",", Chile","May 1, 2020",2019,PG,90 min,"Drama, Comedy",First
+s1,Movie,Ana's Trip,Lee,"Zoe, Ángel, Zoe",", Chile","May 1, 2020",2019,PG,90 min,\
+"Drama, Comedy",First
 s2,TV Show,Tides,,"bo,  Zoe","Peru,",,,,,Drama,
 s1,Movie,Duplicate,Kim,"Max, N/A",Chile,"May 2, 2020",2020,R,91 min,Horror,Second
 s3,Movie,Blank,,,,,2001,G,5 min,,Third
@@ -140,7 +142,7 @@ def test_clinical_script_loads(spark, deliver, output):
     }
     assert_loads_twice(spark, output, expected)
     text = script_text(spark, output)
-    assert "INTO encuentros (encounter_id, patient_id, icu_id, apache_3j_diagnosis, total_kg)" in text
+    assert "encuentros (encounter_id, patient_id, icu_id, apache_3j_diagnosis, total_kg)" in text
     assert text.index("INSERT INTO pacientes") < text.index("EXISTS unidades_uci")
     assert text.count("FOREIGN KEY") == 3
 
@@ -153,7 +155,7 @@ def test_titles_statements(spark, any_dir):
         names = "show_id type title date_added release_year rating duration description".split()
         shows.append([row[name] for name in names])
     tables = {"shows": first_per_key(shows)}
-    lists = {"actors": "cast", "directors": "director", "countries": "country", "genres": "listed_in"}
+    lists = dict(actors="cast", directors="director", countries="country", genres="listed_in")
     for name, column in lists.items():
         links = {(row["show_id"], item) for row in records for item in plain.items(row[column])}
         tables[name] = list(enumerate(sorted({item for _, item in links}), start=1))
@@ -169,7 +171,7 @@ def test_retail_statements(spark, any_dir):
             r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d": "%Y-%m-%d %H:%M:%S",
         }
         try:
-            [spelling] = [s for pattern, s in spellings.items() if re.fullmatch(pattern, text or "")]
+            [spelling] = [s for form, s in spellings.items() if re.fullmatch(form, text or "")]
             return tuple(str(datetime.strptime(text, spelling)).split())
         except ValueError:
             return None, None
@@ -232,8 +234,12 @@ def test_clinical_columns(spark, request, folder):
 
 @pytest.mark.parametrize(
     ("cells", "sql_type", "values"),
-    [("1,", "INTEGER", [1, 0]), (",", "FLOAT", [0.0, 0.0]), (",high", "VARCHAR(255)", ["N/A", "high"])]
-    + [("007,low", "VARCHAR(255)", ["007", "low"])],
+    [
+        ("1,", "INTEGER", [1, 0]),
+        (",", "FLOAT", [0.0, 0.0]),
+        (",high", "VARCHAR(255)", ["N/A", "high"]),
+        ("007,low", "VARCHAR(255)", ["007", "low"]),
+    ],
 )
 def test_metrics_are_typed_together(spark, deliver, output, cells, sql_type, values):
     source = deliver(("clinical", f"{made_up.CLINICAL_HEADER},d1_a,h1_b\n1,2,F,A,3,{cells}"))
@@ -246,8 +252,16 @@ def test_metrics_are_typed_together(spark, deliver, output, cells, sql_type, val
 
 @pytest.mark.parametrize("extra", ["Total (kg),total kg", "note,Note", "%"])
 def test_unusable_clinical_names_are_an_error(spark, deliver, output, extra):
+    source = deliver(("clinical", f"{made_up.CLINICAL_HEADER},{extra}"))
     with pytest.raises(ValueError, match="empty or collide"):
-        clinical_csv_to_sql(spark, deliver(("clinical", f"{made_up.CLINICAL_HEADER},{extra}")), output)
+        clinical_csv_to_sql(spark, source, output)
+
+
+def test_measurements_can_be_cut_to_a_preview(spark, deliver, output):
+    files = open_dataset(spark, deliver(("clinical", CLINICAL)), "clinical")
+    write_clinical_script(files, output, max_measurements=5)
+    loaded = run_script(script_text(spark, output)).sql("SELECT metric_value FROM mediciones")
+    assert_same_rows(loaded.fetchall(), zip([80.0, 0.0, 90.0, 70.0, 37.5]))
 
 
 def test_what_would_break_the_load_is_reported(spark, deliver, output):
@@ -323,5 +337,10 @@ def test_a_restart_redoes_only_the_failed_dataset(spark, deliver, output, monkey
     assert SqlScript(spark, f"{output}/titles").files() == finished
     assert script_text(spark, f"{output}/retail").endswith("COMMIT;\n")
     assert_same_rows(
-        log, [("titles", 1, 1, 0, 4, 0, 3), ("retail", 2, 1, 0, 5, 0, 3), ("clinical", 3, 1, 0, 4, 0, 3)]
+        log,
+        [
+            ("titles", 1, 1, 0, 4, 0, 3),
+            ("retail", 2, 1, 0, 5, 0, 3),
+            ("clinical", 3, 1, 0, 4, 0, 3),
+        ],
     )

@@ -60,7 +60,9 @@ def run_with_stops(spark, awkward_dir, tmp_path, monkeypatch):
         (clinical.stream_measurements_upsert, "icu_rows", None),
     ],
 )
-def test_stops_and_batch_boundaries_change_nothing(run_with_stops, awkward_dir, job, table, order_by):
+def test_stops_and_batch_boundaries_change_nothing(
+    run_with_stops, awkward_dir, job, table, order_by
+):
     result, _ = run_with_stops(job, table, order_by)
     assert_matches_sql(result, awkward_dir, getattr(duckdb_sql, job.__name__.upper()))
 
@@ -102,11 +104,10 @@ def test_every_file_is_ingested_exactly_once(run_with_stops, awkward_dir):
     quarantined = target.read(ingest.QUARANTINE).select("file_id", "record_no")
     assert_same_rows(quarantined, [(file.file_id, no) for file in files for no in file.bad()])
     for dataset, required in plain.REQUIRED.items():
-        expected = [
-            (file.file_id, no, row[required[0]], {k: v for k, v in row.items() if v and k not in required})
-            for file in files
-            if file.dataset == dataset
-            for no, row in file.good().items()
-        ]
+        expected = []
+        for file in (file for file in files if file.dataset == dataset):
+            for no, row in file.good().items():
+                others = {name: cell for name, cell in row.items() if cell and name not in required}
+                expected.append((file.file_id, no, row[required[0]], others))
         stored = [(*row[:3], dict(row.other_cells)) for row in target.read(dataset).collect()]
         assert_same_rows(stored, expected)

@@ -28,7 +28,8 @@ def failing(spark):
 def test_text_reads_back_unchanged(spark, target, file_format):
     rng = random.Random(5)
     symbols = ['"', ",", "\n", "\r", " ", "\t", "\\", "#", "a", "'", "\0", "\ufeff", "\x85", "𠇛"]
-    texts = made_up.TEXTS + ["".join(rng.choices(symbols, k=rng.randint(1, 4))) for _ in range(3000)]
+    texts = ["".join(rng.choices(symbols, k=rng.randint(1, 4))) for _ in range(3000)]
+    texts += made_up.TEXTS
     rows = [(text, rng.choice(texts), rng.choice(made_up.TEXTS)) for text in texts]
     rows += [(None, None, None), ("a", "b", "c")]
     target.replace({"t": spark.createDataFrame(rows, "a string, b string, c string")}, file_format)
@@ -91,8 +92,8 @@ def test_rows_of_another_shape_are_refused(spark, target):
 def test_upserts_keep_one_row_per_key_in_few_folders(spark, target, monkeypatch):
     monkeypatch.setattr(table_set, "MAX_FOLDERS", 3)
     expected = {}
-    batches = [(range(20_000), 3), *((range(i, i + 3), v) for i, v in enumerate([5, 1, 9, 4, 2, 8]))]
-    for keys, version in batches:
+    changes = [(range(i, i + 3), version) for i, version in enumerate([5, 1, 9, 4, 2, 8])]
+    for keys, version in [(range(20_000), 3), *changes]:
         rows = spark.range(keys.start, keys.stop, numPartitions=1).withColumn("v", F.lit(version))
         load = target.begin()
         load.upsert("t", rows, ["id"], "v")
