@@ -5,6 +5,7 @@ import pytest
 
 from normalform.session import get_session
 from tests import made_up
+from tests.support import FOLDER_SETTINGS, LIKE_A_CLUSTER
 
 
 @pytest.fixture(scope="session")
@@ -45,14 +46,7 @@ def configure(spark):
 
 @pytest.fixture
 def like_a_cluster(configure):
-    """Treat small data as if it were large: many partitions, and no broadcast by size."""
-    configure(
-        {
-            "spark.sql.shuffle.partitions": "5",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+    configure(LIKE_A_CLUSTER)
 
 
 @pytest.fixture(scope="session")
@@ -80,10 +74,8 @@ def empty_dir(tmp_path_factory):
     return made_up.write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["medium_dir", "awkward_dir", "empty_dir"])
+@pytest.fixture(params=list(FOLDER_SETTINGS))
 def any_dir(request, configure):
-    """Each data folder. The awkward one runs as on a cluster, in a zone with summer time."""
-    if request.param == "awkward_dir":
-        request.getfixturevalue("like_a_cluster")
-        configure({"spark.sql.session.timeZone": "America/New_York"})
+    """Each data folder, under its settings."""
+    configure(FOLDER_SETTINGS[request.param])
     return request.getfixturevalue(request.param)

@@ -10,6 +10,20 @@ from pyspark.sql import DataFrame
 from normalform.sinks.sql_script import SqlScript
 from tests.made_up import SCHEMAS
 
+# Treat small data as if it were large: many partitions, and no broadcast by size.
+LIKE_A_CLUSTER = {
+    "spark.sql.shuffle.partitions": "5",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
+# The data folders that every query is tried on. The awkward one also gets a zone with summer time.
+FOLDER_SETTINGS = {
+    "medium_dir": {},
+    "awkward_dir": {**LIKE_A_CLUSTER, "spark.sql.session.timeZone": "America/New_York"},
+    "empty_dir": {},
+}
+
 
 def connect(data_dir):
     """An in-memory database with a view of every table in `data_dir`."""

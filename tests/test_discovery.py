@@ -8,6 +8,7 @@ import pytest
 from normalform.operators import keys
 from normalform.operators.dependencies import ColumnSets, Dependency
 from normalform.operators.design import Entity, choose_entities, design_tables
+from normalform.operators.inclusions import discover_inclusions
 from normalform.plans.discovery.structure import third_normal_form_design, write_design
 from normalform.sinks.table_set import TableSet
 from normalform.sources.tables import FLAT_TABLES
@@ -122,6 +123,6 @@ def test_inclusions_among_more_columns_than_a_word_has_bits(spark):
         "parent": spark.range(6302, 6401),
     }
     assert_same_rows(
-        keys.discover_inclusions(tables, {"parent": "id"}),
+        discover_inclusions(tables, {"parent": "id"}),
         [("wide.c63", "parent.id", 4, 2), ("wide.c64", "parent.id", 4, 1)],
     )

@@ -2,21 +2,39 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from normalform.cli import available_queries
-from tests.support import assert_matches_sql
+from tests.support import FOLDER_SETTINGS, assert_matches_sql
 
+QUERIES = available_queries()
 
-def queries_with_sql():
-    for name, query in available_queries().items():
-        beside = query.__module__.rpartition(".")[0] + ".duckdb_sql"
-        if importlib.util.find_spec(beside):
-            if sql := getattr(importlib.import_module(beside), name.upper(), None):
-                yield pytest.param(query, sql, id=name)
 
+def sql_of(name):
+    beside = QUERIES[name].__module__.rpartition(".")[0] + ".duckdb_sql"
+    module = importlib.util.find_spec(beside) and importlib.import_module(beside)
+    return getattr(module, name.upper(), None)
 
-@pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
-def test_query_matches_its_sql(spark, any_dir, query, sql):
-    assert_matches_sql(query(spark, any_dir), any_dir, sql)
+
+@pytest.fixture(scope="module", params=list(FOLDER_SETTINGS))
+def comparisons(request, spark):
+    """The selected comparisons on one folder, run several at a time since each mostly waits."""
+    data_dir, session = request.getfixturevalue(request.param), spark.newSession()
+    for key, value in FOLDER_SETTINGS[request.param].items():
+        session.conf.set(key, value)
+
+    def compare(name):
+        assert_matches_sql(QUERIES[name](session, data_dir), data_dir, sql_of(name))
+
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    names = [case["name"] for case in cases if case["comparisons"] == request.param]
+    pool = ThreadPoolExecutor(6)
+    yield {name: pool.submit(compare, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", list(filter(sql_of, QUERIES)))
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
