@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from normalform import plans, streaming
 from normalform.plans.deliveries.run_all import SCRIPT_JOBS, run_all_datasets
-from normalform.plans.exports import REPORTS, row_counts
+from normalform.plans.exports import REPORTS, export_files, row_counts
 from normalform.session import get_session
 from normalform.sinks.sql_script import SqlScript
 from normalform.sources.csv_input import open_dataset
@@ -56,6 +56,8 @@ def _parser() -> argparse.ArgumentParser:
 
     script, run_all = command("script", _script), command("run-all", _run_all)
     script.add_argument("dataset", choices=SCRIPT_JOBS)
+    script.add_argument("--tables", help="also export the normalized tables to this folder")
+    script.add_argument("--format", choices=("csv", "parquet"), default="csv", help="for --tables")
     run_all.add_argument("--fresh", action="store_true", help="redo the finished data sets too")
     for writer in (script, run_all):
         writer.add_argument("source", help=_SOURCE_HELP)
@@ -83,6 +85,8 @@ def _script(arguments: argparse.Namespace) -> None:
     files = open_dataset(spark, arguments.source, arguments.dataset)
     job = SCRIPT_JOBS[arguments.dataset]
     scripted = job.write_script(files, arguments.output, arguments.skip_invalid)
+    if arguments.tables:
+        export_files(spark, scripted.tables, arguments.tables, arguments.format)
     reports = {name: SqlScript(spark, arguments.output).report(name) for name in REPORTS}
     row_counts({**scripted.tables, **reports}).show(truncate=False)
 

@@ -4,8 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from normalform.execution import materialize
-from normalform.functions.constants import constant
-from normalform.functions.csv_syntax import null_if_missing
 from normalform.functions.numbers import NUMBER_TEXT
 from normalform.functions.text import LIST_SEPARATOR
 from normalform.learning.naive_bayes import classify
@@ -13,7 +11,7 @@ from normalform.plans.deliveries.inspection import delivered_files
 from normalform.plans.learned.holdout import is_held_out
 from normalform.plans.retail import model as retail
 from normalform.plans.titles import model as titles
-from normalform.sources.csv_layouts import checked_records
+from normalform.sources.csv_layouts import checked_records, layout_headers
 
 LAYOUTS = (titles.LAYOUT, retail.LAYOUT)
 
@@ -21,12 +19,12 @@ LAYOUTS = (titles.LAYOUT, retail.LAYOUT)
 def learned_column_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each required column of the titles and retail files, the name that its values suggest."""
     records = checked_records(delivered_files(spark, data_dir), LAYOUTS)
-    column, position = ["file_id", "dataset", "column_name"], F.col("position")
+    column, own_names = ["file_id", "dataset", "column_name"], layout_headers(LAYOUTS)
     values = (
         records.where(F.col("problem").isNull())
-        .withColumn("position", F.explode_outer("positions"))
-        .withColumn("column_name", F.col("header")[position])
-        .select(*column, null_if_missing(F.get("fields", position)).alias("value"))
+        .select("file_id", "dataset", F.posexplode_outer("texts").alias("index", "value"))
+        .withColumn("column_name", own_names[F.col("index")])
+        .select(*column, "value")
         .dropna()
         .distinct()
     )
@@ -38,9 +36,6 @@ def learned_column_matching(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("label", F.when(~is_held_out("file_id"), F.col("column_name")))
     )
     classified = classify(tokens.drop("token").distinct(), tokens, column)
-
-    names = {layout.dataset: [field.header for field in layout.fields] for layout in LAYOUTS}
-    own_names = constant(names, "map<string,array<string>>")[F.col("dataset")]
     predicted = F.when(F.array_contains(own_names, F.col("predicted")), F.col("predicted"))
     return classified.select(
         "file_id",

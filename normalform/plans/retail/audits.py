@@ -49,7 +49,7 @@ def retail_revenue_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each invoice's lines and value as delivered, without copies, and as order details."""
     lines = model.clean(read_table(spark, data_dir, "retail_rows"))
     amount, copies = F.col("quantity") * F.col("unit_price"), F.col("count")
-    detail_value = F.sum("quantity") * F.avg("unit_price")
+    detail_value = F.sum(F.col("quantity").cast("double")) * F.avg("unit_price")
     per_product = (
         lines.where(F.col("invoice_no").isNotNull())
         .groupBy(*model.LINE_COLUMNS)

@@ -17,6 +17,9 @@ SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A job runs many short stages of the same shape, whose generated code should be shared.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site per expression dominates planning time for wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

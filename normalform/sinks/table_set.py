@@ -24,6 +24,8 @@ _CSV = {
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -163,6 +165,8 @@ class Load:
         expected = StructType.fromJson(table.schema).simpleString()
         if rows.schema.simpleString() != expected:
             raise ValueError(f"{name} holds {expected}, not {rows.schema.simpleString()}")
+        if table.file_format == "csv" and [field.nullable for field in rows.schema] == [True]:
+            raise ValueError(f"CSV would lose the nulls of {name}'s only column as empty lines")
         folder = f"{name}/{new_folder_name(self._after)}"
         options = _WRITE_OPTIONS.get(table.file_format, {})
         rows.write.save(f"{self._log.root.path}/{folder}", table.file_format, **options)

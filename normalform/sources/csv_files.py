@@ -69,6 +69,11 @@ class CsvFiles:
         )
 
 
+def cell_at(position: Column) -> Column:
+    """Over `CsvFiles.records`: the field at `position`, from 0; null if it is missing."""
+    return csv_syntax.null_if_missing(F.get("fields", position))
+
+
 def is_overlong() -> Column:
     """Over `CsvFiles.records`: whether a record has more fields than its header."""
     return F.size("fields") > F.size("header")
@@ -117,5 +122,5 @@ def _explode_columns(records: DataFrame, *keep: str) -> DataFrame:
         *keep,
         (F.col("position") + 1).alias("column_no"),
         "column_name",
-        csv_syntax.null_if_missing(F.get("fields", "position")).alias("cell"),
+        cell_at(F.col("position")).alias("cell"),
     )

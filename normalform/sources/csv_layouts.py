@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from normalform.execution import materialize
 from normalform.functions.constants import constant
-from normalform.functions.csv_syntax import null_if_missing
 from normalform.functions.names import backticked, column
 from normalform.functions.numbers import (
     INTEGER_TEXT,
@@ -18,7 +17,7 @@ from normalform.functions.numbers import (
     type_of_kinds,
     whole_part,
 )
-from normalform.sources.csv_files import CsvFiles, is_overlong
+from normalform.sources.csv_files import CsvFiles, cell_at, is_overlong
 
 # The column that orders the records of a delivery: a struct of file_id and record_no.
 RECORD_ORDER = "_record"
@@ -84,6 +83,11 @@ class Delivery:
         return {"unusable_files": unusable, "bad_records": self.bad}
 
 
+def layout_headers(layouts: Sequence[Layout]) -> Column:
+    """The headers that the layout of a file's data set names, in layout order."""
+    return _of_dataset(layouts, lambda field: True)
+
+
 def missing_columns(layouts: Sequence[Layout]) -> Column:
     """The required columns that a file's header lacks, sorted; null for an unknown data set."""
     required = _of_dataset(layouts, lambda field: field.required)
@@ -95,7 +99,7 @@ def is_usable(layouts: Sequence[Layout]) -> Column:
 
 
 def checked_records(files: CsvFiles, layouts: Sequence[Layout]) -> DataFrame:
-    """The records of usable files, with `problem`: a struct for a bad record, null for a good one.
+    """The records of usable files, with `texts` in layout order and any `problem`, as a struct.
 
     A record is bad if it is overlong or if a number is neither missing nor of its form. Files of
     all `layouts` are checked in one pass, and headers are searched once per block of records.
@@ -107,7 +111,7 @@ def checked_records(files: CsvFiles, layouts: Sequence[Layout]) -> DataFrame:
         return F.transform(headers, lambda name: F.array_position("header", name).cast("int") - 1)
 
     def is_bad_number(position: Column) -> Column:
-        text = null_if_missing(F.get("fields", position))
+        text = cell_at(position)
         needs_integer = F.array_contains("integer_positions", position)
         return ~F.when(needs_integer, text.rlike(INTEGER_TEXT)).otherwise(text.rlike(NUMBER_TEXT))
 
@@ -120,7 +124,7 @@ def checked_records(files: CsvFiles, layouts: Sequence[Layout]) -> DataFrame:
         )
 
     records = files.where(is_usable(layouts)).records(
-        positions=positions(_of_dataset(layouts, lambda field: True)),
+        positions=positions(layout_headers(layouts)),
         number_positions=F.array_sort(positions(numbers)),
         integer_positions=positions(integers),
     )
@@ -133,17 +137,16 @@ def checked_records(files: CsvFiles, layouts: Sequence[Layout]) -> DataFrame:
                 culprit.isNotNull(), problem("bad_number", culprit)
             ),
         )
+        .withColumn("texts", F.transform("positions", cell_at))
         .drop("culprit", "number_positions", "integer_positions")
     )
 
 
 def typed_records(checked: DataFrame, layout: Layout, *keep: str) -> DataFrame:
     """The place of each of `checked_records`, the fields of `layout` in their types, and `keep`."""
-    texts = F.transform("positions", lambda position: null_if_missing(F.get("fields", position)))
     fields = [f"texts[{i}] AS {backticked(field.name)}" for i, field in enumerate(layout.fields)]
     numbers = {field.name: field.as_number() for field in layout.fields if field.is_number}
-    records = checked.withColumn("texts", texts).selectExpr("file_id", "record_no", *fields, *keep)
-    return records.withColumns(numbers)
+    return checked.selectExpr("file_id", "record_no", *fields, *keep).withColumns(numbers)
 
 
 def bad_records(checked: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """CSV files on a file system, read in parallel even if one is huge and has quoted line breaks.
 
 Spark's CSV reader gives such a file to a single task, because a task that starts in the middle
-cannot know whether it is inside quotes. Here files are read as plain lines and grouped into
+cannot know whether it is inside quotes. Here large files are read as plain lines and grouped into
 pieces. Each piece is summarized under both assumptions, a scan over the summaries settles which
 one holds, and only the records that cross a boundary are put together again.
 """
@@ -36,26 +36,25 @@ def from_path(spark: SparkSession, path: str, dataset: str) -> CsvFiles:
 def in_pieces(
     spark: SparkSession, path: str, dataset: str, lines_per_piece: int = RECORDS_PER_BLOCK
 ) -> CsvFiles:
-    """`from_path` for files of any size: no task ever holds more than a piece of one."""
+    """`from_path` for files of any size: each is shared out among many tasks."""
     raw = materialize(_read_pieces(spark, path, lines_per_piece))
-    encodings = raw.groupBy("file_name").agg(
-        F.bool_and(csv_syntax.is_utf8(F.col("content"))).alias("is_utf8")
-    )
+    summaries = materialize(_summarize(raw))
+    encodings = summaries.groupBy("file_name").agg(F.bool_and("is_utf8").alias("is_utf8"))
     files = number_rows(encodings, ["file_name"], "file_id").withColumn("dataset", F.lit(dataset))
 
-    text = F.when(F.col("is_utf8"), F.col("content").cast("string")).otherwise(
-        F.decode("content", csv_syntax.FALLBACK_ENCODING)
-    )
-    starts = _piece_starts(raw).join(files, "file_name")
-    pieces = lookup(raw, starts, ["file_name", "piece"]).withColumn("text", text)
-    blocks = _whole_records(pieces).unionByName(_rejoined_records(pieces))
+    text = F.when(F.col("is_utf8"), F.col("content").cast("string")).otherwise(_as_latin_1())
+    pieces = lookup(raw, _settle(summaries).join(files, "file_name"), ["file_name", "piece"])
+    pieces = pieces.withColumn("records", _split_piece(text, F.col("starts_in_quotes") == 1))
 
-    first_blocks = blocks.where((F.col("first_record_no") == 0) & (F.size("records") > 0))
-    headers = with_header(
-        files.join(first_blocks, "file_id", "left"), F.coalesce(F.get("records", 0), F.lit(""))
+    opening = _blocks(pieces.where(F.col("begun") - F.col("starts_in_quotes") == 0))
+    header_records = (
+        opening.where(F.col("first_record_no") == 0)
+        .groupBy("file_id")
+        .agg(F.max(F.get("records", 0)).alias("record"))
     )
+    headers = with_header(files.join(header_records, "file_id", "left"), F.col("record"))
     headers = materialize(headers.select("file_id", "dataset", "file_name", "header"))
-    return CsvFiles(headers, blocks.join(headers, "file_id"))
+    return CsvFiles(headers, _blocks(pieces).join(headers, "file_id"))
 
 
 def _read_pieces(spark: SparkSession, path: str, lines_per_piece: int) -> DataFrame:
@@ -72,77 +71,61 @@ def _read_pieces(spark: SparkSession, path: str, lines_per_piece: int) -> DataFr
     )
 
 
-def _piece_starts(raw: DataFrame) -> DataFrame:
-    """Per piece: whether it `starts_in_quotes`, and how many records have `begun` before it."""
+def _summarize(raw: DataFrame) -> DataFrame:
+    """Per piece, if it starts `outside` or `inside` quotes: its end, and the records it begins."""
 
-    def summary(starts_in_quotes: bool) -> Column:
+    def assuming(starts_in_quotes: bool) -> Column:
         # Both encodings agree on ASCII, and that is all the syntax consists of.
-        text = F.decode("content", csv_syntax.FALLBACK_ENCODING)
-        return F.transform(
-            F.array(_split_piece(text, F.lit(starts_in_quotes))),
-            lambda records: F.struct(
-                _ends_in_quotes(records).cast("int").alias("ends_in_quotes"),
-                (F.size(records) - int(starts_in_quotes)).alias("begins"),
-            ),
-        )[0]
-
-    def in_order(summaries: DataFrame) -> SortedGroups:
-        return SortedGroups.of(summaries, ["file_name"], ["piece"])
-
-    summaries = materialize(
-        raw.select(
-            "file_name", "piece", summary(False).alias("outside"), summary(True).alias("inside")
-        )
-    )
+        return _split_piece(_as_latin_1(), F.lit(starts_in_quotes))
+
+    def outcome(records: str, continued: int) -> Column:
+        # Every piece ends in a line break, which only an open quote makes part of a record.
+        is_open = F.try_element_at(records, F.lit(-1)).endswith("\n")
+        return F.struct(
+            F.zeroifnull(is_open.cast("int")).alias("ends_in_quotes"),
+            (F.size(records) - continued).alias("begins"),
+        ).alias(records)
+
+    is_utf8 = csv_syntax.is_utf8(F.col("content")).alias("is_utf8")
+    split = raw.withColumns({"outside": assuming(False), "inside": assuming(True)})
+    return split.select("file_name", "piece", is_utf8, outcome("outside", 0), outcome("inside", 1))
+
 
+def _settle(summaries: DataFrame) -> DataFrame:
+    """Per piece: starts_in_quotes and ends_in_quotes as 0 or 1, and the records `begun` so far."""
     # A piece either keeps the state, flips it, or resets it to its own result. So the state is the
     # parity of the results, assuming a start outside quotes, since the last reset.
     result = F.col("outside.ends_in_quotes")
     resets = result == F.col("inside.ends_in_quotes")
-    flips_since_reset = F.col("flips") - F.zeroifnull("flips_at_reset")
+    actual = F.when(F.col("starts_in_quotes") == 1, F.col("inside")).otherwise(F.col("outside"))
     states = (
-        in_order(summaries)
+        SortedGroups.of(summaries, ["file_name"], ["piece"])
         .with_sum_before("flips", result)
         .with_previous("flips_at_reset", F.when(resets, F.col("flips")))
-        .rows.withColumn("starts_in_quotes", flips_since_reset % 2 == 1)
-    )
-    begins = F.when(F.col("starts_in_quotes"), F.col("inside.begins")).otherwise(
-        F.col("outside.begins")
-    )
-    counted = in_order(states).with_sum_before("begun", begins).rows
-    return counted.select("file_name", "piece", "starts_in_quotes", "begun")
-
-
-def _whole_records(pieces: DataFrame) -> DataFrame:
-    """One block per piece, of the records that begin and end in it."""
-    records = F.col("records")
-    skipped = F.col("starts_in_quotes").cast("int")
-    length = F.size(records) - skipped - _ends_in_quotes(records).cast("int")
-    return _with_records(pieces).select(
-        "file_id",
-        F.col("begun").alias("first_record_no"),
-        F.slice(records, skipped + 1, F.greatest(length, F.lit(0))).alias("records"),
+        .rows.withColumn("starts_in_quotes", (F.col("flips") - F.zeroifnull("flips_at_reset")) % 2)
+        .withColumn("actual", actual)
+        .select("file_name", "piece", "starts_in_quotes", "actual.*")
     )
+    in_order = SortedGroups.of(states, ["file_name"], ["piece"])
+    return in_order.with_sum_before("begun", F.col("begins")).rows
 
 
-def _rejoined_records(pieces: DataFrame) -> DataFrame:
-    """One block per record that spans several pieces."""
+def _blocks(pieces: DataFrame) -> DataFrame:
+    """A block of the whole records in each piece, and one for each record that spans pieces."""
     records, offset = F.col("records"), F.col("offset")
-    is_continued = F.col("starts_in_quotes")
-    ends = F.array(F.when(is_continued, 0), F.when(_ends_in_quotes(records), F.size(records) - 1))
-    fragments = (
-        _with_records(pieces)
-        .withColumn("offset", F.explode(F.array_distinct(F.array_compact(ends))))
-        .withColumn("first_record_no", F.col("begun") + offset - is_continued.cast("int"))
+    starts, ends = F.col("starts_in_quotes"), F.col("ends_in_quotes")
+    whole = F.slice(records, starts + 1, F.greatest(F.col("begins") - ends, F.lit(0)))
+    within = pieces.select("file_id", "begun", whole).toDF("file_id", "first_record_no", "records")
+
+    loose_ends = F.array(F.when(starts == 1, 0), F.when(ends == 1, F.size(records) - 1))
+    across = (
+        pieces.where(starts + ends > 0)
+        .withColumn("offset", F.explode(F.array_distinct(F.array_compact(loose_ends))))
         .withColumn("fragment", records[offset])
+        .groupBy("file_id", (F.col("begun") - starts + offset).alias("first_record_no"))
+        .agg(F.array(_concat_in_order("fragment", "piece")).alias("records"))
     )
-    return fragments.groupBy("file_id", "first_record_no").agg(
-        F.array(_concat_in_order("fragment", "piece")).alias("records")
-    )
-
-
-def _with_records(pieces: DataFrame) -> DataFrame:
-    return pieces.withColumn("records", _split_piece(F.col("text"), F.col("starts_in_quotes")))
+    return within.unionByName(across)
 
 
 def _split_piece(text: Column, starts_in_quotes: Column) -> Column:
@@ -154,9 +137,8 @@ def _split_piece(text: Column, starts_in_quotes: Column) -> Column:
     return F.when(starts_in_quotes, without_added_quote).otherwise(csv_syntax.split_records(text))
 
 
-def _ends_in_quotes(records: Column) -> Column:
-    """Every piece ends in a line break, which only an open quote makes part of a record."""
-    return F.coalesce(F.try_element_at(records, F.lit(-1)).endswith("\n"), F.lit(False))
+def _as_latin_1() -> Column:
+    return F.decode("content", csv_syntax.FALLBACK_ENCODING)
 
 
 def _concat_in_order(text: str, order_by: str) -> Column:

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from normalform.execution import materialize, output_or_scratch, side_by_side
-from normalform.functions.csv_syntax import null_if_missing
 from normalform.operators.joins import lookup
 from normalform.plans.deliveries.inspection import LAYOUTS
 from normalform.sinks.table_set import Load, TableSet
 from normalform.sources import csv_layouts
-from normalform.sources.csv_files import from_contents
+from normalform.sources.csv_files import cell_at, from_contents
 from normalform.sources.csv_layouts import Layout
 from normalform.sources.tables import stream_table
 from normalform.streaming.runner import CATCH_UP, Trigger, start
@@ -39,7 +38,9 @@ def ingest_files(
         statuses = materialize(_file_statuses(materialize(arrivals), load))
         to_load = statuses.where(F.col("file_status") == "loaded").select("file_id")
         checked = csv_layouts.checked_records(opened.only(to_load), layouts)
-        records = materialize(checked.drop("digest"))
+        records = materialize(
+            checked.select("file_id", "record_no", "dataset", "problem", "texts", _other_cells())
+        )
 
         is_good = F.col("problem").isNull()
         counts = records.groupBy("file_id").agg(
@@ -51,7 +52,6 @@ def ingest_files(
         }
         for layout in layouts:
             good = records.where(is_good & (F.col("dataset") == layout.dataset))
-            good = good.withColumn("other_cells", _other_cells())
             additions[layout.dataset] = csv_layouts.typed_records(good, layout, "other_cells")
         side_by_side(lambda name: load.append(name, additions[name]), additions)
 
@@ -89,8 +89,8 @@ def _other_cells() -> Column:
     """A record's filled cells outside its layout, so that no delivered value is lost."""
 
     def cell(name: Column, position: Column) -> Column:
-        value = null_if_missing(F.get("fields", position))
+        value = cell_at(position)
         is_other = value.isNotNull() & ~F.array_contains("positions", position)
         return F.when(is_other, F.struct(name.alias("column_name"), value.alias("value")))
 
-    return F.array_compact(F.transform("header", cell))
+    return F.array_compact(F.transform("header", cell)).alias("other_cells")

@@ -31,6 +31,9 @@ def start(
     Progress is saved inside the target, so a query started on it again resumes where the last one
     stopped. A batch that is replayed after its commit changes nothing.
     """
+    progress = target.root / "_progress"
+    if target.begin(batch=0).is_committed and not progress.exists():
+        raise ValueError(f"{progress.path} is gone, so new batches would be mistaken for replays")
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         load = target.begin(batch=batch_id)
@@ -45,7 +48,7 @@ def start(
     return (
         stream.writeStream.foreachBatch(commit_batch)
         .outputMode(output_mode)
-        .option("checkpointLocation", (target.root / "_progress").path)
+        .option("checkpointLocation", progress.path)
         .trigger(**trigger)
         .start()
     )

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from normalform.cli import available_queries, main
+from normalform.sinks.table_set import TableSet
 from tests.support import run_script, script_text
 from tests.test_sql_scripts import CLINICAL, RETAIL, TITLES
 
@@ -12,8 +13,9 @@ from tests.test_sql_scripts import CLINICAL, RETAIL, TITLES
 def test_one_latin_1_file_becomes_a_script(spark, tmp_path, capsys):
     source, output = tmp_path / "titles.csv", str(tmp_path / "out")
     source.write_text(TITLES, encoding="latin-1")
-    main(["script", "titles", str(source), output])
+    main(["script", "titles", str(source), output, "--tables", str(tmp_path / "tables")])
     assert "bad_records" in capsys.readouterr().out
+    assert TableSet(spark, str(tmp_path / "tables")).read("shows").count() == 3
 
     main(["script-files", output])
     text = "".join(Path(name).read_text("utf-8") for name in capsys.readouterr().out.splitlines())

@@ -67,6 +67,12 @@ def test_stops_and_batch_boundaries_change_nothing(
     assert_matches_sql(result, awkward_dir, getattr(duckdb_sql, job.__name__.upper()))
 
 
+def test_a_target_that_has_lost_its_progress_is_refused(spark, small_dir, tmp_path):
+    TableSet(spark, str(tmp_path)).begin(batch=0).commit()
+    with pytest.raises(ValueError, match="mistaken for replays"):
+        retail.stream_daily_quality(spark, small_dir, str(tmp_path))
+
+
 def assert_is_actor_catalog(result, data_dir):
     shows = defaultdict(set)
     for row in plain.table(data_dir, "title_rows"):

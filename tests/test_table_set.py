@@ -2,7 +2,7 @@
 
 import math
 import random
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
@@ -48,6 +48,17 @@ def test_numbers_and_dates_read_back_unchanged_from_csv(spark, target):
     assert target.read("empty").count() == 0
 
 
+def test_moments_keep_their_microseconds_in_csv(spark, target):
+    rows = [(datetime(2024, 3, 10, 12, 30, 0, 123456),) * 2]
+    target.replace({"t": spark.createDataFrame(rows, "a timestamp_ntz, b timestamp")}, "csv")
+    assert_same_rows(target.read("t"), rows)
+
+
+def test_a_table_that_csv_cannot_hold_is_refused(spark, target):
+    with pytest.raises(ValueError, match="empty lines"):
+        target.replace({"t": spark.createDataFrame([(None,)], "only string")}, "csv")
+
+
 def test_an_unfinished_set_is_never_current(spark, target):
     with pytest.raises(Exception, match="disk full"):
         target.replace({"a": spark.range(1), "b": failing(spark)})
