@@ -15,7 +15,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     The table is materialized first, for two reasons. Spark then knows its size and broadcasts it
     only if it is small, in which case `rows` is not shuffled at all. If it is large, both sides are
     plain shuffles, the only shape in which adaptive execution splits a hot key over many tasks; it
-    leaves a join alone that sits directly on an aggregate by the same key.
+    leaves a join alone that sits directly on an aggregate by the same key. By default it also does
+    if such an aggregate follows, so aggregate `rows` before the lookup rather than after it.
     """
     return rows.join(materialize(table), list(on), how)
 
@@ -36,8 +37,8 @@ def as_of_join(
     """
     wanted = lookup(right, left.select(*on).dropna().distinct(), on, "left_semi")
     offered = F.struct(*(name for name in right.columns if name not in on))
-    offer = F.when(F.col(time).isNotNull(), F.max_by(offered, tie_break))
-    offers = wanted.groupBy(*on, time).agg(offer.alias("_offer"), F.lit(False).alias("_asks"))
+    offer = F.when(F.col(time).isNotNull(), offered).alias("_offer")
+    offers = wanted.select(*on, time, tie_break, offer, F.lit(False).alias("_asks"))
     timeline = left.withColumn("_asks", F.lit(True)).unionByName(offers, allowMissingColumns=True)
     # Null times sort first, ahead of every offer, and offers come before asks of the same time.
     ordered = SortedGroups.of(timeline, on, [time, "_asks", tie_break])

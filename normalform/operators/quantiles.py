@@ -16,14 +16,15 @@ def summarize(
 
     Quantiles are exact and interpolate between neighbours. Spark's own exact percentile holds a
     group's distinct values in one task; here they are counted, sorted across tasks and ranked.
-    Keys must not be null.
     """
     value, copies, below = F.col(column), F.col("_copies"), F.col("_below")
     filled = df.where(value.isNotNull())
     histogram = filled.groupBy(*keys, column).agg(F.count("*").alias("_copies"))
     ordered = SortedGroups.of(histogram, keys, [column])
-    totals = ordered.rows.groupBy(*keys).agg(F.sum(copies).alias("count"))
-    ranked = lookup(ordered.with_sum_before("_below", copies).rows, totals, keys)
+    group = F.struct(*keys).alias("_group")
+    totals = ordered.rows.groupBy(group).agg(F.sum(copies).alias("count"))
+    ranked = ordered.with_sum_before("_below", copies).rows
+    ranked = lookup(ranked.select("*", group), totals, ["_group"])
 
     def value_at(rank: Column) -> Column:
         return F.max(F.when((below <= rank) & (rank < below + copies), value))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from normalform.execution import materialize_all
 from normalform.functions.constants import constant_table
+from normalform.functions.numbers import sum_or_zero
 from normalform.operators.cleaning import fill_defaults, null_nans
 from normalform.operators.dedup import keep_first
 from normalform.operators.joins import lookup
@@ -37,14 +38,16 @@ def body_system_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         _first_rows(rows, "patient_id", "apache_3j_diagnosis", "died")
         .withColumnsRenamed(model.DIAGNOSIS_NAMES)
+        .groupBy("diagnosis_code", "patient_id", "died")
+        .count()
         .join(dimensions["diagnoses"], "diagnosis_code")
         .join(dimensions["patients"], "patient_id")
         .groupBy("body_system", "gender")
         .agg(
-            F.count("*").alias("encounter_count"),
+            F.sum("count").alias("encounter_count"),
             F.count_distinct("patient_id").alias("patient_count"),
-            F.count(died).alias("known_outcomes"),
-            F.count_if(died).alias("deaths"),
+            sum_or_zero(F.when(died.isNotNull(), F.col("count"))).alias("known_outcomes"),
+            sum_or_zero(F.when(died, F.col("count"))).alias("deaths"),
         )
         .withColumn("death_rate", F.try_divide("deaths", "known_outcomes"))
     )

@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from normalform.execution import materialize, output_or_scratch
 from normalform.operators.dedup import keep_last
-from normalform.operators.joins import lookup
 from normalform.plans.clinical import model
 from normalform.sinks.table_set import Load, TableSet
 from normalform.sources.tables import ROW_NO, stream_table
@@ -31,12 +30,12 @@ def maintain_patients(
         batch_id = F.lit(load.batch).cast("long").alias(BATCH_ID)
         changed = materialize(changed.select("*", batch_id))
         load.upsert("patient_versions", changed, model.PATIENT_COLUMNS, BATCH_ID)
-        affected = changed.select("patient_id").distinct()
         last = F.max_by(F.struct("gender", "ethnicity", "since_row_no"), "since_row_no")
         patients = (
-            lookup(load.read("patient_versions"), affected, ["patient_id"], "left_semi")
+            load.read("patient_versions")
             .groupBy("patient_id")
             .agg(last.alias("last"), F.count("*").alias("version_count"))
+            .join(changed, "patient_id", "left_semi")
             .select("patient_id", "last.*", "version_count", batch_id)
         )
         load.upsert("patients", patients, ["patient_id"], BATCH_ID)

@@ -11,6 +11,7 @@ from normalform.cli import available_queries
 from normalform.operators.catalogs import build_bridge, build_catalog
 from normalform.operators.joins import lookup
 from normalform.operators.ordering import SortedGroups
+from normalform.operators.quantiles import summarize
 
 QUERIES = available_queries()
 
@@ -77,6 +78,11 @@ def test_a_hot_item_is_split_when_joined_to_its_catalog(skewed):
     assert "skew=true" in final_plan(build_bridge(skewed, build_catalog(skewed, "key", "key_id")))
 
 
+def test_a_hot_group_is_split_when_its_quantiles_are_picked(skewed):
+    values = skewed.withColumn("id", F.col("id").cast("double"))
+    assert "skew=true" in final_plan(summarize(values, ["key"], "id", {"median": 0.5}))
+
+
 def test_a_small_table_spares_the_rows_a_shuffle(spark):
     rows = spark.range(10**7).selectExpr("id % 5 AS key")
     joined = lookup(rows, rows.groupBy("key").count(), ["key"]).where("key = count")
