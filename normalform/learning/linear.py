@@ -17,7 +17,7 @@ from normalform.operators.reshape import unpivot
 PLAUSIBLE_SPREADS = 8
 
 # Rounding the weights hides the order in which tasks happened to add up their sums.
-_WEIGHT_DECIMALS = 6
+_WEIGHT_DECIMALS = 4
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ analysis", ICDE 2020).
 """
 
 from collections.abc import Iterator
-from itertools import count, islice
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +29,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     graph = _simple_graph(edges.toDF("a", "b"))
     merges = []
-    for step in count():
-        if graph.isEmpty():
-            break
-        merged = materialize(_merge_targets(graph, step))
+    while not graph.isEmpty():
+        merged = materialize(_merge_targets(graph, step=len(merges)))
         merges.append(merged)
         for end in ("a", "b"):
             graph = graph.join(merged.toDF(end, "target"), end).withColumn(end, F.col("target"))
@@ -87,25 +85,31 @@ def _simple_graph(edges: DataFrame) -> DataFrame:
 def _merge_targets(graph: DataFrame, step: int) -> DataFrame:
     """(node, component): the node that each one is merged into in this step."""
 
-    def lowest_in_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Being nested, these are shipped to the executors by value.
+    def lowest_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+        """For the edges a - b among nodes numbered from 0, the lowest node that each can reach."""
+        lowest = np.arange(nodes)
+        while (lowest[a] != lowest[b]).any():
+            roots = lowest[a], lowest[b]
+            np.minimum.at(lowest, np.maximum(*roots), np.minimum(*roots))
+            while (lowest != lowest[lowest]).any():
+                lowest = lowest[lowest]
+        return lowest
+
+    def as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Replace a task's edges by one from each node to the lowest-ranked node in its reach."""
         while held := list(islice(batches, _BATCHES_AT_ONCE)):
             ends = pa.concat_arrays([batch[end] for end in "ab" for batch in held])
             codes = ends.field("node").dictionary_encode().indices.to_numpy()
             _, first_uses = np.unique(codes, return_index=True)
             by_rank = np.argsort(ends.field("rank").to_numpy()[first_uses])
-            a, b = np.split(np.argsort(by_rank)[codes], 2)
-            lowest = np.arange(len(by_rank))
-            while (lowest[a] != lowest[b]).any():
-                roots = lowest[a], lowest[b]
-                np.minimum.at(lowest, np.maximum(*roots), np.minimum(*roots))
-                while (lowest != lowest[lowest]).any():
-                    lowest = lowest[lowest]
-            nodes = ends.take(first_uses[by_rank])
+            nodes, number_of_code = ends.take(first_uses[by_rank]), np.argsort(by_rank)
+            lowest = lowest_connected(*np.split(number_of_code[codes], 2), len(nodes))
             yield pa.record_batch({"a": nodes, "b": nodes.take(lowest)})
 
     def with_rank(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(step), end).alias("rank"), F.col(end).alias("node"))
 
     ranked = graph.withColumns({end: with_rank(end) for end in "ab"})
-    stars = ranked.mapInArrow(lowest_in_reach, ranked.schema)
+    stars = ranked.mapInArrow(as_stars, ranked.schema)
     return stars.groupBy("a.node").agg(F.min_by("b.node", "b.rank").alias("component"))

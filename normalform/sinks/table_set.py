@@ -175,7 +175,7 @@ class Load:
     def _merge_newest(self, name: str, table: _Table) -> _Table:
         """Merge the newest folders, sparing old ones that outweigh all after them.
 
-        A row's folder thus at least doubles whenever the row is rewritten.
+        A large folder is thus rewritten only once as much again has been added after it.
         """
         sizes = [(self._log.root / folder).size() for folder in table.folders]
         spared = 0

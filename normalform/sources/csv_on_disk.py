@@ -15,7 +15,7 @@ from normalform.operators.joins import lookup
 from normalform.operators.ordering import SortedGroups, number_rows
 from normalform.sources.csv_files import RECORDS_PER_BLOCK, CsvFiles, from_contents, with_header
 
-# As long as no file is larger, each is read in one go, which takes far fewer steps.
+# As long as no file is larger or compressed, each is read in one go, which takes far fewer steps.
 WHOLE_FILE_BYTES = 64 * 2**20
 
 
@@ -26,7 +26,8 @@ def from_path(spark: SparkSession, path: str, dataset: str) -> CsvFiles:
     """
     found = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
     found = found.withColumnRenamed("path", "file_name")
-    if not found.where(F.col("length") > WHOLE_FILE_BYTES).isEmpty():
+    is_compressed = F.col("file_name").rlike(r"\.(gz|bz2|deflate|lz4|snappy|zst)$")
+    if not found.where(is_compressed | (F.col("length") > WHOLE_FILE_BYTES)).isEmpty():
         return in_pieces(spark, path, dataset)
     ids = number_rows(found.select("file_name"), ["file_name"], "file_id")
     contents = found.select("file_name", F.lit(dataset).alias("dataset"), "content")

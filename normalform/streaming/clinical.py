@@ -1,11 +1,12 @@
 """Clinical tables that follow a stream of encounters, in whatever order those arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from normalform.execution import materialize, output_or_scratch
-from normalform.operators.dedup import keep_last
+from normalform.operators.cleaning import null_nans
+from normalform.operators.reshape import unpivot
 from normalform.plans.clinical import model
 from normalform.sinks.table_set import Load, TableSet
 from normalform.sources.tables import ROW_NO, stream_table
@@ -50,13 +51,21 @@ def maintain_measurements(
 
     A reading's source row is its version, so a late, older row loses without any state being kept.
     """
-    key, version = ["encounter_id", "metric_name"], "source_row_no"
+
+    def latest_reading(metric: str) -> Column:
+        taken_in = F.when(F.col(metric).isNotNull(), F.col(ROW_NO))
+        value, source = F.max_by(metric, taken_in), F.max(taken_in)
+        return F.struct(value.alias("metric_value"), source.alias("source_row_no")).alias(metric)
+
+    latest = [latest_reading(metric) for metric in model.metric_columns(encounters)]
+    key = ["encounter_id", "metric_name"]
 
     def upsert_readings(batch: DataFrame, load: Load) -> None:
-        rows = batch.where(F.col("encounter_id").isNotNull()).withColumnRenamed(ROW_NO, version)
-        readings = model.readings(rows, ids=("encounter_id", version))
-        latest = keep_last(readings.select(*key, "metric_value", version), key, version)
-        load.upsert("measurements", latest, key, version)
+        # Resubmissions are settled while rows are still wide, so the long ones are not shuffled.
+        rows = null_nans(batch).where(F.col("encounter_id").isNotNull())
+        wide = rows.groupBy("encounter_id").agg(*latest)
+        long = unpivot(wide, ["encounter_id"], "metric_name", "reading")
+        load.upsert("measurements", long.select(*key, "reading.*").dropna(), key, "source_row_no")
 
     return start(encounters, target, upsert_readings, trigger=trigger)
 

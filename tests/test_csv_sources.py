@@ -1,5 +1,6 @@
 """Cutting files into blocks and pieces never changes what is read. All files here are made up."""
 
+import gzip
 import random
 
 import pytest
@@ -91,6 +92,12 @@ def test_large_files_are_opened_in_pieces(spark, tmp_path, monkeypatch, configur
     assert_same_rows(delivery.good.select("a", "b"), [(1, "x\ny")])
 
 
+def test_compressed_files_are_unpacked(spark, tmp_path):
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"a,b\n1,caf\xe9\n"))
+    files = open_dataset(spark, str(tmp_path), "any")
+    assert_same_rows(records(files), [(1, ["a", "b"], 1, ["1", "café"])])
+
+
 def test_absent_input_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         open_dataset(spark, str(tmp_path / "nowhere"), "titles")

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from normalform.plans.clinical import loads as clinical
 from normalform.plans.clinical import model as clinical_model
+from normalform.plans.clinical.jobs import clinical_normalize
 from normalform.plans.retail import loads as retail
 from normalform.plans.retail import model as retail_model
-from normalform.plans.retail.jobs import retail_surrogate_keys
+from normalform.plans.retail.jobs import retail_normalize, retail_surrogate_keys
 from normalform.plans.titles import model as titles_model
 from normalform.plans.titles import upkeep
+from normalform.plans.titles.jobs import titles_normalize
 from normalform.sinks.table_set import Load, TableSet
 from normalform.sources.tables import read_table
 from tests import made_up
@@ -158,6 +160,27 @@ def test_required_columns_are_checked_first(spark, small_dir, model, table, colu
         model.normalize(read_table(spark, small_dir, table).drop(column))
 
 
+@pytest.mark.parametrize(
+    ("job", "model", "table"),
+    [
+        (titles_normalize, titles_model, "title_rows"),
+        (retail_normalize, retail_model, "retail_rows"),
+        (clinical_normalize, clinical_model, "icu_rows"),
+    ],
+)
+def test_exported_tables_read_back_unchanged(spark, awkward_dir, target, job, model, table):
+    job(spark, awkward_dir, target.root.path)
+    for name, rows in model.normalize(read_table(spark, awkward_dir, table)).items():
+        assert_same_rows(target.read(name), rows)
+
+
+def test_imputation_can_be_turned_off(spark, tmp_path):
+    rows = made_up.numbered([{"encounter_id": 1, "h1_temp_max": math.nan, "d1_temp_max": 0.0}])
+    flat = read_table(spark, made_up.write_tables(tmp_path, icu_rows=rows), "icu_rows")
+    measurements = clinical_model.normalize(flat, impute=False)["mediciones"]
+    assert_same_rows(measurements.select("metric_value"), zip([0.0, *[None] * 19]))
+
+
 def test_optional_clinical_columns_are_skipped(spark, small_dir):
     flat = read_table(spark, small_dir, "icu_rows")
     tables = clinical_model.normalize(flat.select("row_no", *clinical_model.REQUIRED, "icu_type"))
