@@ -1,4 +1,4 @@
-"""Slow and obvious versions, in plain Python, of what SQL cannot state."""
+"""Slow and obvious ways to read files, split lists and find groups, to check Spark against."""
 
 import csv
 import io
@@ -89,20 +89,6 @@ def good_records(data_dir, dataset):
     return [row for file in files(data_dir, dataset) for row in file.good().values()]
 
 
-def ledger(data_dir):
-    first_sent, rows = {}, []
-    for file in files(data_dir):
-        first = first_sent.setdefault((file.dataset, file.content), file.file_id)
-        if not file.usable:
-            outcome = ("unusable", None, 0, 0)
-        elif first < file.file_id:
-            outcome = ("resent", first, 0, 0)
-        else:
-            outcome = ("loaded", None, len(file.good()), len(file.bad()))
-        rows.append((file.file_id, file.dataset, *outcome))
-    return rows
-
-
 def inferred_type(texts):
     values = [text for text in texts if text is not None]
     for name, form in {"long": INTEGER, "double": NUMBER, "boolean": BOOLEAN}.items():

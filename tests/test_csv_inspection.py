@@ -1,7 +1,5 @@
 """The reports on delivered files agree with Python's own CSV reader."""
 
-import re
-
 from normalform.plans.deliveries import inspection
 from normalform.plans.steps import reading
 from normalform.sinks.table_set import TableSet
@@ -9,67 +7,6 @@ from tests import plain_python as plain
 from tests.support import assert_same_rows
 
 
-def test_cells(spark, any_dir):
-    expected = [
-        (file.file_id, record_no, column_no, name, cell)
-        for file in plain.files(any_dir)
-        for record_no, row in file.cells().items()
-        for column_no, (name, cell) in enumerate(row.items(), start=1)
-    ]
-    assert_same_rows(inspection.csv_scan_cells(spark, any_dir), expected)
-
-
-def test_inferred_types(spark, any_dir):
-    expected = []
-    for file in plain.files(any_dir):
-        rows = file.cells().values()
-        for column_no, name in enumerate(file.header, start=1):
-            cells = [row[name] for row in rows]
-            counts = len(cells) - cells.count(None), cells.count(None)
-            expected.append((file.file_id, column_no, name, plain.inferred_type(cells), *counts))
-    assert_same_rows(inspection.csv_infer_schema(spark, any_dir), expected)
-
-
-def test_encodings(spark, any_dir):
-    expected = [(f.file_id, f.encoding, len(f.text), f.text) for f in plain.files(any_dir)]
-    assert_same_rows(inspection.csv_encoding_fallback(spark, any_dir), expected)
-
-
-def test_file_shapes(spark, any_dir):
-    expected = []
-    for file in plain.files(any_dir):
-        width, widths = len(file.header), [len(fields) for fields in file.records.values()]
-        shape = width, len(widths), sum(w < width for w in widths), sum(w > width for w in widths)
-        expected.append((file.file_id, file.dataset, *shape, ",".join(file.missing), file.usable))
-    assert_same_rows(inspection.csv_file_check(spark, any_dir), expected)
-
-
-def test_header_cleanup(spark, any_dir):
-    expected = []
-    for file in plain.files(any_dir):
-        kept = [name for name in file.header if "Unnamed" not in name]
-        safe = {name: "_".join(re.split(r"\W+", name)).lower().strip("_") for name in kept}
-        for column_no, name in enumerate(file.header, start=1):
-            outcome = ("dropped", None, None)
-            if name in safe:
-                collides = list(safe.values()).count(safe[name]) > 1
-                problem = "empty" if not safe[name] else "collision" if collides else None
-                outcome = ("metric" if name[:3] in ("d1_", "h1_") else "base", safe[name], problem)
-            expected.append((file.file_id, column_no, name, *outcome))
-    assert_same_rows(inspection.csv_header_cleanup(spark, any_dir), expected)
-
-
-def test_typed_read(spark, any_dir):
-    expected = []
-    for file in plain.files(any_dir, "retail"):
-        for record_no, row in file.good().items():
-            row |= {name: plain.whole(row[name]) for name in ("Quantity", "CustomerID")}
-            row["UnitPrice"] = row["UnitPrice"] and float(row["UnitPrice"])
-            values = [row[name] for name in plain.REQUIRED["retail"]]
-            expected.append((len(expected) + 1, file.file_id, record_no, *values))
-    assert_same_rows(inspection.csv_typed_read(spark, any_dir), expected)
-
-
 def test_bad_records_are_quarantined_with_all_their_fields(spark, any_dir, tmp_path):
     expected = [
         (file.file_id, no, file.dataset, len(file.records[no]), *problem, file.records[no])
@@ -81,24 +18,6 @@ def test_bad_records_are_quarantined_with_all_their_fields(spark, any_dir, tmp_p
     assert_same_rows(TableSet(spark, str(tmp_path)).read("bad_records"), expected)
 
 
-def test_schema_drift(spark, any_dir):
-    expected, latest = [], {}
-    for file in filter(lambda file: file.header, plain.files(any_dir)):
-        previous, latest[file.dataset] = latest.get(file.dataset), file
-        if previous and previous.header != file.header:
-            old, new = previous.header, file.header
-            changes = sorted(set(new) - set(old)), sorted(set(old) - set(new))
-            reordered = [n for n in new if n in old] != [n for n in old if n in new]
-            expected.append((file.file_id, file.dataset, previous.file_id, *changes, reordered))
-    assert_same_rows(inspection.csv_schema_drift(spark, any_dir), expected)
-
-
-def test_source_order(spark, any_dir):
-    places = [(file.file_id, no) for file in plain.files(any_dir) for no in file.records]
-    expected = [(source_no, *place) for source_no, place in enumerate(places, start=1)]
-    assert_same_rows(reading.source_row_order(spark, any_dir), expected)
-
-
 def test_scan_of_unknown_schema(spark, any_dir):
     files = plain.files(any_dir, "clinical")
     rows = [row for file in files for row in file.cells().values()]

@@ -9,9 +9,6 @@ import pytest
 from normalform.operators.components import connected_components
 from normalform.operators.cooccurrence import repeated_pairs
 from normalform.operators.spelling import one_edit_pairs
-from normalform.plans.titles import model
-from normalform.plans.titles.reports import show_components
-from normalform.plans.titles.upkeep import catalog_spelling_variants
 from tests import plain_python as plain
 from tests.support import assert_same_rows
 
@@ -28,20 +25,6 @@ def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark, like_a_clus
     assert sum(map(len, members.values())) == len(expected)
 
 
-def test_show_components(spark, any_dir):
-    edges = []
-    for row in plain.table(any_dir, "title_rows"):
-        if row["show_id"] is not None:
-            actors = set(plain.items(row["cast_list"])) - {"", "N/A"}
-            show = ("show", row["show_id"])
-            edges += [(show, show), *((show, ("actor", actor)) for actor in actors)]
-    expected = []
-    for group in set(map(frozenset, plain.components(edges).values())):
-        shows = [name for kind, name in group if kind == "show"]
-        expected += [(show, min(shows), len(shows), len(group) - len(shows)) for show in shows]
-    assert_same_rows(show_components(spark, any_dir), expected)
-
-
 def pairs_of(links):
     return repeated_pairs(links, "team", "player", links.select("team").distinct())
 
@@ -84,16 +67,3 @@ def test_one_edit_pairs_at_any_length(spark, like_a_cluster, padding):
     pairs = one_edit_pairs(spark.createDataFrame(list(zip(values)), "value string"), "value")
     expected = [pair for pair in combinations(values, 2) if is_one_edit(*pair)]
     assert_same_rows(pairs.select("a.value", "b.value"), expected)
-
-
-def test_spelling_variants(spark, any_dir):
-    rows, expected = plain.table(any_dir, "title_rows"), []
-    for listed in model.LISTS:
-        counts = Counter(item for row in rows for item in plain.items(row[listed.column]))
-        groups = defaultdict(list)
-        for item in sorted(counts):
-            groups[plain.folded(item)].append(item)
-        for items in filter(lambda items: len(items) > 1, groups.values()):
-            canonical = max(items, key=counts.get)
-            expected += [(listed.catalog, i, counts[i], len(items), canonical) for i in items]
-    assert_same_rows(catalog_spelling_variants(spark, any_dir), expected)

@@ -1,4 +1,4 @@
-"""Every query that SQL can state returns what DuckDB makes of that SQL."""
+"""Queries return exactly what the SQL beside them, or else a plain Python version, returns."""
 
 import importlib
 import importlib.util
@@ -7,7 +7,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from normalform.cli import available_queries
-from tests.support import FOLDER_SETTINGS, assert_matches_sql
+from tests import expected_rows
+from tests.support import FOLDER_SETTINGS, assert_matches_sql, assert_same_rows
 
 QUERIES = available_queries()
 
@@ -18,23 +19,27 @@ def sql_of(name):
     return getattr(module, name.upper(), None)
 
 
+def compare(name, spark, data_dir):
+    result = QUERIES[name](spark, data_dir)
+    if sql := sql_of(name):
+        assert_matches_sql(result, data_dir, sql)
+    else:
+        assert_same_rows(result, getattr(expected_rows, name)(data_dir))
+
+
 @pytest.fixture(scope="module", params=list(FOLDER_SETTINGS))
 def comparisons(request, spark):
     """The selected comparisons on one folder, run several at a time since each mostly waits."""
     data_dir, session = request.getfixturevalue(request.param), spark.newSession()
     for key, value in FOLDER_SETTINGS[request.param].items():
         session.conf.set(key, value)
-
-    def compare(name):
-        assert_matches_sql(QUERIES[name](session, data_dir), data_dir, sql_of(name))
-
     cases = [item.callspec.params for item in request.session.items if item.path == request.path]
     names = [case["name"] for case in cases if case["comparisons"] == request.param]
     pool = ThreadPoolExecutor(6)
-    yield {name: pool.submit(compare, name) for name in names}
+    yield {name: pool.submit(compare, name, session, data_dir) for name in names}
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", list(filter(sql_of, QUERIES)))
-def test_query_matches_its_sql(comparisons, name):
+@pytest.mark.parametrize("name", [n for n in QUERIES if sql_of(n) or hasattr(expected_rows, n)])
+def test_result(comparisons, name):
     comparisons[name].result()

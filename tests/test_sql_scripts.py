@@ -1,9 +1,8 @@
 """From CSV files to a script, and from there into a database. All sample files are made up."""
 
 import re
-from collections import defaultdict
-from datetime import date, datetime, time
-from decimal import ROUND_HALF_UP, Decimal
+from datetime import date, time
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -68,24 +67,6 @@ def assert_loads_twice(spark, output, expected):
         assert_same_rows(database.sql(f"FROM {table}").fetchall(), rows)
 
 
-def statements(tables):
-    def literal(value):
-        if isinstance(value, str):
-            return "'" + "''".join(value.split("'")) + "'"
-        return "NULL" if value is None else f"{value}"
-
-    template = "INSERT INTO {} VALUES ({}) ON CONFLICT DO NOTHING;"
-    return [
-        (name, template.format(name, ", ".join(map(literal, row))))
-        for name, rows in tables.items()
-        for row in rows
-    ]
-
-
-def first_per_key(rows):
-    return {row[0]: row for row in reversed(rows)}.values()
-
-
 def test_titles_script_loads(spark, deliver, output):
     titles_csv_to_sql(spark, deliver(("titles", TITLES)), output)
     shows = [
@@ -147,56 +128,6 @@ def test_clinical_script_loads(spark, deliver, output):
     assert text.count("FOREIGN KEY") == 3
 
 
-def test_titles_statements(spark, any_dir):
-    records, shows = plain.good_records(any_dir, "titles"), []
-    for row in records:
-        filled = {name: row[name] or "N/A" for name in ("date_added", "rating", "duration")}
-        row |= filled | {"release_year": plain.whole(row["release_year"]) or 0}
-        names = "show_id type title date_added release_year rating duration description".split()
-        shows.append([row[name] for name in names])
-    tables = {"shows": first_per_key(shows)}
-    lists = dict(actors="cast", directors="director", countries="country", genres="listed_in")
-    for name, column in lists.items():
-        links = {(row["show_id"], item) for row in records for item in plain.items(row[column])}
-        tables[name] = list(enumerate(sorted({item for _, item in links}), start=1))
-        ids = {item: number for number, item in tables[name]}
-        tables[f"shows_{name}"] = [(show, ids[item]) for show, item in links]
-    assert_same_rows(titles_csv_to_sql(spark, any_dir), statements(tables))
-
-
-def test_retail_statements(spark, any_dir):
-    def day_and_time(text):
-        spellings = {
-            r"\d\d?/\d\d?/\d{4} \d\d?:\d\d": "%m/%d/%Y %H:%M",
-            r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d": "%Y-%m-%d %H:%M:%S",
-        }
-        try:
-            [spelling] = [s for form, s in spellings.items() if re.fullmatch(form, text or "")]
-            return tuple(str(datetime.strptime(text, spelling)).split())
-        except ValueError:
-            return None, None
-
-    customers, products, invoices, lines = [], [], [], defaultdict(set)
-    for row in plain.good_records(any_dir, "retail"):
-        customers.append((plain.whole(row["CustomerID"]) or 0, row["Country"] or "Unknown"))
-        products.append((row["StockCode"], row["Description"] or "N/A"))
-        invoices.append((row["InvoiceNo"], customers[-1][0], *day_and_time(row["InvoiceDate"])))
-        numbers = plain.whole(row["Quantity"]), row["UnitPrice"] and Decimal(row["UnitPrice"])
-        line = (*numbers, customers[-1], products[-1], invoices[-1])
-        lines[row["InvoiceNo"], row["StockCode"]].add(line)
-
-    details = []
-    for key in filter(all, lines):
-        prices = [price for _, price, *_ in lines[key] if price is not None]
-        mean = sum(prices) / len(prices) if prices else None
-        cents = None if mean is None else mean.quantize(Decimal("0.01"), ROUND_HALF_UP) + 0
-        details.append((*key, sum(quantity or 0 for quantity, *_ in lines[key]), cents))
-    entities = {"Customers": customers, "Products": products, "Invoices": invoices}
-    tables = {name: first_per_key(rows) for name, rows in entities.items()}
-    expected = statements(tables | {"Order_Details": details})
-    assert_same_rows(retail_csv_to_sql(spark, any_dir), expected)
-
-
 @pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir"])
 def test_clinical_columns(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
@@ -305,17 +236,6 @@ def test_a_stopped_run_leaves_no_commit_and_a_rerun_replaces_the_script(spark, t
         assert run_script(script_text(spark, output)).sql("FROM t").fetchall() == [(first_id,)]
 
 
-def test_run_log(spark, any_dir):
-    expected = []
-    main_keys = {"titles": "show_id", "retail": "InvoiceNo", "clinical": "encounter_id"}
-    for order, (dataset, key) in enumerate(main_keys.items(), start=1):
-        files, good = plain.files(any_dir, dataset), plain.good_records(any_dir, dataset)
-        unusable, bad = sum(not f.usable for f in files), sum(len(f.bad()) for f in files)
-        keys = {row[key] or ("0" if dataset == "clinical" else None) for row in good}
-        expected.append((dataset, order, len(files), unusable, len(good), bad, len(keys)))
-    assert_same_rows(run_all.run_all_datasets(spark, any_dir), expected)
-
-
 def test_a_restart_redoes_only_the_failed_dataset(spark, deliver, output, monkeypatch):
     source = deliver(("titles", TITLES), ("retail", RETAIL), ("clinical", CLINICAL))
 

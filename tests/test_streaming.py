@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from normalform.sinks.table_set import Load, TableSet
 from normalform.streaming import clinical, duckdb_sql, ingest, retail, titles
-from tests import made_up
+from tests import expected_rows, made_up
 from tests import plain_python as plain
 from tests.support import assert_matches_sql, assert_same_rows
 
@@ -97,15 +97,11 @@ def test_actor_ids_never_change(spark, run_with_stops, awkward_dir):
     assert bridge.count() == bridge.distinct().count()
 
 
-def test_ledger(spark, any_dir):
-    assert_same_rows(ingest.stream_csv_ingest(spark, any_dir), plain.ledger(any_dir))
-
-
 def test_every_file_is_ingested_exactly_once(run_with_stops, awkward_dir):
     ledger, target = run_with_stops(ingest.stream_csv_ingest, "raw_files", "file_id")
-    assert_same_rows(ledger, plain.ledger(awkward_dir))
+    assert_same_rows(ledger, expected_rows.stream_csv_ingest(awkward_dir))
 
-    loaded = {file_id for file_id, _, status, *_ in plain.ledger(awkward_dir) if status == "loaded"}
+    loaded = {row.file_id for row in ledger.where("file_status = 'loaded'").collect()}
     files = [file for file in plain.files(awkward_dir) if file.file_id in loaded]
     quarantined = target.read(ingest.QUARANTINE).select("file_id", "record_no")
     assert_same_rows(quarantined, [(file.file_id, no) for file in files for no in file.bad()])
