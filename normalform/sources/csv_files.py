@@ -76,7 +76,7 @@ def cell_at(position: Column) -> Column:
 
 def is_overlong() -> Column:
     """Over `CsvFiles.records`: whether a record has more fields than its header."""
-    return F.size("fields") > F.size("header")
+    return F.array_size("fields") > F.array_size("header")
 
 
 def from_contents(files: DataFrame, records_per_block: int = RECORDS_PER_BLOCK) -> CsvFiles:

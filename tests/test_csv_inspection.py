@@ -3,6 +3,7 @@
 from normalform.plans.deliveries import inspection
 from normalform.plans.steps import reading
 from normalform.sinks.table_set import TableSet
+from tests import expected_rows
 from tests import plain_python as plain
 from tests.support import assert_same_rows
 
@@ -18,6 +19,12 @@ def test_bad_records_are_quarantined_with_all_their_fields(spark, any_dir, tmp_p
     assert_same_rows(TableSet(spark, str(tmp_path)).read("bad_records"), expected)
 
 
+def test_empty_files_have_no_columns_without_ansi_mode(spark, awkward_dir, configure):
+    configure({"spark.sql.ansi.enabled": "false"})
+    inferred = inspection.csv_infer_schema(spark, awkward_dir)
+    assert_same_rows(inferred, expected_rows.csv_infer_schema(awkward_dir))
+
+
 def test_scan_of_unknown_schema(spark, any_dir):
     files = plain.files(any_dir, "clinical")
     rows = [row for file in files for row in file.cells().values()]
