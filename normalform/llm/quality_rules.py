@@ -7,6 +7,8 @@ import math
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,13 +18,13 @@ from normalform.llm.staging import releasing_shuffles, stage, store
 from normalform.operators.ordering import top_per_group
 
 # Lower-case and caseless letters, and the other classes of characters. What none matches is a symbol.
-_PLAIN_LETTERS = r"[a-z\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
+_PLAIN_LETTERS = r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}"
 _OTHER_CLASSES = {
     "capital": r"[\p{Lu}\p{Lt}]",
     "digit": r"\p{N}",
     "punctuation": r"""[.,;:'"、。，\p{Pd}\p{Pi}\p{Pf}]""",
 }
-CHARACTER_CLASSES = ("letter", *_OTHER_CLASSES, "symbol", "word break")
+CHARACTER_CLASSES = ("letter", *_OTHER_CLASSES, "symbol", "white space")
 
 _MARKUP_SYMBOLS = r"[#*$%&|<>]"
 
@@ -42,9 +44,10 @@ class Limits:
     max_repeat_percent: int = 50
     max_character_distance: float = 0.17
     max_word_distance: float = 0.2
-    # A histogram of few words is noisy. The squared limits grow by this many times the divergence
-    # that a sample of that length shows by chance.
-    noise_allowance: float = 3.0
+    # A histogram of few words is noisy. The squared limits grow by so many times the divergence
+    # that a sample of that length shows by chance. One long number brings many digits at once.
+    character_noise: float = 3.0
+    word_noise: float = 2.0
 
 
 def learn_profiles(
@@ -57,11 +60,10 @@ def learn_profiles(
     the first in code point order. A language without any term gets no profile.
     """
     texts = docs.select(F.coalesce(language, F.lit("und")).alias("language"), "text")
-    counted = _with_characters(texts, or_empty("text")).where(F.size("words") > 0)
-    shares = evaluate_once(counted, total=_sum(F.col("characters")))
+    shares = _with_characters(texts, or_empty("text")).where(F.col("word_chars") > 0)
     # Rounding bounds the state of an exact median at a thousand values.
     medians = [
-        F.median(F.rint(F.col("characters")[place] * 1000.0 / F.col("total")))
+        F.median(F.rint(F.col("characters")[place] * 1000))
         for place in range(len(CHARACTER_CLASSES))
     ]
     typical = dict(shares.groupBy("language").agg(F.array(*medians)).take(max_languages + 1))
@@ -97,10 +99,10 @@ def judge_quality(
     alone and keeps its other columns.
     """
     text = or_empty("row.text")
-    rows = _with_repeats(_with_characters(wrap(docs), text))
+    rows = _with_repeats(_with_characters(wrap(docs), text), text)
     rows = _with_nearest_profile(evaluate_once(rows, terms=_terms(text)), profiles, limits)
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
-    n_words, nearest = F.size("words").cast("bigint"), F.col("nearest")
+    n_words, nearest = F.col("n_words").cast("bigint"), F.col("nearest")
     too_repetitive = 100 * F.col("repeat_words") > limits.max_repeat_percent * n_words
     base_failed = (n_words < limits.min_words) | too_repetitive
     return unwrap(
@@ -129,41 +131,45 @@ def _common_terms(texts: DataFrame, limit: int) -> DataFrame:
 
 
 def _terms(text: Column) -> Column:
-    return _split_at(F.lower(text), r"[^ a-z\p{L}\p{M}]+")
-
-
-def _split_at(text: Column, separators: str) -> Column:
-    """Split at spaces and `separators`. Splitting at one character needs no match per word."""
-    return F.array_remove(F.split(F.regexp_replace(text, separators, " "), " "), "")
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[a-z\p{L}\p{M}]+"), 0)
 
 
 def _with_characters(rows: DataFrame, text: Column) -> DataFrame:
-    """Add `words`, `word_chars`, the `rest` beside plain letters, and the counts `characters`."""
-    rows = evaluate_once(rows, words=_split_at(text, r"[\x09-\x0D]"))
-    joined = F.concat_ws("", "words")
-    rest = F.regexp_replace(joined, _PLAIN_LETTERS, "")
-    rows = evaluate_once(rows, word_chars=F.length(joined), rest=rest)
-    others = [F.regexp_count("rest", F.lit(pattern)) for pattern in _OTHER_CLASSES.values()]
-    letters, symbols = F.col("word_chars") - F.length("rest"), F.length("rest") - sum(others)
-    return evaluate_once(rows, characters=F.array(letters, *others, symbols, F.size("words")))
+    """Add the `rest` beside plain letters and spaces, `word_chars`, and the shares `characters`."""
+    rows = evaluate_once(
+        rows,
+        length=F.length(text),
+        spaces=F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "))),
+        rest=F.regexp_replace(text, f"[ {_PLAIN_LETTERS}]+", ""),
+    )
+    patterns = [*_OTHER_CLASSES.values(), r"\s"]
+    rows = evaluate_once(rows, in_rest=F.array(*(F.regexp_count("rest", F.lit(p)) for p in patterns)))
+    *others, breaks = (F.col("in_rest")[place] for place in range(len(patterns)))
+    length, spaces, rest = F.col("length"), F.col("spaces"), F.length("rest")
+    counts = [length - spaces - rest, *others, rest - sum(others) - breaks, spaces + breaks]
+    shares = F.array(*(F.try_divide(count, length) for count in counts))
+    return evaluate_once(rows, word_chars=length - spaces - breaks, characters=shares)
 
 
-def _with_repeats(rows: DataFrame) -> DataFrame:
-    """Add `repeat_words`. Sorting brings equal windows together, so long texts stay cheap."""
-    words, windows = F.col("words"), F.col("windows")
+def _with_repeats(rows: DataFrame, text: Column) -> DataFrame:
+    """Add `n_words` and `repeat_words`. Sorting puts equal windows side by side."""
+    rows = evaluate_once(rows, words=F.regexp_extract_all(text, F.lit(r"\S+"), 0))
+    n_words, windows = F.size("words"), F.col("windows")
+    # The last windows are padded with nulls, and so equal no other.
+    shifted = [F.slice("words", ahead + 1, n_words).alias(f"word_{ahead}") for ahead in range(3)]
+    starts = F.sequence(F.lit(0), n_words).alias("start")
+    rows = evaluate_once(rows, n_words=n_words, windows=F.sort_array(F.arrays_zip(*shifted, starts)))
 
-    def window(word: Column, start: Column) -> Column:
-        joined = F.concat_ws(" ", word, words[start + 1], words[start + 2])
-        return F.struct(joined.cast("binary").alias("joined"), start.alias("start"))
+    def equals_next(place: Column) -> Column:
+        same = (windows[place][f"word_{n}"] == F.get(windows, place + 1)[f"word_{n}"] for n in (2, 1, 0))
+        return reduce(and_, same)
 
-    def has_twin(this: Column, place: Column) -> Column:
-        return this.joined.isin(F.get(windows, place - 1).joined, F.get(windows, place + 1).joined)
+    def covered(place: Column) -> Column:
+        return F.array(*(windows[place + twin].start + n for twin in (0, 1) for n in range(3)))
 
-    openers = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    rows = evaluate_once(rows, windows=F.sort_array(F.transform(openers, window)))
-    covered = F.transform(F.filter(windows, has_twin), lambda w: F.sequence(w.start, w.start + 2))
-    count = F.size(F.array_distinct(F.flatten(covered))).cast("bigint")
-    return evaluate_once(rows, repeat_words=count)
+    twins = F.filter(F.sequence(F.lit(0), "n_words"), equals_next)
+    count = F.size(F.array_distinct(F.flatten(F.transform(twins, covered))))
+    return evaluate_once(rows, repeat_words=count.cast("bigint"))
 
 
 def _with_nearest_profile(
@@ -178,31 +184,31 @@ def _with_nearest_profile(
     rows = evaluate_once(rows, common=F.filter("terms", lambda term: term.isin(vocabulary)))
     n_terms, present = F.greatest(F.size("terms"), F.lit(1)), F.array_distinct("common")
     counts = F.transform(present, lambda t: F.size("common") - F.size(F.array_remove("common", t)))
-    rows = evaluate_once(
-        rows, counts=F.map_from_arrays(present, counts), total=_sum(F.col("characters"))
-    )
+    rows = evaluate_once(rows, counts=F.map_from_arrays(present, counts))
 
     def divergences(profile: Column) -> Column:
-        characters = F.transform("characters", lambda count: count / F.col("total"))
         words = F.transform(profile.terms, lambda t: F.zeroifnull(F.col("counts")[t]) / n_terms)
         return F.struct(
             profile.language.alias("language"),
-            _jensen_shannon(characters, profile.characters).alias("characters"),
+            _jensen_shannon(F.col("characters"), profile.characters).alias("characters"),
             _jensen_shannon(F.array_append(words, 1 - _sum(words)), profile.words).alias("words"),
         )
 
-    def allowed(distance: float, bins: int, length: Column) -> Column:
-        return distance**2 + limits.noise_allowance * (bins - 1) / (8 * math.log(2)) / length
+    def by_chance(bins: int, length: Column) -> Column:
+        return (bins - 1) / (8 * math.log(2)) / length
 
     def with_strain(found: Column) -> Column:
         word_bins = max(len(profile.word_shares) for profile in profiles) + 1
-        classes = allowed(limits.max_character_distance, len(CHARACTER_CLASSES), F.size("words"))
-        words = allowed(limits.max_word_distance, word_bins, n_terms)
-        strain = F.greatest(found.characters / classes, found.words / words).alias("strain")
+        in_classes = limits.character_noise * by_chance(len(CHARACTER_CLASSES), F.col("n_words"))
+        in_words = limits.word_noise * by_chance(word_bins, n_terms)
+        strain = F.greatest(
+            found.characters / (limits.max_character_distance**2 + in_classes),
+            found.words / (limits.max_word_distance**2 + in_words),
+        ).alias("strain")
         return F.struct(strain, *(found[f].alias(f) for f in ("language", "characters", "words")))
 
     each = F.transform(F.array(*map(_as_column, profiles)), divergences)
-    nearest = F.when(F.size("words") > 0, F.array_min(F.transform(each, with_strain)))
+    nearest = F.when(F.col("n_words") > 0, F.array_min(F.transform(each, with_strain)))
     return evaluate_once(rows, nearest=nearest)
 
 
