@@ -32,7 +32,7 @@ from normalform.llm.staging import per_worker, store
 SLICE_CHARS = 2_000_000
 
 # Kana and the unified ideographs, which are written without spaces.
-_UNSPACED = "぀-ヿ㐀-鿿"
+_UNSPACED = "\u3040-\u30ff\u3400-\u9fff"
 _WORD = re.compile(rf"[^\W_{_UNSPACED}]+|[{_UNSPACED}]")
 
 # What a row of the benchmark counts for beside its text.

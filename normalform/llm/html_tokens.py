@@ -29,6 +29,9 @@ _FURNITURE_NAME = re.compile(
     r"|promo|related|search|share|sidebar|social|sponsor\w*|subscribe)(?![a-z])"
 )
 
+# Python refuses to convert thousands of digits, and eight are beyond Unicode already.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 
 class Token(NamedTuple):
     kind: str  # WORDS, LINK_WORDS, or a tag such as <p>, </p> or <inline>
@@ -52,7 +55,7 @@ class _Element(NamedTuple):
 def tokenize_html(html: str) -> list[Token]:
     """Comments and the contents of elements that are never shown give no tokens."""
     reader = _Reader()
-    reader.feed(html)
+    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     reader.close()
     if any(t.zone == ARTICLE and t.words and not t.furniture for t in reader.tokens):
         return reader.tokens

@@ -30,7 +30,7 @@ _PIECES = pa.struct(
 )
 
 # Unicode white space. A byte-level tokenizer never joins a word to the white space after it.
-_SPACE = "\t-\r \x85\xa0  -     　"
+_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _SPACED_WORD = re.compile(f"[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
 
 _CACHED_WORDS = 400_000
