@@ -89,7 +89,7 @@ def fit(
     weights = Weights.untrained(features, random)
     moments = [(np.zeros_like(weight), np.zeros_like(weight)) for weight in weights]
     for step in range(1, steps + 1 if bags else 0):
-        chosen = random.integers(len(bags), size=_BAGS_PER_STEP)
+        chosen = random.choice(len(bags), min(len(bags), _BAGS_PER_STEP), replace=False)
         batch = [bags[index] for index in chosen]
         evaluation = Evaluation(weights, np.concatenate(batch), np.array([*map(len, batch)]))
         gradients = evaluation.gradients(labels[chosen])
