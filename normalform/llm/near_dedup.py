@@ -18,13 +18,13 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from normalform.llm.arrays import text_batches
 from normalform.llm.columns import digest, document_key, evaluate_once, or_empty, unwrap, wrap
 from normalform.llm.minhash import Similarity
-from normalform.llm.staging import stage, store
+from normalform.llm.staging import never_broadcast, stage, store
 from normalform.operators.components import connected_components
 from normalform.operators.ordering import SortedGroups
 
@@ -111,7 +111,7 @@ def _components(
     nodes = store(nodes.join(anchors, "node"))
     sets = store(_shingle_sets(texts, nodes, similarity))
 
-    links = _confirmed(pivots.where(F.col("node") != F.col("pivot")), sets, similarity)
+    links = _confirmed(pivots, sets, similarity)
     nodes = store(_with_component(nodes, connected_components(links)))
     merged = connected_components(_links_across_components(nodes, sets, similarity, block_shingles))
     final = nodes.join(store(merged.toDF("component", "merged")), "component", "left")
@@ -134,7 +134,8 @@ def _with_shared_halves(sketches: DataFrame, similarity: Similarity) -> DataFram
     left = F.col("place") < similarity.half_keys
     tie_break = F.xxhash64("node") / 2.0**65
     return (
-        halves.join(shared, "half")
+        never_broadcast(halves)
+        .join(shared, "half")
         .groupBy("node")
         .agg(
             F.collect_list(F.when(left, F.col("half"))).alias("lefts"),
@@ -150,20 +151,21 @@ def _table_keys(nodes: DataFrame, *columns: str) -> DataFrame:
     """A row per node and `key` of a table."""
     rows = nodes.select(*columns, "rights", F.explode("lefts").alias("left"))
     rows = rows.select(*columns, "left", F.explode("rights").alias("right"))
-    return rows.select(*columns, F.xxhash64("left", "right").alias("key"))
+    return never_broadcast(rows.select(*columns, F.xxhash64("left", "right").alias("key")))
 
 
 @stage
 def _bucket_pivots(nodes: DataFrame) -> DataFrame:
-    """(node, pivot, pivot_rank): the highest-ranking node of each bucket that a node shares."""
-    keys = _table_keys(nodes, "node", "rank")
+    """Pairs of a `node` and a `pivot`, the highest-ranking node of a bucket that it shares."""
+    keys = _table_keys(nodes, "node", "rank", "n_shingles")
     buckets = keys.groupBy("key").agg(
         F.max_by("node", "rank").alias("pivot"),
+        F.max_by("n_shingles", "rank").alias("pivot_shingles"),
         F.max("rank").alias("pivot_rank"),
         F.count("*").alias("size"),
     )
     buckets = store(buckets.where(F.col("size") > 1))
-    return keys.join(buckets, "key").select("node", "pivot", "pivot_rank").distinct()
+    return keys.join(buckets, "key").drop("key", "rank", "size").distinct()
 
 
 def _shingle_sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -181,14 +183,15 @@ def _shingle_sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity) ->
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    def size(values: Column | str) -> Column:
-        return F.size(values).cast("bigint")
-
-    pairs = pairs.join(sets.select("node", "shingles"), "node")
-    pairs = pairs.join(sets.select("node", "shingles").toDF("pivot", "others"), "pivot")
-    pairs = evaluate_once(pairs, shared=size(F.array_intersect("shingles", "others")))
-    similar = similarity.is_met(F.col("shared"), size("shingles"), size("others"))
-    return pairs.where(similar).select("node", "pivot")
+    """The (node, pivot) pairs that are similar. Sets of too different sizes need not be fetched."""
+    sizes = F.col("n_shingles"), F.col("pivot_shingles")
+    pairs = (
+        pairs.where((F.col("node") != F.col("pivot")) & similarity.is_met(F.least(*sizes), *sizes))
+        .join(sets.select("node", "shingles"), "node")
+        .join(sets.select("node", "shingles").toDF("pivot", "others"), "pivot")
+    )
+    pairs = evaluate_once(pairs, shared=F.size(F.array_intersect("shingles", "others")))
+    return pairs.where(similarity.is_met(F.col("shared").cast("long"), *sizes))["node", "pivot"]
 
 
 def _links_across_components(

@@ -44,6 +44,11 @@ def stage(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return run
 
 
+def never_broadcast(exploded: DataFrame) -> DataFrame:
+    """Mark one side of a join. Spark estimates exploded rows at the size of the rows before."""
+    return exploded.hint("merge")
+
+
 def per_worker(spark: SparkSession, build: Callable[..., State], *data) -> Callable[[], State]:
     """A function for tasks that gives `build(*data)`, built once in each Python worker.
 
