@@ -39,7 +39,7 @@ def reduce_by_dominance(
         shrunk = False
         for length in items.lengths[::-1]:
             while items.counts[length] and (chosen := _dominant_bin(items, length, capacity)):
-                # Removing items only removes alternatives, so the bin dominates while it can be had.
+                # Removing items only removes alternatives, so its copies dominate too.
                 contents = Counter(chosen)
                 fixed.append(Bins(tuple(contents.items()), items.take_all(contents)))
                 shrunk = True

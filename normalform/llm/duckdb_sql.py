@@ -13,7 +13,8 @@ keyed AS (
         regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'), {_A_TO_Z}) AS key
     FROM lines),
 judged AS (
-    SELECT *, length(key) >= 10 AND doc_id IS DISTINCT FROM min(doc_id) OVER (PARTITION BY key) AS goes
+    SELECT *,
+        length(key) >= 10 AND doc_id IS DISTINCT FROM min(doc_id) OVER (PARTITION BY key) AS goes
     FROM keyed)
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (goes) AS n_dropped,
     sha256(coalesce(string_agg(line, chr(10) ORDER BY i) FILTER (NOT goes), '')) AS kept_sha256
@@ -24,7 +25,8 @@ NEAR_DUPLICATE_GROUPS = f"""
 WITH RECURSIVE docs AS MATERIALIZED ({_DOCUMENTS}),
 split AS (SELECT n, doc_id, regexp_extract_all(translate(text, {_A_TO_Z}), {_WORD}) AS w FROM docs),
 pairs AS (SELECT n, len(w) AS words, unnest(w) AS a, unnest(w[2:]) AS b FROM split),
-shingles AS (SELECT DISTINCT n, concat_ws(' ', a, b) AS s FROM pairs WHERE b IS NOT NULL OR words = 1),
+shingles AS (
+    SELECT DISTINCT n, concat_ws(' ', a, b) AS s FROM pairs WHERE b IS NOT NULL OR words = 1),
 sized AS (SELECT n, s, count(*) OVER (PARTITION BY n) AS size FROM shingles),
 links AS MATERIALIZED (
     SELECT x.n AS a, y.n AS b FROM sized x JOIN sized y USING (s) GROUP BY x.n, y.n, x.size, y.size

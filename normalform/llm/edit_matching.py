@@ -58,7 +58,7 @@ class PieceIndex:
 def best_occurrence(
     pattern: Pattern, words: Sequence[str], windows: Sequence[Sequence[int]]
 ) -> Occurrence | None:
-    """The closest occurrence within the budget; on a tie the one that ends first, at its shortest."""
+    """The closest occurrence within the budget; on a tie the first to end, at its shortest."""
     distance, end = min(
         (distance, end)
         for first, last in windows

@@ -72,7 +72,8 @@ class EliasFano:
         """The position of the first number that is at least each target, and if it is equal."""
         zeros_before = np.arange(len(self._highs)) * 64 - self._ones_before
         last_zero = len(self._highs) * 64 - self._length - 1
-        highs, lows = np.minimum(targets >> self._width, last_zero), targets & (1 << self._width) - 1
+        highs = np.minimum(targets >> self._width, last_zero)
+        lows = targets & (1 << self._width) - 1
 
         # The numbers with the high part h lie between the zeros h - 1 and h.
         zeros = ~self._highs

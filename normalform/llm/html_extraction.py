@@ -52,15 +52,15 @@ def learn_weights(pages: DataFrame, content: str | None = None) -> dict[Feature,
                     counts[*token[:3], inside] += token.words if _is_text(token.kind) else 1
         if counts:
             columns = [*map(list, zip(*counts)), list(counts.values())]
-            yield pa.record_batch(columns, ["kind", "zone", "furniture", "inside", "tokens"])
+            yield pa.record_batch(columns, ["kind", "zone", "furniture", "inside", "n"])
 
     expected = F.col(content) if content else F.lit("")
     counted = (
         pages.select("html", expected.alias("expected"))
         .dropna()
-        .mapInArrow(count, "kind string, zone string, furniture boolean, inside boolean, tokens long")
+        .mapInArrow(count, "kind string, zone string, furniture boolean, inside boolean, n bigint")
         .groupBy("kind", "zone", "furniture", "inside")
-        .sum("tokens")
+        .sum("n")
     )
     within, seen = Counter(), Counter()
     for kind, zone, furniture, inside, tokens in counted.collect():
@@ -98,7 +98,7 @@ def extract_main_text(pages: DataFrame, weights: Mapping[Feature, float]) -> Dat
 
 
 def best_region(scores: Sequence[float]) -> slice:
-    """The run with the highest sum, in one scan; the first on a tie, and empty if none is positive."""
+    """The first run with the highest sum, found in one scan; empty if no sum is positive."""
     best, region, total, start = 0.0, slice(0, 0), 0.0, 0
     for end, score in enumerate(scores, 1):
         total += score

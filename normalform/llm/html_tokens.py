@@ -13,8 +13,8 @@ WORDS, LINK_WORDS = "words", "link words"
 # HTML elements by how they are shown.
 _BLOCKS = set(
     "address article aside blockquote body br caption center dd details dialog div dl dt fieldset "
-    "figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu "
-    "nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
+    "figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main "
+    "menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = set("iframe noscript object script select style svg template textarea title".split())
@@ -113,8 +113,8 @@ class _Reader(HTMLParser):
                 return element
 
     def _add_tag(self, form: str, element: _Element) -> None:
-        block = element.name in _BLOCKS
-        self._add(form.format(element.name if block else "inline"), element, 0, " " if block else "")
+        name, text = (element.name, " ") if element.name in _BLOCKS else ("inline", "")
+        self._add(form.format(name), element, 0, text)
 
     def _add(self, kind: str, element: _Element, words: int, text: str) -> None:
         if not element.unseen:

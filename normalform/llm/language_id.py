@@ -97,7 +97,10 @@ def identify_language(
     def verdicts(texts: pa.Array) -> pa.Array:
         unknown = UNDETERMINED, UNDETERMINED, 0.0, 0.0
         rows = zip(_letters(texts), pc.match_substring_regex(texts, r"\pL").to_pylist())
-        found = [verdict(text.as_py()) if legible and languages else unknown for text, legible in rows]
+        found = [
+            verdict(text.as_py()) if has_letter and languages else unknown
+            for text, has_letter in rows
+        ]
         return pa.array(found, _VERDICT)
 
     found = verdicts(or_empty("text"))

@@ -116,7 +116,8 @@ def train_model(
     layout = _plan_layout(blocks, collect_unigrams(vocabulary), smoothing, shard_tokens)
 
     def build(packets: pa.Table) -> pa.Table:
-        return pa.table({"shard": packets["shard"][:1], "trie": [_Request(packets, layout).build()]})
+        trie = _Request(packets, layout).build()
+        return pa.table({"shard": packets["shard"][:1], "trie": [trie]})
 
     tries = layout.packets(blocks).groupBy("shard").applyInArrow(build, "shard bigint, trie binary")
     return TrigramModel(vocabulary, store(tries), layout)

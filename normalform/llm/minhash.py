@@ -72,7 +72,7 @@ class Similarity:
     def spanning_links(self, left: pa.Table, right: pa.Table) -> Iterator[tuple[int, int]]:
         """Enough links to connect all the components that a similar pair across two blocks would.
 
-        Only pairs that share a table key and are not connected yet are compared, on their full sets.
+        Pairs that share a table key and are not connected yet are compared on their full sets.
         """
         both = pa.concat_tables([left, right])
         components, sets = np.array(both["component"]), both["shingles"].combine_chunks()

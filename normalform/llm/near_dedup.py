@@ -66,9 +66,11 @@ def drop_near_duplicates(
 
 @stage
 def _memberships(docs: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
-    """Each row with the `first_id` and `first_document` of its group, both null if it has no words."""
+    """Each row with the `first_id` and `first_document` of its group; null if it has no words."""
     texts = docs.select(
-        F.col("doc_id").cast("bigint"), or_empty("text").alias("text"), document_key().alias("document")
+        F.col("doc_id").cast("bigint"),
+        or_empty("text").alias("text"),
+        document_key().alias("document"),
     )
     rows = store(_sketch(texts, similarity))
     by_id = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "document", "row")
@@ -212,7 +214,8 @@ def _links_across_components(
 @stage
 def _in_blocks(nodes: DataFrame, block_shingles: int) -> DataFrame:
     """Add a `block` of bounded size, such that neighbours and components stay together."""
-    ordered = SortedGroups.of(nodes.withColumn("all", F.lit(0)), ["all"], ["anchor", "component", "node"])
+    as_one_group = nodes.withColumn("all", F.lit(0))
+    ordered = SortedGroups.of(as_one_group, ["all"], ["anchor", "component", "node"])
     rows = ordered.with_sum_before("before", F.greatest("n_shingles", F.lit(_NODE_SHINGLES))).rows
     return rows.withColumn("block", F.floor(F.col("before") / block_shingles))
 

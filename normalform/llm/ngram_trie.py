@@ -177,7 +177,8 @@ class Trie:
 
         new_word = run_starts(w)
         position, equal = self._words.successor(w[new_word])
-        found, nodes = self._pairs.descend(np.where(equal, position, -1), np.cumsum(new_word) - 1, v)
+        contexts = np.where(equal, position, -1)
+        found, nodes = self._pairs.descend(contexts, np.cumsum(new_word) - 1, v)
         values[found] = self._pairs.values[nodes] + LOWEST_VALUE
 
         contexts = np.full(len(v), -1)

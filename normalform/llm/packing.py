@@ -35,7 +35,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence of packed pieces: its joined `ids`, and their `doc_ids` and `offsets`."""
+    """One row per sequence: the joined `ids` of its pieces, and their `doc_ids` and `offsets`."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     sequences = packed.where(F.col("sequence_id").isNotNull()).groupBy("sequence_id").agg(parts)
     return sequences.select(

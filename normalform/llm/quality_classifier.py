@@ -1,4 +1,4 @@
-"""Score the quality of whole documents from all their passages, learning only from document labels."""
+"""Score the quality of documents from all their passages, learning only from document labels."""
 
 from collections.abc import Iterator
 
@@ -47,14 +47,15 @@ def train_classifier(
     def as_bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, _BATCH_BYTES):
             features, sizes = encode_passages(batch["text"])
-            bags = [bag.tobytes() for bag in np.split(features.astype("<f2"), np.cumsum(sizes)[:-1])]
+            parts = np.split(features.astype("<f2"), np.cumsum(sizes)[:-1])
+            bags = [part.tobytes() for part in parts]
             yield pa.record_batch(
                 {"draw": batch["draw"], "label": batch["label"], "size": sizes, "bag": bags}
             )
 
     with scratch_scope():
         labelled = labelled.withColumn("draw", F.xxhash64("doc_id", "text"))
-        bags = store(labelled.mapInArrow(as_bags, "draw bigint, label double, size int, bag binary"))
+        bags = store(labelled.mapInArrow(as_bags, "draw long, label double, size int, bag binary"))
         fitting, room = [], max_passages
         for draw, size in bags.select("draw", "size").orderBy("draw").take(max_documents):
             if size <= room:
@@ -82,7 +83,8 @@ def score_quality(docs: DataFrame, weights: Weights) -> DataFrame:
     def judge(texts: pa.Array) -> pa.StructArray:
         features, sizes = encode_passages(texts)
         found = Evaluation(weights, features, sizes)
-        scores = pc.if_else(pc.match_substring_regex(texts, _WORD_CHARACTER), found.probabilities, 0)
+        has_words = pc.match_substring_regex(texts, _WORD_CHARACTER)
+        scores = pc.if_else(has_words, found.probabilities, 0)
         attention = pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)), found.attention)
         return pa.StructArray.from_arrays([scores, attention], ["score", "attention"])
 

@@ -17,7 +17,7 @@ from normalform.llm.columns import evaluate_once, or_empty, unwrap, wrap
 from normalform.llm.staging import releasing_shuffles, stage, store
 from normalform.operators.ordering import top_per_group
 
-# Lower-case and caseless letters, and the other classes of characters. What none matches is a symbol.
+# Lower-case and caseless letters, and other classes of characters. What none matches is a symbol.
 _PLAIN_LETTERS = r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}"
 _OTHER_CLASSES = {
     "capital": r"[\p{Lu}\p{Lt}]",
@@ -143,7 +143,8 @@ def _with_characters(rows: DataFrame, text: Column) -> DataFrame:
         rest=F.regexp_replace(text, f"[ {_PLAIN_LETTERS}]+", ""),
     )
     patterns = [*_OTHER_CLASSES.values(), r"\s"]
-    rows = evaluate_once(rows, in_rest=F.array(*(F.regexp_count("rest", F.lit(p)) for p in patterns)))
+    in_rest = F.array(*(F.regexp_count("rest", F.lit(pattern)) for pattern in patterns))
+    rows = evaluate_once(rows, in_rest=in_rest)
     *others, breaks = (F.col("in_rest")[place] for place in range(len(patterns)))
     length, spaces, rest = F.col("length"), F.col("spaces"), F.length("rest")
     counts = [length - spaces - rest, *others, rest - sum(others) - breaks, spaces + breaks]
@@ -158,10 +159,12 @@ def _with_repeats(rows: DataFrame, text: Column) -> DataFrame:
     # The last windows are padded with nulls, and so equal no other.
     shifted = [F.slice("words", ahead + 1, n_words).alias(f"word_{ahead}") for ahead in range(3)]
     starts = F.sequence(F.lit(0), n_words).alias("start")
-    rows = evaluate_once(rows, n_words=n_words, windows=F.sort_array(F.arrays_zip(*shifted, starts)))
+    in_order = F.sort_array(F.arrays_zip(*shifted, starts))
+    rows = evaluate_once(rows, n_words=n_words, windows=in_order)
 
     def equals_next(place: Column) -> Column:
-        same = (windows[place][f"word_{n}"] == F.get(windows, place + 1)[f"word_{n}"] for n in (2, 1, 0))
+        this, following = windows[place], F.get(windows, place + 1)
+        same = (this[f"word_{ahead}"] == following[f"word_{ahead}"] for ahead in (2, 1, 0))
         return reduce(and_, same)
 
     def covered(place: Column) -> Column:
@@ -175,7 +178,7 @@ def _with_repeats(rows: DataFrame, text: Column) -> DataFrame:
 def _with_nearest_profile(
     rows: DataFrame, profiles: Sequence[LanguageProfile], limits: Limits
 ) -> DataFrame:
-    """Add the struct `nearest`: a language, its two divergences, and how they `strain` the limits."""
+    """Add the struct `nearest`: a language, its divergences, and how they `strain` the limits."""
     if not profiles:
         fields = "struct<strain:double,language:string,characters:double,words:double>"
         return rows.withColumn("nearest", F.lit(None).cast(fields))

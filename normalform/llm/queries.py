@@ -68,7 +68,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_leaks(docs, benchmark)
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """The place of every piece of every document in a training sequence, with its ids' checksum."""
     pieces = training_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
     return pack_pieces(pieces.drop("ids"), SEQUENCE_LENGTH)

@@ -108,7 +108,7 @@ def rank_hosts(links: DataFrame, seeds: DataFrame, damping: float, tolerance: fl
 
 def _longest_rule(rules: Sequence[Rule]) -> Column:
     choices = []
-    for rule in sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != BLOCK)):
+    for rule in sorted(rules, key=lambda r: (-len(r.host + r.path), r.verdict != BLOCK)):
         if rule.verdict not in (ALLOW, BLOCK):
             raise ValueError(f"{rule} must {ALLOW} or {BLOCK}")
         on_host = (F.col("host") == rule.host) | F.col("host").endswith(f".{rule.host}")

@@ -12,7 +12,7 @@ from tests.support import assert_same_rows
 
 SCHEMAS = {
     "documents": pa.schema(
-        {"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"}
+        dict(doc_id="int64", text="string", lang="string", source="string", n_chars="int64")
     ),
     "labels": pa.schema({"doc_id": "int64", "quality": "int32"}),
     "benchmark": pa.schema({"item_id": "int64", "text": "string"}),

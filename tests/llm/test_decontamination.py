@@ -55,7 +55,13 @@ def test_whole_edited_and_partial_leaks_are_found_in_any_slicing(spark):
     leaks = find_leaks(docs, benchmark).collect()
     assert_same_rows(
         [leak[:5] for leak in leaks],
-        [(1, 1, 40, 40, 0), (2, 1, 40, 40, 8), (3, 1, 40, 16, 3), (4, None, 3, 3, 0), (5, 6, 11, 11, 1)],
+        [
+            (1, 1, 40, 40, 0),
+            (2, 1, 40, 40, 8),
+            (3, 1, 40, 16, 3),
+            (4, None, 3, 3, 0),
+            (5, 6, 11, 11, 1),
+        ],
     )
     [exact] = [leak for leak in leaks if leak.doc_id == 1]
     assert texts[1][exact.start : exact.end] == item.upper()

@@ -24,7 +24,7 @@ PAGES = {
     f"<article><p>{BODY}</p></article><div><p>{OTHER}</p></div>": BODY,
     f"{MENU}<div><p>{BODY}</p><p>{OTHER}</p></div>{MENU}<div>All rights</div>": f"{BODY} {OTHER}",
     f"<body class=nav-open><div class=has-sidebar><p class=notice>Cookies<p>{BODY}": BODY,
-    "<article>un<b>bro</b>ken<br>line&nbsp;&#x41;<script>'</p>'</script><!-- x -->": "unbroken line A",
+    "<article>un<b>bro</b>ken<br>x&nbsp;&#x41;<script>'</p>'</script><!-- y -->": "unbroken x A",
     "<title>Only</title><nav>furniture here</nav><form><p>Sign in</p></form>": "",
     "plain text": "plain text",
 }

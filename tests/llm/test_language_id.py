@@ -25,7 +25,7 @@ def test_narrow_margins_and_ties_are_rejected(spark):
     dictionaries = {"en": english.encode(), "el": greek.encode(), "twin": greek.encode()}
     assert_same_rows(
         identify_language(docs, dictionaries).select("doc_id", "language", "best_language"),
-        [(1, "en", "en"), (2, UNDETERMINED, "el"), (3, UNDETERMINED, "en"), (4, *[UNDETERMINED] * 2)],
+        [(1, "en", "en"), (2, "und", "el"), (3, "und", "en"), (4, "und", "und")],
     )
 
 

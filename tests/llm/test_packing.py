@@ -103,7 +103,8 @@ def test_the_query_places_every_token_once(spark, any_corpus):
     expected = []
     for doc_id, text in read_rows(any_corpus, "documents", "doc_id", "text"):
         ids = np.array([*token_ids(text), 0], "<u4")
-        starts = [0, *range(len(ids) % SEQUENCE_LENGTH or SEQUENCE_LENGTH, len(ids), SEQUENCE_LENGTH)]
+        first = len(ids) % SEQUENCE_LENGTH or SEQUENCE_LENGTH
+        starts = [0, *range(first, len(ids), SEQUENCE_LENGTH)]
         for piece, (start, part) in enumerate(zip(starts, np.split(ids, starts[1:]))):
             expected.append((doc_id, piece, start, len(part), zlib.crc32(part)))
     rows = packed_pieces(spark, any_corpus).collect()

@@ -24,7 +24,8 @@ def test_the_longest_fitting_rule_decides(spark):
         ("example.com/en/", "", "", None, ALLOW),
         (None, "", "", None, ALLOW),
     ]
-    pages = frame(spark, [(row[0], None, 7) for row in expected], "url string, html string, host int")
+    rows = [(url, None, 7) for url, *_ in expected]
+    pages = frame(spark, rows, "url string, html string, host int")
     judged = filter_urls(pages, [*URL_RULES, Rule(ALLOW, "tie.org"), Rule(BLOCK, "tie.org")])
     assert_same_rows(judged.select("url", "host", "path", "rule", "verdict"), expected)
 
