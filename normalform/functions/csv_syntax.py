@@ -79,6 +79,11 @@ def first_record(text: Column) -> Column:
     return F.regexp_extract(text, _RECORD, 0)
 
 
+def is_unclosed(record: Column) -> Column:
+    """Whether a quote in `record` never closes. Only that makes its line end a part of it."""
+    return record.endswith("\n")
+
+
 def split_fields(record: Column) -> Column:
     """The fields of one record, without their quoting."""
 

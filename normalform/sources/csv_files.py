@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from normalform.execution import materialize
 from normalform.functions import csv_syntax
 from normalform.functions.numbers import text_kind, type_of_kinds
 
@@ -35,17 +36,33 @@ class CsvFiles:
             self.blocks.join(chosen, "file_id", "left_semi"),
         )
 
+    def union(self, other: "CsvFiles") -> "CsvFiles":
+        headers = self.headers.unionByName(other.headers)
+        return CsvFiles(headers, self.blocks.unionByName(other.blocks))
+
+    def with_stored_headers(self) -> "CsvFiles":
+        """The same files, whose `headers` can now be read without decoding any content again."""
+        return CsvFiles(materialize(self.headers), self.blocks)
+
     def records(self, with_header: bool = False, **per_file: Column) -> DataFrame:
         """One row per record: the file's columns, `per_file` ones, record_no and fields.
 
+        `unclosed_line` is null, or the first line of a record in which a quote never closes.
         `with_header` keeps record 0, and a row without fields for an empty file.
         """
-        blocks = self.blocks.withColumns(per_file)
+        # Such a record runs to the end of its file, so it is the last of a block.
+        last = F.try_element_at("records", F.lit(-1))
+        unclosed = F.create_map(F.size("records") - 1, F.substring_index(last, "\n", 1))
+        blocks = self.blocks.withColumns(
+            {**per_file, "unclosed": F.when(csv_syntax.is_unclosed(last), unclosed)}
+        )
         parsed = F.posexplode_outer(F.transform("records", csv_syntax.split_fields))
         carried = [*self.headers.columns, *per_file]
-        rows = blocks.select(*carried, "first_record_no", parsed.alias("offset", "fields"))
+        parsed = parsed.alias("offset", "fields")
+        rows = blocks.select(*carried, "first_record_no", "unclosed", parsed)
         record_no = (F.col("first_record_no") + F.col("offset")).alias("record_no")
-        rows = rows.select(*carried, record_no, "fields")
+        unclosed_line = F.col("unclosed")[F.col("offset")].alias("unclosed_line")
+        rows = rows.select(*carried, record_no, "fields", unclosed_line)
         return rows if with_header else rows.where(F.col("record_no") > 0)
 
     def cells(self) -> DataFrame:
@@ -103,9 +120,10 @@ def from_contents(files: DataFrame, records_per_block: int = RECORDS_PER_BLOCK)
 
 
 def with_header(files: DataFrame, header_record: Column) -> DataFrame:
-    """Add `header`, the repaired column names in `header_record`; none if that is empty."""
+    """Add `header`, the repaired column names in `header_record`; none if that is unreadable."""
     record, header = F.col("_header_record"), F.col("header")
-    fields = F.when(record != "", csv_syntax.split_fields(record)).otherwise(F.array())
+    is_readable = (record != "") & ~csv_syntax.is_unclosed(record)
+    fields = F.when(is_readable, csv_syntax.split_fields(record)).otherwise(F.array())
     return (
         files.withColumn("_header_record", header_record)
         .withColumn("header", csv_syntax.name_blank_headers(fields))

@@ -1,22 +1,48 @@
 """Finding the CSV files behind the input path of a job."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from normalform.functions.constants import constant_table
 from normalform.sources.csv_files import CsvFiles, from_contents
-from normalform.sources.csv_on_disk import from_path
-from normalform.sources.tables import read_table, table_path
+from normalform.sources.csv_on_disk import from_path, list_files
+from normalform.sources.tables import STREAM_SCHEMAS, read_table, table_path
 from normalform.storage import Location
 
+DATASETS = ("titles", "retail", "clinical")
+
 
 def open_dataset(spark: SparkSession, source: str, dataset: str) -> CsvFiles:
     """The files of `dataset` at `source`, which is an error if that does not exist.
 
     `source` is a data folder with the table raw_files, a folder with a subfolder of CSV files per
-    data set, or else a CSV file, a folder of them or a pattern.
+    data set, or else a CSV file, a folder of them or a pattern. A data set that has no subfolder
+    where others do has no files.
     """
+    found = _locate(spark, source, dataset)
+    return from_path(spark, found, dataset) if isinstance(found, str) else from_contents(found)
+
+
+def fingerprint(spark: SparkSession, source: str, dataset: str) -> str:
+    """Text that changes when a file of `dataset` is added, removed or rewritten."""
+    found = _locate(spark, source, dataset)
+    files = list_files(spark, found) if isinstance(found, str) else found
+    count, total = files.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(28,0)"))).first()
+    return f"{count}:{total or 0}"
+
+
+def tells_datasets_apart(spark: SparkSession, source: str) -> bool:
+    """Whether `source` says which data set each of its files belongs to."""
+    paths = [table_path(source, "raw_files"), *(f"{source}/{name}" for name in DATASETS)]
+    return any(Location(spark, path).exists() for path in paths)
+
+
+def _locate(spark: SparkSession, source: str, dataset: str) -> DataFrame | str:
+    """A data set's files as rows of raw_files, or the path at which they lie."""
     if Location(spark, table_path(source, "raw_files")).exists():
-        files = read_table(spark, source, "raw_files")
-        return from_contents(files.where(F.col("dataset") == dataset))
-    subfolder = Location(spark, source) / dataset
-    return from_path(spark, subfolder.path if subfolder.exists() else source, dataset)
+        return read_table(spark, source, "raw_files").where(F.col("dataset") == dataset)
+    if (subfolder := Location(spark, source) / dataset).exists():
+        return subfolder.path
+    if tells_datasets_apart(spark, source):
+        return constant_table(spark, [], STREAM_SCHEMAS["raw_files"])
+    return source

@@ -4,47 +4,89 @@ Spark's CSV reader gives such a file to a single task, because a task that start
 cannot know whether it is inside quotes. Here large files are read as plain lines and grouped into
 pieces. Each piece is summarized under both assumptions, a scan over the summaries settles which
 one holds, and only the records that cross a boundary are put together again.
+
+Small files are read in one go, which takes far fewer steps. Files are listed and numbered before
+that choice, and either way gives the same records.
 """
 
+import codecs
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from normalform.execution import materialize
+from normalform.execution import materialize, side_by_side
 from normalform.functions import csv_syntax
-from normalform.operators.joins import lookup
+from normalform.operators.joins import lookup, with_membership
 from normalform.operators.ordering import SortedGroups, number_rows
 from normalform.sources.csv_files import RECORDS_PER_BLOCK, CsvFiles, from_contents, with_header
+from normalform.storage import Location
 
-# As long as no file is larger or compressed, each is read in one go, which takes far fewer steps.
+# A larger file is read in pieces, and so is a compressed one, whose real size is unknown.
 WHOLE_FILE_BYTES = 64 * 2**20
+_COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst)$"
 
+# A quote that never closes makes the rest of its file one bad record, of which only the start is
+# reported. No more than this many pieces of it are put together.
+UNCLOSED_PIECES = 32
 
-def from_path(spark: SparkSession, path: str, dataset: str) -> CsvFiles:
-    """Open a file, folder or pattern as files of `dataset`, numbered from 1 in path order.
 
-    Spark does not list files of zero bytes, so those are left out.
-    """
-    found = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    found = found.withColumnRenamed("path", "file_name")
-    is_compressed = F.col("file_name").rlike(r"\.(gz|bz2|deflate|lz4|snappy|zst)$")
-    if not found.where(is_compressed | (F.col("length") > WHOLE_FILE_BYTES)).isEmpty():
-        return in_pieces(spark, path, dataset)
-    ids = number_rows(found.select("file_name"), ["file_name"], "file_id")
-    contents = found.select("file_name", F.lit(dataset).alias("dataset"), "content")
-    return from_contents(contents.join(ids, "file_name"))
-
-
-def in_pieces(
-    spark: SparkSession, path: str, dataset: str, lines_per_piece: int = RECORDS_PER_BLOCK
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """(file_id, file_name, length, modified) for a file, folder or pattern, numbered by name."""
+    found = _scan(spark, path, "binaryFile")
+    # Spark lists files of zero bytes, but gives no row for them.
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(found.inputFiles(), pa.string())}))
+    sizes = found.select("file_name", "length", F.col("modificationTime").alias("modified"))
+    files = listed.select(_file_name(F.col("uri"))).join(sizes, "file_name", "left")
+    return number_rows(files.fillna(0), ["file_name"], "file_id")
+
+
+def from_path(
+    spark: SparkSession,
+    path: str,
+    dataset: str,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    lines_per_piece: int = RECORDS_PER_BLOCK,
 ) -> CsvFiles:
-    """`from_path` for files of any size: each is shared out among many tasks."""
-    raw = materialize(_read_pieces(spark, path, lines_per_piece))
-    summaries = materialize(_summarize(raw))
-    encodings = summaries.groupBy("file_name").agg(F.bool_and("is_utf8").alias("is_utf8"))
-    files = number_rows(encodings, ["file_name"], "file_id").withColumn("dataset", F.lit(dataset))
+    """Open what `list_files` finds as files of `dataset`. A last line needs no line end."""
+    files = list_files(spark, path).withColumn("dataset", F.lit(dataset))
+    is_large = F.col("file_name").rlike(_COMPRESSED) | (F.col("length") > whole_file_bytes)
+    identity = ["file_id", "dataset", "file_name"]
+    small, large = files.where(~is_large).select(identity), files.where(is_large).select(identity)
+
+    contents = _scan(spark, path, "binaryFile").where(~is_large).select("file_name", "content")
+    content, line_end = F.coalesce("content", F.lit(b"")), F.lit(b"\n")
+    ended = F.when(F.endswith(content, line_end), content).otherwise(F.concat(content, line_end))
+    whole = from_contents(small.join(contents, "file_name", "left").withColumn("content", ended))
+    if large.isEmpty():
+        return whole
+    lines = _scan(spark, path, "text", lineSep="\n").where(is_large)
+    return whole.union(_in_pieces(large, materialize(_read_pieces(lines, lines_per_piece))))
+
+
+def _scan(spark: SparkSession, path: str, file_format: str, **options: str) -> DataFrame:
+    """Rows with the `file_name` and `length` of their file. Filters on those skip whole files."""
+    rows = spark.read.load(path, file_format, recursiveFileLookup=True, **options)
+    name, length = _file_name(F.col("_metadata.file_path")), F.col("_metadata.file_size")
+    return rows.withColumns({"file_name": name, "length": length})
+
+
+def _file_name(uri: Column) -> Column:
+    """One spelling for the several in which Spark names a file."""
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(decoded, r"^(\w+):///", "$1:/").alias("file_name")
+
+
+def _in_pieces(files: DataFrame, raw: DataFrame) -> CsvFiles:
+    encodings = raw.groupBy("file_name").agg(
+        F.bool_and("is_utf8").alias("is_utf8"), F.min("piece").alias("first_piece")
+    )
+    encoded = materialize(files.join(encodings, "file_name"))
+    raw = _restore_marks(raw.drop("is_utf8"), encoded.where(~F.col("is_utf8")))
+    states = _settle(materialize(_summarize(raw)))
 
     text = F.when(F.col("is_utf8"), F.col("content").cast("string")).otherwise(_as_latin_1())
-    pieces = lookup(raw, _settle(summaries).join(files, "file_name"), ["file_name", "piece"])
+    pieces = lookup(raw, states.join(encoded, "file_name"), ["file_name", "piece"])
     pieces = pieces.withColumn("records", _split_piece(text, F.col("starts_in_quotes") == 1))
 
     opening = _blocks(pieces.where(F.col("begun") - F.col("starts_in_quotes") == 0))
@@ -54,22 +96,41 @@ def in_pieces(
         .agg(F.max(F.get("records", 0)).alias("record"))
     )
     headers = with_header(files.join(header_records, "file_id", "left"), F.col("record"))
-    headers = materialize(headers.select("file_id", "dataset", "file_name", "header"))
-    return CsvFiles(headers, _blocks(pieces).join(headers, "file_id"))
+    headers = materialize(headers.drop("record"))
+    empty = headers.select("file_id", F.lit(0).alias("first_record_no"), F.array().alias("records"))
+    return CsvFiles(headers, _blocks(pieces).unionByName(empty).join(headers, "file_id"))
+
 
+def _restore_marks(raw: DataFrame, files: DataFrame) -> DataFrame:
+    """Put back the byte order mark of those `files` that have one although they are not UTF-8.
 
-def _read_pieces(spark: SparkSession, path: str, lines_per_piece: int) -> DataFrame:
-    """(file_name, piece, content): runs of whole lines as bytes, in the order of `piece`."""
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file_name"),
+    There the mark is text, but Spark's line reader drops it unseen, so their first bytes are read
+    again.
+    """
+    spark, mark = raw.sparkSession, codecs.BOM_UTF8
+    names = [row.file_name for row in files.select("file_name").collect()]
+    starts = side_by_side(lambda name: Location(spark, name).read_start(len(mark)), names)
+    if not (marked := [name for name, start in zip(names, starts) if start == mark]):
+        return raw
+    firsts = files.join(spark.createDataFrame(pa.table({"file_name": marked})), "file_name")
+    firsts = materialize(firsts.select("file_name", F.col("first_piece").alias("piece")))
+    content = F.concat(F.when(F.col("is_marked"), mark).otherwise(b""), "content")
+    return with_membership(raw, firsts, "is_marked").withColumn("content", content)
+
+
+def _read_pieces(lines: DataFrame, lines_per_piece: int) -> DataFrame:
+    """(file_name, piece, content, is_utf8): runs of whole lines as bytes, ordered by `piece`."""
+    lines = lines.select(
+        "file_name",
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("line_id"),
         F.concat("value", F.lit("\n")).alias("line"),
     )
     piece = F.struct("split_start", F.expr(f"line_id div {lines_per_piece}").alias("run"))
-    return lines.groupBy("file_name", piece.alias("piece")).agg(
+    pieces = lines.groupBy("file_name", piece.alias("piece")).agg(
         _concat_in_order("line", "line_id").cast("binary").alias("content")
     )
+    return pieces.withColumn("is_utf8", csv_syntax.is_utf8(F.col("content")))
 
 
 def _summarize(raw: DataFrame) -> DataFrame:
@@ -80,8 +141,7 @@ def _summarize(raw: DataFrame) -> DataFrame:
         return _split_piece(_as_latin_1(), F.lit(starts_in_quotes))
 
     def outcome(records: str, continued: int) -> Column:
-        # Every piece ends in a line break, which only an open quote makes part of a record.
-        is_open = F.try_element_at(records, F.lit(-1)).endswith("\n")
+        is_open = csv_syntax.is_unclosed(F.try_element_at(records, F.lit(-1)))
         return F.struct(
             F.zeroifnull(is_open.cast("int")).alias("ends_in_quotes"),
             (F.size(records) - continued).alias("begins"),
@@ -107,8 +167,19 @@ def _settle(summaries: DataFrame) -> DataFrame:
         .withColumn("actual", actual)
         .select("file_name", "piece", "starts_in_quotes", "actual.*")
     )
-    in_order = SortedGroups.of(states, ["file_name"], ["piece"])
-    return in_order.with_sum_before("begun", F.col("begins")).rows
+    counted = materialize(
+        SortedGroups.of(states, ["file_name"], ["piece"])
+        .with_sum_before("begun", F.col("begins"))
+        .with_sum_before("piece_no", F.lit(1))
+        .rows
+    )
+    last_records = counted.groupBy("file_name").agg(
+        F.max(F.when(F.col("begins") > 0, F.col("piece_no"))).alias("last_begun_in"),
+        (F.max_by("ends_in_quotes", "piece_no") == 1).alias("never_closes"),
+    )
+    is_late = F.col("piece_no") >= F.col("last_begun_in") + UNCLOSED_PIECES
+    swallowed = F.col("never_closes") & is_late
+    return lookup(counted, last_records, ["file_name"]).where(~swallowed)
 
 
 def _blocks(pieces: DataFrame) -> DataFrame:

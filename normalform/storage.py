@@ -32,6 +32,14 @@ class Location:
         with closing(self._fs.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def read_start(self, size: int) -> bytes:
+        """The first bytes of this file, unpacked if its name says that it is compressed."""
+        codecs = getattr(self.spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        codec = codecs(self.spark._jsc.hadoopConfiguration()).getCodec(self._path)
+        file = self._fs.open(self._path)
+        with closing(codec.createInputStream(file) if codec else file) as stream:
+            return bytes(stream.readNBytes(size))
+
     def create(self, text: str) -> None:
         """Write a new UTF-8 file that appears whole or not at all; never overwrite one."""
         folder, _, name = self.path.rpartition("/")
