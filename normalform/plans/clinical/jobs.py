@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from normalform.execution import materialize_all, output_or_scratch
 from normalform.functions.constants import constant_table
+from normalform.functions.names import UNNAMED
 from normalform.operators.columns import stack
 from normalform.operators.profiling import table_figures
 from normalform.plans.clinical import model
@@ -11,7 +12,7 @@ from normalform.plans.exports import ScriptedTables, export_files, export_script
 from normalform.sinks.sql_script import ScriptStyle, insert_statement
 from normalform.sources.csv_files import CsvFiles
 from normalform.sources.csv_input import open_dataset
-from normalform.sources.csv_layouts import RECORD_ORDER, read_open_delivery
+from normalform.sources.csv_layouts import read_open_delivery
 from normalform.sources.tables import read_table
 
 # The columns vary with the files, so inserts name them and follow their table's DDL.
@@ -30,14 +31,16 @@ def write_script(
         model.LAYOUT.dataset,
         model.REQUIRED,
         types=["long", "double"],
-        typed_together=model.METRIC_PATTERN,
+        repeating=model.METRIC_PATTERN,
+        ignored=UNNAMED,
     )
-    tables = model.normalize(delivery.good, RECORD_ORDER, one_row_per_key=True)
+    rows, order, values = delivery.good, delivery.order, delivery.good.columns[-1]
+    tables = model.normalize(rows.drop(values), order, one_row_per_key=True)
     # Measurements are a plain projection of the stored records, and by far the largest table.
-    tables |= materialize_all({n: rows for n, rows in tables.items() if n != model.MEASUREMENTS})
-    if max_measurements is not None:
-        first = model.first_measurements(model.clean(delivery.good), max_measurements, RECORD_ORDER)
-        tables[model.MEASUREMENTS] = first.drop("position")
+    tables |= materialize_all({n: table for n, table in tables.items() if n != model.MEASUREMENTS})
+    tables[model.MEASUREMENTS] = model.listed_measurements(
+        rows, values, delivery.repeating, order, max_measurements
+    )
     return export_script(
         delivery,
         model.infer_specs(tables),

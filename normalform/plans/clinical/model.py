@@ -4,10 +4,12 @@ Only `REQUIRED` columns must exist. Optional attributes are skipped when absent,
 by their names, and any other column stays with the encounter.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from normalform.functions.constants import constant
 from normalform.operators.cleaning import impute_by_type, null_nans
 from normalform.operators.columns import (
     columns_matching,
@@ -81,10 +83,10 @@ def care_units(rows: DataFrame, order_by: str = ROW_NO) -> DataFrame:
 
 
 def diagnoses(rows: DataFrame, order_by: str = ROW_NO) -> DataFrame:
-    """Each code with the body system of its first encounter; without codes, the body systems."""
+    """Each code with the body system of its first encounter; of one column, its distinct values."""
     described = select_existing(rows, [*DIAGNOSIS_COLUMNS, order_by])
-    first = keep_first(described, described.columns[:1], order_by)
-    return first.drop(order_by).withColumnsRenamed(DIAGNOSIS_NAMES)
+    first = keep_first(described, described.columns[:1], order_by).drop(order_by)
+    return first.withColumnsRenamed(DIAGNOSIS_NAMES) if len(first.columns) > 1 else first
 
 
 def encounters(rows: DataFrame, order_by: str = ROW_NO) -> DataFrame:
@@ -111,6 +113,23 @@ def first_measurements(rows: DataFrame, limit: int, order_by: str = ROW_NO) -> D
     return unpivot_head(wide, ["encounter_id"], "metric_name", "metric_value", order_by, limit)
 
 
+def listed_measurements(
+    rows: DataFrame, values: str, metrics: Sequence[str], order_by: str, limit: int | None = None
+) -> DataFrame:
+    """Filled `measurements` of rows that hold their `metrics` as the array `values`.
+
+    With a `limit` they are the first ones, metric by metric in source order.
+    """
+    wide = select_required(rows, ["encounter_id", order_by, values])
+    if limit is not None:
+        wide = wide.orderBy(order_by).limit(limit)
+    long = wide.select("*", F.posexplode(values).alias("position", "metric_value"))
+    if limit is not None:
+        long = long.orderBy("position", order_by).limit(limit)
+    name = constant(metrics, "array<string>")[F.col("position")].alias("metric_name")
+    return impute_by_type(long.select("encounter_id", name, "metric_value"))
+
+
 def readings(flat: DataFrame, ids: tuple[str, ...]) -> DataFrame:
     """The `measurements` that were really taken: nothing is filled and gaps give no row."""
     return measurements(flat, ids).dropna(subset=["metric_value"])
@@ -139,6 +158,6 @@ def infer_specs(tables: Mapping[str, DataFrame]) -> list[TableSpec]:
     specs = []
     for name, rows in tables.items():
         key = PRIMARY_KEYS.get(name)
-        primary_key = [key if key in rows.columns else rows.columns[0]] if key else []
+        primary_key = [key] if key in rows.columns else []
         specs.append(TableSpec.infer(name, rows.schema, primary_key, FOREIGN_KEYS.get(name, ())))
     return specs

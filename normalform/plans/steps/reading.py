@@ -9,14 +9,15 @@ from normalform.plans.clinical import model as clinical
 from normalform.plans.deliveries.inspection import delivered_files
 from normalform.plans.titles import model as titles
 from normalform.sources.csv_input import open_dataset
-from normalform.sources.csv_layouts import RECORD_ORDER, read_open_delivery
+from normalform.sources.csv_layouts import read_open_delivery
 from normalform.sources.tables import FLAT_TABLES, ROW_NO, read_table
 
 
 def csv_scan(spark: SparkSession, source: str) -> DataFrame:
     """All clinical files as one table, with columns matched by header and their types inferred."""
     dataset = clinical.LAYOUT.dataset
-    return read_open_delivery(open_dataset(spark, source, dataset), dataset).good.drop(RECORD_ORDER)
+    delivery = read_open_delivery(open_dataset(spark, source, dataset), dataset)
+    return delivery.good.drop(delivery.order)
 
 
 def drop_unnamed_columns(spark: SparkSession, source: str) -> DataFrame:

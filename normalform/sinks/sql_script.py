@@ -19,6 +19,9 @@ from normalform.schema import TableSpec
 from normalform.sinks.commits import CommitLog, new_folder_name
 from normalform.storage import Location
 
+# PostgreSQL's limit for one table.
+MAX_COLUMNS = 1600
+
 
 @dataclass(frozen=True)
 class ScriptStyle:
@@ -30,6 +33,8 @@ class ScriptStyle:
 
 def create_table(spec: TableSpec) -> str:
     """The DDL of a table, which can run twice."""
+    if len(spec.columns) > MAX_COLUMNS:
+        raise ValueError(f"{spec.name} has more than the {MAX_COLUMNS} columns a table can have")
     names = _identifiers(spec)
     clauses = [
         f"{names[col.name]} {col.sql_type}{' NOT NULL' if col.required else ''}"

@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from normalform.execution import materialize
+from normalform.execution import materialize, materialize_all
 from normalform.functions.constants import constant
 from normalform.functions.names import backticked, column
 from normalform.functions.numbers import (
@@ -22,8 +22,8 @@ from normalform.sources.csv_files import CsvFiles, cell_at, is_overlong
 # The column that orders the records of a delivery: a struct of file_id and record_no.
 RECORD_ORDER = "_record"
 
-# PostgreSQL's limit for one table, and ours for a schema that is discovered from headers.
-MAX_COLUMNS = 1600
+# The type of a field that is checked as a number but stays text, so that no digit is lost.
+EXACT_NUMBER = "number text"
 
 INFERRED_TYPES = ("long", "double", "boolean")
 
@@ -48,6 +48,8 @@ class Field:
 
     def as_number(self) -> Column:
         text = column(self.name)
+        if self.data_type == EXACT_NUMBER:
+            return text
         return whole_part(text) if self.data_type == "bigint" else text.try_cast(self.data_type)
 
 
@@ -68,13 +70,16 @@ class Layout:
 class Delivery:
     """The files of one data set after they have been read.
 
-    `files` tells which are usable. `good` holds the typed records, led by `RECORD_ORDER`, and `bad`
-    those that were set aside, with all their fields and the reason.
+    `files` tells which are usable. `good` holds the typed records, led by the column `order`, and
+    `bad` those that were set aside, with their fields and the reason. Where a group of headers is
+    `repeating`, their cells are the array in the last column of `good`.
     """
 
     files: DataFrame
     good: DataFrame
     bad: DataFrame
+    order: str = RECORD_ORDER
+    repeating: Sequence[str] = ()
 
     @property
     def reports(self) -> dict[str, DataFrame]:
@@ -101,8 +106,9 @@ def is_usable(layouts: Sequence[Layout]) -> Column:
 def checked_records(files: CsvFiles, layouts: Sequence[Layout]) -> DataFrame:
     """The records of usable files, with `texts` in layout order and any `problem`, as a struct.
 
-    A record is bad if it is overlong or if a number is neither missing nor of its form. Files of
-    all `layouts` are checked in one pass, and headers are searched once per block of records.
+    A record is bad if a quote in it never closes, if it is overlong, or if a number is neither
+    missing nor of its form. Files of all `layouts` are checked in one pass, and headers are
+    searched once per block of records.
     """
     numbers = _of_dataset(layouts, lambda field: field.is_number)
     integers = _of_dataset(layouts, lambda field: field.integer_text)
@@ -115,12 +121,12 @@ def checked_records(files: CsvFiles, layouts: Sequence[Layout]) -> DataFrame:
         needs_integer = F.array_contains("integer_positions", position)
         return ~F.when(needs_integer, text.rlike(INTEGER_TEXT)).otherwise(text.rlike(NUMBER_TEXT))
 
-    def problem(reason: str, position: Column) -> Column:
+    def problem(reason: str, position: Column, fields: Column = F.col("fields")) -> Column:
         return F.struct(
             F.lit(reason).alias("reason"),
             F.get("header", position).alias("column_name"),
             F.get("fields", position).alias("bad_value"),
-            "fields",
+            fields.alias("fields"),
         )
 
     records = files.where(is_usable(layouts)).records(
@@ -128,14 +134,14 @@ def checked_records(files: CsvFiles, layouts: Sequence[Layout]) -> DataFrame:
         number_positions=F.array_sort(positions(numbers)),
         integer_positions=positions(integers),
     )
-    culprit = F.col("culprit")
+    culprit, unclosed, nowhere = F.col("culprit"), F.col("unclosed_line"), F.lit(-1)
     return (
         records.withColumn("culprit", F.get(F.filter("number_positions", is_bad_number), 0))
         .withColumn(
             "problem",
-            F.when(is_overlong(), problem("overlong", F.lit(-1))).when(
-                culprit.isNotNull(), problem("bad_number", culprit)
-            ),
+            F.when(unclosed.isNotNull(), problem("unclosed_quote", nowhere, F.array(unclosed)))
+            .when(is_overlong(), problem("overlong", nowhere))
+            .when(culprit.isNotNull(), problem("bad_number", culprit)),
         )
         .withColumn("texts", F.transform("positions", cell_at))
         .drop("culprit", "number_positions", "integer_positions")
@@ -159,20 +165,9 @@ def bad_records(checked: DataFrame) -> DataFrame:
 def read_delivery(files: CsvFiles, layout: Layout) -> Delivery:
     """Parse the files of the layout's data set once, into a table that later steps can share."""
     own = files.where(F.col("dataset") == layout.dataset)
-    checked = checked_records(own, [layout])
-    parsed = materialize(typed_records(checked, layout, "dataset", "problem"))
-    order = f"struct(file_id, record_no) AS {RECORD_ORDER}"
-    names = [backticked(field.name) for field in layout.fields]
-    return Delivery(
-        files=own.headers.select(
-            "file_id",
-            "file_name",
-            missing_columns([layout]).alias("missing_columns"),
-            is_usable([layout]).alias("usable"),
-        ),
-        good=parsed.where(F.col("problem").isNull()).selectExpr(order, *names),
-        bad=bad_records(parsed),
-    )
+    parsed = typed_records(checked_records(own, [layout]), layout, "dataset", "problem")
+    headers, parsed = materialize_all({"headers": own.headers, "parsed": parsed}).values()
+    return _delivery(layout, headers, parsed, [field.name for field in layout.fields])
 
 
 def read_open_delivery(
@@ -180,48 +175,77 @@ def read_open_delivery(
     dataset: str,
     required: Sequence[str] = (),
     types: Sequence[str] = INFERRED_TYPES,
-    typed_together: str | None = None,
+    repeating: str | None = None,
+    ignored: str | None = None,
 ) -> Delivery:
     """`read_delivery` for files of unknown schema that need only have the headers `required`.
 
-    The records get every column of any usable file, under its header and in order of appearance.
-    Each column takes the narrowest of `types` that fits all its values, or else stays text.
-    The columns whose headers match the pattern `typed_together` get one type for all their values.
+    The records get every column of any usable file, under its header and in order of appearance,
+    unless the header matches the pattern `ignored`. Each column takes the narrowest of `types` that
+    fits all its values, or else stays text. The columns whose headers match the pattern `repeating`
+    become one array with one type, so there may be any number of them.
     """
+    own = files.where(F.col("dataset") == dataset).with_stored_headers()
     known = Layout(dataset, [Field(header, header) for header in required])
-    headers = _discover_headers(files.where(is_usable([known]))) or list(required)
+    headers = _discover_headers(own.where(is_usable([known]))) or required
+    headers = [header for header in headers if not (ignored and re.search(ignored, header))]
+    single = [header for header in headers if not (repeating and re.search(repeating, header))]
+    grouped = [header for header in headers if repeating and re.search(repeating, header)]
+
     # Headers can be any text, so the columns go by position until they are handed out.
-    fields = [Field(h, f"_{i}", required=h in required) for i, h in enumerate(headers)]
-    delivery = read_delivery(files, Layout(dataset, fields))
-
-    groups = [
-        -1 if typed_together and re.search(typed_together, header) else position
-        for position, header in enumerate(headers)
-    ]
-    inferred = _infer_types(delivery.good.drop(RECORD_ORDER), groups) if fields else []
-    casts = [
-        f"CAST({field.name} AS {data_type if data_type in types else 'string'})"
-        for field, data_type in zip(fields, inferred)
-    ]
-    good = delivery.good.selectExpr(RECORD_ORDER, *casts).toDF(RECORD_ORDER, *headers)
-    return replace(delivery, good=good)
-
-
-def _infer_types(texts: DataFrame, groups: Sequence[int]) -> list[str]:
-    """Per column, the narrowest type that fits all values of the columns in its group."""
-    cells = texts.select(F.posexplode(F.array("*")).alias("position", "cell"))
-    per_group = cells.groupBy(constant(groups, "array<int>")[F.col("position")])
-    types = dict(per_group.agg(type_of_kinds(F.bit_or(text_kind(F.col("cell"))))).collect())
-    return [types.get(group, "double") for group in groups]
+    fields = [Field(h, f"_{i}", required=h in required) for i, h in enumerate(single + grouped)]
+    names = [f"_{position}" for position in range(len(single) + 1)]
+    checked = checked_records(own, [Layout(dataset, fields)])
+    checked = checked.withColumn(names[-1], F.slice("texts", len(single) + 1, len(grouped)))
+    as_columns = Layout(dataset, fields[: len(single)])
+    parsed = materialize(typed_records(checked, as_columns, names[-1], "dataset", "problem"))
+    delivery = _delivery(known, own.headers, parsed, names)
+
+    inferred = [t if t in types else "string" for t in _infer_types(delivery.good, names)]
+    inferred[-1] = f"array<{inferred[-1]}>"
+    casts = [f"CAST({name} AS {data_type})" for name, data_type in zip(names, inferred)]
+    order, group = (_unused_name(name, single) for name in (RECORD_ORDER, "_group"))
+    good = delivery.good.selectExpr(RECORD_ORDER, *casts).toDF(order, *single, group)
+    good = good if repeating else good.drop(group)
+    return replace(delivery, good=good, order=order, repeating=grouped)
+
+
+def _delivery(
+    layout: Layout, headers: DataFrame, parsed: DataFrame, names: Sequence[str]
+) -> Delivery:
+    order = f"struct(file_id, record_no) AS {RECORD_ORDER}"
+    return Delivery(
+        files=headers.select(
+            "file_id",
+            "file_name",
+            missing_columns([layout]).alias("missing_columns"),
+            is_usable([layout]).alias("usable"),
+        ),
+        good=parsed.where(F.col("problem").isNull()).selectExpr(order, *map(backticked, names)),
+        bad=bad_records(parsed),
+    )
+
+
+def _unused_name(name: str, headers: Sequence[str]) -> str:
+    taken = {header.lower() for header in headers}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def _infer_types(texts: DataFrame, names: Sequence[str]) -> list[str]:
+    """The narrowest type that fits all values of each column, of which the last is an array."""
+    *single, group = names
+    cells = texts.select(F.posexplode(F.concat(F.array(*single), group)).alias("position", "cell"))
+    per_column = cells.groupBy(F.least("position", F.lit(len(single))))
+    types = dict(per_column.agg(type_of_kinds(F.bit_or(text_kind(F.col("cell"))))).collect())
+    return [types.get(position, "double") for position in range(len(names))]
 
 
 def _discover_headers(files: CsvFiles) -> list[str]:
     columns = files.headers.select("file_id", F.posexplode("header").alias("position", "name"))
     first_seen = columns.groupBy("name").agg(F.min(F.struct("file_id", "position")).alias("seen"))
-    names = [row["name"] for row in first_seen.orderBy("seen").take(MAX_COLUMNS + 1)]
-    if len(names) > MAX_COLUMNS:
-        raise ValueError(f"the files have more than {MAX_COLUMNS} different columns")
-    return names
+    return [name for name, _ in sorted(first_seen.collect(), key=lambda row: row.seen)]
 
 
 def _of_dataset(layouts: Sequence[Layout], chosen: Callable[[Field], bool]) -> Column:

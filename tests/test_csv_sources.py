@@ -3,15 +3,18 @@
 import gzip
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from normalform.plans.retail.jobs import write_script
 from normalform.sources import csv_layouts
 from normalform.sources.csv_files import from_contents
 from normalform.sources.csv_input import open_dataset
-from normalform.sources.csv_on_disk import in_pieces
+from normalform.sources.csv_on_disk import UNCLOSED_PIECES, from_path
 from normalform.sources.tables import read_table
+from tests import made_up
 from tests import plain_python as plain
 from tests.support import assert_same_rows
 
@@ -25,7 +28,7 @@ def in_table(spark, *contents, **options):
 def on_disk(spark, folder, *contents, **options):
     for number, content in enumerate(contents):
         (folder / f"{number:04d}.csv").write_bytes(content)
-    return in_pieces(spark, str(folder), "any", **options)
+    return from_path(spark, str(folder), "any", whole_file_bytes=0, **options)
 
 
 def records(files):
@@ -54,11 +57,9 @@ def test_files_on_disk_read_like_files_in_a_table(
 ):
     configure({"spark.sql.files.maxPartitionBytes": split_bytes})
     configure({"spark.sql.files.maxPartitionNum": "8"})
-    contents = [file.content for file in plain.files(awkward_dir) if file.header]
+    contents = [file.content for file in plain.files(awkward_dir)]
     files = on_disk(spark, tmp_path, *contents, lines_per_piece=lines)
-    # Spark's line reader drops a byte order mark even from a file that turns out not to be UTF-8.
-    unmarked = [content.removeprefix(b"\xef\xbb\xbf") for content in contents]
-    expected = [plain.File(i, "any", content) for i, content in enumerate(unmarked, start=1)]
+    expected = [plain.File(i, "any", content) for i, content in enumerate(contents, start=1)]
     assert_same_rows(records(files), expected_records(expected))
 
 
@@ -84,12 +85,13 @@ def test_a_lone_carriage_return_is_an_ordinary_character(spark):
     assert record.fields == ["x\ry", "z\r"]
 
 
-def test_large_files_are_opened_in_pieces(spark, tmp_path, monkeypatch, configure):
+def test_large_files_are_opened_in_pieces(spark, tmp_path, configure):
     (tmp_path / "large.csv").write_text('a,b\n1,"x\ny"\n')
-    monkeypatch.setattr("normalform.sources.csv_on_disk.WHOLE_FILE_BYTES", 5)
+    (tmp_path / "small.csv").write_text("a\n2")
     configure({"spark.sql.sources.binaryFile.maxLength": "5"})
-    delivery = csv_layouts.read_open_delivery(open_dataset(spark, str(tmp_path), "any"), "any")
-    assert_same_rows(delivery.good.select("a", "b"), [(1, "x\ny")])
+    files = from_path(spark, str(tmp_path), "any", whole_file_bytes=5)
+    delivery = csv_layouts.read_open_delivery(files, "any")
+    assert_same_rows(delivery.good.select("a", "b"), [(1, "x\ny"), (2, None)])
 
 
 def test_compressed_files_are_unpacked(spark, tmp_path):
@@ -103,7 +105,67 @@ def test_absent_input_is_an_error(spark, tmp_path):
         open_dataset(spark, str(tmp_path / "nowhere"), "titles")
 
 
-def test_a_runaway_schema_is_refused(spark):
-    header = ",".join(f"c{i}" for i in range(csv_layouts.MAX_COLUMNS + 1))
-    with pytest.raises(ValueError, match="different columns"):
-        csv_layouts.read_open_delivery(in_table(spark, header.encode()), "any")
+def test_file_sizes_change_neither_statements_nor_reports(spark, tmp_path):
+    def lines(country, header=made_up.RETAIL_HEADER):
+        return f"{header}\n1,A,{country},1,,1,7,{country}".encode("latin-1")
+
+    mark = b"\xef\xbb\xbf"
+    contents = {
+        "a b.csv": lines("first"),
+        "a!b.csv": lines("second"),
+        "a%20+é.csv": lines("third") + b"\r",
+        "empty.csv": b"",
+        "mark only.csv": mark,
+        "marked latin.csv": mark + lines("café"),
+        "marked latin.csv.gz": gzip.compress(mark + lines("café")),
+        "marked.csv": mark + lines("fourth"),
+        "open header.csv": lines("fifth", made_up.RETAIL_HEADER + ',"note'),
+        "open record.csv": lines("sixth") + b'\n2,B,"never closed\n' + b"3,C,x,1,,1,8,UK\n" * 200,
+    }
+    (tmp_path / "in").mkdir()
+    for name, content in contents.items():
+        (tmp_path / "in" / name).write_bytes(content)
+
+    def outcome(**options):
+        files = from_path(spark, str(tmp_path / "in"), "retail", **options)
+        scripted = write_script(files, str(tmp_path / "out"))
+        tables = scripted.statements(), *scripted.delivery.reports.values()
+        return [rows.collect() for rows in tables]
+
+    statements, unusable, bad = whole = outcome()
+    for left, right in zip(whole, outcome(whole_file_bytes=0, lines_per_piece=2)):
+        assert_same_rows(left, right)
+    assert any("Customers VALUES (7, 'first')" in row.statement for row in statements)
+    assert sorted(row.file_id for row in unusable) == [4, 5, 6, 7, 9]
+    assert [(row.reason, row.fields) for row in bad] == [("unclosed_quote", ['2,B,"never closed'])]
+
+
+def test_a_quote_that_never_closes_does_not_gather_its_file(spark, tmp_path):
+    files = on_disk(spark, tmp_path, b'a\n"open\n' + b"line\n" * 1000, lines_per_piece=2)
+    [record] = files.records().collect()
+    assert record.unclosed_line == '"open'
+    assert record.fields[0].count("\n") <= 2 * UNCLOSED_PIECES
+
+
+def test_contents_are_read_once_for_headers_and_once_for_records(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def deliver(batches):
+        for batch in batches:
+            reads.add(1)
+            yield batch.append_column("content", pa.array([b"a,b\n1,2\n"]))
+
+    named = spark.range(1, numPartitions=1).selectExpr("id AS file_id", "'any' AS dataset")
+    files = named.mapInArrow(deliver, "file_id long, dataset string, content binary")
+    files = from_contents(files.withColumn("file_name", F.lit("f")))
+    delivery = csv_layouts.read_open_delivery(files, "any")
+    for rows in (delivery.files, delivery.good, *delivery.reports.values()):
+        rows.collect()
+    assert reads.value == 2
+
+
+def test_no_header_collides_with_a_column_of_our_own(spark, tmp_path):
+    (tmp_path / "f.csv").write_text("_record,_RECORD_,_group,_0\n1,2,3,4\n")
+    delivery = csv_layouts.read_open_delivery(open_dataset(spark, str(tmp_path), "any"), "any")
+    [row] = delivery.good.drop(delivery.order).collect()
+    assert row.asDict() == {"_record": 1, "_RECORD_": 2, "_group": 3, "_0": 4}
