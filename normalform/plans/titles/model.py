@@ -69,7 +69,8 @@ class ListColumn(NamedTuple):
     @property
     def catalog_spec(self) -> TableSpec:
         name = ColumnSpec("name", f"VARCHAR({self.name_length})", required=self.strict)
-        return TableSpec(self.catalog, [ColumnSpec(self.id_column, "INT"), name], [self.id_column])
+        item_id = ColumnSpec(self.id_column, "SERIAL")
+        return TableSpec(self.catalog, [item_id, name], [self.id_column])
 
     @property
     def bridge_spec(self) -> TableSpec:

@@ -10,6 +10,7 @@ from pyspark.sql.types import DataType, FractionalType, IntegralType, StructType
 _SPARK_TYPES = {
     "INT": "int",
     "INTEGER": "int",
+    "SERIAL": "int",
     "FLOAT": "double",
     "VARCHAR": "string",
     "TEXT": "string",

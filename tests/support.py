@@ -61,9 +61,10 @@ def script_text(spark, output):
 def run_script(text, times=1):
     """An in-memory database that has run a load script.
 
-    DuckDB differs from PostgreSQL in two ways that matter here: its FLOAT has only four bytes, and
-    it refuses ON CONFLICT for a table without a key.
+    DuckDB differs from PostgreSQL in three ways that matter here: its FLOAT has only four bytes,
+    it has no SERIAL, and it refuses ON CONFLICT for a table without a key.
     """
+    text = text.replace("_id SERIAL", "_id INT")
     tables = re.findall(r"CREATE TABLE IF NOT EXISTS (\w+) (.*?);", text, re.DOTALL)
     keyless = [f"INSERT INTO {name} " for name, ddl in tables if "PRIMARY KEY" not in ddl]
     database = duckdb.connect()
