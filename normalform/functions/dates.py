@@ -1,5 +1,6 @@
 """Strict parsing of dates and times. Nothing here depends on the session's time zone."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -7,11 +8,17 @@ from pyspark.sql import functions as F
 
 _YEAR = r"(?!0000)\d{4}"
 
-# The accepted spellings of a moment, M/d/yyyy H:mm and yyyy-MM-dd HH:mm:ss, each with the
-# replacement that puts its parts in ISO order.
-MOMENT_SPELLINGS = {
-    rf"(\d\d?)/(\d\d?)/({_YEAR}) (\d\d?:\d\d)": "$3-$1-$2 $4",
-    rf"({_YEAR}-\d\d-\d\d \d\d:\d\d:\d\d)": "$1",
+# The parts of a date format: what each is called, and the digits that it takes.
+_PARTS = {
+    "yyyy": ("year", _YEAR),
+    "MM": ("month", r"\d\d"),
+    "M": ("month", r"\d\d?"),
+    "dd": ("day", r"\d\d"),
+    "d": ("day", r"\d\d?"),
+    "HH": ("hour", r"\d\d"),
+    "H": ("hour", r"\d\d?"),
+    "mm": ("minute", r"\d\d"),
+    "ss": ("second", r"\d\d"),
 }
 
 _MONTHS = (
@@ -19,6 +26,27 @@ _MONTHS = (
 )
 
 
+def spellings_of(*formats: str) -> dict[str, str]:
+    """Per format, such as M/d/yyyy H:mm, a pattern and the replacement that gives ISO order."""
+    spellings = {}
+    for date_format in formats:
+        pattern, groups = "", dict.fromkeys(["hour", "minute", "second"], "0")
+        for piece in re.findall(f"{'|'.join(_PARTS)}|.", date_format):
+            if piece in _PARTS:
+                name, digits = _PARTS[piece]
+                pattern, groups[name] = f"{pattern}(?<{name}>{digits})", f"${{{name}}}"
+            else:
+                pattern += re.escape(piece)
+        if not groups.keys() >= {"year", "month", "day"}:
+            raise ValueError(f"the date format {date_format} lacks yyyy, M or d")
+        spellings[pattern] = "{year}-{month}-{day} {hour}:{minute}:{second}".format(**groups)
+    return spellings
+
+
+MOMENT_FORMATS = ("M/d/yyyy H:mm", "yyyy-MM-dd HH:mm:ss")
+MOMENT_SPELLINGS = spellings_of(*MOMENT_FORMATS)
+
+
 def parse_moment(text: Column, spellings: Mapping[str, str] = MOMENT_SPELLINGS) -> Column:
     """A timestamp without zone; null unless `text` is a real moment in one of `spellings`."""
     # Text in another spelling matches the second branch and is replaced by empty groups.

@@ -45,13 +45,15 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
-def decimal_mean_in_cents(amount: Column) -> Column:
+def decimal_mean_in_cents(amount: Column, extra: Column | None = None) -> Column:
     """Aggregate: the exact mean of decimals, rounded to two places with halves away from zero.
 
     Decimal division rounds too, and rounding twice can be off by a cent. So the total is first
-    cut to a value whose quotient ends after three places.
+    cut to a value whose quotient ends after three places. `extra` adds to the total, not the count.
     """
     total, count = F.sum(amount), F.nullif(F.count(amount), F.lit(0))
+    if extra is not None:
+        total += F.zeroifnull(F.sum(extra))
     thousandths = count * F.lit("0.001").cast("decimal(3,3)")
     return F.round((total - total % thousandths) / count, 2)
 

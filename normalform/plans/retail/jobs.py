@@ -1,8 +1,12 @@
 """Normalizing invoice lines: end to end, or one table at a time."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from normalform.execution import materialize_all, output_or_scratch, side_by_side
+from normalform.functions.dates import MOMENT_FORMATS
 from normalform.operators.catalogs import build_catalog
 from normalform.operators.columns import columns_of_type, stack
 from normalform.operators.dedup import distinct_rows
@@ -20,20 +24,65 @@ _SURROGATE_KEYS = {
     "invoice_no": "invoice_key",
 }
 
-
-def write_script(files: CsvFiles, output: str, skip_invalid: bool = False) -> ScriptedTables:
+# The date formats that senders are known to use, in the order in which they are tried.
+KNOWN_DATE_FORMATS = (
+    *MOMENT_FORMATS,
+    "yyyy-MM-dd HH:mm",
+    "M/d/yyyy H:mm:ss",
+    "yyyy-MM-dd",
+    "d/M/yyyy H:mm",
+)
+
+
+def write_script(
+    files: CsvFiles,
+    output: str,
+    skip_invalid: bool = False,
+    date_formats: Sequence[str] = MOMENT_FORMATS,
+) -> ScriptedTables:
     """Normalize the good records of retail files and write their SQL load script."""
     delivery = read_delivery(files, model.LAYOUT)
-    tables = materialize_all(model.normalize(delivery.good, RECORD_ORDER, for_database=True))
+    tables = materialize_all(
+        model.normalize(delivery.good, RECORD_ORDER, for_database=True, date_formats=date_formats)
+    )
     return export_script(
         delivery, model.SPECS, tables, output, title="Normalized retail", skip_invalid=skip_invalid
     )
 
 
-def retail_csv_to_sql(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def retail_csv_to_sql(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    date_formats: Sequence[str] = MOMENT_FORMATS,
+) -> DataFrame:
     """Turn retail CSV files into a script for four tables, and return its insert statements."""
     files = open_dataset(spark, source, model.LAYOUT.dataset)
-    return write_script(files, output_or_scratch(spark, output, "retail-script")).statements()
+    output = output_or_scratch(spark, output, "retail-script")
+    return write_script(files, output, date_formats=date_formats).statements()
+
+
+def retail_date_spellings(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    date_formats: Sequence[str] = KNOWN_DATE_FORMATS,
+) -> DataFrame:
+    """Which date formats each retail file uses. Dates that fit none are written to a report."""
+    delivery = read_delivery(open_dataset(spark, source, model.LAYOUT.dataset), model.LAYOUT)
+    fitting = [F.when(model.moment([name]).isNotNull(), name) for name in date_formats]
+    unfit = F.when(F.col("invoice_date").isNull(), "missing").otherwise("unreadable")
+    dates = delivery.good.select(f"{RECORD_ORDER}.*", "invoice_date").withColumns(
+        {"spelling": F.coalesce(*fitting, unfit), "moment": model.moment(date_formats)}
+    )
+    unreadable = dates.where(F.col("spelling") == "unreadable").drop("spelling", "moment")
+    export_files(spark, {"unreadable_dates": unreadable}, output_or_scratch(spark, output, "dates"))
+    return dates.groupBy("file_id", "spelling").agg(
+        F.count("*").alias("record_count"),
+        F.min("record_no").alias("first_record_no"),
+        F.min("moment").cast("string").alias("earliest"),
+        F.max("moment").cast("string").alias("latest"),
+    )
 
 
 def retail_normalize(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,20 +1,22 @@
 """The four retail tables, and how they are derived from flat invoice lines."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
-from normalform.functions.dates import day_of, parse_moment, time_of
+from normalform.functions.dates import MOMENT_FORMATS, day_of, parse_moment, spellings_of, time_of
 from normalform.functions.numbers import decimal_mean_in_cents, double_mean_in_cents, sum_or_zero
 from normalform.functions.text import NOT_AVAILABLE
 from normalform.operators.cleaning import fill_defaults, null_nans
-from normalform.operators.columns import require_columns
+from normalform.operators.columns import columns_of_type, require_columns
 from normalform.operators.dedup import extract_entity
+from normalform.operators.exact_means import carried_amounts, further_digits, leading_value
 from normalform.schema import ColumnSpec, TableSpec
-from normalform.sources.csv_layouts import Field, Layout
+from normalform.sources.csv_layouts import EXACT_NUMBER, Field, Layout
 from normalform.sources.tables import ROW_NO
 
-# Prices are read as decimals, so that their means can be exact.
+# Prices keep all their digits, so that their means can be exact.
 LAYOUT = Layout(
     "retail",
     [
@@ -23,7 +25,7 @@ LAYOUT = Layout(
         Field("Description", "description"),
         Field("Quantity", "quantity", "bigint", integer_text=True),
         Field("InvoiceDate", "invoice_date"),
-        Field("UnitPrice", "unit_price", "decimal(36,18)"),
+        Field("UnitPrice", "unit_price", EXACT_NUMBER),
         Field("CustomerID", "customer_id", "bigint"),
         Field("Country", "country"),
     ],
@@ -84,9 +86,9 @@ LINE_COLUMNS = (
 )
 
 
-def moment() -> Column:
+def moment(date_formats: Sequence[str] = MOMENT_FORMATS) -> Column:
     """When a flat line was invoiced; null unless its date is readable."""
-    return parse_moment(F.col("invoice_date"))
+    return parse_moment(F.col("invoice_date"), spellings_of(*date_formats))
 
 
 def fill(flat: DataFrame) -> DataFrame:
@@ -94,9 +96,9 @@ def fill(flat: DataFrame) -> DataFrame:
     return fill_defaults(null_nans(flat), DEFAULTS)
 
 
-def clean(flat: DataFrame, *keep: str) -> DataFrame:
+def clean(flat: DataFrame, *keep: str, date_formats: Sequence[str] = MOMENT_FORMATS) -> DataFrame:
     """`keep` and the `LINE_COLUMNS` of every line. Copies are still there."""
-    return fill(flat).withColumn("moment", moment()).select(*keep, *LINE_COLUMNS)
+    return fill(flat).withColumn("moment", moment(date_formats)).select(*keep, *LINE_COLUMNS)
 
 
 def split_moment(lines: DataFrame) -> DataFrame:
@@ -118,15 +120,18 @@ def products(flat: DataFrame, order_by: str = ROW_NO) -> DataFrame:
     return extract_entity(fill(flat), "stock_code", ["description"], order_by)
 
 
-def invoices(flat: DataFrame, order_by: str = ROW_NO) -> DataFrame:
+def invoices(
+    flat: DataFrame, order_by: str = ROW_NO, date_formats: Sequence[str] = MOMENT_FORMATS
+) -> DataFrame:
     """Each invoice with the customer, day and time of its first line."""
     first = extract_entity(fill(flat), "invoice_no", ["customer_id", "invoice_date"], order_by)
-    return split_moment(first.withColumn("moment", moment()).drop("invoice_date"))
+    return split_moment(first.withColumn("moment", moment(date_formats)).drop("invoice_date"))
 
 
-def keyed_lines(flat: DataFrame) -> DataFrame:
+def keyed_lines(flat: DataFrame, date_formats: Sequence[str] = MOMENT_FORMATS) -> DataFrame:
     """The cleaned lines that name both their invoice and their product."""
-    return clean(flat.where(F.col("invoice_no").isNotNull() & F.col("stock_code").isNotNull()))
+    keyed = flat.where(F.col("invoice_no").isNotNull() & F.col("stock_code").isNotNull())
+    return clean(keyed, date_formats=date_formats)
 
 
 def detail_figures() -> list[Column]:
@@ -134,34 +139,43 @@ def detail_figures() -> list[Column]:
     return [sum_or_zero("quantity").alias("quantity"), F.avg("unit_price").alias("unit_price")]
 
 
-def order_details(flat: DataFrame) -> DataFrame:
+def order_details(flat: DataFrame, date_formats: Sequence[str] = MOMENT_FORMATS) -> DataFrame:
     """`detail_figures` per invoice and product."""
-    return keyed_lines(flat).distinct().groupBy(*ORDER_DETAILS.primary_key).agg(*detail_figures())
+    lines = keyed_lines(flat, date_formats).distinct()
+    return lines.groupBy(*ORDER_DETAILS.primary_key).agg(*detail_figures())
+
 
+def exact_order_details(flat: DataFrame, date_formats: Sequence[str] = MOMENT_FORMATS) -> DataFrame:
+    """`order_details` for a database: a sum that cannot overflow and a price in whole cents.
 
-def exact_order_details(flat: DataFrame) -> DataFrame:
-    """`order_details` for a database: a sum that cannot overflow and a price in whole cents."""
-    has_decimals = isinstance(flat.schema["unit_price"].dataType, DecimalType)
-    mean_in_cents = decimal_mean_in_cents if has_decimals else double_mean_in_cents
-    return (
-        keyed_lines(flat)
-        .distinct()
-        .groupBy(*ORDER_DETAILS.primary_key)
-        .agg(
-            sum_or_zero(F.col("quantity").cast("decimal(28,0)")).alias("quantity"),
-            mean_in_cents(F.col("unit_price")).alias("unit_price"),
-        )
-    )
+    Prices are doubles, or number text with any number of decimals.
+    """
+    lines = keyed_lines(flat, date_formats)
+    key, price = ORDER_DETAILS.primary_key, F.col("unit_price")
+    if "unit_price" in columns_of_type(flat, "string"):
+        parts = {"unit_price": leading_value(price), "digits": further_digits(price)}
+        lines = lines.withColumns(parts).distinct()
+        lines = lines.unionByName(carried_amounts(lines, key, "digits"), allowMissingColumns=True)
+        mean = decimal_mean_in_cents(price, F.col("carried"))
+    else:
+        lines, mean = lines.distinct(), double_mean_in_cents(price)
+    quantity = sum_or_zero(F.col("quantity").cast("decimal(28,0)"))
+    return lines.groupBy(*key).agg(quantity.alias("quantity"), mean.alias("unit_price"))
 
 
 def normalize(
-    flat: DataFrame, order_by: str = ROW_NO, *, for_database: bool = False
+    flat: DataFrame,
+    order_by: str = ROW_NO,
+    *,
+    for_database: bool = False,
+    date_formats: Sequence[str] = MOMENT_FORMATS,
 ) -> dict[str, DataFrame]:
     """The four tables in load order; `for_database`, with `exact_order_details`."""
     require_columns(flat, [order_by, *(field.name for field in LAYOUT.fields)])
+    details = exact_order_details if for_database else order_details
     return {
         CUSTOMERS.name: customers(flat, order_by),
         PRODUCTS.name: products(flat, order_by),
-        INVOICES.name: invoices(flat, order_by),
-        ORDER_DETAILS.name: exact_order_details(flat) if for_database else order_details(flat),
+        INVOICES.name: invoices(flat, order_by, date_formats),
+        ORDER_DETAILS.name: details(flat, date_formats),
     }
