@@ -16,8 +16,10 @@ from normalform.plans.retail.model import INVOICES
 from normalform.plans.titles import jobs as titles
 from normalform.plans.titles.model import SHOWS
 from normalform.sinks.commits import CommitLog
+from normalform.sinks.sql_script import SqlScript
 from normalform.sources.csv_files import CsvFiles
-from normalform.sources.csv_input import open_dataset
+from normalform.sources.csv_input import fingerprint, open_dataset, tells_datasets_apart
+from normalform.storage import Location
 
 logger = logging.getLogger(__name__)
 
@@ -36,6 +38,11 @@ SCRIPT_JOBS = {
 
 _FIGURES = ("file_count", "unusable_files", "good_records", "bad_records", "main_rows")
 
+_REFUSAL = (
+    "%s: a database will refuse this script for %d broken rules; "
+    "see its report `violations`, or leave those rows out with --skip-invalid"
+)
+
 
 def run_all_datasets(
     spark: SparkSession,
@@ -47,10 +54,15 @@ def run_all_datasets(
 ) -> DataFrame:
     """Write each data set's SQL script to `<output>/<dataset>`, and return the run log.
 
-    The log is committed in `output` after every data set. With `resume`, those that it shows as
-    done with the same input and options are skipped. A failure is logged as such, does not hold up
-    the other data sets, and is raised at the end.
+    `source` holds the table raw_files or a subfolder per data set. The log is committed in `output`
+    after every data set. With `resume`, those that it shows as done with the same files and options
+    are skipped. A failure is logged as such, does not hold up the other data sets, and is raised
+    at the end.
     """
+    if not Location(spark, source).exists():
+        raise FileNotFoundError(source)
+    if not tells_datasets_apart(spark, source) and Location(spark, source).size():
+        raise ValueError(f"{source} has neither raw_files nor a subfolder {', '.join(SCRIPT_JOBS)}")
     log = CommitLog(spark, output_or_scratch(spark, output, "scripts"))
     version, record = log.latest()
     run = {"source": source, "skip_invalid": skip_invalid}
@@ -58,18 +70,24 @@ def run_all_datasets(
 
     failures = {}
     for dataset, job in SCRIPT_JOBS.items():
-        if entries.get(dataset, {}).get("status") == "done":
-            logger.info("%s is already done", dataset)
-            continue
+        script, entry = (log.root / dataset).path, entries.get(dataset, {})
         try:
             with scratch_scope():
+                # Taken first, so that a file that arrives during the run is noticed by the next.
+                seen = fingerprint(spark, source, dataset)
+                if entry.get("status") == "done" and entry.get("fingerprint") == seen:
+                    logger.info("%s is already done", dataset)
+                    continue
                 files = open_dataset(spark, source, dataset)
-                scripted = job.write_script(files, (log.root / dataset).path, skip_invalid)
-                entries[dataset] = {"status": "done", **_figures(scripted, job.main_table)}
+                scripted = job.write_script(files, script, skip_invalid)
+                figures = _figures(scripted, job.main_table, SqlScript(spark, script))
+                entries[dataset] = {"status": "done", "fingerprint": seen, **figures}
         except Exception as error:
             entries[dataset] = {"status": "failed", "error": str(error)}
             failures[dataset] = error
         logger.info("%s: %s", dataset, entries[dataset])
+        if not skip_invalid and (violations := entries[dataset].get("violations")):
+            logger.warning(_REFUSAL, dataset, violations)
         log.publish({"run": run, "datasets": entries}, version)
         version += 1
     if failures:
@@ -85,7 +103,7 @@ def run_all_datasets(
     )
 
 
-def _figures(scripted: ScriptedTables, main_table: str) -> dict[str, int]:
+def _figures(scripted: ScriptedTables, main_table: str, script: SqlScript) -> dict[str, int]:
     delivery = scripted.delivery
     counted = (
         delivery.files,
@@ -94,4 +112,5 @@ def _figures(scripted: ScriptedTables, main_table: str) -> dict[str, int]:
         delivery.bad,
         scripted.tables[main_table],
     )
-    return dict(row_counts(dict(zip(_FIGURES, counted))).collect())
+    tables = dict(zip(_FIGURES, counted), violations=script.report("violations"))
+    return dict(row_counts(tables).collect())

@@ -1,8 +1,10 @@
 """From CSV files to a script, and from there into a database. All sample files are made up."""
 
+import random
 import re
 from datetime import date, time
 from decimal import Decimal
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,11 +12,13 @@ from pyspark.sql import functions as F
 from normalform.plans.clinical.jobs import clinical_csv_to_sql
 from normalform.plans.clinical.jobs import write_script as write_clinical_script
 from normalform.plans.deliveries import run_all
-from normalform.plans.retail.jobs import retail_csv_to_sql
+from normalform.plans.retail import model as retail
+from normalform.plans.retail.jobs import retail_csv_to_sql, retail_date_spellings
+from normalform.plans.titles import model as titles
 from normalform.plans.titles.jobs import titles_csv_to_sql
-from normalform.schema import TableSpec
+from normalform.schema import ColumnSpec, TableSpec
 from normalform.sinks.commits import CommitLog
-from normalform.sinks.sql_script import SqlScript
+from normalform.sinks.sql_script import MAX_COLUMNS, SqlScript, create_table
 from normalform.sources.csv_input import open_dataset
 from tests import made_up
 from tests import plain_python as plain
@@ -264,3 +268,120 @@ def test_a_restart_redoes_only_the_failed_dataset(spark, deliver, output, monkey
             ("clinical", 3, 1, 0, 4, 0, 3),
         ],
     )
+
+
+def test_a_rerun_redoes_only_the_dataset_whose_files_changed(spark, tmp_path, output, caplog):
+    folder = tmp_path / "raw" / "retail"
+    folder.mkdir(parents=True)
+    (folder / "a.csv").write_text(RETAIL)
+    (folder / "empty.csv").touch()
+    absent = [("titles", 1, 0, 0, 0, 0, 0), ("clinical", 3, 0, 0, 0, 0, 0)]
+    log = run_all.run_all_datasets(spark, str(folder.parent), output)
+    assert_same_rows(log, [*absent, ("retail", 2, 2, 1, 5, 0, 3)])
+    finished = SqlScript(spark, f"{output}/titles").files()
+    assert "--skip-invalid" not in caplog.text
+
+    (folder / "b.csv").write_text(f"{made_up.RETAIL_HEADER}\n103,,Loose,4,,5,7,Peru\n")
+    log = run_all.run_all_datasets(spark, str(folder.parent), output)
+    assert_same_rows(log, [*absent, ("retail", 2, 3, 1, 6, 0, 4)])
+    assert SqlScript(spark, f"{output}/titles").files() == finished
+    assert re.search("retail: .* 1 broken rules.*--skip-invalid", caplog.text)
+    with pytest.raises(ValueError, match="nor a subfolder"):
+        run_all.run_all_datasets(spark, str(folder), output)
+
+
+def test_declared_types_and_keys():
+    # A star marks the columns of the primary key.
+    show_id = "*show_id VARCHAR(20)"
+    expected = {
+        "actors": "*actor_id SERIAL, name VARCHAR(500)",
+        "shows": f"{show_id}, type VARCHAR(50), title VARCHAR(500), date_added VARCHAR(100), "
+        "release_year INT, rating VARCHAR(50), duration VARCHAR(100), description TEXT",
+        "shows_actors": f"{show_id}, *actor_id INT",
+        "directors": "*director_id SERIAL, name VARCHAR(255) NOT NULL",
+        "countries": "*country_id SERIAL, name VARCHAR(100) NOT NULL",
+        "genres": "*genre_id SERIAL, name VARCHAR(100) NOT NULL",
+        "shows_directors": f"{show_id}, *director_id INT",
+        "shows_countries": f"{show_id}, *country_id INT",
+        "shows_genres": f"{show_id}, *genre_id INT",
+        "Customers": "*CustomerID INT, Country VARCHAR(100)",
+        "Products": "*StockCode VARCHAR(50), Description TEXT",
+        "Invoices": "*InvoiceNo VARCHAR(50), CustomerID INT, Date DATE, Time TIME",
+        "Order_Details": "*InvoiceNo VARCHAR(50), *StockCode VARCHAR(50), Quantity INT, "
+        "UnitPrice DECIMAL(10,2)",
+    }
+    for spec, (name, columns) in zip([*titles.SPECS, *retail.SPECS], expected.items(), strict=True):
+        key = ", ".join(re.findall(r"\*(\w+)", columns))
+        declared = f"{name} ( {columns.replace('*', '')}, PRIMARY KEY ({key})"
+        assert declared in " ".join(create_table(spec).split())
+
+
+def test_any_number_of_metrics_and_any_header_is_scripted(spark, deliver, output):
+    metrics = [f"d1_m{number}" for number in range(2000)]
+    wide = f"{made_up.CLINICAL_HEADER},_record,{','.join(metrics)}\n1,2,F,A,3,own"
+    wide += "".join(f",{number}" for number in range(2000))
+    narrow = f"{made_up.CLINICAL_HEADER},apache_3j_bodysystem,d1_m7\n2,2,F,A,3,Sepsis,5"
+    columns = clinical_csv_to_sql(spark, deliver(("clinical", wide), ("clinical", narrow)), output)
+    assert {
+        ("encuentros", "record", "VARCHAR(255)", False, 2),
+        ("diagnosticos", "apache_3j_bodysystem", "VARCHAR(255)", False, 2),
+    } <= set(columns.collect())
+    expected = [(1, name, number) for number, name in enumerate(metrics)]
+    expected += [(2, name, 5 if name == "d1_m7" else 0) for name in metrics]
+    database = run_script(script_text(spark, output))
+    assert_same_rows(database.sql("FROM mediciones").fetchall(), expected)
+
+
+def test_a_table_too_wide_for_the_database_is_refused():
+    columns = [ColumnSpec(f"c{number}", "INT") for number in range(MAX_COLUMNS + 1)]
+    assert create_table(TableSpec("wide", columns[1:]))
+    with pytest.raises(ValueError, match="wide has more than"):
+        create_table(TableSpec("wide", columns))
+
+
+def test_mean_prices_are_exact_at_any_number_of_decimals(spark):
+    rng, nines = random.Random(2), "9" * 40
+    groups = [
+        [f"0.004{nines}"],
+        [f"-0.004{nines}"],
+        ["1.0000000000000000001", "1.0000000000000000002", "01.00000000000000000020"],
+        ["0", "-0.00000000", "2"],
+        [f"{10**18 - n}.5" for n in range(1, 300)],
+    ]
+    for _ in range(100):
+        # Two long numbers whose mean lies at, or a hair beside, half a cent.
+        scale, tie = rng.randrange(4, 45), rng.choice([-1, 1]) * (10 * rng.randrange(99) + 5)
+        first = rng.randrange(-(10**scale), 10**scale)
+        pair = first, 2 * tie * 10 ** (scale - 3) - first + rng.randint(-1, 1)
+        groups.append([format(Decimal(f"{units}e-{scale}"), "f") for units in pair])
+
+    expected = []
+    for number, prices in enumerate(groups):
+        values = set(map(Fraction, prices))
+        cents = 100 * sum(values) / len(values)
+        rounded = int(cents + Fraction(1 if cents > 0 else -1, 2))
+        expected.append((str(number), "A", Decimal(len(values)), Decimal(rounded).scaleb(-2)))
+    lines = [(str(n), "A", "", 1, "", p, 1, "") for n, prices in enumerate(groups) for p in prices]
+    flat = spark.createDataFrame(lines, [field.name for field in retail.LAYOUT.fields])
+    assert_same_rows(retail.exact_order_details(flat), expected)
+
+
+def test_other_date_formats_are_reported_and_can_be_read(spark, deliver, output):
+    dates = ["1/2/2024 9:05", "31/12/2024 9:05", "2010-12-01 08:26", "2010-12-03 08:26"]
+    dates += ["", "2/30/2024 1:00"]
+    lines = [f"{number},A,,1,{text},1,7,UK" for number, text in enumerate(dates)]
+    source = deliver(("retail", "\n".join([made_up.RETAIL_HEADER, *lines])))
+    assert_same_rows(
+        retail_date_spellings(spark, source).drop("file_id"),
+        [
+            ("M/d/yyyy H:mm", 1, 1, "2024-01-02 09:05:00", "2024-01-02 09:05:00"),
+            ("d/M/yyyy H:mm", 1, 2, "2024-12-31 09:05:00", "2024-12-31 09:05:00"),
+            ("yyyy-MM-dd HH:mm", 2, 3, "2010-12-01 08:26:00", "2010-12-03 08:26:00"),
+            ("missing", 1, 5, None, None),
+            ("unreadable", 1, 6, None, None),
+        ],
+    )
+    retail_csv_to_sql(spark, source, output, date_formats=["d/M/yyyy H:mm"])
+    database = run_script(script_text(spark, output))
+    days = database.sql("SELECT Date FROM Invoices ORDER BY InvoiceNo")
+    assert days.fetchall() == list(zip([date(2024, 2, 1), date(2024, 12, 31), *[None] * 4]))
