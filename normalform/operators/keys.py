@@ -1,15 +1,12 @@
 """Discovery of undeclared primary keys."""
 
 from collections.abc import Sequence
-from math import comb
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from normalform.functions.constants import constant, constant_table
-from normalform.operators.dependencies import ColumnSets, column_subsets
-
-MAX_COLUMN_SETS = 5000
+from normalform.operators.column_sets import ColumnSets, in_passes, next_level
 
 # How many hashes per column set an estimate rests on, for a standard error of about 1%.
 _HASHES_PER_ESTIMATE = 8192
@@ -19,61 +16,66 @@ def discover_keys(df: DataFrame, required_percent: int, max_size: int | None = N
     """The minimal column sets that tell apart at least `required_percent` of the distinct rows.
 
     Supersets of a key are keys and subsets of a non-key are not, so exact counts of the minimal
-    keys and the maximal non-keys settle every set. Estimates only suggest where that border runs.
-    It is then counted exactly, and again wherever a count moves it, so the result is exact.
+    keys and the maximal non-keys settle every set. Estimates suggest, size by size, where that
+    border runs. It is then counted exactly, and again wherever a count moves it, so the result is
+    exact.
     """
-    width = len(df.columns)
-    max_size = max_size or width
-    if width > 63 or sum(comb(width, size + 1) for size in range(max_size)) > MAX_COLUMN_SETS:
-        raise ValueError("too many column sets to search; choose fewer columns or lower max_size")
-    sets = [frozenset(columns) for columns in column_subsets(df.columns, max_size)]
     table = ColumnSets.of_distinct_rows(df)
     row_count = table.row_count
     needed = -(-row_count * required_percent // 100)
-    estimates = _estimate_distinct(table, sets, row_count) if row_count else {}
+    estimates: dict[tuple[str, ...], float] = {}
     counted: dict[frozenset[str], int] = {}
 
-    def seems_key(columns: frozenset[str]) -> bool:
-        if any(known <= columns for known, count in counted.items() if count >= needed):
+    def seems_key(columns: tuple[str, ...]) -> bool:
+        if any(known.issubset(columns) for known, count in counted.items() if count >= needed):
             return True
-        if any(known >= columns for known, count in counted.items() if count < needed):
+        if any(known.issuperset(columns) for known, count in counted.items() if count < needed):
             return False
         return estimates[columns] >= needed
 
     while True:
-        keys = {columns for columns in estimates if seems_key(columns)}
-        others = estimates.keys() - keys
-        minimal = [columns for columns in keys if not any(key < columns for key in keys)]
-        maximal = [columns for columns in others if not any(other > columns for other in others)]
-        border = [columns for columns in minimal + maximal if columns not in counted]
+        minimal, maximal = [], set()
+        level = [(name,) for name in sorted(df.columns) if row_count]
+        while level:
+            if unknown := [columns for columns in level if columns not in estimates]:
+                estimates |= _estimate_distinct(table, unknown, row_count)
+            others = {columns for columns in level if not seems_key(columns)}
+            minimal += [columns for columns in level if columns not in others]
+            maximal -= {(*c[:i], *c[i + 1 :]) for c in others for i in range(len(c))}
+            maximal |= others
+            level = [] if len(level[0]) == max_size else next_level(others)
+        border = [c for c in [*minimal, *sorted(maximal)] if frozenset(c) not in counted]
         if not border:
             break
-        counted |= zip(border, table.distinct_counts([sorted(columns) for columns in border]))
+        counted |= zip(map(frozenset, border), table.distinct_counts(border))
 
     return constant_table(
         df.sparkSession,
-        [(sorted(columns), counted[columns], row_count) for columns in minimal],
+        [(columns, counted[frozenset(columns)], row_count) for columns in minimal],
         "key_columns array<string>, distinct_count bigint, row_count bigint",
     )
 
 
 def _estimate_distinct(
-    table: ColumnSets, sets: Sequence[frozenset[str]], row_count: int
-) -> dict[frozenset[str], float]:
+    table: ColumnSets, sets: Sequence[tuple[str, ...]], row_count: int
+) -> dict[tuple[str, ...], float]:
     """Estimate each set's distinct combinations from how many of their hashes are very small.
 
-    Cells are hashed once per row, and a combination's hash is the XOR of its cells' hashes.
+    The sets are of one size. Cells are hashed once per row, and a combination's hash is the XOR of
+    its cells' hashes.
     """
     share = min(1.0, _HASHES_PER_ESTIMATE / row_count)
-    positions = range(len(table.columns))
-    masks = [sum(1 << table.columns.index(name) for name in columns) for columns in sets]
-    # Moving a bit to the top and back fills the word with it.
-    combined = " ^ ".join(f"(hash_{i} & (mask << {63 - i} >> 63))" for i in positions)
-    small = (
-        table.rows.selectExpr(*(f"xxhash64({i}, cells[{i}]) AS hash_{i}" for i in positions))
-        .withColumn("mask", F.explode(constant(masks, "array<bigint>")))
-        .selectExpr("mask", f"({combined}) >>> 2 AS hash")
-        .where(F.col("hash") < int(share * 2**62))
-    )
-    counts = dict(small.distinct().groupBy("mask").count().collect())
-    return {columns: counts.get(mask, 0) / share for mask, columns in zip(masks, sets)}
+    hashes = ", ".join(f"xxhash64({i}, cells[{i}])" for i in range(len(table.columns)))
+    combined = " ^ ".join(f"hashes[positions[{i}]]" for i in range(len(sets[0])))
+    estimates = {}
+    for some in in_passes(sets):
+        positions = constant([table.positions(columns) for columns in some], "array<array<int>>")
+        small = (
+            table.rows.selectExpr(f"array({hashes}) AS hashes")
+            .select("hashes", F.posexplode(positions).alias("set", "positions"))
+            .selectExpr("set", f"({combined}) >>> 2 AS hash")
+            .where(F.col("hash") < int(share * 2**62))
+        )
+        counts = dict(small.distinct().groupBy("set").count().collect())
+        estimates |= {columns: counts.get(i, 0) / share for i, columns in enumerate(some)}
+    return estimates

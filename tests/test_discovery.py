@@ -3,15 +3,18 @@
 import random
 from itertools import combinations, permutations
 
+import pyarrow.parquet as pq
 import pytest
 
+from normalform.execution import side_by_side
 from normalform.operators import keys
-from normalform.operators.dependencies import ColumnSets, Dependency
+from normalform.operators.column_sets import ColumnSets, column_subsets
+from normalform.operators.dependencies import Dependency, DependencyTable
 from normalform.operators.design import Entity, choose_entities, design_tables
 from normalform.operators.inclusions import discover_inclusions
 from normalform.plans.discovery.structure import third_normal_form_design, write_design
 from normalform.sinks.table_set import TableSet
-from normalform.sources.tables import FLAT_TABLES
+from normalform.sources.tables import FLAT_TABLES, read_table
 from tests import plain_python as plain
 from tests.support import assert_same_rows
 
@@ -74,6 +77,7 @@ def test_planted_structure_is_found(enrolments):
         Entity(("student",), ("town",)),
         Entity(("town",), ("region",)),
         Entity(("course", "term"), ("room",)),
+        Entity(("course", "student", "term"), ("tags", "constant")),
     ]
 
 
@@ -97,7 +101,7 @@ def test_columns_that_determine_each_other_share_one_table():
 
 
 def test_screening_never_overstates_the_rows_to_remove(enrolments):
-    table = ColumnSets.of(enrolments.drop("row_no"))
+    table = DependencyTable.of(enrolments.drop("row_no"))
     screenings = table.screen([(name,) for name in table.columns])
     exact = table.rows_to_remove([Dependency((a,), b) for a, b in permutations(table.columns, 2)])
     assert all(screenings[left].at_least[right] <= rows for (left, right), rows in exact.items())
@@ -126,3 +130,65 @@ def test_inclusions_among_more_columns_than_a_word_has_bits(spark):
         discover_inclusions(tables, {"parent": "id"}),
         [("wide.c63", "parent.id", 4, 2), ("wide.c64", "parent.id", 4, 1)],
     )
+
+
+@pytest.mark.parametrize("folder", ["medium_dir", "large_dir"])
+def test_the_flat_tables_give_their_known_entities(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    tables = [read_table(spark, data_dir, name) for name in FLAT_TABLES]
+    designs = side_by_side(lambda flat: design_tables(flat, "row_no"), tables)
+    found = {",".join(e.key): set(e.attributes) for design in designs for e in design.entities}
+    expected = {
+        "show_id": {"title", "description", "director", "cast_list", "country", "listed_in"},
+        "customer_id": {"country"},
+        "stock_code": {"description"},
+        "invoice_no": {"invoice_date", "customer_id"},
+        "patient_id": {"gender", "ethnicity"},
+        "icu_id": {"icu_type", "hospital_id"},
+        "apache_3j_diagnosis": {"apache_3j_bodysystem"},
+        "encounter_id": {"patient_id", "icu_id", "apache_3j_diagnosis", "died", "elective"},
+    }
+    assert all(expected[key] <= found.get(key, set()) for key in expected), str(found)
+    # Lines have a natural key, only series last for seasons, and prices fall with the quantity.
+    genuine = {
+        "invoice_no,stock_code": {"quantity", "unit_price"},
+        "duration": {"show_type"},
+        "quantity,stock_code": {"unit_price"},
+    }
+    assert all(found[key] <= genuine.get(key, set()) for key in found.keys() - expected), str(found)
+
+
+def test_a_shuffled_key_determines_nothing(spark, medium_dir):
+    columns = "row_no patient_id gender ethnicity icu_admit_source d10_score died elective".split()
+    rows = pq.read_table(f"{medium_dir}/icu_rows.parquet", columns=columns)
+    shuffled = rows["patient_id"].take(random.Random(0).sample(range(len(rows)), len(rows)))
+    flat = spark.createDataFrame(rows.set_column(1, "patient_id", shuffled))
+    design = design_tables(flat.withColumn("visit", flat.row_no), "row_no")
+    assert [entity.key for entity in design.entities] == [("visit",)]
+
+
+def test_a_key_of_three_columns_is_found(spark):
+    rows = spark.range(3000).selectExpr(
+        "id AS row_no", "id AS ticket", *(f"pmod(hash(id, {n}), 5) AS c{n}" for n in range(4))
+    )
+    design = design_tables(rows.selectExpr("*", "pmod(hash(c0, c1, c3), 9) AS fare"), "row_no")
+    assert design.entities == [
+        Entity(("c0", "c1", "c3"), ("fare",)),
+        Entity(("ticket",), ("c0", "c1", "c2", "c3")),
+    ]
+
+
+def test_keys_of_a_wide_table(spark):
+    digits = ["id % 10 AS a", "id div 10 % 10 AS b", "id div 100 AS c", "id AS serial"]
+    table = spark.range(1000).selectExpr(*digits, *(f"id % 2 + {n} AS z{n}" for n in range(11)))
+    found = keys.discover_keys(table, 95)
+    assert_same_rows(found, [(["serial"], 1000, 1000), (["a", "b", "c"], 1000, 1000)])
+
+
+def test_a_frequent_value_is_not_sent_to_one_task(spark, like_a_cluster):
+    columns = "if(id % 3 = 0, NULL, id) AS a", "id % 7 AS b", "id % 11 AS c"
+    rows = spark.range(9000).selectExpr(*columns)
+    table, sets = ColumnSets.of(rows), [s for s in column_subsets("abc", 3) if "a" in s]
+    assert table.distinct_counts(sets) == [6001, 6007, 6011, 6077]
+    (by_anchor, _), _ = table._routed(sets)
+    assert by_anchor.count() == 6000 * len(sets)
