@@ -14,6 +14,7 @@ from normalform.plans.deliveries.run_all import SCRIPT_JOBS, run_all_datasets
 from normalform.plans.exports import REPORTS, export_files, row_counts
 from normalform.session import get_session
 from normalform.sinks.sql_script import SqlScript
+from normalform.sinks.table_set import TableSet
 from normalform.sources.csv_input import open_dataset
 
 _SOURCE_HELP = "a CSV file, a folder or pattern of them, or a data folder with raw_files"
@@ -58,6 +59,11 @@ def _parser() -> argparse.ArgumentParser:
     script.add_argument("dataset", choices=SCRIPT_JOBS)
     script.add_argument("--tables", help="also export the normalized tables to this folder")
     script.add_argument("--format", choices=("csv", "parquet"), default="csv", help="for --tables")
+    script.add_argument(
+        "--date-format",
+        action="append",
+        help="for retail: a format of invoice dates, such as 'yyyy-MM-dd HH:mm'; may be repeated",
+    )
     run_all.add_argument("--fresh", action="store_true", help="redo the finished data sets too")
     for writer in (script, run_all):
         writer.add_argument("source", help=_SOURCE_HELP)
@@ -67,6 +73,7 @@ def _parser() -> argparse.ArgumentParser:
         )
 
     command("script-files", _script_files).add_argument("output", help="the script's folder")
+    command("tables", _tables).add_argument("output", help="a folder of exported tables")
 
     query = command("query", _query)
     query.add_argument("name", choices=available_queries(), metavar="name", help="see `list`")
@@ -81,10 +88,13 @@ def _parser() -> argparse.ArgumentParser:
 
 def _script(arguments: argparse.Namespace) -> None:
     """Normalize one data set's CSV files into an SQL load script."""
+    options = {"date_formats": arguments.date_format} if arguments.date_format else {}
+    if options and arguments.dataset != "retail":
+        raise SystemExit("--date-format applies to retail only")
     spark = get_session()
     files = open_dataset(spark, arguments.source, arguments.dataset)
     job = SCRIPT_JOBS[arguments.dataset]
-    scripted = job.write_script(files, arguments.output, arguments.skip_invalid)
+    scripted = job.write_script(files, arguments.output, arguments.skip_invalid, **options)
     if arguments.tables:
         export_files(spark, scripted.tables, arguments.tables, arguments.format)
     reports = {name: SqlScript(spark, arguments.output).report(name) for name in REPORTS}
@@ -102,6 +112,15 @@ def _script_files(arguments: argparse.Namespace) -> None:
     print(*SqlScript(get_session(), arguments.output).files(), sep="\n")
 
 
+def _tables(arguments: argparse.Namespace) -> None:
+    """Print each table's current folders, and the superseded ones that can be deleted."""
+    tables = TableSet(get_session(), arguments.output)
+    for name, folders in tables.listing().items():
+        for state, paths in zip(("current", "superseded"), folders):
+            for path in paths:
+                print(name, state, (tables.root / path).path, sep="\t")
+
+
 def _query(arguments: argparse.Namespace) -> None:
     """Run a job or report by name."""
     query = available_queries()[arguments.name]

@@ -7,6 +7,7 @@ is overwritten or deleted.
 """
 
 import json
+import re
 import uuid
 from bisect import bisect_left
 from itertools import count
@@ -40,3 +41,9 @@ class CommitLog:
 def new_folder_name(after: int) -> str:
     """A folder name for one attempt at the commit that follows `after`."""
     return f"v{after + 1:06d}-{uuid.uuid4().hex[:12]}"
+
+
+def commit_of_folder(name: str) -> int:
+    """The commit that a folder was written for, or 0 if `new_folder_name` did not name it."""
+    found = re.fullmatch(r"v(\d+)-[0-9a-f]{12}", name)
+    return int(found[1]) if found else 0

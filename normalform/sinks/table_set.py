@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from normalform.execution import side_by_side
 from normalform.operators.dedup import keep_last
-from normalform.sinks.commits import CommitLog, new_folder_name
+from normalform.sinks.commits import CommitLog, commit_of_folder, new_folder_name
 from normalform.storage import Location
 
 # A table with more folders than this has its newest ones merged.
@@ -43,13 +43,15 @@ class _Table:
     key: Sequence[str] = ()
     version: str | None = None
 
-    def read(self, root: Location) -> DataFrame:
+    def read(self, root: Location, matching: DataFrame | None = None) -> DataFrame:
         rows = root.spark.read.load(
             [f"{root.path}/{folder}" for folder in self.folders],
             self.file_format,
             StructType.fromJson(self.schema),
             **_READ_OPTIONS.get(self.file_format, {}),
         )
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
         has_versions = self.key and len(self.folders) > 1
         return keep_last(rows, self.key, self.version) if has_versions else rows
 
@@ -77,6 +79,19 @@ class TableSet:
         tables = self.begin().tables
         return {name: [(self.root / f).path for f in tables[name].folders] for name in tables}
 
+    def listing(self) -> dict[str, tuple[Sequence[str], Sequence[str]]]:
+        """Each table's current and superseded folders, relative to the root.
+
+        Superseded folders can be deleted. Those of a commit that may yet happen are not listed.
+        """
+        last, record = self._log.latest()
+        listing = {}
+        for name, table in record.get("tables", {}).items():
+            found = (self.root / name).names()
+            ended = [f"{name}/{folder}" for folder in found if 0 < commit_of_folder(folder) <= last]
+            listing[name] = table["folders"], [f for f in ended if f not in table["folders"]]
+        return listing
+
     def begin(self, load_id: str | None = None, batch: int | None = None) -> "Load":
         """Start a load. One with a `load_id`, or for a `batch` of a stream, happens only once."""
         return Load(self._log, load_id, batch)
@@ -99,6 +114,9 @@ class Load:
 
     A load with an id notes each table that it has finished. Started again after a stop, it takes
     those over instead of writing them anew; started again after its commit, it changes nothing.
+
+    A batch of a stream may be committed in steps. Each but the last is a load without a `batch`
+    that sets how far it has `reached`.
     """
 
     def __init__(self, log: CommitLog, load_id: str | None, batch: int | None):
@@ -109,17 +127,21 @@ class Load:
         done, last_batch = record.get("loads", []), record.get("batch", -1)
         self.is_committed = load_id in done or (batch is not None and batch <= last_batch)
         self.batch = last_batch if batch is None else batch
+        self.reached = record.get("reached") if batch is None else None
         self._loads, self._notes = done, None
         if load_id is not None:
             digest = hashlib.sha256(load_id.encode()).hexdigest()[:16]
             self._loads = [*done, load_id]
             self._notes = log.root / f"_staged/{self._after + 1:012d}-{digest}"
 
-    def read(self, name: str) -> DataFrame:
-        """A table with this load's change to it, if that has been made."""
+    def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
+        """A table with this load's change to it, if that has been made.
+
+        `matching` holds values of key columns. Other rows go before any versions are compared.
+        """
         if name not in self.tables:
             raise KeyError(f"{self._log.root.path} has no table {name}")
-        return self.tables[name].read(self._log.root)
+        return self.tables[name].read(self._log.root, matching)
 
     def read_or_empty(self, name: str, like: DataFrame) -> DataFrame:
         return self.read(name) if name in self.tables else like.limit(0)
@@ -144,7 +166,7 @@ class Load:
         if not self.is_committed:
             tables = {name: asdict(table) for name, table in sorted(self.tables.items())}
             record = {"tables": tables, "loads": self._loads, "batch": self.batch}
-            self._log.publish(record, self._after)
+            self._log.publish({**record, "reached": self.reached}, self._after)
             self.is_committed = True
 
     def _stage(self, name: str, rows: DataFrame, table: _Table) -> None:

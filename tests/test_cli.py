@@ -1,10 +1,12 @@
 """The command line, from CSV files on disk to a script that loads."""
 
+import csv
 from pathlib import Path
 
 import pytest
 
 from normalform.cli import available_queries, main
+from normalform.plans.deliveries.manifest import export_manifest
 from normalform.sinks.table_set import TableSet
 from tests.support import run_script, script_text
 from tests.test_sql_scripts import CLINICAL, RETAIL, TITLES
@@ -45,3 +47,26 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     main(["list"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
     assert listed.keys() == available_queries().keys()
+
+
+def test_current_and_superseded_folders_are_listed(spark, tmp_path, capsys):
+    tables, written = TableSet(spark, str(tmp_path)), []
+    for size in (1, 2):
+        tables.replace({"t": spark.range(size)})
+        written += tables.folders()["t"]
+    tables.begin().replace("t", spark.range(3))
+    main(["tables", str(tmp_path)])
+    lines = capsys.readouterr().out.splitlines()
+    assert lines == [f"t\tcurrent\t{written[1]}", f"t\tsuperseded\t{written[0]}"]
+
+
+def test_the_manifest_leads_a_plain_reader_to_the_current_rows(spark, small_dir, tmp_path):
+    def records(file):
+        with file.open(newline="", encoding="utf-8") as text:
+            return len(list(csv.DictReader(text)))
+
+    listed = export_manifest(spark, small_dir, str(tmp_path)).collect()
+    assert len(listed) == 18
+    for table in listed:
+        assert sum(map(records, (tmp_path / table.folder).glob("*.csv"))) == table.row_count > 0
+        assert len(set(table.superseded_folders) - {table.folder}) == 1
