@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from normalform.execution import materialize
 from normalform.functions.text import LIST_SEPARATOR, split_list, strip
 from normalform.operators.ordering import number_rows
 
@@ -38,12 +39,14 @@ def build_bridge(items: DataFrame, catalog: DataFrame) -> DataFrame:
 def new_catalog_entries(df: DataFrame, catalog: DataFrame) -> DataFrame:
     """Entries for the values of `df` that an (id, value) `catalog` lacks.
 
-    They are numbered in code point order from above its highest id; gaps are not reused.
+    They are numbered in code point order from above its highest id; gaps are not reused. While the
+    values are few enough to be broadcast, the catalog is scanned but not shuffled.
     """
     id_column, column = catalog.columns
     highest = catalog.agg(F.max(id_column)).first()[0]
-    known = catalog.select(column).distinct()
-    unknown = _distinct_values(df, column).join(known, column, "left_anti")
+    values = materialize(_distinct_values(df, column))
+    known = catalog.join(values, column, "left_semi").select(column).distinct()
+    unknown = values.join(known, column, "left_anti")
     return number_rows(unknown, [column], id_column, first=(highest or 0) + 1)
 
 

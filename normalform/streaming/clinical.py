@@ -33,10 +33,9 @@ def maintain_patients(
         load.upsert("patient_versions", changed, model.PATIENT_COLUMNS, BATCH_ID)
         last = F.max_by(F.struct("gender", "ethnicity", "since_row_no"), "since_row_no")
         patients = (
-            load.read("patient_versions")
+            load.read("patient_versions", matching=changed.select("patient_id"))
             .groupBy("patient_id")
             .agg(last.alias("last"), F.count("*").alias("version_count"))
-            .join(changed, "patient_id", "left_semi")
             .select("patient_id", "last.*", "version_count", batch_id)
         )
         load.upsert("patients", patients, ["patient_id"], BATCH_ID)

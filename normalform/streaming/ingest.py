@@ -14,11 +14,13 @@ from normalform.sources import csv_layouts
 from normalform.sources.csv_files import cell_at, from_contents
 from normalform.sources.csv_layouts import Layout
 from normalform.sources.tables import stream_table
-from normalform.streaming.runner import CATCH_UP, Trigger, start
+from normalform.streaming.runner import CATCH_UP, Steps, Trigger, start
 
 LEDGER = "ledger"
 QUARANTINE = "quarantine"
 
+FILES_PER_COMMIT = 100_000
+
 
 def ingest_files(
     files: DataFrame, layouts: Sequence[Layout], target: TableSet, trigger: Trigger = CATCH_UP
@@ -55,13 +57,13 @@ def ingest_files(
             additions[layout.dataset] = csv_layouts.typed_records(good, layout, "other_cells")
         side_by_side(lambda name: load.append(name, additions[name]), additions)
 
-    return start(files, target, ingest, trigger=trigger)
+    return start(files, target, ingest, trigger=trigger, steps=Steps("file_id", FILES_PER_COMMIT))
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Ingest what is new in raw_files, and return the ledger.
 
-    The first copy of a file wins, so all that is waiting forms one batch, whatever its order.
+    The first copy of a file wins, so all that is waiting is taken in by ranges of file_id.
     """
     target = TableSet(spark, output_or_scratch(spark, output, "ingest-stream"))
     ingest_files(stream_table(spark, data_dir, "raw_files"), LAYOUTS, target).awaitTermination()

@@ -16,8 +16,10 @@ from normalform.operators.joins import with_membership
 from normalform.operators.merge import few_rows_to_insert
 from normalform.plans.retail import model
 from normalform.sinks.table_set import Load, TableSet
-from normalform.sources.tables import read_table, stream_table
-from normalform.streaming.runner import BATCH_ID, BYTES_PER_BATCH, CATCH_UP, Trigger, start
+from normalform.sources.tables import ROW_NO, read_table, stream_table
+from normalform.streaming.runner import BATCH_ID, BYTES_PER_BATCH, CATCH_UP, Steps, Trigger, start
+
+LINES_PER_COMMIT = 1_000_000_000
 
 
 def maintain_invoices(
@@ -30,7 +32,8 @@ def maintain_invoices(
         stored = load.read_or_empty("stored_invoices", like=incoming)
         load.append("stored_invoices", few_rows_to_insert(stored, incoming, ["invoice_no"]))
 
-    return start(lines, target, add_invoices, trigger=trigger)
+    steps = Steps(ROW_NO, LINES_PER_COMMIT)
+    return start(lines, target, add_invoices, trigger=trigger, steps=steps)
 
 
 def maintain_order_details(
@@ -91,7 +94,7 @@ def stream_invoices_insert_ignore(
 ) -> DataFrame:
     """Bring a copy of stored_invoices up to date with retail_rows, and return it.
 
-    The first line wins, so all files that are waiting form one batch, whatever their order.
+    The first line wins, so all files that are waiting are taken in by ranges of row_no.
     """
     target = TableSet(spark, output_or_scratch(spark, output, "invoices-stream"))
     target.seed({"stored_invoices": read_table(spark, data_dir, "stored_invoices")})

@@ -1,11 +1,13 @@
 """Applying the batches of a stream to a table set exactly once."""
 
 from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from normalform.execution import scratch_scope
+from normalform.execution import materialize, scratch_scope
 from normalform.sinks.table_set import Load, TableSet
 
 # Bounds a batch, and with it the rows that any one key can bring into a task.
@@ -18,6 +20,17 @@ Trigger = Mapping[str, object]
 CATCH_UP: Trigger = {"availableNow": True}
 
 
+class Steps(NamedTuple):
+    """Apply a large batch in ascending ranges of `order_by`, each of about so many `rows`.
+
+    This is for jobs in which the first row wins. They have to see all waiting files at once, since
+    those need not have arrived in order, but should not lose all their work to a late failure.
+    """
+
+    order_by: str
+    rows: int
+
+
 def start(
     stream: DataFrame,
     target: TableSet,
@@ -25,6 +38,7 @@ def start(
     *,
     output_mode: str = "append",
     trigger: Trigger = CATCH_UP,
+    steps: Steps | None = None,
 ) -> StreamingQuery:
     """Start a query that commits the changes of `apply_batch` together with each batch's id.
 
@@ -42,6 +56,9 @@ def start(
             batch.write.format("noop").mode("append").save()
             return
         with scratch_scope():
+            if steps:
+                batch = _commit_early_steps(materialize(batch), target, apply_batch, steps)
+                load = target.begin(batch=batch_id)
             apply_batch(batch, load)
             load.commit()
 
@@ -52,3 +69,25 @@ def start(
         .trigger(**trigger)
         .start()
     )
+
+
+def _commit_early_steps(
+    batch: DataFrame, target: TableSet, apply_batch: Callable[[DataFrame, Load], None], steps: Steps
+) -> DataFrame:
+    """Commit all steps of a batch but the last, going on from where a stopped run got to."""
+    order = F.col(steps.order_by)
+
+    def waiting() -> DataFrame:
+        reached = target.begin().reached
+        return batch if reached is None else batch.where((order > reached) | order.isNull())
+
+    count = -(-waiting().count() // steps.rows)
+    if count > 1:
+        cuts = F.percentile_approx(order, [step / count for step in range(1, count)])
+        for bound in sorted(set(waiting().agg(cuts).first()[0] or ())):
+            with scratch_scope():
+                load = target.begin()
+                apply_batch(waiting().where(order <= bound), load)
+                load.reached = bound
+                load.commit()
+    return waiting()

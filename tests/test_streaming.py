@@ -1,12 +1,14 @@
 """Streams end up with the batch result, however their input is cut and wherever they stop."""
 
 import os
+import re
 from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from normalform.execution import materialize
 from normalform.sinks.table_set import Load, TableSet
 from normalform.streaming import clinical, duckdb_sql, ingest, retail, titles
 from tests import expected_rows, made_up
@@ -113,3 +115,44 @@ def test_every_file_is_ingested_exactly_once(run_with_stops, awkward_dir):
                 expected.append((file.file_id, no, row[required[0]], others))
         stored = [(*row[:3], dict(row.other_cells)) for row in target.read(dataset).collect()]
         assert_same_rows(stored, expected)
+
+
+@pytest.mark.parametrize("job", [retail.stream_invoices_insert_ignore, ingest.stream_csv_ingest])
+def test_a_backlog_is_committed_in_steps_that_a_stop_does_not_lose(
+    spark, awkward_dir, tmp_path, monkeypatch, job
+):
+    lines = len(plain.table(awkward_dir, "retail_rows"))
+    monkeypatch.setattr(retail, "LINES_PER_COMMIT", lines // 3 + 1)
+    monkeypatch.setattr(ingest, "FILES_PER_COMMIT", len(plain.files(awkward_dir)) // 3 + 1)
+
+    def stop_at_the_last_step(load, commit=Load.commit):
+        if load.batch == 0:
+            raise OSError("stopped")
+        commit(load)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(Load, "commit", stop_at_the_last_step)
+        job(spark, awkward_dir, str(tmp_path))
+    target = TableSet(spark, str(tmp_path))
+    before = target.folders()
+
+    result = job(spark, awkward_dir, str(tmp_path))
+    for name, folders in target.folders().items():
+        assert len(before[name]) >= 2 and folders[:-1] == before[name]
+    if job is ingest.stream_csv_ingest:
+        assert_same_rows(result, expected_rows.stream_csv_ingest(awkward_dir))
+    else:
+        assert_matches_sql(result, awkward_dir, duckdb_sql.STREAM_INVOICES_INSERT_IGNORE)
+
+
+def test_a_small_batch_does_not_shuffle_the_stored_versions(spark, tmp_path):
+    target = TableSet(spark, str(tmp_path))
+    for version in (1, 2):
+        load = target.begin()
+        load.upsert("t", spark.range(1000).selectExpr("id", f"{version} AS v"), ["id"], "v")
+        load.commit()
+    rows = target.begin().read("t", matching=materialize(spark.range(2)))
+    assert_same_rows(rows, [(0, 2), (1, 2)])
+    plan = rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    from_the_top = re.findall("hashpartitioning|BroadcastHashJoin", plan)
+    assert from_the_top == ["hashpartitioning", "BroadcastHashJoin"]
