@@ -4,6 +4,7 @@ import re
 import unicodedata
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -51,11 +52,13 @@ def fold_spelling(text: Column) -> Column:
     @F.arrow_udf("string")
     def bare_capitals(values: pa.Array) -> pa.Array:
         def fold(value: str) -> str:
-            if not value.isascii():
-                decomposed = unicodedata.normalize("NFD", value)
-                value = "".join(c for c in decomposed if unicodedata.category(c) != "Mn")
-            return value.upper()
+            decomposed = unicodedata.normalize("NFD", value)
+            return "".join(c for c in decomposed if unicodedata.category(c) != "Mn").upper()
 
-        return pa.array([value and fold(value) for value in values.to_pylist()], pa.string())
+        folded = pa.array(map(fold, values.drop_null().to_pylist()), values.type)
+        return pc.replace_with_mask(values, values.is_valid(), folded)
 
-    return F.regexp_replace(bare_capitals(text), f"[{WHITE_SPACE}]+", " ")
+    # Only text beyond ASCII leaves the JVM.
+    accented = F.when(F.octet_length(text) > F.length(text), text)
+    capitals = F.coalesce(bare_capitals(accented), F.upper(text))
+    return F.regexp_replace(capitals, f"[{WHITE_SPACE}]+", " ")
