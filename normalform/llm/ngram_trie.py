@@ -17,7 +17,7 @@ Lavie, "Language model rest costs and space-efficient storage", EMNLP 2012). The
 text stays the same, and a token needs only the shard that holds its last two words.
 """
 
-import tempfile
+import mmap
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -146,14 +146,16 @@ def build_trie(
 
 
 class Trie:
-    """The levels of a shard, mapped from a file of the task's own and never decoded."""
+    """The levels of a shard, which are searched inside one memory map and never decoded.
+
+    A shard reaches its task as a row, so the map needs no file and leaves nothing on the machine.
+    """
 
     def __init__(self, encoded: bytes, unigrams: Unigrams, smoothing: Smoothing):
         self._unigrams, self._smoothing = unigrams, smoothing
-        with tempfile.TemporaryFile() as file:
-            file.write(encoded)
-            file.flush()
-            mapped = np.asarray(np.memmap(file, np.uint64, "r"))
+        pages = mmap.mmap(-1, len(encoded))
+        pages.write(encoded)
+        mapped = np.frombuffer(pages, np.uint64)
         sizes, body = np.split(mapped[1:], [int(mapped[0])])
         words, *parts = np.split(body, np.cumsum(sizes[:-1], dtype=np.int64))
         self._words = EliasFano(words)
