@@ -6,7 +6,9 @@ from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -29,13 +31,20 @@ _PIECES = pa.struct(
     }
 )
 
-# Unicode white space. A byte-level tokenizer never joins a word to the white space after it.
-_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_SPACED_WORD = re.compile(f"[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
+# The bytes with which white space beyond ASCII starts in UTF-8.
+_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
-_CACHED_WORDS = 400_000
+# Latin letters after a space are a single pre-token, which can go straight to the model.
+_LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
+_PLAIN_WORD = re.compile(f" {_LETTERS}")
+
+# A byte-level vocabulary spells the bytes that do not print as the code points from 256 on.
+_UNPRINTED = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
+_BYTE_SPELLINGS = [256 + _UNPRINTED.index(b) if b in _UNPRINTED else b for b in range(256)]
+
+_CACHED_WORDS = 250_000
 _CACHED_WORD_CHARS = 64
-_BATCH_BYTES = 2 << 20
+_BATCH_BYTES = 4 << 20
 
 
 def tokenize_into_pieces(
@@ -54,8 +63,7 @@ def tokenize_into_pieces(
     encoder = per_worker(docs.sparkSession, _encoder, definition)
     separator = separator_id.to_bytes(ID_BYTES, "little")
 
-    def pieces(doc_id: int | None, text: str) -> Iterator[tuple]:
-        ids = encoder()(text) + separator
+    def pieces(doc_id: int | None, ids: bytes) -> Iterator[tuple]:
         length, start = len(ids) // ID_BYTES, 0
         for piece, end in enumerate(range((length - 1) % max_length + 1, length + 1, max_length)):
             yield doc_id, piece, start, end - start, ids[start * ID_BYTES : end * ID_BYTES]
@@ -63,15 +71,16 @@ def tokenize_into_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, _BATCH_BYTES):
-            rows = [piece for document in batch.to_pylist() for piece in pieces(**document)]
+            encoded = zip(batch["doc_id"].to_pylist(), encoder()(batch["text"]))
+            rows = [piece for doc_id, ids in encoded for piece in pieces(doc_id, ids + separator)]
             yield pa.RecordBatch.from_struct_array(pa.array(rows, _PIECES))
 
     texts = docs.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"))
     return texts.mapInArrow(cut, from_arrow_schema(pa.schema(_PIECES)))
 
 
-def _encoder(definition: str) -> Callable[[str], bytes]:
-    """A function from a text to its ids, which remembers recent words where that is exact."""
+def _encoder(definition: str) -> Callable[[pa.Array], list[bytes]]:
+    """A function from texts to their ids. Where that is exact, it encodes each word only once."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -80,16 +89,41 @@ def _encoder(definition: str) -> Callable[[str], bytes]:
         return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     if not _encodes_words_alone(tokenizer):
-        return encode
-    cached = lru_cache(_CACHED_WORDS)(encode)
-
-    def encode_by_word(text: str) -> bytes:
-        words = _SPACED_WORD.findall(text)
-        return b"".join([cached(w) if len(w) <= _CACHED_WORD_CHARS else encode(w) for w in words])
+        return lambda texts: list(map(encode, texts.to_pylist()))
+    model = tokenizer.model
+
+    @lru_cache(_CACHED_WORDS)
+    def cached(word: str) -> bytes:
+        if not _PLAIN_WORD.fullmatch(word):
+            return encode(word)
+        spelled = word.encode().decode("latin-1").translate(_BYTE_SPELLINGS)
+        return array("I", [token.id for token in model.tokenize(spelled)]).tobytes()
+
+    def encode_by_word(texts: pa.Array) -> list[bytes]:
+        words = _split_words(texts)
+        coded = words.values.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        ids = [cached(w) if len(w) <= _CACHED_WORD_CHARS else encode(w) for w in distinct]
+        ids = pa.array(ids, pa.binary()).take(coded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
 
     return encode_by_word
 
 
+def _split_words(texts: pa.Array) -> pa.ListArray:
+    """Cut where no byte-level token spans: at a space after a word, and a stop after a letter."""
+    parts = texts.cast(pa.binary()).to_pylist()
+    data, bounds = np.frombuffer(b"".join(parts), np.uint8), np.cumsum([0, *map(len, parts)])
+    spaces = np.flatnonzero((data[3:] == ord(" ")) & (data[2:-1] > ord(" "))) + 3
+    for back in (2, 3):
+        spaces = spaces[~np.isin(data[spaces - back], _SPACE_LEADS)]
+    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    stops = stops[(data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))]
+    cuts = np.sort(np.concatenate([spaces, stops, bounds], dtype=np.int32))
+    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return pa.ListArray.from_arrays(np.searchsorted(cuts, bounds), words)
+
+
 def _encodes_words_alone(tokenizer: Tokenizer) -> bool:
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     return (
@@ -97,5 +131,5 @@ def _encodes_words_alone(tokenizer: Tokenizer) -> bool:
         and isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(token.rstrip or re.search(f"[{_SPACE}]", token.content) for token in added)
+        and not any(t.rstrip or re.search(f"[ .,]|^{_LETTERS}$", t.content) for t in added)
     )

@@ -7,6 +7,7 @@ from functools import cache
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -21,6 +22,9 @@ from tests.support import assert_same_rows
 
 CAPACITY = 30
 FRAGMENTS = ["a", "The", "'s", " ", "  ", "\n", "\x1c", "\x85", "\xa0", "1", "é", "<|endoftext|>"]
+FRAGMENTS += [" ía", " à", ".", "?!", ", ", "s."]
+FRAGMENTS += ["\N{EM SPACE}", "\N{IDEOGRAPHIC SPACE}", "\N{OGHAM SPACE MARK}"]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=20).map("".join)
 
 
 @cache
@@ -93,10 +97,10 @@ def test_a_plan_for_trillions_of_pieces_stays_small():
 
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "word_bpe_49k.json"])
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=20).map("".join))
-def test_remembering_words_changes_no_id(name, text):
-    encoded = tokenizer_and_encoder(name)[1](text)
-    assert np.frombuffer(encoded, "<u4").tolist() == token_ids(text, name)
+@given(st.lists(TEXTS, min_size=1, max_size=4))
+def test_encoding_each_word_once_changes_no_id(name, texts):
+    for text, ids in zip(texts, tokenizer_and_encoder(name)[1](pa.array(texts)), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == token_ids(text, name)
 
 
 def test_the_query_places_every_token_once(spark, any_corpus):
