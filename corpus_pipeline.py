@@ -5,6 +5,8 @@ stage before it kept. All but the last return the columns that they were given.
 languages and repeated rows are treated as each operator describes, and no rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from normalform.llm.packing import pack_pieces
 from normalform.llm.quality_rules import judge_quality, learn_profiles
 from normalform.llm.queries import SEQUENCE_LENGTH, training_pieces
 from normalform.llm.staging import stage, store
+from normalform.session import get_session
 from normalform.sources.tables import read_table
 
 
@@ -69,3 +72,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in filters:
         docs = store(apply(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=run.__doc__)
+    parser.add_argument("data_dir", help="the folder that holds documents and benchmark")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(get_session(), arguments.data_dir).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
