@@ -192,3 +192,10 @@ def test_a_frequent_value_is_not_sent_to_one_task(spark, like_a_cluster):
     assert table.distinct_counts(sets) == [6001, 6007, 6011, 6077]
     (by_anchor, _), _ = table._routed(sets)
     assert by_anchor.count() == 6000 * len(sets)
+
+
+def test_tabs_backslashes_and_nulls_stay_different_values(spark):
+    values = [None, "", "\\", "\t", "\\t", "\\\t"]
+    pairs = [(a, b) for a in values for b in values]
+    table = ColumnSets.of(spark.createDataFrame(pairs, ["a", "b"]))
+    assert table.distinct_counts(["a", "ab"]) == [6, 36]
