@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 
 def distinct_rows(df: DataFrame, order_by: str) -> DataFrame:
@@ -23,6 +24,17 @@ def keep_first(df: DataFrame, key: Sequence[str], order_by: str) -> DataFrame:
     return _keep_one(df, key, order_by, F.min_by)
 
 
+def keep_first_of_many(df: DataFrame, key: Sequence[str], order_by: str) -> DataFrame:
+    """`keep_first` for keys whose many rows are mostly equal.
+
+    Picking a whole row sorts its input. Where a number orders the rows, a hash aggregate can merge
+    the equal ones before that.
+    """
+    if isinstance(df.schema[order_by].dataType, NumericType):
+        df = distinct_rows(df, order_by).drop("copies")
+    return keep_first(df, key, order_by)
+
+
 def keep_last(df: DataFrame, key: Sequence[str], order_by: str) -> DataFrame:
     """The last whole row per key."""
     return _keep_one(df, key, order_by, F.max_by)

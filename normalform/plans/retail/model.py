@@ -10,7 +10,7 @@ from normalform.functions.numbers import decimal_mean_in_cents, double_mean_in_c
 from normalform.functions.text import NOT_AVAILABLE
 from normalform.operators.cleaning import fill_defaults, null_nans
 from normalform.operators.columns import columns_of_type, require_columns
-from normalform.operators.dedup import extract_entity
+from normalform.operators.dedup import extract_entity, keep_first_of_many
 from normalform.operators.exact_means import carried_amounts, further_digits, leading_value
 from normalform.schema import ColumnSpec, TableSpec
 from normalform.sources.csv_layouts import EXACT_NUMBER, Field, Layout
@@ -112,12 +112,12 @@ def split_moment(lines: DataFrame) -> DataFrame:
 
 def customers(flat: DataFrame, order_by: str = ROW_NO) -> DataFrame:
     """Each customer with the country of their first line. All guests are one customer."""
-    return extract_entity(fill(flat), "customer_id", ["country"], order_by)
+    return extract_entity(fill(flat), "customer_id", ["country"], order_by, keep_first_of_many)
 
 
 def products(flat: DataFrame, order_by: str = ROW_NO) -> DataFrame:
     """Each stock code with the description of its first line, even if that is the placeholder."""
-    return extract_entity(fill(flat), "stock_code", ["description"], order_by)
+    return extract_entity(fill(flat), "stock_code", ["description"], order_by, keep_first_of_many)
 
 
 def invoices(
