@@ -23,7 +23,7 @@ _ENDED_BY_SIBLING = {"li", "dd", "dt", "td", "th", "tr"}
 # Elements, ARIA roles and words in a class or id that announce the furniture around an article.
 _FURNITURE_TAGS = {"aside", "button", "dialog", "footer", "form", "header", "menu", "nav"}
 _FURNITURE_NAME = re.compile(
-    r"(?<![a-z])(?<!has.)(?<!with.)(?<!no.)"
+    r"(?<![a-z])(?<!has.)(?<!with.)(?<!no.)(?<!tag.)(?<!category.)"
     r"(ads?|advert\w*|alert|banner|breadcrumbs?|comments?|complementary|consent|contentinfo"
     r"|cookies?|dialog|footer|header|masthead|menu|nav|navbar|navigation|newsletter|notice|popup"
     r"|promo|related|search|share|sidebar|social|sponsor\w*|subscribe)(?![a-z])"

@@ -26,6 +26,7 @@ PAGES = {
     f"<body class=nav-open><div class=has-sidebar><p class=notice>Cookies<p>{BODY}": BODY,
     "<article>un<b>bro</b>ken<br>x&nbsp;&#x41;<script>'</p>'</script><!-- y -->": "unbroken x A",
     "<title>Only</title><nav>furniture here</nav><form><p>Sign in</p></form>": "",
+    f"<article class='post tag-social category-ads'><p>{BODY}</article>": BODY,
     "plain text": "plain text",
 }
 
