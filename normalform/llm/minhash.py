@@ -69,21 +69,28 @@ class Similarity:
         offsets = np.append(0, np.cumsum(filled)) * keys
         return pa.ListArray.from_arrays(offsets, halves.T.ravel().view(np.int64))
 
-    def spanning_links(self, left: pa.Table, right: pa.Table) -> Iterator[tuple[int, int]]:
-        """Enough links to connect all the components that a similar pair across two blocks would.
+    def are_similar(self, left: pa.StringArray, right: pa.StringArray) -> np.ndarray:
+        """For pairs of texts, by their full sets."""
+        pairs = zip(*(self.shingle_sets(t).to_numpy(zero_copy_only=False) for t in (left, right)))
+        sizes = [(len(np.intersect1d(a, b, assume_unique=True)), len(a), len(b)) for a, b in pairs]
+        return self.is_met(*np.array(sizes).T)
+
+    def spanning_links(
+        self, texts: pa.StringArray, components: np.ndarray, is_left: np.ndarray
+    ) -> Iterator[tuple[int, int]]:
+        """Enough links to connect all components that a similar left and right text would.
 
         Pairs that share a table key and are not connected yet are compared on their full sets.
         """
-        both = pa.concat_tables([left, right])
-        components, sets = np.array(both["component"]), both["shingles"].combine_chunks()
-        halves = np.array(pc.list_flatten(both["halves"])).reshape(len(both), 2, self.half_keys)
+        sets, components = self.shingle_sets(texts), components.copy()
+        halves = np.array(self.halves(sets).flatten()).reshape(len(texts), 2, self.half_keys)
         coded = sets.flatten().dictionary_encode()
         sizes = sets.value_lengths().to_numpy().astype(np.int64)
         members = np.split(coded.indices.to_numpy(), np.cumsum(sizes)[:-1])
         marked = np.zeros(len(coded.dictionary), bool)
 
-        for this in range(len(left)):
-            others = len(left) + np.flatnonzero(components[len(left) :] != components[this])
+        for this in np.flatnonzero(is_left):
+            others = np.flatnonzero(~is_left & (components != components[this]))
             others = others[(halves[others] == halves[this]).any(axis=2).all(axis=1)]
             if not len(others):
                 continue

@@ -16,13 +16,13 @@ their texts, so null and repeated ids do no harm.
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from normalform.llm.arrays import text_batches
-from normalform.llm.columns import digest, document_key, evaluate_once, or_empty, unwrap, wrap
+from normalform.llm.columns import digest, document_key, or_empty, unwrap, wrap
 from normalform.llm.minhash import Similarity
 from normalform.llm.staging import never_broadcast, stage, store
 from normalform.operators.components import connected_components
@@ -42,9 +42,8 @@ def group_near_duplicates(
 
     That is null only if no document of the group has an id. Other columns are ignored.
     """
-    return _memberships(docs, similarity, block_shingles).select(
-        "doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("component_id")
-    )
+    members = _memberships(docs, similarity, block_shingles)
+    return members.select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(
@@ -56,7 +55,7 @@ def drop_near_duplicates(
     and text, even an empty one, only one stays.
     """
     members = _memberships(docs, similarity, block_shingles)
-    first = F.coalesce("first_document", "document") == F.col("document")
+    first = F.col("first.document") == F.col("document")
     kept = store(members.where(first).groupBy("document").count())
     rows = wrap(docs, document=document_key())
     rows = rows.join(kept.hint("shuffle_hash"), "document", "left_semi")
@@ -66,28 +65,32 @@ def drop_near_duplicates(
 
 @stage
 def _memberships(docs: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
-    """Each row with the `first_id` and `first_document` of its group; null if it has no words."""
+    """Each row with the `first` row of its group."""
     texts = docs.select(
         F.col("doc_id").cast("bigint"),
         or_empty("text").alias("text"),
         document_key().alias("document"),
     )
+    rows = _find_nodes(texts, similarity)
+    candidates = rows.where(F.col("rank").isNotNull())
+    components = _components(texts, candidates, similarity, block_shingles)
+    grouped = store(_with_component(rows.drop("lefts", "rights", "rank"), components))
+    by_id = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "document")
+    firsts = store(grouped.groupBy("component").agg(F.min(by_id).alias("first")))
+    return grouped.join(firsts, "component").drop("component", "node")
+
+
+@stage
+def _find_nodes(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each row with the `node` of its text. One row of a node has its `_shared_halves`, if any."""
     rows = store(_sketch(texts, similarity))
-    by_id = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "document", "row")
-    nodes = rows.where(F.col("n_shingles") > 0).groupBy("digest").agg(F.min(by_id).alias("first"))
-    nodes = store(nodes.withColumn("node", F.col("first.row")))
-    sketches = rows.join(nodes.select("node"), F.col("row") == F.col("node"))
-
-    components = _components(texts, sketches, similarity, block_shingles)
-    grouped = store(_with_component(nodes, components))
-    firsts = store(grouped.groupBy("component").agg(F.min("first").alias("first")))
-    labels = grouped.drop("first").join(firsts, "component")
-    return rows.join(labels, "digest", "left").select(
-        "doc_id",
-        "document",
-        "n_shingles",
-        F.col("first.doc_id").alias("first_id"),
-        F.col("first.document").alias("first_document"),
+    copies = rows.where(F.col("n_shingles") > 0).groupBy("digest")
+    nodes = store(copies.agg(F.min("row").alias("node"), F.first("halves").alias("halves")))
+    return (
+        rows.join(nodes.drop("halves"), "digest", "left")
+        .join(_shared_halves(nodes, similarity).withColumnRenamed("node", "row"), "row", "left")
+        .withColumn("node", F.coalesce("node", "row"))
+        .drop("digest", "halves", "row")
     )
 
 
@@ -103,20 +106,25 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return sketches.withColumn("row", F.monotonically_increasing_id())
 
 
+@stage
 def _components(
-    texts: DataFrame, sketches: DataFrame, similarity: Similarity, block_shingles: int
+    texts: DataFrame, nodes: DataFrame, similarity: Similarity, block_shingles: int
 ) -> DataFrame:
-    """(node, component) for the nodes that share a table key."""
-    nodes = _with_shared_halves(sketches, similarity)
+    """(node, component) for the nodes that share a table key.
+
+    Sets are larger than their texts, so texts travel and become sets where they are compared.
+    """
     pivots = _bucket_pivots(nodes)
     anchors = pivots.groupBy("node").agg(F.max_by("pivot", "pivot_rank").alias("anchor"))
     nodes = store(nodes.join(anchors, "node"))
-    sets = store(_shingle_sets(texts, nodes, similarity))
+    wanted = nodes.select("document", "node").hint("shuffle_hash")
+    texts = store(texts.join(wanted, "document").select("node", "text").distinct())
 
-    links = _confirmed(pivots, sets, similarity)
+    links = _confirmed(pivots, texts, similarity)
     nodes = store(_with_component(nodes, connected_components(links)))
-    merged = connected_components(_links_across_components(nodes, sets, similarity, block_shingles))
-    final = nodes.join(store(merged.toDF("component", "merged")), "component", "left")
+    links = _links_across_components(nodes, texts, similarity, block_shingles)
+    merged = store(connected_components(links).toDF("component", "merged"))
+    final = nodes.join(merged, "component", "left")
     return final.select("node", F.coalesce("merged", "component").alias("component"))
 
 
@@ -125,13 +133,12 @@ def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "node"))
 
 
-@stage
-def _with_shared_halves(sketches: DataFrame, similarity: Similarity) -> DataFrame:
+def _shared_halves(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The nodes that share both `lefts` and `rights` with others, and their `rank` as pivots.
 
     A node ranks high if its half keys are frequent, as those of a group's original are.
     """
-    halves = sketches.select("node", F.posexplode("halves").alias("place", "half"))
+    halves = nodes.select("node", F.posexplode("halves").alias("place", "half"))
     shared = store(halves.groupBy("half").count().where(F.col("count") > 1))
     left = F.col("place") < similarity.half_keys
     tie_break = F.xxhash64("node") / 2.0**65
@@ -145,7 +152,6 @@ def _with_shared_halves(sketches: DataFrame, similarity: Similarity) -> DataFram
             (F.sum("count") + tie_break).alias("rank"),
         )
         .where((F.size("lefts") > 0) & (F.size("rights") > 0))
-        .join(sketches.select("node", "document", "n_shingles"), "node")
     )
 
 
@@ -170,44 +176,36 @@ def _bucket_pivots(nodes: DataFrame) -> DataFrame:
     return keys.join(buckets, "key").drop("key", "rank", "size").distinct()
 
 
-def _shingle_sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Sets are larger than their texts, so they are made again for the candidates alone."""
+def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The (node, pivot) pairs that are similar. Sets of too different sizes need no look."""
 
-    def as_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, _BATCH_BYTES):
-            sets = similarity.shingle_sets(batch["text"])
-            columns = {"node": batch["node"], "shingles": sets, "halves": similarity.halves(sets)}
-            yield pa.record_batch(columns)
+            similar = similarity.are_similar(batch["text"], batch["pivot_text"])
+            yield batch.select(["node", "pivot"]).filter(similar)
 
-    wanted = texts.join(nodes.select("document", "node").hint("shuffle_hash"), "document")
-    wanted = wanted.select("node", "text").distinct()
-    return wanted.mapInArrow(as_sets, "node long, shingles array<long>, halves array<long>")
-
-
-def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The (node, pivot) pairs that are similar. Sets of too different sizes need not be fetched."""
     sizes = F.col("n_shingles"), F.col("pivot_shingles")
-    pairs = (
+    return (
         pairs.where((F.col("node") != F.col("pivot")) & similarity.is_met(F.least(*sizes), *sizes))
-        .join(sets.select("node", "shingles"), "node")
-        .join(sets.select("node", "shingles").toDF("pivot", "others"), "pivot")
+        .join(texts, "node")
+        .join(texts.toDF("pivot", "pivot_text"), "pivot")
+        .select("node", "pivot", "text", "pivot_text")
+        .mapInArrow(confirm, "node long, pivot long")
     )
-    pairs = evaluate_once(pairs, shared=F.size(F.array_intersect("shingles", "others")))
-    return pairs.where(similarity.is_met(F.col("shared").cast("long"), *sizes))["node", "pivot"]
 
 
 def _links_across_components(
-    nodes: DataFrame, sets: DataFrame, similarity: Similarity, block_shingles: int
+    nodes: DataFrame, texts: DataFrame, similarity: Similarity, block_shingles: int
 ) -> DataFrame:
     """The links between components that comparing with pivots did not find."""
 
     def compare(tile: pa.Table) -> pa.Table:
-        sides = tile.filter(tile["is_left"]), tile.filter(pc.invert(tile["is_left"]))
-        links = [{"a": a, "b": b} for a, b in similarity.spanning_links(*sides)]
-        return pa.Table.from_pylist(links, pa.schema({"a": pa.int64(), "b": pa.int64()}))
+        components, is_left = np.array(tile["component"]), np.array(tile["is_left"])
+        found = similarity.spanning_links(tile["text"].combine_chunks(), components, is_left)
+        return pa.table(list(np.array(list(found), np.int64).reshape(-1, 2).T), ["a", "b"])
 
     members = _tile_members(_in_blocks(nodes, block_shingles))
-    tiles = members.join(sets.join(nodes.select("node", "component"), "node"), "node")
+    tiles = members.join(nodes.select("node", "component"), "node").join(texts, "node")
     return tiles.groupBy("left_block", "right_block").applyInArrow(compare, "a long, b long")
 
 
