@@ -46,7 +46,7 @@ class Limits:
     max_word_distance: float = 0.2
     # A histogram of few words is noisy. The squared limits grow by so many times the divergence
     # that a sample of that length shows by chance. One long number brings many digits at once.
-    character_noise: float = 3.0
+    character_noise: float = 4.0
     word_noise: float = 2.0
 
 
@@ -185,7 +185,8 @@ def _with_nearest_profile(
 
     vocabulary = sorted({term for profile in profiles for term in profile.word_shares})
     rows = evaluate_once(rows, common=F.filter("terms", lambda term: term.isin(vocabulary)))
-    n_terms, present = F.greatest(F.size("terms"), F.lit(1)), F.array_distinct("common")
+    # Words without a letter count as uncommon terms.
+    n_terms, present = F.greatest(F.size("terms"), "n_words"), F.array_distinct("common")
     counts = F.transform(present, lambda t: F.size("common") - F.size(F.array_remove("common", t)))
     rows = evaluate_once(rows, counts=F.map_from_arrays(present, counts))
 

@@ -32,7 +32,7 @@ def test_distances_are_to_the_nearest_profile(spark):
     ]
     docs = frame(spark, [(1, "The end, of the 42 éé!"), (2, None)])
     judged = judge_quality(docs, profiles)
-    by_class, by_word = distance([12, 1, 2, 1, 1, 5], classes), distance([2, 1, 2], [0.3, 0.1, 0.6])
+    by_class, by_word = distance([12, 1, 2, 1, 1, 5], classes), distance([2, 1, 3], [0.3, 0.1, 0.6])
     assert_same_rows(
         judged.select("nearest_language", "character_distance", "word_distance", "kept"),
         [
