@@ -147,9 +147,8 @@ def _summarize(raw: DataFrame) -> DataFrame:
             (F.size(records) - continued).alias("begins"),
         ).alias(records)
 
-    is_utf8 = csv_syntax.is_utf8(F.col("content")).alias("is_utf8")
     split = raw.withColumns({"outside": assuming(False), "inside": assuming(True)})
-    return split.select("file_name", "piece", is_utf8, outcome("outside", 0), outcome("inside", 1))
+    return split.select("file_name", "piece", outcome("outside", 0), outcome("inside", 1))
 
 
 def _settle(summaries: DataFrame) -> DataFrame:
