@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from normalform.functions.constants import constant
 from normalform.llm.columns import or_empty
 from normalform.llm.staging import per_worker
 from normalform.operators.ordering import top_per_group
@@ -19,6 +20,9 @@ UNDETERMINED = "und"
 # Over a longer stretch a text finds more matches in itself than in any dictionary.
 _PASSAGE_BYTES = 2048
 
+# So many times the sample is drawn, since copies count only once.
+_SPARE = 4
+
 _VERDICT = pa.struct(
     {
         "language": pa.string(),
@@ -50,11 +54,14 @@ def build_dictionaries(
         F.substring("text", start.cast("int"), excerpt_chars).alias("excerpt"),
     )
     by_size = excerpts.groupBy("language").count().orderBy(F.desc("count"), "language")
-    languages = [row.language for row in by_size.take(max_languages + 1)]
+    languages = dict(by_size.take(max_languages + 1))
     if len(languages) > max_languages:
         raise ValueError(f"{language} has more than {max_languages} values")
 
-    sample = top_per_group(excerpts.distinct(), ["language"], ["draw"], sample_documents, "rank")
+    # Only the lowest draws can be among the first, so the rest of a large language stays put.
+    documents = constant(languages, "map<string,bigint>")[F.col("language")]
+    low = excerpts.where((F.col("draw") / 2.0**64 + 0.5) * documents <= _SPARE * sample_documents)
+    sample = top_per_group(low.distinct(), ["language"], ["draw"], sample_documents, "rank")
     sample = sample.toArrow().sort_by("rank")
     contents = defaultdict(list)
     for name, excerpt in zip(sample["language"].to_pylist(), _letters(sample["excerpt"])):
