@@ -13,6 +13,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from normalform.execution import scratch_scope
 from normalform.llm.columns import evaluate_once, or_empty, unwrap, wrap
 from normalform.llm.staging import releasing_shuffles, stage, store
 from normalform.operators.ordering import top_per_group
@@ -28,6 +29,9 @@ CHARACTER_CLASSES = ("letter", *_OTHER_CLASSES, "symbol", "white space")
 
 _MARKUP_SYMBOLS = r"[#*$%&|<>]"
 
+# Copies of a text flood a language if they are more than this share of its documents or bytes.
+_FLOOD_SHARE = 0.001
+
 
 @dataclass(frozen=True)
 class LanguageProfile:
@@ -56,22 +60,15 @@ def learn_profiles(
     """Profile every language over all of its documents. A null language is `und`.
 
     A character class gets its median share per document, so junk does not shift it unless most
-    documents are junk. Terms are runs of letters in lower case; ties among the most common go to
-    the first in code point order. A language without any term gets no profile.
+    documents are junk. A text whose copies flood its language counts once, or it would become the
+    norm by which all others fail. Terms are runs of letters in lower case; ties among the most
+    common go to the first in code point order. A language without any term gets no profile.
     """
     texts = docs.select(F.coalesce(language, F.lit("und")).alias("language"), "text")
-    shares = _with_characters(texts, or_empty("text")).where(F.col("word_chars") > 0)
-    # Rounding bounds the state of an exact median at a thousand values.
-    medians = [
-        F.median(F.rint(F.col("characters")[place] * 1000))
-        for place in range(len(CHARACTER_CLASSES))
-    ]
-    typical = dict(shares.groupBy("language").agg(F.array(*medians)).take(max_languages + 1))
-    if len(typical) > max_languages:
-        raise ValueError(f"{language} has more than {max_languages} values")
-
     word_shares = defaultdict(dict)
-    with releasing_shuffles(docs.sparkSession):
+    with scratch_scope(), releasing_shuffles(docs.sparkSession):
+        texts = _floods_once(texts, max_languages)
+        typical = dict(_typical_characters(texts).collect())
         for name, term, share in sorted(_common_terms(texts, common_words).collect()):
             word_shares[name][term] = share
     return [
@@ -120,6 +117,34 @@ def judge_quality(
     )
 
 
+def _floods_once(texts: DataFrame, max_languages: int) -> DataFrame:
+    """Merge the copies of each flood, without shuffling any other text."""
+    texts = texts.withColumn("hash", F.xxhash64("language", "text"))
+    sizes = F.count("*").alias("documents"), F.sum(F.octet_length("text")).alias("bytes")
+    copies = store(texts.groupBy("language", "hash").agg(*sizes))
+    limits = (_FLOOD_SHARE * F.sum(size) for size in ("documents", "bytes"))
+    limits = copies.groupBy("language").agg(*limits).toDF("language", "max_documents", "max_bytes")
+    if limits.count() > max_languages:
+        raise ValueError(f"the documents have more than {max_languages} languages")
+
+    is_flood = "documents > 1 AND (documents > max_documents OR bytes > max_bytes)"
+    # A language has room for fewer than 2 / _FLOOD_SHARE of them.
+    floods = F.broadcast(store(copies.join(limits, "language").where(is_flood).select("hash")))
+    merged = store(texts.join(floods, "hash", "left_semi").distinct())
+    return texts.join(floods, "hash", "left_anti").unionByName(merged).drop("hash")
+
+
+def _typical_characters(texts: DataFrame) -> DataFrame:
+    """Per language, the median share of each character class in thousandths."""
+    shares = _with_characters(texts, or_empty("text")).where(F.col("word_chars") > 0)
+    # Rounding bounds the state of an exact median at a thousand values.
+    medians = [
+        F.median(F.rint(F.col("characters")[place] * 1000))
+        for place in range(len(CHARACTER_CLASSES))
+    ]
+    return shares.groupBy("language").agg(F.array(*medians))
+
+
 @stage
 def _common_terms(texts: DataFrame, limit: int) -> DataFrame:
     terms = texts.select("language", F.explode(_terms(F.col("text"))).alias("term"))

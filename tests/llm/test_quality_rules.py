@@ -3,12 +3,16 @@
 import math
 import re
 
+import pytest
+
 from normalform.llm import duckdb_sql
 from normalform.llm.quality_rules import LanguageProfile, judge_quality, learn_profiles
 from normalform.llm.queries import quality_verdicts
 from tests.llm.corpus import assert_matches_sql, frame, prose, read_rows
 from tests.support import assert_same_rows
 
+LABELLED = "text string, lang string"
+
 
 def distance(counts, shares):
     def entropy(values):
@@ -49,7 +53,7 @@ def test_junk_in_the_corpus_does_not_hide_junk(spark):
     junk = [prose(1, 300).upper(), prose(2, 300).replace(" ", " | ")]
     junk.append(" ".join(word for word in prose(3, 500).split() if len(word) > 5))
     rows = [(text, None) for text in [*(prose(seed, 60 * seed) for seed in range(1, 9)), *junk]]
-    docs = frame(spark, rows, "text string, lang string")
+    docs = frame(spark, rows, LABELLED)
     [profile] = learn_profiles(docs)
     assert profile.language == "und"
     assert max(profile.word_shares, key=profile.word_shares.get) == "the"
@@ -57,6 +61,20 @@ def test_junk_in_the_corpus_does_not_hide_junk(spark):
     assert all(row.kept != row.base_failed for row in judge_quality(docs, []).collect())
 
 
+def test_a_flood_of_copies_does_not_become_the_norm(spark):
+    clean = [prose(seed, 60 * seed) for seed in range(1, 9)]
+    # Made-up spam: shouted words without grammar.
+    spam = " ".join(word for word in prose(9, 300).upper().split() if len(word) > 5)
+    docs = frame(spark, [(text, "en") for text in [*clean, *[spam] * 50]], LABELLED)
+    kept = judge_quality(docs, learn_profiles(docs)).where("kept")
+    assert_same_rows(kept.select("text"), zip(clean))
+
+
+def test_too_many_languages_are_refused(spark):
+    with pytest.raises(ValueError, match="more than 1 "):
+        learn_profiles(frame(spark, [("a", "en"), ("b", None)], LABELLED), max_languages=1)
+
+
 def test_verdicts_agree_with_the_labels(spark, medium_dir):
     labels = dict(read_rows(medium_dir, "labels", "doc_id", "quality"))
     rows = [row for row in quality_verdicts(spark, medium_dir).collect() if row.doc_id in labels]
