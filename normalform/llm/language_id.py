@@ -20,7 +20,7 @@ UNDETERMINED = "und"
 # Over a longer stretch a text finds more matches in itself than in any dictionary.
 _PASSAGE_BYTES = 2048
 
-# So many times the sample is drawn, since copies count only once.
+# So many times the sample is drawn, since draws are uneven and distinct texts only estimated.
 _SPARE = 4
 
 _VERDICT = pa.struct(
@@ -53,14 +53,17 @@ def build_dictionaries(
         draw.alias("draw"),
         F.substring("text", start.cast("int"), excerpt_chars).alias("excerpt"),
     )
-    by_size = excerpts.groupBy("language").count().orderBy(F.desc("count"), "language")
+    sizes = excerpts.groupBy("language").agg(
+        F.count("*").alias("documents"), F.approx_count_distinct("draw").alias("texts")
+    )
+    by_size = sizes.orderBy(F.desc("documents"), "language").select("language", "texts")
     languages = dict(by_size.take(max_languages + 1))
     if len(languages) > max_languages:
         raise ValueError(f"{language} has more than {max_languages} values")
 
     # Only the lowest draws can be among the first, so the rest of a large language stays put.
-    documents = constant(languages, "map<string,bigint>")[F.col("language")]
-    low = excerpts.where((F.col("draw") / 2.0**64 + 0.5) * documents <= _SPARE * sample_documents)
+    texts = constant(languages, "map<string,bigint>")[F.col("language")]
+    low = excerpts.where((F.col("draw") / 2.0**64 + 0.5) * texts <= _SPARE * sample_documents)
     sample = top_per_group(low.distinct(), ["language"], ["draw"], sample_documents, "rank")
     sample = sample.toArrow().sort_by("rank")
     contents = defaultdict(list)

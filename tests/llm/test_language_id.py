@@ -41,6 +41,15 @@ def test_dictionaries_are_bounded_and_ignore_the_partitioning(spark):
         build_dictionaries(docs, max_languages=1)
 
 
+def test_many_copies_do_not_thin_out_a_dictionary(spark):
+    rows = [(prose(seed), "en") for seed in range(6)]
+    once, flooded = (
+        build_dictionaries(frame(spark, given, LABELLED), sample_documents=4)
+        for given in (rows, rows + rows[:1] * 2000)
+    )
+    assert once["en"] and flooded == once
+
+
 def test_odd_and_empty_tables(spark, odd_corpus, empty_corpus):
     assert_same_rows(
         document_languages(spark, odd_corpus).select("doc_id", "lang_pred"),
