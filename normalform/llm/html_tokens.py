@@ -53,21 +53,31 @@ class _Element(NamedTuple):
 
 
 def tokenize_html(html: str) -> list[Token]:
-    """Comments and the contents of elements that are never shown give no tokens."""
-    reader = _Reader()
-    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html))
-    reader.close()
+    """Comments and the contents of elements that are never shown give no tokens.
+
+    Some sites put the whole page into one form. A form is therefore no furniture on a page where it
+    holds the article or the navigation.
+    """
+    html = _LONG_REFERENCE.sub(r"&#\1", html)
+    reader = _Reader(html, _FURNITURE_TAGS)
+    if reader.form_holds_page:
+        reader = _Reader(html, _FURNITURE_TAGS - {"form"})
     if any(t.zone == ARTICLE and t.words and not t.furniture for t in reader.tokens):
         return reader.tokens
     return [token._replace(zone=UNMARKED) for token in reader.tokens]
 
 
 class _Reader(HTMLParser):
-    def __init__(self):
+    def __init__(self, html: str, furniture_tags: set[str]):
         super().__init__()
-        self.tokens, self._stack, self._open = [], [_Element()], Counter()
+        self.tokens, self.form_holds_page = [], False
+        self._furniture_tags, self._stack, self._open = furniture_tags, [_Element()], Counter()
+        self.feed(html)
+        self.close()
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag in ("article", "nav") and self._open["form"]:
+            self.form_holds_page = True
         block = self._stack[-1].block
         if block == "p" and tag in _BLOCKS and tag != "br" or block == tag in _ENDED_BY_SIBLING:
             self._close(block)
@@ -94,7 +104,7 @@ class _Reader(HTMLParser):
         whole_page = tag in ("html", "body")
         main = tag == "main" or attributes.get("role") == "main"
         names = " ".join(filter(None, map(attributes.get, ("class", "id", "role")))).lower()
-        announced = tag in _FURNITURE_TAGS or bool(names and _FURNITURE_NAME.search(names))
+        announced = tag in self._furniture_tags or bool(names and _FURNITURE_NAME.search(names))
         return _Element(
             name=tag,
             block=tag if tag in _BLOCKS else outer.block,

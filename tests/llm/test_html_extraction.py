@@ -27,6 +27,9 @@ PAGES = {
     "<article>un<b>bro</b>ken<br>x&nbsp;&#x41;<script>'</p>'</script><!-- y -->": "unbroken x A",
     "<title>Only</title><nav>furniture here</nav><form><p>Sign in</p></form>": "",
     f"<article class='post tag-social category-ads'><p>{BODY}</article>": BODY,
+    f"<form><article><p>{BODY}</p></article><button>Send</button></form>": BODY,
+    f"<form><nav>{MENU}</nav><div><p>{BODY}</p></div><footer>Fine print</footer></form>": BODY,
+    f"<article><p>{BODY}</p><form><p>Write to us</p></form></article>": BODY,
     "plain text": "plain text",
 }
 
