@@ -4,6 +4,7 @@ Everything here is a Spark SQL expression, and judging a document takes no shuff
 """
 
 import math
+import string
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -14,12 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from normalform.execution import scratch_scope
-from normalform.llm.columns import evaluate_once, or_empty, unwrap, wrap
+from normalform.llm.columns import WHITE_SPACE, evaluate_once, or_empty, unwrap, wrap
 from normalform.llm.staging import releasing_shuffles, stage, store
 from normalform.operators.ordering import top_per_group
 
 # Lower-case and caseless letters, and other classes of characters. What none matches is a symbol.
-_PLAIN_LETTERS = r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}"
+_PLAIN_LETTERS = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]"
 _OTHER_CLASSES = {
     "capital": r"[\p{Lu}\p{Lt}]",
     "digit": r"\p{N}",
@@ -155,17 +156,26 @@ def _common_terms(texts: DataFrame, limit: int) -> DataFrame:
     return common.join(totals, "language").select("language", "term", share.alias("share"))
 
 
+def _words(text: Column) -> Column:
+    """The runs between white space. Splitting at a single character takes no regular expression."""
+    for separator in WHITE_SPACE.replace(" ", ""):
+        text = F.replace(text, F.lit(separator), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
+
+
 def _terms(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[a-z\p{L}\p{M}]+"), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[a-z[\p{L}\p{M}]]+"), 0)
 
 
 def _with_characters(rows: DataFrame, text: Column) -> DataFrame:
     """Add the `rest` beside plain letters and spaces, `word_chars`, and the shares `characters`."""
+    # A list of ASCII characters is one table lookup, so it thins the text out for Unicode classes.
+    thinned = F.regexp_replace(text, f"[ {string.ascii_lowercase}]+", "")
     rows = evaluate_once(
         rows,
         length=F.length(text),
         spaces=F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "))),
-        rest=F.regexp_replace(text, f"[ {_PLAIN_LETTERS}]+", ""),
+        rest=F.regexp_replace(thinned, f"{_PLAIN_LETTERS}+", ""),
     )
     patterns = [*_OTHER_CLASSES.values(), r"\s"]
     in_rest = F.array(*(F.regexp_count("rest", F.lit(pattern)) for pattern in patterns))
@@ -179,7 +189,7 @@ def _with_characters(rows: DataFrame, text: Column) -> DataFrame:
 
 def _with_repeats(rows: DataFrame, text: Column) -> DataFrame:
     """Add `n_words` and `repeat_words`. Sorting puts equal windows side by side."""
-    rows = evaluate_once(rows, words=F.regexp_extract_all(text, F.lit(r"\S+"), 0))
+    rows = evaluate_once(rows, words=_words(text))
     n_words, windows = F.size("words"), F.col("windows")
     # The last windows are padded with nulls, and so equal no other.
     shifted = [F.slice("words", ahead + 1, n_words).alias(f"word_{ahead}") for ahead in range(3)]
