@@ -53,6 +53,21 @@ def assert_matches_sql(result, data_dir, sql):
     assert_same_rows(result, zip(*(expected[name].to_pylist() for name in result.columns)))
 
 
+def shuffled(df, metric="shuffleBytesWritten"):
+    """Run `df` and add up a metric of its shuffles."""
+
+    def below(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply(metric).value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(i)) for i in range(node.children().size()))
+
+    df.collect()
+    return below(df._jdf.queryExecution().executedPlan())
+
+
 def script_text(spark, output):
     files = SqlScript(spark, str(output)).files()
     return b"".join(Path(name).read_bytes() for name in files).decode()
