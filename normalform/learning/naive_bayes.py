@@ -1,20 +1,31 @@
-"""Multinomial naive Bayes whose model is a table, so neither tokens nor labels are limited.
+"""Multinomial naive Bayes whose model is a table, so its vocabulary is not limited.
 
 A label's token frequencies are blended with those of all examples (Jelinek-Mercer smoothing). A
 token then favours only the labels that it was seen with, so only those pairs are stored and joined.
+
+A common token favours nearly every label. So the tokens of an example are brought together first,
+and only then matched with their labels, in a task that keeps nothing but the best one.
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from normalform.execution import materialize
 from normalform.operators.joins import lookup
+from normalform.operators.ordering import number_rows
+from normalform.operators.partitioning import partition_by
 
 # The weight of a label's own token frequencies, where those of all examples weigh 1.
 _OWN_WEIGHT = 0.3
 
+# Every task gets this much of the model, most common tokens first. The rest is joined by token.
+_BROADCAST_BYTES = 64 << 20
+_BYTES_PER_TOKEN = 128
+_BYTES_PER_LABEL = 8
+
 
 def classify(examples: DataFrame, tokens: DataFrame, key: Sequence[str]) -> DataFrame:
     """Learn from the `examples` that have a `label`, and give each example a `predicted` one.
@@ -25,26 +36,31 @@ def classify(examples: DataFrame, tokens: DataFrame, key: Sequence[str]) -> Data
     """
     has_label, count = F.col("label").isNotNull(), F.col("count")
     counts = materialize(tokens.where(has_label).groupBy("token", "label").count())
-    labels = materialize(
+    labels = number_rows(
         examples.where(has_label)
         .groupBy("label")
         .agg(_fixed_log(F.count("*")).alias("prior"))
-        .join(counts.groupBy("label").agg(F.sum(count).alias("of_label")), "label", "left")
+        .join(counts.groupBy("label").agg(F.sum(count).alias("of_label")), "label", "left"),
+        ["label"],
+        "label_no",
     )
     total, most_common = labels.agg(F.sum("of_label"), _best_label(F.col("prior"))).first()
 
     # One sighting proves nothing, so each count is lowered by one.
     lift = (count - 1) / F.col("of_label") / (F.col("of_token") / F.lit(total))
-    evidence = (
+    evidence = _fixed_log(1 + _OWN_WEIGHT * lift).cast("int").alias("evidence")
+    pair = F.struct(F.col("label_no").cast("int").alias("favoured"), evidence)
+    model = materialize(
         counts.where(count > 1)
         .join(counts.groupBy("token").agg(F.sum(count).alias("of_token")), "token")
-        .join(labels, "label")
-        .select("token", "label", "prior", _fixed_log(1 + _OWN_WEIGHT * lift).alias("evidence"))
+        .join(F.broadcast(labels), "label")
+        .groupBy("token", "of_token")
+        .agg(F.sort_array(F.collect_list(pair)).alias("pairs"))
+        .select("token", "of_token", "pairs.favoured", "pairs.evidence")
     )
     best = (
-        lookup(tokens.drop("label"), evidence, ["token"])
-        .groupBy(*key, "label", "prior")
-        .agg(F.sum("evidence").alias("evidence"))
+        _evidence_of(tokens.select(*key, "token"), model, key, examples.count())
+        .join(F.broadcast(labels), "label_no")
         .groupBy(*key)
         .agg(_best_label(F.col("prior") + F.col("evidence")).alias("predicted"))
     )
@@ -52,6 +68,38 @@ def classify(examples: DataFrame, tokens: DataFrame, key: Sequence[str]) -> Data
     return examples.join(best, list(key), "left").withColumn("predicted", predicted)
 
 
+def _evidence_of(
+    tokens: DataFrame, model: DataFrame, key: Sequence[str], example_count: int
+) -> DataFrame:
+    """The summed `evidence` per example and `label_no`, partitioned by example.
+
+    `model` has, per token, arrays of the `favoured` labels and of the `evidence` for each.
+    """
+    width = F.size("favoured")
+    size = F.sum(_BYTES_PER_TOKEN + _BYTES_PER_LABEL * width)
+    # Among n tokens there are at most sqrt(2n) different frequencies.
+    by_frequency = sorted(model.groupBy("of_token").agg(size, F.max(width)).collect(), reverse=True)
+    sizes = accumulate(row[1] for row in by_frequency)
+    unfit = (row.of_token for row, size in zip(by_frequency, sizes) if size > _BROADCAST_BYTES)
+    is_common = F.col("of_token") > next(unfit, 0)
+    widest = max((row[2] for row in by_frequency), default=1)
+
+    arrays = F.struct("favoured", "evidence")
+    common = model.where(is_common).select("token", arrays.alias("shared"))
+    rare = model.where(~is_common).select("token", arrays.alias("fetched"))
+    others = tokens.join(F.broadcast(common.select("token")), "token", "left_anti")
+    fetched = lookup(others, rare, ["token"]).drop("token")
+    both = tokens.unionByName(fetched, allowMissingColumns=True)
+    return (
+        partition_by(both, example_count * widest, key)
+        .join(F.broadcast(common), "token", "left")
+        .select(*key, F.coalesce("shared", "fetched").alias("found"))
+        .select(*key, "found.evidence", F.posexplode("found.favoured").alias("place", "label_no"))
+        .groupBy(*key, "label_no")
+        .agg(F.sum(F.col("evidence")[F.col("place")]).alias("evidence"))
+    )
+
+
 def _best_label(score: Column) -> Column:
     return F.min_by("label", F.struct(-score, "label"))
 
