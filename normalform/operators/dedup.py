@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from normalform.operators.key_filter import split_by_keys
+
 
 def distinct_rows(df: DataFrame, order_by: str) -> DataFrame:
     """Merge rows that are equal but for `order_by` into the first, and count its `copies`."""
@@ -35,6 +37,13 @@ def keep_first_of_many(df: DataFrame, key: Sequence[str], order_by: str) -> Data
     return keep_first(df, key, order_by)
 
 
+def keep_first_of_few(df: DataFrame, key: Sequence[str], order_by: str) -> DataFrame:
+    """`keep_first` for wide rows whose keys seldom repeat. Of most, only the key is shuffled."""
+    repeated = df.groupBy(*key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > 1)
+    doubtful, alone = split_by_keys(df, repeated.select(*key))
+    return alone.union(keep_first(doubtful, key, order_by))
+
+
 def keep_last(df: DataFrame, key: Sequence[str], order_by: str) -> DataFrame:
     """The last whole row per key."""
     return _keep_one(df, key, order_by, F.max_by)

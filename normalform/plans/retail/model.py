@@ -12,6 +12,8 @@ from normalform.operators.cleaning import fill_defaults, null_nans
 from normalform.operators.columns import columns_of_type, require_columns
 from normalform.operators.dedup import extract_entity, keep_first_of_many
 from normalform.operators.exact_means import carried_amounts, further_digits, leading_value
+from normalform.operators.key_filter import split_by_keys
+from normalform.operators.partitioning import KeyLayout
 from normalform.schema import ColumnSpec, TableSpec
 from normalform.sources.csv_layouts import EXACT_NUMBER, Field, Layout
 from normalform.sources.tables import ROW_NO
@@ -140,9 +142,23 @@ def detail_figures() -> list[Column]:
 
 
 def order_details(flat: DataFrame, date_formats: Sequence[str] = MOMENT_FORMATS) -> DataFrame:
-    """`detail_figures` per invoice and product."""
-    lines = keyed_lines(flat, date_formats).distinct()
-    return lines.groupBy(*ORDER_DETAILS.primary_key).agg(*detail_figures())
+    """`detail_figures` per invoice and product.
+
+    Only lines that agree in key, quantity and price can be copies, and few do. So just these four
+    columns are shuffled, once and by invoice, and whole lines are compared only where they repeat.
+    """
+    key = ORDER_DETAILS.primary_key
+    amounts = keyed_lines(flat, date_formats).select(*key, "quantity", "unit_price")
+    layout = KeyLayout.of(amounts, ["invoice_no"])
+    counts = layout.per_key(amounts, lambda part: part.groupBy(*part.columns).count())
+    repeated = counts.where(F.col("count") > 1).select(*key)
+
+    def details(lines: DataFrame) -> DataFrame:
+        return lines.groupBy(*key).agg(*detail_figures())
+
+    without_copies = layout.per_key(amounts, lambda part: details(split_by_keys(part, repeated)[1]))
+    doubtful, _ = split_by_keys(flat.select(*(field.name for field in LAYOUT.fields)), repeated)
+    return without_copies.union(details(keyed_lines(doubtful, date_formats).distinct()))
 
 
 def exact_order_details(flat: DataFrame, date_formats: Sequence[str] = MOMENT_FORMATS) -> DataFrame:

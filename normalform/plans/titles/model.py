@@ -10,7 +10,7 @@ from normalform.functions.text import is_meaningful
 from normalform.operators.catalogs import build_bridge, build_catalog, explode_items
 from normalform.operators.cleaning import fill_text, fill_whole_number
 from normalform.operators.columns import require_columns
-from normalform.operators.dedup import extract_entity, keep_first
+from normalform.operators.dedup import extract_entity, keep_first, keep_first_of_few
 from normalform.schema import ColumnSpec, ForeignKey, TableSpec
 from normalform.sources.csv_layouts import Field, Layout
 from normalform.sources.tables import ROW_NO
@@ -101,7 +101,7 @@ SPECS = (
 
 def shows(flat: DataFrame, order_by: str = ROW_NO) -> DataFrame:
     """Each show's first row without its lists, and with date, year, rating and duration filled."""
-    first = extract_entity(flat, "show_id", SHOWS.column_names[1:], order_by)
+    first = extract_entity(flat, "show_id", SHOWS.column_names[1:], order_by, keep_first_of_few)
     return fill_whole_number(fill_text(first, ["date_added", "rating", "duration"]), "release_year")
 
 
