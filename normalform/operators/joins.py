@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from normalform.execution import materialize
 from normalform.operators.ordering import SortedGroups
+from normalform.operators.partitioning import KeyLayout
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str] | KeyLayout, how: str = "inner"
+) -> DataFrame:
     """Join `rows` to a computed `table` of unknown size, such as an aggregate per key.
 
     The table is materialized first, for two reasons. Spark then knows its size and broadcasts it
@@ -17,8 +20,14 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     plain shuffles, the only shape in which adaptive execution splits a hot key over many tasks; it
     leaves a join alone that sits directly on an aggregate by the same key. By default it also does
     if such an aggregate follows, so aggregate `rows` before the lookup rather than after it.
+
+    For a table that grows with `rows`, pass the `KeyLayout` of the rows as `on`. They are then
+    shuffled once and never sorted, whatever their number.
     """
-    return rows.join(materialize(table), list(on), how)
+    stored = materialize(table)
+    if isinstance(on, KeyLayout):
+        return on.join(rows, stored, how)
+    return rows.join(stored, list(on), how)
 
 
 def with_membership(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:

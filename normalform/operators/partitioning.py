@@ -45,6 +45,21 @@ class KeyLayout:
         rare = rows.where(~self._is_frequent)
         return partition_by(rare, self.row_count, self.key), rows.where(self._is_frequent)
 
+    def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+        """An inner or left join to a `table` that has at most a row for each key.
+
+        The rows of a frequent key are dealt over many tasks, each with a copy of its table row.
+        """
+        # With fewer partitions than its default, Spark would shuffle both sides once more.
+        shares = max(_task_count(self.row_count), _shuffle_partitions(rows))
+        own = F.pmod(F.hash(*map(backticked, rows.columns)), shares)
+        last = F.when(self._is_frequent, shares - 1).otherwise(0)
+        dealt = rows.withColumn("_share", F.when(self._is_frequent, own).otherwise(0))
+        copies = table.withColumn("_share", F.explode(F.sequence(F.lit(0), last)))
+        on = [*self.key, "_share"]
+        left, right = (side.repartition(shares, *map(backticked, on)) for side in (dealt, copies))
+        return left.join(right.hint("shuffle_hash"), on, how).drop("_share")
+
     @property
     def _is_frequent(self) -> Column:
         names, hashes = ", ".join(map(backticked, self.key)), ", ".join(map(str, self.frequent))

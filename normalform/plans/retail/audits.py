@@ -1,9 +1,12 @@
 """What normalizing invoice lines loses, and how to keep more of it."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from normalform.execution import materialize_all
+from normalform.execution import materialize_all, side_by_side
 from normalform.functions.numbers import nan_to_null, sum_or_zero
 from normalform.functions.text import NOT_AVAILABLE, is_meaningful, strip
 from normalform.operators.components import linked_groups
@@ -11,12 +14,18 @@ from normalform.operators.dedup import extract_entity
 from normalform.operators.dependencies import value_votes
 from normalform.operators.history import attribute_history
 from normalform.operators.joins import lookup
+from normalform.operators.key_filter import split_by_keys
+from normalform.operators.partitioning import KeyLayout
 from normalform.plans.retail import model
 from normalform.sources.tables import ROW_NO, read_table
 
 
 def retail_lossless_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines that come back different when rebuilt from invoices, customers and products."""
+    """The lines that come back different when rebuilt from invoices, customers and products.
+
+    The distinct versions of each invoice and product are compared first. Only the lines that may
+    have a differing version are then shuffled to be rebuilt.
+    """
     flat = read_table(spark, data_dir, "retail_rows")
     first_lines = extract_entity(
         model.fill(flat), "invoice_no", ["customer_id", "invoice_date"], ROW_NO
@@ -35,14 +44,34 @@ def retail_lossless_join(spark: SparkSession, data_dir: str) -> DataFrame:
         "description_changed": "description",
     }
     rebuilt = {column: f"rebuilt_{column}" for column in flags.values()}
+
+    def compared(lines: DataFrame) -> DataFrame:
+        """A flag in place of each rebuilt column and its original, so that neither travels on."""
+        for flag, name in flags.items():
+            if rebuilt[name] in lines.columns:
+                changed = ~F.equal_null(name, rebuilt[name])
+                lines = lines.withColumn(flag, changed).drop(name, rebuilt[name])
+        return lines
+
+    def differing(versions: DataFrame, table: DataFrame, layout: KeyLayout) -> DataFrame:
+        same = (F.equal_null(name, rebuilt[name]) for name in versions.columns if name in rebuilt)
+        return layout.join(versions, table).where(~reduce(and_, same))
+
+    keys = ["invoice_no", "stock_code"]
+    by_invoice, by_product = side_by_side(lambda key: KeyLayout.of(flat, [key]), keys)
     invoices = entities["invoices"].join(entities["customers"], "customer_id")
-    return (
-        lookup(model.clean(flat, ROW_NO), invoices.withColumnsRenamed(rebuilt), ["invoice_no"])
-        .join(entities["products"].withColumnsRenamed(rebuilt), "stock_code")
-        .withColumns({flag: ~F.equal_null(name, rebuilt[name]) for flag, name in flags.items()})
-        .where(F.greatest(*flags))
-        .select(ROW_NO, "invoice_no", "stock_code", *flags)
-    )
+    invoices, products = (t.withColumnsRenamed(rebuilt) for t in (invoices, entities["products"]))
+    filled = model.fill(flat).dropna(subset=keys)
+    headers = filled.select("invoice_no", "customer_id", "invoice_date", "country").distinct()
+    texts = filled.select("stock_code", "description").distinct()
+    odd_headers = differing(headers.withColumn("moment", model.moment()), invoices, by_invoice)
+    odd_texts = differing(texts, products, by_product)
+    by_header, others = split_by_keys(filled, odd_headers.select(*headers.columns))
+    by_text, _ = split_by_keys(others, odd_texts.select(*texts.columns))
+
+    lines = model.clean(by_header.union(by_text), ROW_NO).select(ROW_NO, *keys, *rebuilt)
+    lines = compared(by_product.join(compared(lookup(lines, invoices, by_invoice)), products))
+    return lines.where(F.greatest(*flags)).select(ROW_NO, *keys, *flags)
 
 
 def retail_revenue_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
