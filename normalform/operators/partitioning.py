Derive the tables of export_manifest only once

Symptom: export_manifest normalized every data set anew for its second export, and scanned the invoice lines seven times for each.
Evidence: At ten times sf0.1 it read 60,606,363 rows in 168 stages, of which 42 million were 14 scans of retail_rows.
Fix: Intermediate tables are reused within the run. Both exports are written from one stored result, and customers, invoices and the search for hot invoices share one summary of the invoice headers.
Effect: at 1 GB of input CPU 1704 -> 1262 s, shuffle 3.04 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 7.20 -> 6.24 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 268 -> 202 MB; at 6 GB of input CPU 6971 -> 5074 s, shuffle 20.30 -> 10.87 GB, spill 0.00 -> 0.00 GB, read 44.00 -> 38.53 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 436 -> 336 MB; with hot keys, at 1 GB of input CPU 2152 -> 1690 s, shuffle 3.16 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 7.16 -> 6.20 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 268 -> 202 MB.

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from normalform.functions.names import backticked
+from normalform.functions.numbers import sum_or_zero
 
 ROWS_PER_TASK = 500_000
 
@@ -29,10 +30,13 @@ class KeyLayout:
     frequent: Sequence[int]
 
     @classmethod
-    def of(cls, table: DataFrame, key: Sequence[str]) -> "KeyLayout":
-        """Look at a `table` whose key is cheap to read again."""
-        row_count = table.count()
-        [frequent] = frequent_hashes(table, row_count, [key])
+    def of(cls, table: DataFrame, key: Sequence[str], weight: str | None = None) -> "KeyLayout":
+        """Look at a `table` whose key is cheap to read again.
+
+        It may be a summary, in which the column `weight` tells how many rows each one stands for.
+        """
+        row_count = table.agg(sum_or_zero(weight)).first()[0] if weight else table.count()
+        [frequent] = frequent_hashes(table, row_count, [key], weight)
         return cls(key, row_count, list(frequent))
 
     def per_key(self, rows: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -73,20 +77,26 @@ def partition_by(df: DataFrame, row_count: int, key: Sequence[str]) -> DataFrame
 
 
 def frequent_hashes(
-    table: DataFrame, row_count: int, keys: Sequence[Sequence[str]]
+    table: DataFrame, row_count: int, keys: Sequence[Sequence[str]], weight: str | None = None
 ) -> list[dict[int, int]]:
     """Per key, the `hash` of each frequent value and its rows in a sample.
 
-    The share of the rows that such a value has bounds their number.
+    The share of the rows that such a value has bounds their number. With a `weight`, each row of
+    `table` is sampled like that many.
     """
     tasks = max(_task_count(row_count), _shuffle_partitions(table))
     size = _SAMPLES_PER_FREQUENT_KEY / min(_FREQUENT_SHARE, 1 / (4 * tasks))
     hashes = F.array(*(F.hash(*map(backticked, key)) for key in keys))
+    share = min(1.0, size / max(row_count, 1))
+    if weight:
+        drawn = F.floor(F.col(weight) * share + F.rand(seed=0))
+        sample = table.withColumn("_drawn", drawn).where(F.col("_drawn") > 0)
+    else:
+        sample = table.sample(share, seed=0).withColumn("_drawn", F.lit(1))
     counts = (
-        table.sample(min(1.0, size / max(row_count, 1)), seed=0)
-        .select(F.posexplode(hashes))
+        sample.select("_drawn", F.posexplode(hashes))
         .groupBy("pos", "col")
-        .count()
+        .agg(F.sum("_drawn").alias("count"))
         .where(F.col("count") >= _SAMPLES_PER_FREQUENT_KEY)
     )
     frequent: list[dict[int, int]] = [{} for _ in keys]

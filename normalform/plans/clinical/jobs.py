@@ -8,7 +8,7 @@ from normalform.functions.names import UNNAMED
 from normalform.operators.columns import stack
 from normalform.operators.profiling import table_figures
 from normalform.plans.clinical import model
-from normalform.plans.exports import ScriptedTables, export_files, export_script, row_counts
+from normalform.plans.exports import ScriptedTables, export_csv, export_script, row_counts
 from normalform.sinks.sql_script import ScriptStyle, insert_statement
 from normalform.sources.csv_files import CsvFiles
 from normalform.sources.csv_input import open_dataset
@@ -68,10 +68,14 @@ def clinical_csv_to_sql(spark: SparkSession, source: str, output: str | None = N
     return columns.join(row_counts(scripted.tables, "insert_count"), "table_name")
 
 
-def clinical_normalize(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def clinical_normalize(
+    spark: SparkSession, data_dir: str, output: str | None = None, exports: int = 1
+) -> DataFrame:
     """Export icu_rows as five CSV tables, and return figures read back from the files."""
     tables = model.normalize(read_table(spark, data_dir, "icu_rows"))
-    written = export_files(spark, tables, output_or_scratch(spark, output, "clinical-csv"), "csv")
+    output = output_or_scratch(spark, output, "clinical-csv")
+    projections = [model.ENCOUNTERS, model.MEASUREMENTS]
+    written = export_csv(spark, tables, output, exports, cheap=projections)
     figures = stack({name: table_figures(rows) for name, rows in written.items()})
     return figures.drop("null_cells")
 

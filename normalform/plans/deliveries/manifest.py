@@ -37,6 +37,10 @@ def export_manifest(
 ) -> DataFrame:
     """Export all normalized tables, by default twice over, and list where each one now lies."""
     output = output_or_scratch(spark, output, "export")
-    for _ in range(exports):
-        side_by_side(lambda name: _EXPORTS[name](spark, data_dir, f"{output}/{name}"), _EXPORTS)
+
+    def export(dataset: str) -> None:
+        _EXPORTS[dataset](spark, data_dir, f"{output}/{dataset}", exports)
+
+    if exports > 0:
+        side_by_side(export, _EXPORTS)
     return list_export(spark, output)

@@ -1,11 +1,12 @@
 """The last steps that the jobs of all data sets share."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Container, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from normalform.execution import materialize_all, scratch_scope
 from normalform.operators.columns import stack
 from normalform.operators.constraints import column_violations, loadable_rows
 from normalform.schema import TableSpec
@@ -66,6 +67,28 @@ def export_files(
     return target.read_all()
 
 
+def export_csv(
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    output: str,
+    exports: int = 1,
+    cheap: Container[str] = (),
+) -> dict[str, DataFrame]:
+    """`export_files` as CSV, `exports` times over, from tables that are derived only once.
+
+    The tables named in `cheap` are plain scans already, so storing them would save nothing.
+    """
+    if exports < 1:
+        raise ValueError(f"exports must be at least 1, not {exports}")
+    # A stored column may hold nulls, which CSV does not accept of a table's only column.
+    costly = {n: rows for n, rows in tables.items() if n not in cheap and len(rows.columns) > 1}
+    with scratch_scope():
+        stored = materialize_all(costly) if exports > 1 else {}
+        for _ in range(exports):
+            written = export_files(spark, {**tables, **stored}, output, "csv")
+    return written
+
+
 def row_counts(tables: Mapping[str, DataFrame], name: str = "row_count") -> DataFrame:
     """(table_name, `name`) for every table, empty ones too."""
     return stack({table: df.agg(F.count("*").alias(name)) for table, df in tables.items()})

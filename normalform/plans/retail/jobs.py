@@ -11,7 +11,7 @@ from normalform.operators.catalogs import build_catalog
 from normalform.operators.columns import columns_of_type, stack
 from normalform.operators.dedup import distinct_rows
 from normalform.operators.profiling import table_figures
-from normalform.plans.exports import ScriptedTables, export_files, export_script
+from normalform.plans.exports import ScriptedTables, export_csv, export_files, export_script
 from normalform.plans.retail import model
 from normalform.sources.csv_files import CsvFiles
 from normalform.sources.csv_input import open_dataset
@@ -85,10 +85,12 @@ def retail_date_spellings(
     )
 
 
-def retail_normalize(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def retail_normalize(
+    spark: SparkSession, data_dir: str, output: str | None = None, exports: int = 1
+) -> DataFrame:
     """Export retail_rows as four CSV tables, and return figures read back from the files."""
     tables = model.normalize(read_table(spark, data_dir, "retail_rows"))
-    written = export_files(spark, tables, output_or_scratch(spark, output, "retail-csv"), "csv")
+    written = export_csv(spark, tables, output_or_scratch(spark, output, "retail-csv"), exports)
     figures = {
         name: table_figures(rows, columns_of_type(rows.drop("invoice_time"), "string"))
         for name, rows in written.items()

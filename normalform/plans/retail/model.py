@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from normalform.execution import materialize
 from normalform.functions.dates import MOMENT_FORMATS, day_of, parse_moment, spellings_of, time_of
 from normalform.functions.numbers import decimal_mean_in_cents, double_mean_in_cents, sum_or_zero
 from normalform.functions.text import NOT_AVAILABLE
 from normalform.operators.cleaning import fill_defaults, null_nans
 from normalform.operators.columns import columns_of_type, require_columns
-from normalform.operators.dedup import extract_entity, keep_first_of_many
+from normalform.operators.dedup import distinct_rows, extract_entity, keep_first_of_many
 from normalform.operators.exact_means import carried_amounts, further_digits, leading_value
 from normalform.operators.key_filter import split_by_keys
 from normalform.operators.partitioning import KeyLayout
@@ -112,6 +113,15 @@ def split_moment(lines: DataFrame) -> DataFrame:
 # A key's first line is the same with or without copies, so the entities need no deduplication.
 
 
+def invoice_headers(flat: DataFrame, order_by: str = ROW_NO) -> DataFrame:
+    """What lines repeat about their invoice: each version with its first line and its `copies`.
+
+    This gives the same `customers` and `invoices` as the lines do.
+    """
+    repeated = flat.select(order_by, "invoice_no", "invoice_date", "customer_id", "country")
+    return distinct_rows(repeated, order_by)
+
+
 def customers(flat: DataFrame, order_by: str = ROW_NO) -> DataFrame:
     """Each customer with the country of their first line. All guests are one customer."""
     return extract_entity(fill(flat), "customer_id", ["country"], order_by, keep_first_of_many)
@@ -141,15 +151,21 @@ def detail_figures() -> list[Column]:
     return [sum_or_zero("quantity").alias("quantity"), F.avg("unit_price").alias("unit_price")]
 
 
-def order_details(flat: DataFrame, date_formats: Sequence[str] = MOMENT_FORMATS) -> DataFrame:
+def order_details(
+    flat: DataFrame, date_formats: Sequence[str] = MOMENT_FORMATS, headers: DataFrame | None = None
+) -> DataFrame:
     """`detail_figures` per invoice and product.
 
     Only lines that agree in key, quantity and price can be copies, and few do. So just these four
     columns are shuffled, once and by invoice, and whole lines are compared only where they repeat.
+    Stored `invoice_headers` tell how large the invoices are, which saves two scans of the lines.
     """
     key = ORDER_DETAILS.primary_key
     amounts = keyed_lines(flat, date_formats).select(*key, "quantity", "unit_price")
-    layout = KeyLayout.of(amounts, ["invoice_no"])
+    if headers is None:
+        layout = KeyLayout.of(amounts, ["invoice_no"])
+    else:
+        layout = KeyLayout.of(headers.dropna(subset="invoice_no"), ["invoice_no"], "copies")
     counts = layout.per_key(amounts, lambda part: part.groupBy(*part.columns).count())
     repeated = counts.where(F.col("count") > 1).select(*key)
 
@@ -188,10 +204,14 @@ def normalize(
 ) -> dict[str, DataFrame]:
     """The four tables in load order; `for_database`, with `exact_order_details`."""
     require_columns(flat, [order_by, *(field.name for field in LAYOUT.fields)])
-    details = exact_order_details if for_database else order_details
+    headers = materialize(invoice_headers(flat, order_by))
+    if for_database:
+        details = exact_order_details(flat, date_formats)
+    else:
+        details = order_details(flat, date_formats, headers)
     return {
-        CUSTOMERS.name: customers(flat, order_by),
+        CUSTOMERS.name: customers(headers, order_by),
         PRODUCTS.name: products(flat, order_by),
-        INVOICES.name: invoices(flat, order_by, date_formats),
-        ORDER_DETAILS.name: details(flat, date_formats),
+        INVOICES.name: invoices(headers, order_by, date_formats),
+        ORDER_DETAILS.name: details,
     }

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from normalform.execution import materialize_all, output_or_scratch
 from normalform.operators.columns import stack
 from normalform.operators.profiling import table_figures
-from normalform.plans.exports import ScriptedTables, export_files, export_script
+from normalform.plans.exports import ScriptedTables, export_csv, export_script
 from normalform.plans.titles import model
 from normalform.sources.csv_files import CsvFiles
 from normalform.sources.csv_input import open_dataset
@@ -30,10 +30,13 @@ def titles_csv_to_sql(spark: SparkSession, source: str, output: str | None = Non
     return write_script(files, output_or_scratch(spark, output, "titles-script")).statements()
 
 
-def titles_normalize(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def titles_normalize(
+    spark: SparkSession, data_dir: str, output: str | None = None, exports: int = 1
+) -> DataFrame:
     """Export title_rows as nine CSV tables, and return figures read back from the files."""
     tables = model.normalize(read_table(spark, data_dir, "title_rows"))
-    written = export_files(spark, tables, output_or_scratch(spark, output, "titles-csv"), "csv")
+    output = output_or_scratch(spark, output, "titles-csv")
+    written = export_csv(spark, tables, output, exports, cheap=[c.catalog for c in model.LISTS])
     figures = stack({name: table_figures(rows) for name, rows in written.items()})
     return figures.select("table_name", "row_count", "null_cells", "text_chars")
 

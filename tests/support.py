@@ -2,6 +2,7 @@
 
 import math
 import re
+import uuid
 from pathlib import Path
 
 import duckdb
@@ -68,6 +69,21 @@ def shuffled(df, metric="shuffleBytesWritten"):
     return below(df._jdf.queryExecution().executedPlan())
 
 
+def rows_read(spark, action):
+    """Call `action` and add up the rows that its jobs read from files."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def script_text(spark, output):
     files = SqlScript(spark, str(output)).files()
     return b"".join(Path(name).read_bytes() for name in files).decode()
