@@ -10,7 +10,7 @@ from normalform.execution import output_or_scratch, scratch_scope
 from normalform.functions.constants import constant_table
 from normalform.plans.clinical import jobs as clinical
 from normalform.plans.clinical.model import ENCOUNTERS
-from normalform.plans.exports import ScriptedTables, row_counts
+from normalform.plans.exports import REPORTS, ScriptedTables, row_counts
 from normalform.plans.retail import jobs as retail
 from normalform.plans.retail.model import INVOICES
 from normalform.plans.titles import jobs as titles
@@ -104,13 +104,11 @@ def run_all_datasets(
 
 
 def _figures(scripted: ScriptedTables, main_table: str, script: SqlScript) -> dict[str, int]:
-    delivery = scripted.delivery
-    counted = (
-        delivery.files,
-        delivery.reports["unusable_files"],
-        delivery.good,
-        delivery.bad,
-        scripted.tables[main_table],
-    )
-    tables = dict(zip(_FIGURES, counted), violations=script.report("violations"))
+    tables = {
+        "file_count": scripted.delivery.files,
+        "good_records": scripted.delivery.good,
+        "main_rows": scripted.tables[main_table],
+    }
+    # The written reports hold just the rows to count, unlike the tables they were filtered from.
+    tables |= {name: script.report(name) for name in REPORTS}
     return dict(row_counts(tables).collect())
